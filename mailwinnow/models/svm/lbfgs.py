@@ -1,0 +1,105 @@
+"""L-BFGS on a smoothed hinge loss, without ever touching a weight vector.
+
+As in Chen et al., "Large-scale L-BFGS using MapReduce" (2014), the method sees only the products
+of a few basis vectors, and names new vectors by their coefficients in that basis. The vectors
+themselves can therefore stay distributed. It is a generator, so that many fits can advance on the
+same pass over the data.
+"""
+
+import warnings
+from collections.abc import Generator
+from typing import NamedTuple
+
+import numpy as np
+
+MAX_STEPS = 1000
+_MEMORY = 8
+_FIRST_SMOOTHING = 0.25
+_MAX_BACKTRACKS = 12
+
+
+class Request(NamedTuple):
+    """Asks for a pass. The gradient at the last basis vector then joins the basis."""
+
+    basis: np.ndarray
+    """The new basis vectors, as rows of coefficients over the old ones."""
+    smoothing: float
+    """The width over which the corner of the hinge is spread."""
+
+
+class Outcome(NamedTuple):
+    """What a pass found."""
+
+    smoothed: float
+    """The objective under the smoothed loss."""
+    objective: float
+    gap: float
+    """The part of the duality gap that is due to smoothing."""
+    products: np.ndarray
+    """The products of all basis vectors with each other."""
+
+
+def minimise(tolerance: float) -> Generator[Request, Outcome, float]:
+    """Descend from zero, and narrow the smoothing until it costs under `tolerance` of the objective.
+
+    Returns the objective at the last point that was requested.
+    """
+    smoothing = _FIRST_SMOOTHING
+    now = yield Request(np.zeros((1, 0)), smoothing)
+    *memory, point, gradient = np.eye(2)
+    values = [now.smoothed]
+    for n_steps in range(MAX_STEPS):
+        direction = _direction(memory, gradient, now)
+        slope = gradient @ now.products @ direction
+        if -slope < 1e-9 * now.objective or _has_stalled(values, n_steps, now):
+            if now.gap <= tolerance * now.objective:
+                return now.objective
+            smoothing *= np.clip(0.8 * tolerance * now.objective / now.gap, 0.15, 0.7)
+            now = yield Request(np.array([*memory, point]), smoothing)
+            *memory, point, gradient = np.eye(len(memory) + 2)
+            values = [now.smoothed]
+            continue
+
+        size = 1.0
+        for _ in range(_MAX_BACKTRACKS):
+            basis = np.array([*memory, point, gradient, direction, point + size * direction])
+            trial = yield Request(basis, smoothing)
+            *memory, point, gradient, direction, new_point, new_gradient = np.eye(len(basis) + 1)
+            rise = trial.smoothed - now.smoothed
+            if rise <= 1e-4 * size * slope:
+                break
+            size *= np.clip(-0.5 * size * slope / (rise - size * slope), 0.1, 0.5)
+        move, turn = new_point - point, new_gradient - gradient
+        if move @ trial.products @ turn > 1e-6 * size * -slope:
+            memory = [*memory, move, turn][-2 * _MEMORY :]
+        point, gradient, now = new_point, new_gradient, trial
+        values.append(now.smoothed)
+    warnings.warn(f"the SVM did not converge in {MAX_STEPS} steps", RuntimeWarning, stacklevel=2)
+    return now.objective
+
+
+def _has_stalled(values: list[float], n_steps: int, now: Outcome) -> bool:
+    """Whether recent progress is small. A slower descent is watched over more steps."""
+    watched = max(4, n_steps // 6)
+    threshold = max(0.05 * now.gap, 2e-4 * now.objective)
+    return len(values) > watched and values[-1 - watched] - values[-1] < threshold
+
+
+def _direction(memory: list[np.ndarray], gradient: np.ndarray, now: Outcome) -> np.ndarray:
+    """The two-loop recursion. `memory` alternates changes of the point and of the gradient."""
+
+    def dot(left: np.ndarray, right: np.ndarray) -> float:
+        return left @ now.products @ right
+
+    if not memory:
+        return -gradient * now.smoothed / max(dot(gradient, gradient), now.smoothed)
+    pairs = list(zip(memory[::2], memory[1::2]))
+    direction, shares = -gradient, []
+    for move, turn in reversed(pairs):
+        shares.append(dot(move, direction) / dot(move, turn))
+        direction = direction - shares[-1] * turn
+    move, turn = pairs[-1]
+    direction = direction * dot(move, turn) / dot(turn, turn)
+    for move, turn in pairs:
+        direction = direction + (shares.pop() - dot(turn, direction) / dot(move, turn)) * move
+    return direction
