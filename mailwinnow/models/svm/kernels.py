@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailwinnow.models.svm.sparse import SparseRows
+from mailwinnow.operators.labels import LABELS
 
 KERNELS = ("linear", "rbf", "poly")
 N_LANDMARKS = 128
@@ -57,7 +58,8 @@ class KernelMap:
         matrix = _curved_part(kernel, gamma, products, lengths, lengths)
         eigenvalues, eigenvectors = np.linalg.eigh(matrix)
         kept = eigenvalues > max(negligible, 1e-8 * eigenvalues.max(initial=0), 1e-13)
-        slope = _linear_trend(products, matrix) if kernel == "poly" else 0.0
+        texts = np.s_[: -len(LABELS), : -len(LABELS)]
+        slope = _linear_trend(products[texts], matrix[texts]) if kernel == "poly" else 0.0
         return cls(kernel, gamma, slope, eigenvectors[:, kept] / np.sqrt(eigenvalues[kept]))
 
 
@@ -87,11 +89,11 @@ def lift(rows: SparseRows, landmarks: SparseRows, maps: list[KernelMap]) -> list
 
 
 def choose_landmarks(examples: DataFrame) -> SparseRows:
-    """The two class means and the most repeated distinct rows, each with a bounded size."""
+    """The most repeated distinct rows and then the two class means, each with a bounded size."""
     repeated = (
         examples.where(F.size("indices").between(1, MAX_LANDMARK_ENTRIES))
         .orderBy(F.desc("copies"), "key")
-        .limit(N_LANDMARKS - 2)
+        .limit(N_LANDMARKS - len(LABELS))
         .select("indices", "values")
         .collect()
     )

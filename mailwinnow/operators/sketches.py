@@ -59,6 +59,8 @@ def frequent_words(
             F.count("*").alias("n"),
             F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch"),
         )
+        # An ungrouped merge would also run on empty partitions, where Spark's sketch fails.
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("n").alias("n_total"),
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
