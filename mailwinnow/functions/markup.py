@@ -29,7 +29,8 @@ def strip_nul(text: Column | str) -> Column:
 
 def strip_html(text: Column | str) -> Column:
     """Delete each `<...>` that stays on one line. Entities and script bodies remain."""
-    return F.regexp_replace(or_empty(text), _TAG_OR_SPAN, "$1")
+    text = or_empty(text)
+    return F.when(text.contains("<"), F.regexp_replace(text, _TAG_OR_SPAN, "$1")).otherwise(text)
 
 
 def tag_count(text: Column | str) -> Column:

@@ -2,6 +2,7 @@
 
 import string
 from collections.abc import Collection
+from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -45,9 +46,15 @@ def drop_punctuation(tokens: Column | str) -> Column:
 
 def drop_stop_words(tokens: Column | str, stop_words: Collection[str]) -> Column:
     """Drop stop words, keeping the order and the repeats of the other tokens."""
-    return F.filter(tokens, lambda token: ~token.isin(*stop_words))
+    return F.filter(tokens, lambda token: ~token.isin(_literals(frozenset(stop_words))))
 
 
 def normalize_text(text: Column | str, stop_words: Collection[str]) -> Column:
     """The words of a text: its tokens without punctuation and stop words."""
     return drop_stop_words(drop_punctuation(word_tokens(text)), stop_words)
+
+
+@lru_cache(maxsize=4)
+def _literals(words: frozenset[str]) -> list[Column]:
+    """Each literal costs several calls into the JVM, so those of a stop list are made once."""
+    return [F.lit(word) for word in sorted(words)]

@@ -1,11 +1,14 @@
-"""The numeric step of word2vec: one epoch of CBOW with negative sampling over one shard.
+"""The numeric step of word2vec: CBOW with negative sampling over one shard.
 
 See Mikolov et al., "Distributed Representations of Words and Phrases and their Compositionality"
 (2013). Neighbouring words share their negative samples, as in Ji et al., "Parallelizing Word2Vec
 in Shared and Distributed Memory" (2016), which turns the updates into small matrix products.
 """
 
+from dataclasses import dataclass
+
 import numpy as np
+from numpy.random import Generator
 
 _SPAN = 32
 _SPANS_PER_STEP = 16
@@ -13,45 +16,51 @@ _SHARED_NEGATIVES = 16
 _MAX_STEP_LENGTH = 0.5
 
 
-def train_epoch(
-    words: np.ndarray,
-    sentences: np.ndarray,
-    vectors: np.ndarray,
-    targets: np.ndarray,
-    noise: np.ndarray,
-    window: int,
-    negatives: int,
-    rates: tuple[float, float],
-    random: np.random.Generator,
-) -> None:
-    """Update `vectors` and `targets` in place, so that a word's neighbours predict it.
+@dataclass
+class Cbow:
+    """A row of `vectors` and of `targets` per word. Negatives are drawn in proportion to `noise`."""
+
+    vectors: np.ndarray
+    targets: np.ndarray
+    noise: np.ndarray
+    window: int
+    negatives: int
 
-    `words` holds the row of each token in the two matrices and `sentences` its sentence. Negative
-    samples are drawn in proportion to `noise`, and the learning rate moves between the `rates`.
-    """
-    reach = np.arange(-window, _SPAN + window)
-    distance = np.abs(reach - np.arange(_SPAN)[:, None])
-    noise_steps = np.cumsum(noise)
-    starts = random.permutation(np.arange(0, len(words), _SPAN))
-    for first in range(0, len(starts), _SPANS_PER_STEP):
-        rate = np.float32(np.interp(first, (0, len(starts)), rates))
-        places = starts[first : first + _SPANS_PER_STEP, None] + reach
-        inside = places.clip(0, len(words) - 1)
-        around, sentence = words[inside], np.where(places == inside, sentences[inside], -1)
-        centre, own_sentence = around[:, window:-window], sentence[:, window:-window, None]
+    def train(
+        self, words: np.ndarray, sentences: np.ndarray, rates: tuple, random: Generator
+    ) -> None:
+        """Visit each token once, given as its word's row and its sentence.
 
-        width = random.integers(1, window + 1, own_sentence.shape)
-        same_sentence = (own_sentence == sentence[:, None]) & (own_sentence >= 0)
-        context = ((distance > 0) & (distance <= width) & same_sentence).astype(np.float32)
-        mean = context @ vectors[around] / np.maximum(context.sum(2, keepdims=True), 1)
+        The learning rate falls from the first of the `rates` to the second.
+        """
+        window, noise_steps = self.window, np.cumsum(self.noise)
+        reach = np.arange(-window, _SPAN + window)
+        distance = np.abs(reach - np.arange(_SPAN)[:, None])
+        starts = random.permutation(np.arange(0, len(words), _SPAN))
+        for first in range(0, len(starts), _SPANS_PER_STEP):
+            places = starts[first : first + _SPANS_PER_STEP, None] + reach
+            inside = places.clip(0, len(words) - 1)
+            sentence = np.where(places == inside, sentences[inside], -1)
+            own_sentence = sentence[:, window:-window, None]
+            is_near = distance <= random.integers(1, window + 1, own_sentence.shape)
+            is_context = is_near & (distance > 0) & (own_sentence == sentence[:, None])
+            draws = random.random((len(places), _SHARED_NEGATIVES)) * noise_steps[-1]
+            self._step(
+                words[inside],
+                (is_context & (own_sentence >= 0)).astype(np.float32),
+                np.searchsorted(noise_steps, draws),
+                np.float32(np.interp(first, (0, len(starts)), rates)),
+            )
 
-        draws = random.random((len(places), _SHARED_NEGATIVES)) * noise_steps[-1]
-        drawn = np.searchsorted(noise_steps, draws)
-        right, wrong = targets[centre], targets[drawn]
-        pull = rate * _sigmoid(-(mean * right).sum(2, keepdims=True))
-        push = -rate * negatives / _SHARED_NEGATIVES * _sigmoid(mean @ wrong.mT)
-        _move(vectors, around, context.mT @ (pull * right + push @ wrong))
-        _move(targets, np.hstack([centre, drawn]), np.hstack([pull * mean, push.mT @ mean]))
+    def _step(self, spans: np.ndarray, context: np.ndarray, drawn: np.ndarray, rate: float) -> None:
+        """Make the mean of each token's `context` predict that token, and not the `drawn` words."""
+        centres = spans[:, self.window : -self.window]
+        mean = context @ self.vectors[spans] / np.maximum(context.sum(2, keepdims=True), 1)
+        right, wrong = self.targets[centres], self.targets[drawn]
+        pull = rate * _sigmoid(-np.einsum("ijk,ijk->ij", mean, right))[..., None]
+        push = -rate * self.negatives / _SHARED_NEGATIVES * _sigmoid(mean @ wrong.mT)
+        _move(self.vectors, spans, context.mT @ (pull * right + push @ wrong))
+        _move(self.targets, np.hstack([centres, drawn]), np.hstack([pull * mean, push.mT @ mean]))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

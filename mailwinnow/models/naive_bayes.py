@@ -35,7 +35,8 @@ class NaiveBayes:
         documents = train.select("mail_id", "label", "text", F.lit(1).alias("times"))
         n_mails = _count_mails(documents)
         require_both_labels(n_mails)
-        tfidf = replace(self.vectoriser, **overrides).fit(documents).require_terms()
+        vectoriser = replace(self.vectoriser, **overrides)
+        tfidf = vectoriser.fit(documents, sum(n_mails.values())).require_terms()
         blank = tfidf.vocabulary.rows.withColumns({f"{label}_sum": F.lit(0.0) for label in LABELS})
         return _add_weights(blank, tfidf, documents, n_mails, self.alpha)
 

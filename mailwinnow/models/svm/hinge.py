@@ -7,6 +7,9 @@ import numpy as np
 from mailwinnow.models.svm.kernels import Lifted
 from mailwinnow.models.svm.sparse import SparseRows
 
+# Only rows near the margin add curvature. The guess affects the number of passes, not the result.
+_SHARE_ON_MARGIN = 0.2
+
 
 class Block(NamedTuple):
     """Distinct training rows with their signs, numbers of copies and features per kernel."""
@@ -19,7 +22,7 @@ class Block(NamedTuple):
     def curvatures(self, kernel: int, c: float) -> tuple[np.ndarray, np.ndarray]:
         """A guess at the loss's second derivative along each dense and each sparse weight."""
         scale, dense, private = self.lifted[kernel]
-        per_row = 1 / np.maximum(20 / (c * np.sqrt(self.copies)), private)
+        per_row = _SHARE_ON_MARGIN / np.maximum(4 / (c * np.sqrt(self.copies)), private)
         squared = self.rows._replace(values=self.rows.values**2)
         return per_row @ dense**2, squared.weighted_sum(per_row * scale**2)
 
@@ -58,31 +61,39 @@ class Coordinates(NamedTuple):
 
     units: np.ndarray
     penalised: np.ndarray | float
-    basis: np.ndarray
+    basis: tuple[np.ndarray, ...] = ()
 
     @classmethod
     def start(cls, curvatures: np.ndarray, ends_in_intercept: bool = False) -> "Coordinates":
         """Coordinates with an empty basis. An intercept is not penalised."""
         size = len(curvatures)
         penalised = np.arange(size) < size - 1 if ends_in_intercept else 1.0
-        return cls(1 / np.sqrt(1 + curvatures.astype(float)), penalised, np.zeros((0, size)))
+        return cls(1 / np.sqrt(1 + curvatures.astype(float)), penalised)
 
     def weights_for(self, new_basis: np.ndarray) -> np.ndarray:
         """The weights at the point that a request asks about."""
-        return self.units * (new_basis[-1] @ self.basis)
+        return self.units * self._combine(new_basis[-1])
 
     def advance(self, new_basis: np.ndarray, pull: np.ndarray) -> "Coordinates":
         """Change to a request's basis and append the gradient, given the loss's negative one."""
-        basis = np.empty((len(new_basis) + 1, len(self.units)))
-        np.matmul(new_basis, self.basis, out=basis[:-1])
-        basis[-1] = self.units * (self.penalised * self.units * basis[-2] - pull)
-        return self._replace(basis=basis)
+        *others, point = map(self._combine, new_basis)
+        gradient = self.units * (self.penalised * self.units * point - pull)
+        return self._replace(basis=(*others, point, gradient))
 
     def weights(self) -> np.ndarray:
         """The weights at the point that was evaluated last."""
         return self.units * self.basis[-2]
 
     def totals(self) -> np.ndarray:
-        """The penalty on these weights, followed by the flattened products of the basis."""
+        """The penalty on these weights, then the product of each basis vector with the last."""
         penalty = np.sum(self.penalised * self.weights() ** 2) / 2
-        return np.append(penalty, self.basis @ self.basis.T)
+        return np.array([penalty, *(np.einsum("i,i", one, self.basis[-1]) for one in self.basis)])
+
+    def _combine(self, coefficients: np.ndarray) -> np.ndarray:
+        (used,) = coefficients.nonzero()
+        if len(used) == 1 and coefficients[used[0]] == 1:
+            return self.basis[used[0]]
+        total = np.zeros_like(self.units)
+        for place in used:
+            total += coefficients[place] * self.basis[place]
+        return total

@@ -28,6 +28,9 @@ MAX_LANDMARK_ENTRIES = 4096
 # Landmarks with a higher cosine are near copies and say nothing about the linear range.
 _UNRELATED_COSINE = 0.5
 
+# Leaves the landmarks a small private feature too, without which the solver needs far more passes.
+_RIDGE = 0.25
+
 
 class Lifted(NamedTuple):
     """The features of some rows under one kernel."""
@@ -60,22 +63,25 @@ class KernelMap:
         kept = eigenvalues > max(negligible, 1e-8 * eigenvalues.max(initial=0), 1e-13)
         texts = np.s_[: -len(LABELS), : -len(LABELS)]
         slope = _linear_trend(products[texts], matrix[texts]) if kernel == "poly" else 0.0
-        return cls(kernel, gamma, slope, eigenvectors[:, kept] / np.sqrt(eigenvalues[kept]))
+        ridge = _RIDGE * eigenvalues.sum() / max(len(eigenvalues), 1)
+        return cls(kernel, gamma, slope, eigenvectors[:, kept] / np.sqrt(eigenvalues[kept] + ridge))
 
 
 def lift(rows: SparseRows, landmarks: SparseRows, maps: list[KernelMap]) -> list[Lifted]:
     """The features of the rows under each of the kernels."""
     products, lengths = rows.products(landmarks), rows.squared_lengths()
-    ones = np.ones_like(lengths)
+    ones, landmark_lengths = np.ones_like(lengths), landmarks.squared_lengths()
 
     def under(fitted: KernelMap) -> Lifted:
         gamma = fitted.gamma
-        curved = _curved_part(fitted.kernel, gamma, products, lengths, landmarks.squared_lengths())
+        curved = _curved_part(fitted.kernel, gamma, products, lengths, landmark_lengths)
         dense = curved @ fitted.whitening
         if fitted.kernel == "rbf":
             envelope = np.exp(-gamma * lengths)
-            dense = np.column_stack([dense, envelope])
-            diagonal, scale = ones, np.sqrt(2 * gamma) * envelope
+            # The constant term of the series, less what the free intercept supplies anyway.
+            constant = envelope - np.exp(-gamma * landmark_lengths.max(initial=0))
+            dense = np.column_stack([dense, constant])
+            diagonal, scale = 1 - envelope**2 + constant**2, np.sqrt(2 * gamma) * envelope
         elif fitted.kernel == "poly":
             diagonal = (gamma * lengths) ** 3
             covered = np.divide((dense**2).sum(1), diagonal, out=ones.copy(), where=diagonal > 0)

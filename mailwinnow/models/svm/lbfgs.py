@@ -36,7 +36,7 @@ class Outcome(NamedTuple):
     gap: float
     """The part of the duality gap that is due to smoothing."""
     products: np.ndarray
-    """The products of all basis vectors with each other."""
+    """The product of the gradient with each basis vector, itself last."""
 
 
 def minimise(tolerance: float) -> Generator[Request, Outcome, float]:
@@ -45,32 +45,32 @@ def minimise(tolerance: float) -> Generator[Request, Outcome, float]:
     Returns the objective at the last point that was requested.
     """
     smoothing = _FIRST_SMOOTHING
-    now = yield Request(np.zeros((1, 0)), smoothing)
-    *memory, point, gradient = np.eye(2)
+    now, gram = yield from _ask([np.zeros(0)], smoothing, np.zeros((0, 0)))
+    *memory, point, gradient = np.eye(len(gram))
     values = [now.smoothed]
     for n_steps in range(MAX_STEPS):
-        direction = _direction(memory, gradient, now)
-        slope = gradient @ now.products @ direction
+        direction = _direction(memory, gradient, gram, now.smoothed)
+        slope = gradient @ gram @ direction
         if -slope < 1e-9 * now.objective or _has_stalled(values, n_steps, now):
             if now.gap <= tolerance * now.objective:
                 return now.objective
             smoothing *= np.clip(0.8 * tolerance * now.objective / now.gap, 0.15, 0.7)
-            now = yield Request(np.array([*memory, point]), smoothing)
-            *memory, point, gradient = np.eye(len(memory) + 2)
+            now, gram = yield from _ask([*memory, point], smoothing, gram)
+            *memory, point, gradient = np.eye(len(gram))
             values = [now.smoothed]
             continue
 
         size = 1.0
         for _ in range(_MAX_BACKTRACKS):
-            basis = np.array([*memory, point, gradient, direction, point + size * direction])
-            trial = yield Request(basis, smoothing)
-            *memory, point, gradient, direction, new_point, new_gradient = np.eye(len(basis) + 1)
+            basis = [*memory, point, gradient, direction, point + size * direction]
+            trial, gram = yield from _ask(basis, smoothing, gram)
+            *memory, point, gradient, direction, new_point, new_gradient = np.eye(len(gram))
             rise = trial.smoothed - now.smoothed
             if rise <= 1e-4 * size * slope:
                 break
             size *= np.clip(-0.5 * size * slope / (rise - size * slope), 0.1, 0.5)
         move, turn = new_point - point, new_gradient - gradient
-        if move @ trial.products @ turn > 1e-6 * size * -slope:
+        if move @ gram @ turn > 1e-6 * size * -slope and turn @ gram @ turn > 0:
             memory = [*memory, move, turn][-2 * _MEMORY :]
         point, gradient, now = new_point, new_gradient, trial
         values.append(now.smoothed)
@@ -78,6 +78,17 @@ def minimise(tolerance: float) -> Generator[Request, Outcome, float]:
     return now.objective
 
 
+def _ask(
+    vectors: list[np.ndarray], smoothing: float, gram: np.ndarray
+) -> Generator[Request, Outcome, tuple[Outcome, np.ndarray]]:
+    """Request a pass, and bring the products of all pairs of basis vectors up to date."""
+    basis = np.array(vectors)
+    outcome = yield Request(basis, smoothing)
+    gram = np.pad(basis @ gram @ basis.T, (0, 1))
+    gram[-1] = gram[:, -1] = outcome.products
+    return outcome, gram
+
+
 def _has_stalled(values: list[float], n_steps: int, now: Outcome) -> bool:
     """Whether recent progress is small. A slower descent is watched over more steps."""
     watched = max(4, n_steps // 6)
@@ -85,14 +96,16 @@ def _has_stalled(values: list[float], n_steps: int, now: Outcome) -> bool:
     return len(values) > watched and values[-1 - watched] - values[-1] < threshold
 
 
-def _direction(memory: list[np.ndarray], gradient: np.ndarray, now: Outcome) -> np.ndarray:
+def _direction(
+    memory: list[np.ndarray], gradient: np.ndarray, gram: np.ndarray, value: float
+) -> np.ndarray:
     """The two-loop recursion. `memory` alternates changes of the point and of the gradient."""
 
     def dot(left: np.ndarray, right: np.ndarray) -> float:
-        return left @ now.products @ right
+        return left @ gram @ right
 
     if not memory:
-        return -gradient * now.smoothed / max(dot(gradient, gradient), now.smoothed)
+        return -gradient * value / max(dot(gradient, gradient), value)
     pairs = list(zip(memory[::2], memory[1::2]))
     direction, shares = -gradient, []
     for move, turn in reversed(pairs):

@@ -21,7 +21,7 @@ from mailwinnow.models.svm.model import Fit, Svm, SvmModel
 from mailwinnow.models.svm.sparse import SparseRows
 from mailwinnow.operators.labels import HAM, SPAM, require_both_labels
 from mailwinnow.plans.lookup import LookupTable, broadcast_limit
-from mailwinnow.plans.scratch import materialize, materialize_with_totals
+from mailwinnow.plans.scratch import materialize_with_totals
 
 TOLERANCE = 0.015
 
@@ -187,8 +187,7 @@ def _evaluate(
     outcomes = {}
     for fit, (smoothed, loss, gap, *_), totals in zip(requests, sums, sparse_totals):
         penalty, *products = totals + dense[fit].totals()
-        products = np.reshape(products, (len(dense[fit].basis), -1))
-        outcomes[fit] = Outcome(penalty + smoothed, penalty + loss, gap, products)
+        outcomes[fit] = Outcome(penalty + smoothed, penalty + loss, gap, np.array(products))
     return dense, outcomes
 
 

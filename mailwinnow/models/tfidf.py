@@ -1,6 +1,7 @@
 """TF-IDF with smoothed document frequencies and vectors of unit length."""
 
 from dataclasses import asdict, dataclass, replace
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -40,12 +41,11 @@ class Tfidf:
 
     def term_counts(self, documents: DataFrame) -> DataFrame:
         """One row per document and term. A document without terms keeps one row of nulls."""
-        counts = F.inline_outer(tally(self.terms(), "term"))
-        return documents.select(*carried_columns(documents), counts)
+        return documents.select(*carried_columns(documents), _term_counts(self))
 
-    def fit(self, train: DataFrame) -> "TfidfModel":
-        """Find the vocabulary of the training documents. It has no size limit."""
-        n_documents = train.count()
+    def fit(self, train: DataFrame, n_documents: int | None = None) -> "TfidfModel":
+        """Find the vocabulary, which has no size limit. Passing `n_documents` saves a count."""
+        n_documents = train.count() if n_documents is None else n_documents
         vocabulary = (
             train.select(F.explode(F.array_distinct(self.terms())).alias("term"))
             .groupBy("term")
@@ -56,6 +56,12 @@ class Tfidf:
         return TfidfModel(self, LookupTable.store(vocabulary, "term"), n_documents)
 
 
+@cache
+def _term_counts(settings: Tfidf) -> Column:
+    """This expression takes hundreds of calls into the JVM to build, so it is built once."""
+    return F.inline_outer(tally(settings.terms(), "term"))
+
+
 @dataclass(frozen=True)
 class TfidfModel:
     """A fitted vectoriser. Its vocabulary has the columns `term`, `df` and `idf`."""

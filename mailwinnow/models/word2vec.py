@@ -1,16 +1,17 @@
 """Word vectors that are trained, stored and used as a table.
 
 MLlib's Word2Vec keeps the whole model in one process and cannot resume training. Here the
-sentences are dealt into shards of bounded size. In each epoch a join hands every shard the vectors
-of just its own words, the shard trains them, and a shuffle by word averages the results. No task
-holds more than one shard, and nothing is broadcast or collected, so the vocabulary has no limit.
+sentences are dealt into shards of bounded size. A join hands every shard the vectors of just its
+own words, the shard trains them, a shuffle by word averages the results, and this repeats. No task
+holds more than one shard and nothing is collected, so the vocabulary has no limit.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from typing import Any
+from itertools import pairwise
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailwinnow.functions.columns import require_columns, tally
-from mailwinnow.models.cbow import train_epoch
+from mailwinnow.models.cbow import Cbow
 from mailwinnow.plans.lookup import LookupTable
 from mailwinnow.plans.scratch import materialize, materialize_with_totals
 
@@ -103,6 +104,7 @@ class Word2Vec:
     window: int = 5
     min_count: int = 1
     epochs: int = 5
+    epochs_per_merge: int = 2
     negatives: int = 5
     learning_rate: float = 0.05
     thinning: float = 1e-3
@@ -130,14 +132,14 @@ class Word2Vec:
         )
         model = self._first_state(shard_words, start)
         n_tasks = min(n_shards, 8 * corpus.sparkSession.sparkContext.defaultParallelism)
-        for epoch in range(self.epochs):
+        for run in self._runs(n_tokens):
             # A word joins at most one row per shard, so even the commonest is no hot key.
             states = shard_words.select("shard", "word").join(model, "word")
             trained = (
                 corpus.repartitionById(n_tasks, "shard")
                 .groupBy("shard")
                 .cogroup(states.repartitionById(n_tasks, "shard").groupBy("shard"))
-                .applyInArrow(self._shard_trainer(epoch, n_tokens), _STATE)
+                .applyInArrow(partial(_train_shard, run), _STATE)
             )
             by_word = trained.repartition("word").sortWithinPartitions("word")
             model = materialize(by_word.mapInArrow(_average_states, _STATE))
@@ -157,35 +159,55 @@ class Word2Vec:
             words = words.join(start.rows.drop("n_occurrences"), "word", "left")
         return words.mapInArrow(partial(_pack_states, dimension=self.dimension), _STATE)
 
-    def _shard_trainer(self, epoch: int, n_tokens: int):
-        window, negatives, seed = self.window, self.negatives, self.seed
-        rates = tuple(self.learning_rate * (1 - done / self.epochs) for done in (epoch, epoch + 1))
-        common = self.thinning * n_tokens
-
-        def train(key: tuple, corpus: pa.Table, model: pa.Table) -> pa.Table:
-            if model.num_rows == 0:
-                return model.select(["word", "n_occurrences", "state"])
-            model = model.sort_by("word")
-            tokens = corpus.sort_by("sentence")["tokens"].combine_chunks()
-            rows = pc.index_in(tokens.flatten(), model["word"])
-            sentences = pc.list_parent_indices(tokens).filter(rows.is_valid()).to_numpy()
-            rows = rows.drop_null().to_numpy()
-
-            overall = model["n_occurrences"].to_numpy().astype(float)
-            here = np.bincount(rows, minlength=model.num_rows)
-            random = np.random.default_rng([seed, epoch, key[0].as_py()])
-            kept = random.random(len(rows)) < (np.sqrt(common / overall) + common / overall)[rows]
-            # Over all shards, this draws a word in proportion to its count to the power of 3/4.
-            noise = here * overall**-0.25
-            states = _matrix(model["state"].combine_chunks())
-            vectors, targets = (half.copy() for half in np.hsplit(states, 2))
-            train_epoch(
-                rows[kept], sentences[kept], vectors, targets, noise, window, negatives, rates, random
+    def _runs(self, n_tokens: int) -> Iterator["_Run"]:
+        """Group the epochs. A shorter run comes first, when the shards drift apart fastest."""
+        rates = np.linspace(self.learning_rate, 0, self.epochs + 1)
+        for end in reversed(range(self.epochs, 0, -self.epochs_per_merge)):
+            yield _Run(
+                rates[max(end - self.epochs_per_merge, 0) : end + 1],
+                self.window,
+                self.negatives,
+                common_count=self.thinning * n_tokens,
+                seed=(self.seed, end),
             )
-            words = model["word"].combine_chunks()
-            return pa.table(_state_batch(words, here, np.hstack([vectors, targets])))
 
-        return train
+
+class _Run(NamedTuple):
+    """What each shard does between two merges. An epoch lies between every two `rates`."""
+
+    rates: np.ndarray
+    window: int
+    negatives: int
+    common_count: float
+    seed: tuple[int, int]
+
+
+def _train_shard(run: _Run, key: tuple, corpus: pa.Table, model: pa.Table) -> pa.Table:
+    """Train the states of a shard's words, and return them with their counts in this shard."""
+    if model.num_rows == 0:
+        return model.drop_columns("shard")
+    model = model.sort_by("word")
+    tokens = corpus.sort_by("sentence")["tokens"].combine_chunks()
+    rows = pc.index_in(tokens.flatten(), model["word"])
+    sentences = pc.list_parent_indices(tokens).filter(rows.is_valid()).to_numpy()
+    rows = rows.drop_null().to_numpy()
+
+    overall, here = model["n_occurrences"].to_numpy(), np.bincount(rows)
+    rarity = run.common_count / overall
+    states = _matrix(model["state"].combine_chunks())
+    learner = Cbow(
+        *(half.copy() for half in np.hsplit(states, 2)),
+        # Over all shards, this draws a word in proportion to its count to the power of 3/4.
+        noise=here * overall**-0.25,
+        window=run.window,
+        negatives=run.negatives,
+    )
+    random = np.random.default_rng([*run.seed, key[0].as_py()])
+    for rates in pairwise(run.rates):
+        kept = random.random(len(rows)) < (np.sqrt(rarity) + rarity)[rows]
+        learner.train(rows[kept], sentences[kept], rates, random)
+    states = np.hstack([learner.vectors, learner.targets])
+    return pa.table(_state_batch(model["word"].combine_chunks(), here, states))
 
 
 def _shard_count(spark: SparkSession, n_tokens: int) -> int:
