@@ -37,8 +37,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _clean(spark: SparkSession, arguments: Arguments) -> None:
-    """Clean dirty CSV and add a URL count and a punctuation ratio to each record."""
-    clean_csv(spark, arguments.input, arguments.cleaned, arguments.scrubbed, arguments.image_links)
+    """Clean dirty CSV, add two spam features to each record, and print where the files are."""
+    folders = arguments.input, arguments.cleaned, arguments.scrubbed
+    print(clean_csv(spark, *folders, prefer_links=arguments.image_links))
 
 
 def _audit(spark: SparkSession, arguments: Arguments) -> DataFrame:

@@ -18,7 +18,7 @@ SYMBOL = r"\p{Punct}"
 
 # Where a tag or an image fails to match, none can start in the rest of that span either. Taking
 # the span as a second alternative keeps the search linear on text full of unclosed brackets.
-_TAG_OR_SPAN = rf"{TAG}|(<[^>\n]*)"
+_TAG_OR_SPAN = rf"(?=<)(?:{TAG}|(<[^>\n]*))"
 _IMAGE_OR_SPAN = rf"{IMAGE}|<img[^>]*"
 
 
@@ -29,8 +29,7 @@ def strip_nul(text: Column | str) -> Column:
 
 def strip_html(text: Column | str) -> Column:
     """Delete each `<...>` that stays on one line. Entities and script bodies remain."""
-    text = or_empty(text)
-    return F.when(text.contains("<"), F.regexp_replace(text, _TAG_OR_SPAN, "$1")).otherwise(text)
+    return F.regexp_replace(or_empty(text), _TAG_OR_SPAN, "$1")
 
 
 def tag_count(text: Column | str) -> Column:

@@ -18,7 +18,7 @@ _MAX_STEP_LENGTH = 0.5
 
 @dataclass
 class Cbow:
-    """A row of `vectors` and of `targets` per word. Negatives are drawn in proportion to `noise`."""
+    """Per word, a row of `vectors` and of `targets`, and its `noise` weight as a negative."""
 
     vectors: np.ndarray
     targets: np.ndarray
@@ -70,8 +70,10 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 def _move(matrix: np.ndarray, rows: np.ndarray, steps: np.ndarray) -> None:
     """Add up the steps of each row and clip the sum, so that a much repeated word stays finite."""
     size = matrix.shape[1]
-    moved, slot = np.unique(rows.ravel(), return_inverse=True)
-    total = np.zeros((len(moved), size), matrix.dtype)
-    np.add.at(total.ravel(), (slot[:, None] * size + np.arange(size)).ravel(), steps.ravel())
+    steps = steps.reshape(-1, size)
+    moved, first, slot = np.unique(rows.ravel(), return_index=True, return_inverse=True)
+    total, repeats = steps[first], np.flatnonzero(first[slot] != np.arange(len(slot)))
+    cells = slot[repeats, None] * size + np.arange(size)
+    np.add.at(total.ravel(), cells.ravel(), steps[repeats].ravel())
     length = np.sqrt(np.einsum("ij,ij->i", total, total))[:, None]
-    matrix[moved] += total / np.maximum(length / _MAX_STEP_LENGTH, 1)
+    matrix[moved] += total * (_MAX_STEP_LENGTH / np.maximum(length, _MAX_STEP_LENGTH))

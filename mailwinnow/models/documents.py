@@ -18,9 +18,7 @@ def archive_documents(mails: DataFrame, *keep: str) -> DataFrame:
 
 def inbox_documents(inbox: DataFrame, *keep: str) -> DataFrame:
     """Each new mail once, with its cleaned `text`."""
-    return once_per_mail(spread(inbox, "mail_id")).select(
-        "mail_id", *keep, plain_text("message").alias("text")
-    )
+    return once_per_mail(inbox).select("mail_id", *keep, plain_text("message").alias("text"))
 
 
 def carried_columns(documents: DataFrame) -> list[str]:

@@ -59,8 +59,8 @@ class BroadcastExchange:
         """The columns that `send` gives, as rows of `index` and `weights`."""
         matrix = send(self._state)
         weights = pa.FixedSizeListArray.from_arrays(matrix.T.ravel(), len(matrix))
-        columns = {"index": np.arange(len(weights)), "weights": weights.cast(pa.list_(pa.float64()))}
-        return self._spark.createDataFrame(pa.table(columns))
+        columns = [np.arange(len(weights)), weights.cast(pa.list_(pa.float64()))]
+        return self._spark.createDataFrame(pa.table(columns, ["index", "weights"]))
 
     def close(self) -> None:
         """Release the cached blocks."""

@@ -40,7 +40,7 @@ class Outcome(NamedTuple):
 
 
 def minimise(tolerance: float) -> Generator[Request, Outcome, float]:
-    """Descend from zero, and narrow the smoothing until it costs under `tolerance` of the objective.
+    """Descend from zero, narrowing the smoothing until its gap is within `tolerance`.
 
     Returns the objective at the last point that was requested.
     """

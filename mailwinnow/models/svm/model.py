@@ -67,15 +67,17 @@ class SvmModel:
         The other columns must tell the rows apart.
         """
         keys = [name for name in vectors.columns if name not in ("indices", "values")]
-        entries = self._with_kernel_terms(vectors).select(
-            *keys, "scales", "offsets", "values", F.posexplode_outer("indices").alias("at", "index")
-        )
-        entries = entries.select(
-            *keys,
-            "index",
-            "scales",
-            F.get("values", "at").alias("value"),
-            F.when(F.zeroifnull("at") == 0, F.col("offsets")).alias("offsets"),
+        entry = F.posexplode_outer(F.arrays_zip("indices", "values")).alias("place", "entry")
+        entries = (
+            self._with_kernel_terms(vectors)
+            .select(*keys, "scales", "offsets", entry)
+            .select(
+                *keys,
+                F.col("entry.indices").alias("index"),
+                F.col("entry.values").alias("value"),
+                "scales",
+                F.when(F.zeroifnull("place") == 0, F.col("offsets")).alias("offsets"),
+            )
         )
         sums = ", ".join(
             f"zeroifnull(sum(scales[{fit}] * value * weights[{fit}])) + sum(offsets[{fit}])"
@@ -110,7 +112,7 @@ class SvmModel:
             LookupTable.measure(spark.read.parquet(f"{path}/weights"), "index"),
             SparseRows(*map(np.array, values["landmarks"], (int, int, float))),
             [KernelMap(*head, np.reshape(data, shape)) for *head, shape, data in values["maps"]],
-            [Fit(kernel, np.array(dense), objective) for kernel, dense, objective in values["fits"]],
+            [Fit(kernel, np.array(dense), reached) for kernel, dense, reached in values["fits"]],
             values["fit_of"],
         )
 

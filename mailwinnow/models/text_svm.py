@@ -46,7 +46,7 @@ class TextSvmModel:
         return self.svms.predict(self.tfidf.vectors(documents))
 
     def term_weights(self) -> DataFrame:
-        """For a single linear SVM, the `weight` of each term, the `intercept` and the `objective`."""
+        """For a single linear SVM, each term's `weight`, the `intercept` and the `objective`."""
         fit, *others = self.svms.fits
         if others or self.svms.maps[fit.kernel].kernel != "linear":
             raise ValueError("only a single linear SVM is described by its term weights")

@@ -28,6 +28,9 @@ from mailwinnow.plans.scratch import materialize, materialize_with_totals
 MIN_SHARD_TOKENS = 25_000
 MAX_SHARD_TOKENS = 2_000_000
 
+# Vectors are summed in stretches, because Spark generates no fast code for very wide aggregates.
+_SUMS_PER_ROW = 20
+
 # During training, `state` packs a word's vector and its target vector as float32 bytes.
 _STATE = "word string, n_occurrences bigint, state binary"
 _TRAINED = "word string, n_occurrences bigint, vector array<float>, target array<float>"
@@ -63,17 +66,25 @@ class WordVectors:
         """
         keys = [name for name in sentences.columns if name != "tokens"]
         counts = sentences.select(*keys, F.inline_outer(tally(F.col("tokens"), "word")))
-        sums = ", ".join(f"sum(double(vector[{i}]) * n_occurrences)" for i in range(self.dimension))
+        starts = F.lit(list(range(0, self.dimension, _SUMS_PER_ROW)))
+        sums = ", ".join(
+            f"sum(double(get(vector, start + {step})) * n_occurrences)"
+            for step in range(_SUMS_PER_ROW)
+        )
         n_known = F.sum(F.when(F.col("vector").isNotNull(), F.col("n_occurrences")))
-        mean = F.transform("vector", lambda total: total / F.col("n_known"))
+        total = F.flatten(F.sort_array(F.collect_list(F.struct("start", "sums")))["sums"])
+        mean = F.transform(F.slice("vector", 1, self.dimension), lambda x: x / F.col("n_known"))
         return (
             self._table.attach(counts, "left")
-            .groupBy(*keys)
+            .withColumn("start", F.explode(starts))
+            .groupBy(*keys, "start")
             .agg(
                 F.zeroifnull(F.sum("n_occurrences")).alias("n_words"),
                 F.zeroifnull(n_known).alias("n_known"),
-                F.expr(f"array({sums})").alias("vector"),
+                F.expr(f"array({sums})").alias("sums"),
             )
+            .groupBy(*keys, "n_words", "n_known")
+            .agg(total.alias("vector"))
             .withColumn("vector", F.when(F.col("n_known") > 0, mean))
         )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from mailwinnow.functions import markup
 from mailwinnow.functions.columns import or_empty
 from mailwinnow.operators import cleaning, profiles
-from mailwinnow.queries.inputs import mails
+from mailwinnow.queries.inputs import mails, spread_mails
 
 
 def strip_nul(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -59,28 +59,28 @@ def image_link_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def row_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each mail's URL count and punctuation ratio, summed over its cleaned text columns."""
-    featured = cleaning.with_row_features(mails(spark, sf_dir))
+    featured = cleaning.with_row_features(spread_mails(spark, sf_dir))
     return featured.select("mail_id", *cleaning.FEATURE_TYPES)
 
 
 def cleaning_impact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per column, what cleaning changes, including the image links it loses."""
-    return cleaning.cleaning_impact(mails(spark, sf_dir))
+    return cleaning.cleaning_impact(spread_mails(spark, sf_dir))
 
 
 def feature_profile_by_label(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Compare spam and ham on the two features, to see whether these tell them apart."""
-    return profiles.profile_by_label(mails(spark, sf_dir))
+    return profiles.profile_by_label(spread_mails(spark, sf_dir))
 
 
 def approx_feature_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated quantiles of the two features for spam and for ham."""
-    return profiles.quantiles_by_label(mails(spark, sf_dir))
+    return profiles.quantiles_by_label(spread_mails(spark, sf_dir))
 
 
 def sender_feature_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Labels, URLs and the median punctuation ratio per sender, bulk senders included."""
-    return profiles.profile_by_sender(mails(spark, sf_dir))
+    return profiles.profile_by_sender(spread_mails(spark, sf_dir))
 
 
 def image_links_by_label(spark: SparkSession, sf_dir: str) -> DataFrame:

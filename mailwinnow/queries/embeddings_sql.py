@@ -2,7 +2,7 @@
 
 from mailwinnow.queries.words_sql import with_words
 
-WORD_VECTORS_IMPORT = "SELECT word, vector FROM stored_vectors"
+WORD_VECTORS_SAVE = "SELECT word, vector FROM stored_vectors"
 
 WORD_VECTOR_LOOKUP = """
 SELECT lookup_id, word, vector IS NOT NULL AS found, vector

@@ -32,7 +32,7 @@ def typed_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 def csv_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the archive as CSV that any standard reader accepts, and return it as read back."""
     folder = scratch_path(spark, "csv")
-    csv_files.write_csv(csv_files.portable_text(inputs.mails(spark, sf_dir)), folder)
+    csv_files.replace_csv(csv_files.portable_text(inputs.mails(spark, sf_dir)), folder)
     return csv_files.apply_types(csv_files.read_csv(spark, folder), {"mail_id": "bigint"})
 
 

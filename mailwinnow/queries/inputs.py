@@ -15,7 +15,12 @@ from mailwinnow.sources.tables import read_table
 
 def mails(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The labelled archive."""
-    return spread(read_table(spark, sf_dir, "mails"), "mail_id")
+    return read_table(spark, sf_dir, "mails")
+
+
+def spread_mails(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The archive on all cores, for work that costs far more than moving a small input."""
+    return spread(mails(spark, sf_dir), "mail_id")
 
 
 def inbox(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -30,7 +35,7 @@ def verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def documents(spark: SparkSession, sf_dir: str, *keep: str) -> DataFrame:
     """The archive's mails with a usable label, split 60/20/20."""
-    return archive_documents(read_table(spark, sf_dir, "mails"), *keep)
+    return archive_documents(mails(spark, sf_dir), *keep)
 
 
 def train_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

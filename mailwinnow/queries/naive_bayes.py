@@ -11,6 +11,7 @@ from mailwinnow.models.naive_bayes import NaiveBayes
 from mailwinnow.operators.evaluation import error_report, threshold_sweep
 from mailwinnow.operators.splits import TEST, TRAIN, VAL, in_split
 from mailwinnow.queries import inputs
+from mailwinnow.sources.tables import report_table
 
 HASH_SLOTS = 2**20
 GATE_PERCENTS = (89, 99)
@@ -66,38 +67,37 @@ def nb_gated_retrain(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = inputs.documents(spark, sf_dir)
     gates = selection.gate_naive_bayes(documents, [percent / 100 for percent in GATE_PERCENTS])
     n_val = in_split(documents, VAL).count()
-    return spark.createDataFrame(
-        [
-            (percent, n_val, g.first.accuracy, g.retrained, g.final.accuracy, g.final.model.n_terms)
-            for percent, g in zip(GATE_PERCENTS, gates)
-        ],
+    rows = [
+        (percent, n_val, g.first.accuracy, g.retrained, g.final.accuracy, g.final.model.n_terms)
+        for percent, g in zip(GATE_PERCENTS, gates)
+    ]
+    schema = (
         "gate_percent int, n_val bigint, first_accuracy double, retrained boolean, "
-        "final_accuracy double, vocabulary_size bigint",
+        "final_accuracy double, vocabulary_size bigint"
     )
+    return report_table(spark, rows, schema)
 
 
 def nb_grid_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The three-fold accuracy of four vectoriser settings, and which is best."""
     search = selection.search_naive_bayes(inputs.documents(spark, sf_dir))
-    return spark.createDataFrame(
-        [
-            (tried.min_df, tried.max_words, search.n_correct[n], search.accuracies[n], n == search.best)
-            for n, tried in enumerate(search.candidates)
-        ],
-        "min_df int, max_words int, n_correct bigint, cv_accuracy double, is_best boolean",
-    )
+    rows = [
+        (tried.min_df, tried.max_words, search.n_correct[n], search.accuracies[n], n == search.best)
+        for n, tried in enumerate(search.candidates)
+    ]
+    schema = "min_df int, max_words int, n_correct bigint, cv_accuracy double, is_best boolean"
+    return report_table(spark, rows, schema)
 
 
-def nb_best_params(spark: SparkSession, sf_dir: str) -> DataFrame:
+def best_params(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The winner of `nb_grid_search`, refitted on all training mails and scored on validation."""
     documents = inputs.documents(spark, sf_dir)
     search = selection.search_naive_bayes(documents)
     best = search.best_settings
     refitted = selection.validate(NaiveBayes(best), documents)
-    return spark.createDataFrame(
-        [(best.min_df, best.max_words, search.accuracies[search.best], refitted.accuracy)],
-        "min_df int, max_words int, cv_accuracy double, val_accuracy double",
-    )
+    row = best.min_df, best.max_words, search.accuracies[search.best], refitted.accuracy
+    schema = "min_df int, max_words int, cv_accuracy double, val_accuracy double"
+    return report_table(spark, [row], schema)
 
 
 def _fit_and_predict(documents: DataFrame, **overrides: Any) -> DataFrame:

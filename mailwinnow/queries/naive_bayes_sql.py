@@ -137,7 +137,10 @@ _FOLD_RESULTS = " UNION ALL ".join(
         count(*) FILTER (prediction = label) AS n_correct, {_ACCURACY} AS accuracy
     FROM """
     + predictions(
-        f"(FROM folded WHERE fold = {fold})", f"(FROM folded WHERE fold <> {fold})", min_df, max_words
+        f"(FROM folded WHERE fold = {fold})",
+        f"(FROM folded WHERE fold <> {fold})",
+        min_df,
+        max_words,
     )
     for min_df, max_words, fold in product((1, 2), (1, 2), range(3))
 )

@@ -18,7 +18,6 @@ from mailwinnow.operators.splits import TEST, TRAIN, VAL, in_split
 from mailwinnow.plans.parallelism import run_together, spread
 from mailwinnow.plans.scratch import materialize, scratch_path
 from mailwinnow.queries import inputs
-from mailwinnow.sources.tables import read_table
 
 
 def score_inbox(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -72,13 +71,14 @@ def nb_retrain_with_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
             "accuracy",
         )
 
-    old, new = run_together(spark, [partial(report, "old", archived), partial(report, "new", corrected)])
+    fits = [partial(report, "old", archived), partial(report, "new", corrected)]
+    old, new = run_together(spark, fits)
     return old.unionByName(new)
 
 
 def _merged_labels(spark: SparkSession, sf_dir: str, quarantine: str | None = None) -> DataFrame:
     return apply_verdicts(
-        read_table(spark, sf_dir, "mails"),
+        inputs.mails(spark, sf_dir),
         inputs.inbox(spark, sf_dir),
         inputs.verdicts(spark, sf_dir),
         scratch_path(spark, "training"),

@@ -35,7 +35,8 @@ STREAM_NB_UPDATE = f"""
 WITH enlarged AS MATERIALIZED (
     SELECT 'archive ' || mail_id AS mail_id, label, text FROM {TRAIN_DOCUMENTS}
     UNION ALL
-    SELECT 'inbox ' || mail_id, verdict, text FROM {NEW_MAILS} JOIN {COUNTING_VERDICTS} USING (mail_id)
+    SELECT 'inbox ' || mail_id, verdict, text
+    FROM {NEW_MAILS} JOIN {COUNTING_VERDICTS} USING (mail_id)
 )
 SELECT label, term, n_mails, log_likelihood, log_prior
 FROM {parameters("enlarged", vocabulary(TRAIN_DOCUMENTS))}

@@ -12,13 +12,12 @@ from mailwinnow.operators.labels import label_counts, labelled
 from mailwinnow.operators.splits import TRAIN, in_split, split_by_id, with_folds
 from mailwinnow.plans.scratch import scratch_path
 from mailwinnow.queries import inputs
-from mailwinnow.sources.tables import read_table
 
 
 def labeled_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each mail's text and label status, after storing the usable and quarantining the rest."""
     training, quarantined = validate_for_training(
-        read_table(spark, sf_dir, "mails"),
+        inputs.mails(spark, sf_dir),
         scratch_path(spark, "training"),
         scratch_path(spark, "quarantine"),
     )
@@ -51,7 +50,8 @@ def stratified_folds(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def term_ngrams(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The count of each term and two-term phrase in each cleaned message."""
-    texts = inputs.mails(spark, sf_dir).select("mail_id", plain_text("message").alias("text"))
+    mails = inputs.spread_mails(spark, sf_dir)
+    texts = mails.select("mail_id", plain_text("message").alias("text"))
     return (
         Tfidf(max_words=2)
         .term_counts(texts)
@@ -88,4 +88,4 @@ def kernel_gamma(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _split_mails(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return split_by_id(labelled(read_table(spark, sf_dir, "mails")))
+    return split_by_id(labelled(inputs.mails(spark, sf_dir)))

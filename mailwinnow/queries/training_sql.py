@@ -23,7 +23,8 @@ FOLDED_DOCUMENTS = f"""(
 def term_counts(documents: str, max_words: int) -> str:
     """A subquery with the count of each term, and optionally each bigram, in each document."""
     return rf"""(
-        SELECT mail_id, term, len(string_split(term, ' '))::INT AS n_words, count(*) AS n_occurrences
+        SELECT mail_id, term, len(string_split(term, ' '))::INT AS n_words,
+            count(*) AS n_occurrences
         FROM (
             SELECT mail_id, unnest(terms || [
                 pair[1] || ' ' || pair[2] FOR pair IN list_zip(terms, terms[2:], true)

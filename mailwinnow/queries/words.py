@@ -5,31 +5,31 @@ from pyspark.sql import functions as F
 
 from mailwinnow.functions import tokens
 from mailwinnow.operators import corpus, sketches
-from mailwinnow.queries.inputs import mails
+from mailwinnow.queries.inputs import spread_mails
 from mailwinnow.sources.tables import read_stop_words
 
 
 def word_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lower-case word and punctuation tokens of each uncleaned message."""
-    return _tokens_per_mail(mails(spark, sf_dir), tokens.word_tokens("message"))
+    return _tokens_per_mail(spread_mails(spark, sf_dir), tokens.word_tokens("message"))
 
 
 def drop_punctuation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """`word_tokens` without punctuation, for uses that need the stop words."""
     kept = tokens.drop_punctuation(tokens.word_tokens("message"))
-    return _tokens_per_mail(mails(spark, sf_dir), kept)
+    return _tokens_per_mail(spread_mails(spark, sf_dir), kept)
 
 
 def drop_stop_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """`word_tokens` without stop words, for uses that need the punctuation."""
     kept = tokens.drop_stop_words(tokens.word_tokens("message"), read_stop_words(spark, sf_dir))
-    return _tokens_per_mail(mails(spark, sf_dir), kept)
+    return _tokens_per_mail(spread_mails(spark, sf_dir), kept)
 
 
 def normalize_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """`word_tokens` without punctuation and stop words, and how many of each were dropped."""
     return (
-        mails(spark, sf_dir)
+        spread_mails(spark, sf_dir)
         .withColumn("all", tokens.word_tokens("message"))
         .withColumn("words", tokens.drop_punctuation("all"))
         .withColumn("tokens", tokens.drop_stop_words("words", read_stop_words(spark, sf_dir)))
@@ -45,23 +45,23 @@ def normalize_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cell_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The embedding corpus of the whole archive: the words of each cell and of each column name."""
     stop_words = read_stop_words(spark, sf_dir)
-    sentences = corpus.cell_sentences(mails(spark, sf_dir), stop_words, keep=["mail_id"])
+    sentences = corpus.cell_sentences(spread_mails(spark, sf_dir), stop_words, keep=["mail_id"])
     return sentences.select("mail_id", "column_name", *_joined_tokens())
 
 
 def word_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The vocabulary of the word vectors: each word of the cleaned messages, with its counts."""
-    return corpus.count_words(mails(spark, sf_dir), read_stop_words(spark, sf_dir))
+    return corpus.count_words(spread_mails(spark, sf_dir), read_stop_words(spark, sf_dir))
 
 
 def approx_vocabulary_size(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate the numbers of distinct words, terms and bigrams, to size the models."""
-    return sketches.vocabulary_sizes(mails(spark, sf_dir), read_stop_words(spark, sf_dir))
+    return sketches.vocabulary_sizes(spread_mails(spark, sf_dir), read_stop_words(spark, sf_dir))
 
 
 def approx_frequent_words(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words with about 0.1% of all occurrences or more, as candidates for the stop list."""
-    return sketches.frequent_words(mails(spark, sf_dir), read_stop_words(spark, sf_dir))
+    return sketches.frequent_words(spread_mails(spark, sf_dir), read_stop_words(spark, sf_dir))
 
 
 def _tokens_per_mail(archive: DataFrame, found: Column) -> DataFrame:

@@ -15,4 +15,5 @@ SETTINGS = {
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and the checkpoint folder are the cluster's."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    chosen = SETTINGS | dict(settings or {})
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()

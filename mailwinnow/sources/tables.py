@@ -1,7 +1,11 @@
 """The Parquet tables of a mail data set, each stored as `<folder>/<name>.parquet`."""
 
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from mailwinnow.functions.columns import require_columns
@@ -41,6 +45,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def report_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of results as a table. Passing them as Arrow needs no Python workers."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)))
+
+
 def collect_stop_words(table: DataFrame) -> list[str]:
     """The `word` column of a stop list as a Python list."""
     rows = table.select("word").dropna().take(MAX_STOP_WORDS + 1)

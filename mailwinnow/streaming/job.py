@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from mailwinnow.plans.scratch import materialize, scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -48,7 +49,7 @@ class StreamJob(ABC):
                 self.store(materialize(batch, self.spark), number)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _state_on_disk(self.spark):
+        with _stream_defaults(self.spark):
             return (
                 self.stream()
                 .writeStream.outputMode(self.output_mode)
@@ -64,15 +65,19 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams on RocksDB unless the session names a state store.
-
-    Mail counts however late it comes, so no state expires and the heap could not hold it.
-    """
-    chosen = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings that the session leaves open. A stream copies them when it starts."""
+    defaults = {
+        # Mail counts however late it comes, so no state expires and the heap could not hold it.
+        _STATE_STORE: _ROCKSDB,
+        # Otherwise every new file is looked up by a task of its own.
+        _LISTING_TASKS: str(spark.sparkContext.defaultParallelism),
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        if chosen is None:
-            spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

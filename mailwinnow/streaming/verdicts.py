@@ -40,7 +40,7 @@ class CheckVerdicts(StreamJob):
         self.matches = StoredTable(self.spark, f"{self.folder}/matches")
 
     def stream(self) -> DataFrame:
-        mails = inbox_feed(self.spark, self.inbox_folder).select("mail_id", "message", "received_at")
+        mails = inbox_feed(self.spark, self.inbox_folder).drop("sender", "subject", "sent_at")
         verdicts = verdict_feed(self.spark, self.verdict_folder).where(is_usable("spam_ham"))
         return mails.unionByName(verdicts, allowMissingColumns=True)
 
@@ -59,7 +59,8 @@ class CheckVerdicts(StreamJob):
             pairs = pairs.unionByName(_with_predictions(waiting, new_predictions))
 
         received = F.col("received_at")
-        matches = pairs.where(F.col("reported_at").between(received, received + self.horizon)).select(
+        is_in_time = F.col("reported_at").between(received, received + self.horizon)
+        matches = pairs.where(is_in_time).select(
             "verdict_id",
             "mail_id",
             F.col("spam_ham").alias("verdict"),

@@ -132,7 +132,7 @@ class Corpus:
         for sign in (1, -1):
             own = self.train & (self.signs == sign)
             smoothed = self.matrix[own].sum(0) + 1
-            lead = lead + sign * (self.matrix @ np.log(smoothed / smoothed.sum()) + np.log(own.sum()))
+            lead += sign * (self.matrix @ np.log(smoothed / smoothed.sum()) + np.log(own.sum()))
         return lead
 
     def gated_report(self) -> list[tuple]:

@@ -21,13 +21,15 @@ COMMON = [*STOP_WORDS, "Hello", "today", "please", "Straße", "привет", "
 DIRT = [
     "", " ", "\0", "he\0llo", "<b>", "</b>", "<", ">", "<<a>>", "<a\nb>", "<a\rb>", "&amp;", '"',
     '""', '("so")', "\\", '\\"', ",", ",,", "1,5", "1:", "\r\n", "\r", "\n\n", "\t", "\xa0", "\x85",
-    "\x1f", "​", " ", "　", "�", "ée", "😀", "½²", "...", "---", ".", "./",
+    "\x1f", "\u200b", "\u2028", "\u3000", "\ufffd", "e\u0301e", "😀", "½²", "...", "---", ".", "./",
     "don't", "cannot", "gonna's", "dogs'", "''", "n't", "NA", "null", "#", "http://a.example/x",
     "https://b.example,http://c.example", "HTTP://d.example", "ht\0tp://e.example", "http:// ",
     '<img src="http://i.example/1.png">', "<img\nsrc='https://i.example/2.png'>",
     '<img src="http://i.example/3.png" data-src="http://i.example/4.png"', '<IMG SRC="http://x">',
 ]
+ID_DIRT = ["", "NA", "007", "x1", "9" * 19, "8\n"]
 LABEL_DIRT = [None, "", "SPAM", "ham ", "unsure"]
+CAMPAIGN = {"sender": "bulk@relay.example", "message": "prizea prizeb http://a.example now"}
 START = datetime(2024, 3, 8)
 
 
@@ -63,7 +65,7 @@ def csv_record(rng: random.Random) -> list[str]:
     if rng.random() < 1 / 3:
         return ["7", "bulk@relay.example", "Win", "prizea prizeb now", "spam", "2023-01-01"]
     label = rng.choice(["spam", "ham"])
-    record_id = rng.choice([str(rng.randrange(200))] * 20 + ["", "NA", "007", "x1", "9" * 19, "8\n"])
+    record_id = rng.choice([str(rng.randrange(200))] * 20 + ID_DIRT)
     cells = [record_id, dirty_text(rng, 1), dirty_text(rng, 3), message(rng, label) or "", label]
     return [*cells, "N/A", "surplus", dirty_text(rng, 40)][: rng.choice([6] * 20 + [1, 3, 7, 8])]
 
@@ -84,7 +86,8 @@ def write_tables(folder: Path, seed: int = 0) -> None:
         "stop_words": [{"word": word} for word in STOP_WORDS],
     }
     for name, rows in tables.items():
-        pq.write_table(pa.Table.from_pylist(rng.sample(rows, len(rows))), folder / f"{name}.parquet")
+        shuffled = pa.Table.from_pylist(rng.sample(rows, len(rows)))
+        pq.write_table(shuffled, folder / f"{name}.parquet")
 
 
 def _mail(rng: random.Random, mail_id: int, label: str) -> dict:
@@ -103,7 +106,7 @@ def _mails(rng: random.Random) -> list[dict]:
         mail = _mail(rng, mail_id, label)
         if rng.random() < 1 / 3:
             label = rng.choice(["spam"] * 9 + ["ham"])
-            mail |= {"sender": "bulk@relay.example", "message": "prizea prizeb http://a.example now"}
+            mail |= CAMPAIGN
         spam_ham = rng.choice([label] * 60 + LABEL_DIRT)
         mails.append(mail | {"spam_ham": spam_ham, "sent_date": rng.choice([None, "2023-01-02"])})
     mails[10]["message"] = " ".join(rng.choices(COMMON, k=3000)) + " lastword"
@@ -112,7 +115,8 @@ def _mails(rng: random.Random) -> list[dict]:
 
 def _files(rng: random.Random) -> list[dict]:
     sizes = [0, 1, 150, *(rng.randint(2, 25) for _ in range(9))]
-    contents = [b"", b"\0\xff\0", *(csv_bytes(rng, [csv_record(rng) for _ in range(n)]) for n in sizes)]
+    contents = [b"", b"\0\xff\0"]
+    contents += [csv_bytes(rng, [csv_record(rng) for _ in range(n)]) for n in sizes]
     times = [START, START + timedelta(microseconds=500), START + timedelta(days=2, hours=2.5)]
     return [
         {"file_id": file_id, "exported_at": rng.choice(times), "content": content}

@@ -81,14 +81,14 @@ def test_copies_are_exact_across_block_borders(spark, tmp_path):
         report.select("file", "nul_bytes", "invalid_bytes"), [("long", 1, 3), ("empty", 0, 0)]
     )
     assert [path.name for path in (tmp_path / "copies").iterdir()] == ["long"]
-    assert (tmp_path / "copies/long").read_bytes() == padding + "€\r\n�\r".encode()
+    assert (tmp_path / "copies/long").read_bytes() == padding + "€\r\n\ufffd\r".encode()
 
 
 @pytest.mark.parametrize("piece_bytes", [37, 3000])
 def test_a_large_file_is_cut_between_records(spark, tmp_path, piece_bytes):
     rng = random.Random(piece_bytes)
     content = made_up.csv_bytes(rng, [made_up.csv_record(rng) for _ in range(200)])
-    path, pieces = tmp_path / "all mail+100%.csv", tmp_path / "pieces"
+    path, pieces = tmp_path / "all [mail]+100%.csv", tmp_path / "pieces"
     path.write_bytes(content)
     report = scrub_csv_files(list_files(spark, str(path)), str(pieces), piece_bytes)
     assert report.agg(F.sum("bytes_out")).first()[0] == len(brute_force.scrub(content).encode())
@@ -98,6 +98,15 @@ def test_a_large_file_is_cut_between_records(spark, tmp_path, piece_bytes):
     assert in_order == [(*cells, path.name) for cells in brute_force.records(content)]
 
 
+def test_a_stray_quote_does_not_lead_to_a_cut_inside_a_cell(spark, tmp_path):
+    record = b'1,a,b,"two\nlines",ham,d\n'
+    content = b"u,v,w,x,y,z\n" + record * 20 + b'2,a 5" disk\n' + record * 20
+    (tmp_path / "mail.csv").write_bytes(content)
+    scrub_csv_files(list_files(spark, f"{tmp_path}/mail.csv"), f"{tmp_path}/pieces", 50)
+    assert len(list((tmp_path / "pieces").iterdir())) > 5
+    assert_same_rows(csv_files.read_csv(spark, f"{tmp_path}/pieces"), brute_force.records(content))
+
+
 def test_the_longest_cell_is_read_and_a_longer_one_is_reported(spark, tmp_path):
     (tmp_path / "raw").mkdir()
     for name, length in (("fits", MAX_CELL_LENGTH), ("exceeds", MAX_CELL_LENGTH + 1)):
@@ -117,6 +126,12 @@ def test_ragged_records_are_quarantined(spark, tmp_path):
     assert_same_rows(ragged, [(5, 1, '"x\ny"'), (5, 3, "1,2,")])
 
 
+def test_odd_headers_give_usable_names(spark, tmp_path):
+    (tmp_path / "mail.csv").write_bytes(b'\xef\xbb\xbf"a",,A,"two\nlines"\n1,2,3,4')
+    records = csv_files.read_raw_csv(list_files(spark, str(tmp_path)))
+    assert records.first().asDict() == {"a": "1", "_1": "2", "A_2": "3", "two\nlines": "4"}
+
+
 def test_files_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2\n")
     (tmp_path / "two.csv").write_text("b,a\n2,1\n")
@@ -128,9 +143,9 @@ def test_a_standard_reader_gets_back_what_was_written(spark, tmp_path):
     rng = random.Random(1)
     rows = [[made_up.dirty_text(rng, rng.randrange(4)) for _ in range(3)] for _ in range(3000)]
     table = csv_files.portable_text(spark.createDataFrame(rows, ["a.b", "c d", "e`f"]))
-    csv_files.write_csv(table, str(tmp_path))
+    csv_files.replace_csv(table, str(tmp_path))
     read = []
-    for path in tmp_path.glob("*.csv"):
+    for path in tmp_path.glob("*/*.csv"):
         with path.open(encoding="utf-8", newline="") as file:
             header, *records = csv.reader(file)
         assert header == table.columns
@@ -141,19 +156,21 @@ def test_a_standard_reader_gets_back_what_was_written(spark, tmp_path):
 
 def test_only_cells_that_need_it_are_quoted(spark, tmp_path):
     table = spark.createDataFrame([(" a ", "", 'b"', "c,", "\\")], list("vwxyz")).coalesce(1)
-    csv_files.write_csv(table, str(tmp_path))
-    assert next(tmp_path.glob("*.csv")).read_text() == 'v,w,x,y,z\n a ,,"b""","c,",\\\n'
+    csv_files.replace_csv(table, str(tmp_path))
+    assert next(tmp_path.glob("*/*.csv")).read_text() == 'v,w,x,y,z\n a ,,"b""","c,",\\\n'
 
 
-def test_a_folder_with_other_files_is_not_replaced(spark, tmp_path):
+def test_a_rerun_replaces_the_csv_and_touches_nothing_else(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
-    with pytest.raises(FileExistsError, match="notes.txt"):
-        csv_files.write_csv(spark.range(1), str(tmp_path))
+    for n_rows in (3, 1):
+        csv_files.replace_csv(spark.range(n_rows), str(tmp_path))
+    assert rows_of(csv_files.read_csv(spark, str(tmp_path))) == [("0",)]
     assert (tmp_path / "notes.txt").exists()
 
 
 def test_types_are_inferred_from_all_cells(spark):
-    cells = spark.createDataFrame([("1", "1", "1", ""), ("NA", "2.5e-3", "1d", "null")], list("abcd"))
+    rows = [("1", "1", "1", ""), ("NA", "2.5e-3", "1d", "null")]
+    cells = spark.createDataFrame(rows, list("abcd"))
     types = csv_files.infer_types(cells)
     assert types == {"a": "bigint", "b": "double", "c": "string", "d": "string"}
     typed = csv_files.apply_types(cells, types)

@@ -30,7 +30,7 @@ def test_tags_stay_on_one_line(spark):
         None: "",
         "a<br>b": "ab",
         "a<b\nc>d": "a<b\nc>d",
-        "a<b c\r>d": "ad",
+        "a<b\u2028c\r>d": "ad",
         "1 < 2 and 3 > 2": "1  2",
         "<<a>>": ">",
         "<$1\\\n<i>": "<$1\\\n",
@@ -55,7 +55,7 @@ def test_urls_end_at_unicode_white_space(spark):
         "http://a,http://b": 1,
         "HTTP://a www.b http:// x": 0,
         "http://a\xa0http://b\x1fhttp://b": 3,
-        "http://a​http://b\0http://c": 1,
+        "http://a\u200bhttp://b\0http://c": 1,
     }
     check(spark, markup.url_count("text"), cases)
 
@@ -79,7 +79,7 @@ def test_normalized_words(spark):
         'say "free" today': "say `` free '' today",
         "http://a.example/x": "http //a.example/x",
         "free free the": "free free",
-        "Gonna's ΟΔΟΣ İ": "gon na 's οδος i̇",
+        "Gonna's ΟΔΟΣ İ": "gon na 's οδος i\u0307",
     }
     check(spark, F.array_join(normalize_text("text", english_stop_words()), " "), cases)
 

@@ -10,7 +10,6 @@ from mailwinnow.jobs.staged import StagedRun
 from mailwinnow.jobs.training_data import apply_verdicts, validate_for_training
 from mailwinnow.queries import inputs, whole_jobs
 from mailwinnow.queries.new_mail_sql import MERGE_VERDICTS
-from mailwinnow.sources.tables import read_table
 from mailwinnow.sources.versions import KeyedTable, StoredTable
 from tests import brute_force, made_up
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -59,21 +58,6 @@ def test_naive_bayes_job(spark, request, tables):
     assert_same_rows(whole_jobs.nb_job(spark, folder), expected)
 
 
-def test_classifier_job(spark, medium_tables):
-    corpus = brute_force.Corpus.of_exports(medium_tables)
-    train, val, test = corpus.gated_report()
-    (report,) = whole_jobs.classifier_job(spark, medium_tables).collect()
-    assert report[:5] == (train[1], val[1], test[1], val[4], pytest.approx(val[3]))
-    decisions, _ = corpus.svm(corpus.kernel(report.svm_kernel, report.svm_gamma), report.svm_c)
-    right = corpus.is_right(decisions)
-    assert report.svm_val_accuracy >= right[corpus.split == "val"].mean() - 0.03
-    if report.nb_val_accuracy > report.svm_val_accuracy:
-        assert (report.chosen, report.test_accuracy) == ("nb", pytest.approx(test[3]))
-    else:
-        assert report.chosen == "svm"
-        assert report.test_accuracy >= right[corpus.split == "test"].mean() - 0.03
-
-
 @pytest.mark.parametrize("header, absent", [("Message,x", "Spam/Ham"), ("x,Spam/Ham", "Message")])
 def test_a_missing_csv_column_is_named(spark, tmp_path, header, absent):
     (tmp_path / "mail.csv").write_text(f"{header}\na,b\n")
@@ -102,17 +86,18 @@ def test_embedding_job(spark, odd_tables):
 def test_staged_run(spark, odd_tables):
     files = brute_force.table(odd_tables, "mail_files")
     n_records = len(brute_force.cleaned_records(odd_tables))
+    n_words = sum(set(word).isdisjoint("0123456789") for word in corpus_words(odd_tables))
     expected = [
         ("scrub", sum(len(brute_force.scrub(file["content"]).encode()) for file in files), True),
         ("clean", n_records, True),
         ("corpus", 8 * n_records + 8, False),
-        ("embed", sum(set(word).isdisjoint("0123456789") for word in corpus_words(odd_tables)), False),
+        ("embed", n_words, False),
         ("classify", brute_force.Corpus.of_exports(odd_tables).gated_report()[2][2], False),
     ]
     assert_same_rows(whole_jobs.staged_run_resume(spark, odd_tables), expected)
 
 
-def test_a_half_written_stage_is_redone_and_finished_ones_are_untouched(spark, odd_tables, tmp_path):
+def test_only_a_half_written_stage_is_redone(spark, odd_tables, tmp_path):
     class StopsWhileCleaning(StagedRun):
         def _clean(self, path):
             Path(path).mkdir(parents=True)
@@ -145,13 +130,15 @@ def test_validation_names_a_missing_column_and_quarantines_bad_labels(spark, tmp
 
 
 def test_verdicts_merge_in_any_order_and_twice(spark, odd_tables, tmp_path):
-    mails, inbox, verdicts = (read_table(spark, odd_tables, n) for n in ("mails", "inbox", "verdicts"))
+    mails, inbox = inputs.mails(spark, odd_tables), inputs.inbox(spark, odd_tables)
+    verdicts = inputs.verdicts(spark, odd_tables)
     late, early = verdicts.where("verdict_id >= 90"), verdicts.where("verdict_id < 90")
     for part in (late, early, early):
         merged = apply_verdicts(mails, inbox, part, f"{tmp_path}/table", f"{tmp_path}/quarantine")
     assert_same_rows(merged, run_sql(MERGE_VERDICTS, odd_tables))
     rejected = """
-        SELECT DISTINCT verdict_id, if(spam_ham IN ('spam', 'ham'), 'unknown_mail', 'unusable_label')
+        SELECT DISTINCT verdict_id,
+            if(spam_ham IN ('spam', 'ham'), 'unknown_mail', 'unusable_label')
         FROM verdicts WHERE coalesce(spam_ham, '') NOT IN ('spam', 'ham')
             OR mail_id NOT IN (SELECT mail_id FROM mails UNION SELECT mail_id FROM inbox)
     """

@@ -20,14 +20,14 @@ def train(spark):
 def test_scores_match_a_worked_example(spark, train):
     texts = enumerate(["free", "meeting", "", "unknown words"])
     scored = NaiveBayes().fit(train).predict(spark.createDataFrame(texts, ["mail_id", "text"]))
-    scores = scored.select("mail_id", F.round("ham_score", 6), F.round("spam_score", 6), "prediction")
+    scores = [F.round(name, 6) for name in ("ham_score", "spam_score")]
     expected = [
         (0, -2.785254, -1.389038, "spam"),
         (1, -2.199714, -2.322264, "ham"),
         (2, -1.098612, -0.405465, "spam"),
         (3, -1.098612, -0.405465, "spam"),
     ]
-    assert_same_rows(scores, expected)
+    assert_same_rows(scored.select("mail_id", *scores, "prediction"), expected)
 
 
 def test_unusable_training_sets_fail_clearly(train):
@@ -68,7 +68,7 @@ def test_the_best_settings_are_refitted(spark, odd_tables):
     corpus = brute_force.Corpus(brute_force.Corpus.of_archive(odd_tables).rows, min_df, max_words)
     accuracy = float(corpus.is_right(corpus.naive_bayes())[corpus.split == "val"].mean())
     expected = [(min_df, max_words, cv_accuracy, accuracy)]
-    assert_same_rows(queries.nb_best_params(spark, odd_tables), expected)
+    assert_same_rows(queries.best_params(spark, odd_tables), expected)
 
 
 def test_the_second_model_is_fitted_only_below_a_target_and_kept_if_worse(monkeypatch):
@@ -83,5 +83,6 @@ def test_the_second_model_is_fitted_only_below_a_target_and_kept_if_worse(monkey
 def test_ties_go_to_the_first_candidate_and_to_the_svm():
     assert Search("abc", [1, 2, 2], [0.5, 0.9, 0.9 + 1e-15]).best == 1
     naive_bayes, svm = Validated(None, 0.9), Validated(None, 0.9)
-    assert Contest(Gated(naive_bayes, naive_bayes), None, svm).winner is svm
-    assert Contest(Gated(naive_bayes, naive_bayes), None, Validated(None, 0.8)).winner is naive_bayes
+    gated = Gated(naive_bayes, naive_bayes)
+    assert Contest(gated, None, svm).winner is svm
+    assert Contest(gated, None, Validated(None, 0.8)).winner is naive_bayes

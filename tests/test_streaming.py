@@ -43,7 +43,8 @@ def stop_after_every_write(monkeypatch):
 
 
 def cleaned_in_export_order(folder):
-    files = sorted(brute_force.table(folder, "mail_files"), key=lambda f: (f["exported_at"], f["file_id"]))
+    files = brute_force.table(folder, "mail_files")
+    files.sort(key=lambda file: (file["exported_at"], file["file_id"]))
     return [
         (file["file_id"], *brute_force.featured(cells))
         for file in files

@@ -11,6 +11,7 @@ from mailwinnow.models.text_svm import TextSvm
 from mailwinnow.plans.lookup import BROADCAST_LIMIT_SETTING
 from mailwinnow.queries import cleaning_sql, embeddings_sql, inputs, naive_bayes_sql, new_mail_sql
 from mailwinnow.queries import svm as queries
+from mailwinnow.queries.whole_jobs import classifier_job
 from tests.brute_force import Corpus
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
@@ -27,7 +28,7 @@ def points(spark, coordinates, labels):
         (n, label, list(range(len(point))), [float(x) for x in point])
         for n, (point, label) in enumerate(zip(coordinates, labels))
     ]
-    return spark.createDataFrame(rows, "id int, label string, indices array<long>, values array<double>")
+    return spark.createDataFrame(rows, ["id", "label", "indices", "values"])
 
 
 def decisions_of(result, corpus):
@@ -99,9 +100,11 @@ def test_linear_predictions(spark, tables):
 @pytest.mark.parametrize("kernel, query", [("rbf", queries.svm_rbf), ("poly", queries.svm_poly)])
 def test_approximated_kernels_are_about_as_accurate(spark, tables, kernel, query):
     corpus = archive(tables)
-    decisions, (exact, _) = decisions_of(query(spark, tables), corpus), corpus.svm(corpus.kernel(kernel))
+    decisions = decisions_of(query(spark, tables), corpus)
+    exact, _ = corpus.svm(corpus.kernel(kernel))
     held_out = ~corpus.train
-    assert corpus.is_right(decisions)[held_out].mean() >= corpus.is_right(exact)[held_out].mean() - 0.03
+    exact_accuracy = corpus.is_right(exact)[held_out].mean()
+    assert corpus.is_right(decisions)[held_out].mean() >= exact_accuracy - 0.03
     assert np.mean((decisions > 0)[held_out] == (exact > 0)[held_out]) >= 0.9
     texts = [text for _, text, _ in corpus.rows]
     assert len(set(zip(texts, decisions))) == len(set(texts))
@@ -127,7 +130,8 @@ def test_mean_word_vectors_as_features(spark, tables):
 
 
 def test_the_grid_matches_exact_cross_validation(spark, medium_tables):
-    corpus, rows = archive(medium_tables), sorted(queries.svm_grid_search(spark, medium_tables).collect())
+    corpus = archive(medium_tables)
+    rows = sorted(queries.svm_grid_search(spark, medium_tables).collect())
     assert [row[1:4] for row in rows] == [
         (c, gamma, kernel)
         for c in (0.1, 1, 10)
@@ -161,10 +165,33 @@ def test_a_reloaded_model_decides_the_same(spark, odd_tables, tmp_path, kernel):
     assert_same_rows(load_model(spark, str(tmp_path)).predict(documents), model.predict(documents))
 
 
+def check_contest_report(result, corpus):
+    train, val, test = corpus.gated_report()
+    (report,) = result.collect()
+    assert report[:5] == (train[1], val[1], test[1], val[4], pytest.approx(val[3]))
+    decisions, _ = corpus.svm(corpus.kernel(report.svm_kernel, report.svm_gamma), report.svm_c)
+    right = corpus.is_right(decisions)
+    assert report.svm_val_accuracy >= right[corpus.split == "val"].mean() - 0.03
+    if report.nb_val_accuracy > report.svm_val_accuracy:
+        assert (report.chosen, report.test_accuracy) == ("nb", pytest.approx(test[3]))
+    else:
+        assert report.chosen == "svm"
+        assert report.test_accuracy >= right[corpus.split == "test"].mean() - 0.03
+
+
+def test_the_chosen_model_is_tested(spark, odd_tables):
+    check_contest_report(queries.select_model(spark, odd_tables), archive(odd_tables))
+
+
+def test_the_classifier_job_tests_the_chosen_model(spark, medium_tables):
+    check_contest_report(classifier_job(spark, medium_tables), Corpus.of_exports(medium_tables))
+
+
 def test_the_chosen_model_scores_each_new_mail_once(spark, odd_tables):
     rows = queries.select_model_and_score(spark, odd_tables).collect()
     ((nb_accuracy, svm_accuracy, chosen),) = {row[1:4] for row in rows}
-    _, _, _, retrained, expected, _ = min(rows_of(run_sql(naive_bayes_sql.NB_GATED_RETRAIN, odd_tables)))
+    gates = rows_of(run_sql(naive_bayes_sql.NB_GATED_RETRAIN, odd_tables))
+    *_, retrained, expected, _ = min(gates)
     assert nb_accuracy == pytest.approx(expected) and svm_accuracy > 0.7
     assert chosen == ("nb" if nb_accuracy > svm_accuracy else "svm")
     size = 2 if retrained else 1

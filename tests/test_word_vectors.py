@@ -25,7 +25,8 @@ def cosine(left, right):
 
 def test_every_word_gets_a_vector_and_related_words_are_closer(spark, medium_tables):
     stop_words = read_stop_words(spark, medium_tables)
-    texts = [brute_force.plain(mail["message"]) for mail in brute_force.table(medium_tables, "mails")]
+    mails = brute_force.table(medium_tables, "mails")
+    texts = [brute_force.plain(mail["message"]) for mail in mails]
     sentences = [brute_force.words(text, stop_words) for text in texts]
     words, counts, vectors = zip(*rows_of(embeddings.word2vec_train(spark, medium_tables)))
     assert_same_rows(zip(words, counts), Counter(w for tokens in sentences for w in tokens).items())
@@ -34,11 +35,13 @@ def test_every_word_gets_a_vector_and_related_words_are_closer(spark, medium_tab
 
 
 def test_vectors_learned_from_csv_cells_keep_related_words_closer(spark, medium_tables, tmp_path):
-    stop_words, exports = read_stop_words(spark, medium_tables), inputs.export_folder(spark, medium_tables)
+    stop_words = read_stop_words(spark, medium_tables)
+    exports = inputs.export_folder(spark, medium_tables)
     model = embed_csv(spark, exports, f"{tmp_path}/cleaned", f"{tmp_path}/model", stop_words)
     records = brute_force.cleaned_records(medium_tables)
     sentences = [brute_force.words(record[3], stop_words) for record in records]
-    assert brute_force.closeness(sentences, dict(rows_of(model.rows.select("word", "vector")))) > 0.15
+    vectors = dict(rows_of(model.rows.select("word", "vector")))
+    assert brute_force.closeness(sentences, vectors) > 0.15
 
 
 def test_odd_sentences_train_and_reload_unchanged(spark, tmp_path, set_conf):
