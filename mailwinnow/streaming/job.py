@@ -13,6 +13,7 @@ from mailwinnow.plans.scratch import materialize, scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -67,11 +68,15 @@ class StreamJob(ABC):
 @contextmanager
 def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in settings that the session leaves open. A stream copies them when it starts."""
+    context = spark.sparkContext
+    cores = context.defaultParallelism
     defaults = {
         # Mail counts however late it comes, so no state expires and the heap could not hold it.
         _STATE_STORE: _ROCKSDB,
         # Otherwise every new file is looked up by a task of its own.
-        _LISTING_TASKS: str(spark.sparkContext.defaultParallelism),
+        _LISTING_TASKS: cores,
+        # This fixes the number of state stores for good, and a cluster may still grow.
+        _PARTITIONS: cores if context.master.startswith("local") else max(cores, 200),
     }
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
