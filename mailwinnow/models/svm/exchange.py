@@ -55,13 +55,19 @@ class BroadcastExchange:
         """The arrays that `measure` takes from the state."""
         return measure(self._state)
 
-    def table(self, send: Callable) -> DataFrame:
+    def feature_table(self, send: Callable) -> DataFrame:
         """The columns that `send` gives, as rows of `index` and `weights`."""
         matrix = send(self._state)
         weights = pa.FixedSizeListArray.from_arrays(matrix.T.ravel(), len(matrix))
         columns = [np.arange(len(weights)), weights.cast(pa.list_(pa.float64()))]
         return self._spark.createDataFrame(pa.table(columns, ["index", "weights"]))
 
+    def row_table(self, send: Callable, emit: Callable) -> DataFrame:
+        """The rows of `index` and `weights` that `emit(data, matrix)` gives for each block."""
+        sent = self._spark.sparkContext.broadcast(send(self._state))
+        rows = self._blocks.flatMap(lambda block: emit(block[1], sent.value[:, block[0]]))
+        return self._spark.createDataFrame(rows, _WEIGHTS, verifySchema=False)
+
     def close(self) -> None:
         """Release the cached blocks."""
         self._blocks.unpersist()
@@ -106,17 +112,6 @@ class ShuffleExchange:
         sent = state.mapValues(send)
         n_rows, width = sent.values().map(np.shape).max()
 
-        def deliver(item: tuple) -> tuple:
-            shard, ((block, columns), matrix) = item
-            return block, (shard, matrix[:, columns])
-
-        def visit(item: tuple) -> tuple:
-            ((features, data),), deliveries = item
-            parts, matrix = dict(deliveries), np.empty((n_rows, len(features)))
-            for shard, places in _by_shard(features, n_shards):
-                matrix[:, places] = parts[shard]
-            return features, *work(data, matrix)
-
         def reply(result: tuple) -> Iterator[tuple]:
             features, _, matrix = result
             for shard, places in _by_shard(features, n_shards):
@@ -135,9 +130,7 @@ class ShuffleExchange:
             blank = np.zeros_like(send(old))
             return receive(old, blank if sums is None else sums[:, : blank.shape[1]])
 
-        n_parts = self._blocks.getNumPartitions()
-        deliveries = self._routes.join(sent, n_shards).map(deliver).partitionBy(n_parts)
-        results = self._blocks.cogroup(deliveries, n_parts).values().map(visit)
+        results = self._deliver(sent).map(lambda block: (block[0], *work(*block[1:])))
         results.persist(StorageLevel.MEMORY_AND_DISK)
         small = _tree_sum(results.map(lambda result: result[1]))
         sums = results.flatMap(reply).partitionBy(n_shards).mapPartitions(gather, True)
@@ -152,7 +145,7 @@ class ShuffleExchange:
         """The arrays that `measure` takes from each shard's state, added up."""
         return _tree_sum(self._state.values().map(measure))
 
-    def table(self, send: Callable) -> DataFrame:
+    def feature_table(self, send: Callable) -> DataFrame:
         """The columns that `send` gives, as rows of `index` and `weights`."""
         n_shards = self._n_shards
 
@@ -163,17 +156,40 @@ class ShuffleExchange:
 
         return self._spark.createDataFrame(self._state.flatMap(rows), _WEIGHTS, verifySchema=False)
 
+    def row_table(self, send: Callable, emit: Callable) -> DataFrame:
+        """The rows of `index` and `weights` that `emit(data, matrix)` gives for each block."""
+        rows = self._deliver(self._state.mapValues(send)).flatMap(lambda block: emit(*block[1:]))
+        return self._spark.createDataFrame(rows, _WEIGHTS, verifySchema=False)
+
     def close(self) -> None:
         """Release the cached blocks."""
         self._blocks.unpersist()
         self._routes.unpersist()
 
+    def _deliver(self, sent: RDD) -> RDD:
+        """Each block's features and data, with their columns of the shards' matrices."""
+        n_shards, n_parts = self._n_shards, self._blocks.getNumPartitions()
+
+        def pick(item: tuple) -> tuple:
+            shard, ((block, columns), matrix) = item
+            return block, (shard, matrix[:, columns])
+
+        def assemble(item: tuple) -> tuple:
+            ((features, data),), deliveries = item
+            parts = dict(deliveries)
+            shards, places = zip(*_by_shard(features, n_shards))
+            side_by_side = np.hstack([parts[shard] for shard in shards])
+            return features, data, side_by_side[:, np.argsort(np.concatenate(places))]
+
+        picked = self._routes.join(sent.partitionBy(n_shards), n_shards).map(pick)
+        return self._blocks.cogroup(picked.partitionBy(n_parts), n_parts).values().map(assemble)
+
 
 def _by_shard(features: np.ndarray, n_shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that holds some of the features, with their places among the features."""
+    """Each shard that holds some of the features, with their places; at least one shard."""
     order = np.argsort(features % n_shards, kind="stable")
     shards, starts = np.unique(features[order] % n_shards, return_index=True)
-    return zip(shards.tolist(), np.split(order, starts[1:]))
+    return zip(shards.tolist() or [0], np.split(order, starts[1:]))
 
 
 def _add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:

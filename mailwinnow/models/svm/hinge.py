@@ -11,13 +11,27 @@ from mailwinnow.models.svm.sparse import SparseRows
 _SHARE_ON_MARGIN = 0.2
 
 
+class Trial(NamedTuple):
+    """A point at which to evaluate one fit, apart from its sparse weights."""
+
+    kernel: int
+    c: float
+    smoothing: float
+    dense: np.ndarray
+
+
 class Block(NamedTuple):
-    """Distinct training rows with their signs, numbers of copies and features per kernel."""
+    """Distinct training vectors with their fingerprints and their features per kernel.
+
+    `copies` of a vector have the label that `signs` gives, and no more, `opposed`, have the other.
+    """
 
     rows: SparseRows
+    lifted: list[Lifted]
+    fingerprints: np.ndarray
     signs: np.ndarray
     copies: np.ndarray
-    lifted: list[Lifted]
+    opposed: np.ndarray
 
     def curvatures(self, kernel: int, c: float) -> tuple[np.ndarray, np.ndarray]:
         """A guess at the loss's second derivative along each dense and each sparse weight."""
@@ -26,34 +40,40 @@ class Block(NamedTuple):
         squared = self.rows._replace(values=self.rows.values**2)
         return per_row @ dense**2, squared.weighted_sum(per_row * scale**2)
 
-    def losses(
-        self, kernel: int, c: float, smoothing: float, dense: np.ndarray, sparse: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Evaluate the loss at the given dense and sparse weights.
+    def losses(self, trial: Trial, sparse: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The loss's negative gradients, dense and sparse. The totals of `_pulls` come first."""
+        lifted = self.lifted[trial.kernel]
+        pulls, totals = self._pulls(trial, sparse)
+        dense = pulls.astype(np.float32) @ lifted.dense
+        return np.append(totals, dense), self.rows.weighted_sum(pulls * lifted.scale)
+
+    def private_terms(self, trial: Trial, sparse: np.ndarray) -> np.ndarray:
+        """What each vector's private feature adds to its decision."""
+        return self._pulls(trial, sparse)[0] * self.lifted[trial.kernel].private
 
-        Returns the smoothed loss, the true loss and the gap that smoothing causes, followed by
-        the negative gradient of the dense weights; and that of the sparse weights.
+    def _pulls(self, trial: Trial, sparse: np.ndarray) -> tuple[np.ndarray, list[float]]:
+        """Each row's signed dual variable; and the smoothed loss, true loss and smoothing gap.
 
-        A row that falls short of the margin by u costs the greatest a*u - private*a^2/2 over a
-        between 0 and c*copies. That is the hinge loss with its private feature solved for.
+        A row that falls short of the margin by u costs the greatest a*u - private*a^2/2 over
+        forces a from 0 to c*copies: the hinge loss with its private feature solved for. Opposed
+        copies shift that range down, until the row is past their margin and they let go.
+        Smoothing draws the force towards the middle of its range.
         """
-        lifted = self.lifted[kernel]
-        decisions = lifted.scale * self.rows.dot(sparse) + lifted.dense @ dense.astype(np.float32)
-        shortfall, cap = 1 - self.signs * decisions, c * self.copies
-
-        def cost(force: np.ndarray) -> float:
-            return force @ (shortfall - lifted.private * force / 2)
-
-        softness = np.maximum(smoothing / cap - lifted.private, 0)
-        force = np.clip((shortfall + softness * cap / 2) / (lifted.private + softness), 0, cap)
-        true_loss = cost(np.clip(shortfall / np.maximum(lifted.private, 1e-100), 0, cap))
-        smoothed = cost(force) + (softness * force) @ (cap - force) / 2
-        pull = force * self.signs
-        totals = [smoothed, true_loss, true_loss - cost(force)]
-        return (
-            np.append(totals, pull.astype(np.float32) @ lifted.dense),
-            self.rows.weighted_sum(pull * lifted.scale),
-        )
+        scale, dense, private = self.lifted[trial.kernel]
+        decisions = scale * self.rows.dot(sparse) + dense @ trial.dense.astype(np.float32)
+        shortfall = 1 - self.signs * decisions
+        own, against = trial.c * self.copies, trial.c * self.opposed
+
+        def best_force(push: np.ndarray, give: np.ndarray) -> tuple[np.ndarray, float]:
+            released = np.clip((push - 2) / give - (own - against), 0, against)
+            force = np.clip(push / give, -against, own - against) + released
+            return force, force @ (shortfall - private * force / 2) + 2 * np.sum(against - released)
+
+        softness, middle = np.maximum(trial.smoothing / own - private, 0), own / 2 - against
+        force, cost = best_force(shortfall + softness * middle, private + softness)
+        _, true_loss = best_force(shortfall, np.maximum(private, 1e-100))
+        smoothed = cost + softness @ (own**2 / 4 - (force - middle) ** 2) / 2
+        return force * self.signs, [smoothed, true_loss, true_loss - cost]
 
 
 class Coordinates(NamedTuple):

@@ -98,7 +98,7 @@ def choose_landmarks(examples: DataFrame) -> SparseRows:
     """The most repeated distinct rows and then the two class means, each with a bounded size."""
     repeated = (
         examples.where(F.size("indices").between(1, MAX_LANDMARK_ENTRIES))
-        .orderBy(F.desc("copies"), "key")
+        .orderBy(F.desc("copies"), "fingerprint")
         .limit(N_LANDMARKS - len(LABELS))
         .select("indices", "values")
         .collect()

@@ -6,7 +6,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,6 +37,11 @@ class Svm:
             raise ValueError(f"invalid settings: {self}")
 
 
+def fingerprint() -> Column:
+    """The index of a vector's private feature: a negative hash that ignores the last digits."""
+    return F.xxhash64("indices", F.col("values").cast("array<float>")).bitwiseOR(-(2**63))
+
+
 class Fit(NamedTuple):
     """The small part of one fitted SVM."""
 
@@ -51,8 +56,9 @@ class Fit(NamedTuple):
 class SvmModel:
     """One or more SVMs that were fitted together, with spam as the positive class.
 
-    `weights` has a row per feature `index`, whose `weights` hold one number per fit. `fit_of`
-    gives the fit of each candidate; candidates that amount to the same model share one.
+    `weights` has a row per feature `index`, whose `weights` hold one number per fit; under a
+    kernel that includes the private features of the support vectors. `fit_of` gives the fit of
+    each candidate, since candidates that amount to the same model share one.
     """
 
     weights: LookupTable
@@ -67,20 +73,15 @@ class SvmModel:
         The other columns must tell the rows apart.
         """
         keys = [name for name in vectors.columns if name not in ("indices", "values")]
-        entry = F.posexplode_outer(F.arrays_zip("indices", "values")).alias("place", "entry")
-        entries = (
-            self._with_kernel_terms(vectors)
-            .select(*keys, "scales", "offsets", entry)
-            .select(
-                *keys,
-                F.col("entry.indices").alias("index"),
-                F.col("entry.values").alias("value"),
-                "scales",
-                F.when(F.zeroifnull("place") == 0, F.col("offsets")).alias("offsets"),
-            )
+        private = F.struct(fingerprint().alias("indices"), F.lit(1.0).alias("values"))
+        entry = F.inline(F.array_append(F.arrays_zip("indices", "values"), private))
+        entries = self._with_kernel_terms(vectors).select(
+            *keys, "scales", "offsets", entry.alias("index", "value")
         )
         sums = ", ".join(
-            f"zeroifnull(sum(scales[{fit}] * value * weights[{fit}])) + sum(offsets[{fit}])"
+            f"""sum(if(index < 0,
+                offsets[{fit}] + zeroifnull(weights[{fit}]), scales[{fit}] * value * weights[{fit}]
+            ))"""
             for fit in self.fit_of
         )
         return (

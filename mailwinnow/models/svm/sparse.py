@@ -17,7 +17,7 @@ class SparseRows(NamedTuple):
     def from_arrow(cls, batch: pa.RecordBatch) -> "SparseRows":
         """Read the columns `indices` and `values`."""
         indices, values = batch["indices"], batch["values"]
-        parts = indices.value_lengths(), indices.flatten(), values.flatten()
+        parts = indices.value_lengths(), indices.flatten(), values.flatten().cast(pa.float64())
         return cls(*(part.to_numpy() for part in parts))
 
     def compact(self) -> tuple[np.ndarray, "SparseRows"]:

@@ -4,6 +4,7 @@ import logging
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import closing
+from functools import partial
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -14,12 +15,12 @@ from pyspark.sql import functions as F
 
 from mailwinnow.models.svm.exchange import BroadcastExchange, ShuffleExchange
 from mailwinnow.models.svm.gamma import GAMMAS, gamma_values
-from mailwinnow.models.svm.hinge import Block, Coordinates
+from mailwinnow.models.svm.hinge import Block, Coordinates, Trial
 from mailwinnow.models.svm.kernels import KernelMap, as_rows, choose_landmarks, lift
 from mailwinnow.models.svm.lbfgs import Outcome, Request, minimise
-from mailwinnow.models.svm.model import Fit, Svm, SvmModel
+from mailwinnow.models.svm.model import Fit, Svm, SvmModel, fingerprint
 from mailwinnow.models.svm.sparse import SparseRows
-from mailwinnow.operators.labels import HAM, SPAM, require_both_labels
+from mailwinnow.operators.labels import LABELS, label_counts, require_both_labels
 from mailwinnow.plans.lookup import LookupTable, broadcast_limit
 from mailwinnow.plans.scratch import materialize_with_totals
 
@@ -49,8 +50,7 @@ def fit_svms(
     """
     spark = vectors.sparkSession
     examples, totals = _distinct_examples(vectors)
-    require_both_labels(totals)
-    landmarks, maps, wanted = _prepare_kernels(examples, totals, n_features, candidates)
+    landmarks, maps, wanted = _prepare_kernels(examples, totals["n_rows"], n_features, candidates)
     problems = list(dict.fromkeys(wanted))
     blocks = _blocks(examples, totals["n_entries"], landmarks, maps)
 
@@ -61,33 +61,43 @@ def fit_svms(
     else:
         exchange = ShuffleExchange(spark, blocks, n_features, math.ceil(max_features / 4))
     with closing(exchange):
-        fits = _solve(exchange, problems, tolerance)
-        weights = exchange.table(lambda state: np.array([part.weights() for part in state]))
+        trials, objectives = _solve(exchange, problems, tolerance)
+        weights = exchange.feature_table(_final_weights)
+        if any(fitted.kernel != "linear" for fitted in maps):
+            private = exchange.row_table(_final_weights, partial(_private_weights, trials))
+            weights = weights.union(private.dropDuplicates(["index"]))
         stored = LookupTable.store(weights, "index")
+    fits = [Fit(trial.kernel, trial.dense, value) for trial, value in zip(trials, objectives)]
     return SvmModel(stored, landmarks, maps, fits, [problems.index(one) for one in wanted])
 
 
 def _distinct_examples(vectors: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
-    """Fold the copies of a campaign into one weighted row."""
-    label, copies = F.col("label"), F.col("copies")
-    sign = F.when(label == SPAM, 1.0).when(label == HAM, -1.0)
+    """Fold the copies of a campaign into one row."""
+    values = F.col("values").cast("array<float>").alias("values")
     examples, totals = materialize_with_totals(
-        vectors.groupBy("indices", "values", sign.alias("sign")).agg(F.count("*").alias("copies")),
-        spam=F.sum(F.when(F.col("sign") > 0, copies)),
-        ham=F.sum(F.when(F.col("sign") < 0, copies)),
-        unlabelled=F.sum(F.when(F.col("sign").isNull(), copies)),
+        vectors.groupBy("indices", values).agg(F.count("*").alias("n"), *label_counts("label")),
+        n_rows=F.sum("n"),
         n_entries=F.sum(F.size("indices") + 1),
+        **{label: F.sum(f"n_{label}") for label in LABELS},
     )
-    if totals["unlabelled"]:
+    require_both_labels(totals)
+    if totals["n_rows"] > sum(totals[label] for label in LABELS):
         raise ValueError("cannot train on labels other than spam and ham")
-    return examples.withColumn("key", F.xxhash64("indices", "values", "sign")), totals
+    described = examples.select(
+        "indices",
+        "values",
+        fingerprint().alias("fingerprint"),
+        F.when(F.col("n_spam") > F.col("n_ham"), 1.0).otherwise(-1.0).alias("sign"),
+        F.greatest("n_spam", "n_ham").alias("copies"),
+        F.least("n_spam", "n_ham").alias("opposed"),
+    )
+    return described, totals
 
 
 def _prepare_kernels(
-    examples: DataFrame, totals: dict[str, Any], n_features: int, candidates: Sequence[Svm]
+    examples: DataFrame, n_rows: int, n_features: int, candidates: Sequence[Svm]
 ) -> tuple[SparseRows, list[KernelMap], list[_Problem]]:
     """The landmarks, a map for each distinct kernel, and the problem of each candidate."""
-    n_rows = totals[SPAM] + totals[HAM]
     landmarks, gammas = as_rows([]), dict.fromkeys(GAMMAS, 0.0)
     if any(svm.kernel != "linear" for svm in candidates):
         entries = examples.select("copies", F.explode("values").alias("weight"))
@@ -125,17 +135,21 @@ def _blocks(
             for part in lift(rows, landmarks, maps)
         ]
         features, rows = rows.compact()
-        return features, Block(rows, batch["sign"].to_numpy(), batch["copies"].to_numpy(), lifted)
+        labels = (batch[name].to_numpy() for name in ("fingerprint", "sign", "copies", "opposed"))
+        return features, Block(rows, lifted, *labels)
 
     cores = examples.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(
         min(cores, n_entries // _MIN_TASK_ENTRIES), math.ceil(n_entries / _MAX_TASK_ENTRIES)
     )
-    ordered = examples.repartition(n_tasks, "key").sortWithinPartitions("key", "indices", "values")
+    dealt = examples.repartition(n_tasks, "fingerprint")
+    ordered = dealt.sortWithinPartitions("fingerprint", "indices", "values")
     return ordered.mapInArrow(encode, "schema binary, batch binary").rdd.map(decode)
 
 
-def _solve(exchange: Exchange, problems: list[_Problem], tolerance: float) -> list[Fit]:
+def _solve(
+    exchange: Exchange, problems: list[_Problem], tolerance: float
+) -> tuple[list[Trial], list[float]]:
     """Advance one solver per problem in lockstep. Those that finish drop out of later passes."""
     curvatures = exchange.run(
         send=lambda n_features: np.zeros((len(problems), n_features), np.float32),
@@ -145,18 +159,19 @@ def _solve(exchange: Exchange, problems: list[_Problem], tolerance: float) -> li
     dense = [Coordinates.start(row, ends_in_intercept=True) for row in curvatures]
     solvers = [minimise(tolerance) for _ in problems]
     requests = {fit: next(solver) for fit, solver in enumerate(solvers)}
-    fits, n_passes = {}, 0
+    trials, objectives, n_passes = [None] * len(problems), [0.0] * len(problems), 0
     while requests:
         n_passes += 1
-        dense, outcomes = _evaluate(exchange, problems, dense, requests)
-        requests = {}
+        dense, outcomes = _evaluate(exchange, problems, dense, dict(requests))
         for fit, outcome in outcomes.items():
             try:
                 requests[fit] = solvers[fit].send(outcome)
             except StopIteration as done:
-                fits[fit] = Fit(problems[fit].kernel, dense[fit].weights(), float(done.value))
+                last = requests.pop(fit)
+                trials[fit] = Trial(*problems[fit], last.smoothing, dense[fit].weights())
+                objectives[fit] = float(done.value)
                 _log.info("%s: objective %g after %d passes", problems[fit], done.value, n_passes)
-    return [fits[fit] for fit in range(len(problems))]
+    return trials, objectives
 
 
 def _evaluate(
@@ -167,7 +182,7 @@ def _evaluate(
 ) -> tuple[list[Coordinates], dict[int, Outcome]]:
     """Answer all requests in one pass. The dense weights are few and travel with the tasks."""
     trials = [
-        (*problems[fit], request.smoothing, dense[fit].weights_for(request.basis))
+        Trial(*problems[fit], request.smoothing, dense[fit].weights_for(request.basis))
         for fit, request in requests.items()
     ]
 
@@ -179,7 +194,7 @@ def _evaluate(
 
     sums = exchange.run(
         send=lambda parts: np.array([parts[f].weights_for(r.basis) for f, r in requests.items()]),
-        work=lambda block, sent: _collate([block.losses(*t, w) for t, w in zip(trials, sent)]),
+        work=lambda block, sent: _collate(list(map(block.losses, trials, sent))),
         receive=advance,
     )
     dense = advance(dense, [row[3:] for row in sums])
@@ -191,5 +206,16 @@ def _evaluate(
     return dense, outcomes
 
 
+def _final_weights(parts: list[Coordinates]) -> np.ndarray:
+    return np.array([part.weights() for part in parts])
+
+
+def _private_weights(trials: list[Trial], block: Block, sent: np.ndarray) -> Iterator[tuple]:
+    """The fingerprint of each support vector, with the weight of its private feature per fit."""
+    terms = np.column_stack(list(map(block.private_terms, trials, sent)))
+    supports = terms.any(axis=1)
+    return zip(block.fingerprints[supports].tolist(), terms[supports].tolist())
+
+
 def _collate(results: list[tuple[np.ndarray, np.ndarray]]) -> tuple[list[np.ndarray], np.ndarray]:
     return [small for small, _ in results], np.array([sparse for _, sparse in results])

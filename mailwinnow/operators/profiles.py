@@ -41,8 +41,8 @@ def quantiles_by_label(
             F.percentile_approx("value", shares, int(1 / rank_error)).alias("estimates"),
         )
     )
-    by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")
-    return sketched.select("*", F.explode(by_percent).alias("quantile_percent", "estimate")).select(
+    by_percent = F.inline(F.arrays_zip(F.lit(list(percents)), "estimates"))
+    return sketched.select("*", by_percent.alias("quantile_percent", "estimate")).select(
         "label", "feature", "quantile_percent", "n_mails", "estimate"
     )
 

@@ -1,5 +1,6 @@
 """The SVMs against exactly solved ones."""
 
+import random
 from functools import cache
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 from mailwinnow.models.store import load_model, save_model
 from mailwinnow.models.svm import Svm, fit_svms
 from mailwinnow.models.text_svm import TextSvm
+from mailwinnow.operators.labels import LABELS
 from mailwinnow.plans.lookup import BROADCAST_LIMIT_SETTING
 from mailwinnow.queries import cleaning_sql, embeddings_sql, inputs, naive_bayes_sql, new_mail_sql
 from mailwinnow.queries import svm as queries
@@ -110,6 +112,28 @@ def test_approximated_kernels_are_about_as_accurate(spark, tables, kernel, query
     assert len(set(zip(texts, decisions))) == len(set(texts))
 
 
+@pytest.mark.parametrize("broadcast_limit", [2**27, 2_000])
+def test_kernels_learn_each_campaign_by_its_majority_label(spark, set_conf, broadcast_limit):
+    """Made-up campaigns of random words, more than there are landmarks, with some wrong labels."""
+    rng = random.Random(0)
+    words = [f"w{n}" for n in range(40)]
+    campaigns = [(" ".join(rng.sample(words, 5)), rng.sample(LABELS, 2)) for _ in range(400)]
+    mails = rng.choices(campaigns, [200] + [1] * 399, k=4000)
+    rows = [(n, text, labels[rng.random() < 0.1]) for n, (text, labels) in enumerate(mails)]
+    corpus, kernels = Corpus(rows), ("rbf", "poly")
+    documents = spark.createDataFrame(rows, ["mail_id", "text", "label"])
+
+    set_conf(BROADCAST_LIMIT_SETTING, broadcast_limit)
+    train = documents.where(f"mail_id < {corpus.train.sum()}")
+    model = TextSvm([Svm(kernel=kernel) for kernel in kernels]).fit(train)
+    predicted = sorted(model.predict(documents).collect())
+    for candidate, kernel in enumerate(kernels):
+        decisions = np.array([row.decision for row in predicted if row.candidate == candidate])
+        exact, _ = corpus.svm(corpus.kernel(kernel))
+        exact_accuracy = corpus.is_right(exact)[~corpus.train].mean()
+        assert corpus.is_right(decisions)[~corpus.train].mean() >= exact_accuracy - 0.02
+
+
 def test_row_features_join_the_vector(spark, tables):
     corpus, result = archive(tables), queries.svm_with_row_features(spark, tables)
     by_id = {row[0]: row for row in rows_of(run_sql(cleaning_sql.ROW_FEATURES, tables))}
