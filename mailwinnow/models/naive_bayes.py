@@ -146,8 +146,8 @@ class NaiveBayesModel:
 
 def _count_mails(documents: DataFrame) -> dict[str, int]:
     counts = dict(documents.groupBy("label").sum("times").take(len(LABELS) + 1))
-    for label in counts.keys() - set(LABELS):
-        raise ValueError(f"cannot train on the label {label!r}; expected spam or ham")
+    if others := counts.keys() - set(LABELS):
+        raise ValueError(f"cannot train on labels other than spam and ham: {others}")
     return counts
 
 

@@ -100,6 +100,10 @@ class Coordinates(NamedTuple):
         gradient = self.units * (self.penalised * self.units * point - pull)
         return self._replace(basis=(*others, point, gradient))
 
+    def at_rest(self) -> "Coordinates":
+        """These coordinates without the memory that only a running solver needs."""
+        return self._replace(basis=self.basis[-2:])
+
     def weights(self) -> np.ndarray:
         """The weights at the point that was evaluated last."""
         return self.units * self.basis[-2]

@@ -96,26 +96,20 @@ def lift(rows: SparseRows, landmarks: SparseRows, maps: list[KernelMap]) -> list
 
 def choose_landmarks(examples: DataFrame) -> SparseRows:
     """The most repeated distinct rows and then the two class means, each with a bounded size."""
-    repeated = (
-        examples.where(F.size("indices").between(1, MAX_LANDMARK_ENTRIES))
-        .orderBy(F.desc("copies"), "fingerprint")
-        .limit(N_LANDMARKS - len(LABELS))
-        .select("indices", "values")
-        .collect()
-    )
-    heaviest = (
+    eligible = examples.where(F.size("indices").between(1, MAX_LANDMARK_ENTRIES))
+    order = [F.desc("copies"), "fingerprint"]
+    chosen = _top(eligible.select("copies", "fingerprint"), order, N_LANDMARKS - len(LABELS))
+    repeated = eligible.join(F.broadcast(chosen), "fingerprint", "left_semi")
+    sums = (
         examples.select("sign", F.inline(F.arrays_zip("indices", "values")))
         .groupBy("sign", "indices")
         .agg(F.sum("values").alias("values"))
-        .where(F.abs("values") > 1e-9)
-        .orderBy(F.abs("values").desc(), "sign", "indices")
-        .limit(2 * MAX_LANDMARK_ENTRIES)
-        .toArrow()
-        .to_pandas()
+        .where(F.abs("values") > 1e-6)
     )
-    points = [(row["indices"], row["values"]) for row in repeated]
+    heaviest = _top(sums, [F.abs("values").desc(), "sign", "indices"], 2 * MAX_LANDMARK_ENTRIES)
+    points = sorted(repeated.select("indices", "values").collect())
     typical_length = np.mean([np.linalg.norm(values) for _, values in points] or [1])
-    for _, mean in heaviest.groupby("sign"):
+    for _, mean in heaviest.toArrow().to_pandas().groupby("sign"):
         direction = mean["values"] / np.linalg.norm(mean["values"])
         points.append((mean["indices"], direction * typical_length))
     return as_rows(points)
@@ -130,6 +124,11 @@ def as_rows(points: list[tuple]) -> SparseRows:
     return SparseRows.from_arrow(pa.record_batch(columns))
 
 
+def _top(rows: DataFrame, order: list, n: int) -> DataFrame:
+    """The first rows in an order. An executor merges those of each partition, however many."""
+    return rows.orderBy(*order).limit(n).coalesce(1)
+
+
 def _curved_part(
     kernel: str, gamma: float, products: np.ndarray, lengths: np.ndarray, others: np.ndarray
 ) -> np.ndarray:

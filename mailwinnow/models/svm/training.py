@@ -5,6 +5,7 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from functools import partial
+from itertools import islice
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -54,14 +55,17 @@ def fit_svms(
     problems = list(dict.fromkeys(wanted))
     blocks = _blocks(examples, totals["n_entries"], landmarks, maps)
 
-    # The solver keeps some twenty vectors per fit, so only a part of the limit may be weights.
-    max_features = max(1, broadcast_limit(spark) // (32 * len(problems)))
-    if n_features <= max_features:
+    # A running solver keeps some twenty vectors, so the running fits get only a part of the limit.
+    max_weights = broadcast_limit(spark) // 8
+    max_running = max_weights // (4 * max(n_features, 1))
+    if max_running and n_features * len(problems) <= max_weights:
         exchange = BroadcastExchange(spark, blocks, n_features)
     else:
-        exchange = ShuffleExchange(spark, blocks, n_features, math.ceil(max_features / 4))
+        shard_size = math.ceil(max(max_weights, 1) / (16 * len(problems)))
+        exchange = ShuffleExchange(spark, blocks, n_features, shard_size)
+        max_running = len(problems)
     with closing(exchange):
-        trials, objectives = _solve(exchange, problems, tolerance)
+        trials, objectives = _solve(exchange, problems, tolerance, max_running)
         weights = exchange.feature_table(_final_weights)
         if any(fitted.kernel != "linear" for fitted in maps):
             private = exchange.row_table(_final_weights, partial(_private_weights, trials))
@@ -148,9 +152,9 @@ def _blocks(
 
 
 def _solve(
-    exchange: Exchange, problems: list[_Problem], tolerance: float
+    exchange: Exchange, problems: list[_Problem], tolerance: float, max_running: int
 ) -> tuple[list[Trial], list[float]]:
-    """Advance one solver per problem in lockstep. Those that finish drop out of later passes."""
+    """Advance one solver per problem in lockstep. Those that finish make room for others."""
     curvatures = exchange.run(
         send=lambda n_features: np.zeros((len(problems), n_features), np.float32),
         work=lambda block, _: _collate([block.curvatures(*problem) for problem in problems]),
@@ -162,7 +166,8 @@ def _solve(
     trials, objectives, n_passes = [None] * len(problems), [0.0] * len(problems), 0
     while requests:
         n_passes += 1
-        dense, outcomes = _evaluate(exchange, problems, dense, dict(requests))
+        running = dict(islice(requests.items(), max_running))
+        dense, outcomes = _evaluate(exchange, problems, dense, running)
         for fit, outcome in outcomes.items():
             try:
                 requests[fit] = solvers[fit].send(outcome)
@@ -187,10 +192,10 @@ def _evaluate(
     ]
 
     def advance(parts: list[Coordinates], pulls: Sequence[np.ndarray]) -> list[Coordinates]:
-        parts = list(parts)
+        advanced = [part.at_rest() for part in parts]
         for (fit, request), pull in zip(requests.items(), pulls):
-            parts[fit] = parts[fit].advance(request.basis, pull)
-        return parts
+            advanced[fit] = parts[fit].advance(request.basis, pull)
+        return advanced
 
     sums = exchange.run(
         send=lambda parts: np.array([parts[f].weights_for(r.basis) for f, r in requests.items()]),

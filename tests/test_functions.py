@@ -1,3 +1,5 @@
+"""The text expressions. All dirty and corrupted texts are made up for the tests."""
+
 import random
 import re
 import time
