@@ -1,6 +1,6 @@
 """General helpers for columns and arrays."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,15 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def each_cell(names: Sequence[str]) -> Column:
+    """A generator of one row per named column, with its `column_name` and its `cell` as text."""
+    cells = [
+        F.struct(F.lit(name).alias("column_name"), column(name).cast("string").alias("cell"))
+        for name in names
+    ]
+    return F.inline(F.array(*cells))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate `value` once and hand it to `body`.
 

@@ -11,7 +11,7 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailwinnow.models.svm.exchange import BroadcastExchange, ShuffleExchange
@@ -54,16 +54,7 @@ def fit_svms(
     landmarks, maps, wanted = _prepare_kernels(examples, totals["n_rows"], n_features, candidates)
     problems = list(dict.fromkeys(wanted))
     blocks = _blocks(examples, totals["n_entries"], landmarks, maps)
-
-    # A running solver keeps some twenty vectors, so the running fits get only a part of the limit.
-    max_weights = broadcast_limit(spark) // 8
-    max_running = max_weights // (4 * max(n_features, 1))
-    if max_running and n_features * len(problems) <= max_weights:
-        exchange = BroadcastExchange(spark, blocks, n_features)
-    else:
-        shard_size = math.ceil(max(max_weights, 1) / (16 * len(problems)))
-        exchange = ShuffleExchange(spark, blocks, n_features, shard_size)
-        max_running = len(problems)
+    exchange, max_running = _choose_exchange(spark, blocks, n_features, len(problems))
     with closing(exchange):
         trials, objectives = _solve(exchange, problems, tolerance, max_running)
         weights = exchange.feature_table(_final_weights)
@@ -104,7 +95,8 @@ def _prepare_kernels(
     """The landmarks, a map for each distinct kernel, and the problem of each candidate."""
     landmarks, gammas = as_rows([]), dict.fromkeys(GAMMAS, 0.0)
     if any(svm.kernel != "linear" for svm in candidates):
-        entries = examples.select("copies", F.explode("values").alias("weight"))
+        copies = (F.col("copies") + F.col("opposed")).alias("copies")
+        entries = examples.select(copies, F.explode("values").alias("weight"))
         matrix = gamma_values(entries, n_rows, n_features).first()
         gammas = {name: matrix[f"gamma_{name}"] for name in GAMMAS}
         landmarks = choose_landmarks(examples)
@@ -151,6 +143,21 @@ def _blocks(
     return ordered.mapInArrow(encode, "schema binary, batch binary").rdd.map(decode)
 
 
+def _choose_exchange(
+    spark: SparkSession, blocks: RDD, n_features: int, n_fits: int
+) -> tuple[Exchange, int]:
+    """Broadcast the weights if they are within the limit; also say how many fits may run at once.
+
+    A running solver keeps some twenty vectors, so those fits get only a part of the limit.
+    """
+    max_weights = max(broadcast_limit(spark) // 8, 1)
+    max_running = max_weights // (4 * max(n_features, 1))
+    if max_running and n_features * n_fits <= max_weights:
+        return BroadcastExchange(spark, blocks, n_features), max_running
+    shard_size = math.ceil(max_weights / (16 * n_fits))
+    return ShuffleExchange(spark, blocks, n_features, shard_size), n_fits
+
+
 def _solve(
     exchange: Exchange, problems: list[_Problem], tolerance: float, max_running: int
 ) -> tuple[list[Trial], list[float]]:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailwinnow.functions import markup
-from mailwinnow.functions.columns import column
+from mailwinnow.functions.columns import column, each_cell
+from mailwinnow.sources.tables import small_table
 
 MAIL_TEXT_COLUMNS = ("sender", "subject", "message", "spam_ham", "sent_date")
 INBOX_TEXT_COLUMNS = ("sender", "subject", "message")
@@ -45,7 +46,7 @@ def with_row_features(table: DataFrame, names: Sequence[str] = MAIL_TEXT_COLUMNS
 def cleaning_impact(table: DataFrame, names: Sequence[str] = MAIL_TEXT_COLUMNS) -> DataFrame:
     """Per column, how many cells cleaning changes in each way, and the size before and after."""
     text = markup.strip_nul("cell")
-    cells = table.unpivot([], [column(name) for name in names], "column_name", "cell").select(
+    cells = table.select(each_cell(names)).select(
         "column_name",
         F.col("cell").isNull().alias("is_null"),
         F.col("cell").contains("\0").alias("has_nul"),
@@ -64,5 +65,5 @@ def cleaning_impact(table: DataFrame, names: Sequence[str] = MAIL_TEXT_COLUMNS)
         F.sum("before").alias("chars_before"),
         F.sum("after").alias("chars_after"),
     )
-    columns = table.sparkSession.range(1).select(F.explode(F.lit(list(names))).alias("column_name"))
+    columns = small_table(table.sparkSession, zip(names), "column_name string")
     return columns.join(impact, "column_name", "left").fillna(0)

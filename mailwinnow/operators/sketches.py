@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from mailwinnow.functions.markup import plain_text
 from mailwinnow.functions.terms import phrases, terms
 from mailwinnow.operators.corpus import message_words
+from mailwinnow.sources.tables import small_table
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -38,7 +39,7 @@ def vocabulary_sizes(mails: DataFrame, stop_words: Collection[str]) -> DataFrame
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
         )
     )
-    names = mails.sparkSession.range(1).select(F.explode(F.lit(list(kinds))).alias("kind"))
+    names = small_table(mails.sparkSession, zip(kinds), "kind string")
     return names.join(sizes, "kind", "left").fillna(0)
 
 

@@ -1,8 +1,10 @@
 """The queries on stored word vectors in DuckDB's SQL."""
 
-from mailwinnow.queries.words_sql import with_words
+from mailwinnow.queries.words_sql import WORD_COUNTS, with_words
 
-WORD_VECTORS_SAVE = "SELECT word, vector FROM stored_vectors"
+WORD_VECTORS_SAVE = f"""
+SELECT word, n_occurrences, vector FROM ({WORD_COUNTS}) JOIN stored_vectors USING (word)
+"""
 
 WORD_VECTOR_LOOKUP = """
 SELECT lookup_id, word, vector IS NOT NULL AS found, vector

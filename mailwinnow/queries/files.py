@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailwinnow.jobs.clean import audit_csv
+from mailwinnow.jobs.clean import audit_csv, clean_csv
 from mailwinnow.plans.scratch import scratch_path
 from mailwinnow.queries import inputs
 from mailwinnow.sources import csv_files
 from mailwinnow.sources.exports import as_mail_records, export_id
 from mailwinnow.sources.raw_files import list_files, scrub_files
+from mailwinnow.sources.tables import small_table
 
 
 def sanitize_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,6 +30,13 @@ def typed_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return csv_files.apply_types(csv_scan(spark, sf_dir), types)
 
 
+def csv_column_types(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The narrowest type that fits each column of the cleaned exports, missing markers aside."""
+    cleaned = clean_csv(spark, inputs.export_folder(spark, sf_dir), scratch_path(spark, "cleaned"))
+    types = csv_files.infer_types(csv_files.read_csv(spark, cleaned))
+    return small_table(spark, types.items(), "column_name string, data_type string")
+
+
 def csv_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the archive as CSV that any standard reader accepts, and return it as read back."""
     folder = scratch_path(spark, "csv")

@@ -11,7 +11,7 @@ from mailwinnow.models.naive_bayes import NaiveBayes
 from mailwinnow.operators.evaluation import error_report, threshold_sweep
 from mailwinnow.operators.splits import TEST, TRAIN, VAL, in_split
 from mailwinnow.queries import inputs
-from mailwinnow.sources.tables import report_table
+from mailwinnow.sources.tables import small_table
 
 HASH_SLOTS = 2**20
 GATE_PERCENTS = (89, 99)
@@ -75,7 +75,7 @@ def nb_gated_retrain(spark: SparkSession, sf_dir: str) -> DataFrame:
         "gate_percent int, n_val bigint, first_accuracy double, retrained boolean, "
         "final_accuracy double, vocabulary_size bigint"
     )
-    return report_table(spark, rows, schema)
+    return small_table(spark, rows, schema)
 
 
 def nb_grid_search(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def nb_grid_search(spark: SparkSession, sf_dir: str) -> DataFrame:
         for n, tried in enumerate(search.candidates)
     ]
     schema = "min_df int, max_words int, n_correct bigint, cv_accuracy double, is_best boolean"
-    return report_table(spark, rows, schema)
+    return small_table(spark, rows, schema)
 
 
 def best_params(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def best_params(spark: SparkSession, sf_dir: str) -> DataFrame:
     refitted = selection.validate(NaiveBayes(best), documents)
     row = best.min_df, best.max_words, search.accuracies[search.best], refitted.accuracy
     schema = "min_df int, max_words int, cv_accuracy double, val_accuracy double"
-    return report_table(spark, [row], schema)
+    return small_table(spark, [row], schema)
 
 
 def _fit_and_predict(documents: DataFrame, **overrides: Any) -> DataFrame:

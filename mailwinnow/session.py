@@ -10,6 +10,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Folds, epochs and batches repeat their plans, so generated code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column makes large expressions slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -175,3 +175,9 @@ def test_types_are_inferred_from_all_cells(spark):
     assert types == {"a": "bigint", "b": "double", "c": "string", "d": "string"}
     typed = csv_files.apply_types(cells, types)
     assert_same_rows(typed, [(1, 1.0, "1", None), (None, 0.0025, "1d", None)])
+
+
+def test_the_features_are_the_only_numbers_in_exports_with_dirty_ids(spark, odd_tables):
+    features = {"url_count": "bigint", "special_symbol_ratio": "double"}
+    expected = dict.fromkeys(made_up.HEADER, "string") | features
+    assert_same_rows(queries.csv_column_types(spark, odd_tables), expected.items())

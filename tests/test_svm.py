@@ -62,6 +62,21 @@ def test_kernels_separate_what_no_line_can(spark, kernel, gamma, n_points):
     assert {row.candidate for row in predicted.collect() if row.prediction != row.label} == {1}
 
 
+def test_fits_that_take_turns_equal_those_that_run_together(spark, set_conf):
+    rows = points(spark, [[-1, 0], [1, 1], [0, 2], [0, 2]], ["ham", "spam", "spam", "ham"])
+    candidates = [Svm(c=0.1), Svm(c=1), Svm(kernel="rbf")]
+    together = fit_svms(rows, 2, candidates).predict(rows).collect()
+    set_conf(BROADCAST_LIMIT_SETTING, 64)
+    assert_same_rows(fit_svms(rows, 2, candidates).predict(rows), together)
+
+
+def test_gamma_counts_every_copy_and_every_zero(spark):
+    matrix = np.array([[1, 0], [0, 2], [0, 2], [0, 2], [0, 0]])
+    rows = points(spark, matrix, ["ham", "spam", "spam", "ham", "ham"])
+    model = fit_svms(rows, 2, [Svm(kernel="rbf", gamma=gamma) for gamma in ("scale", "auto")])
+    assert [fitted.gamma for fitted in model.maps] == pytest.approx([0.5 / matrix.var(), 0.5])
+
+
 def test_unusable_inputs_fail_clearly(spark):
     with pytest.raises(ValueError, match="labelled ham"):
         fit_svms(points(spark, [[1]], ["spam"]), 1, [Svm()])
