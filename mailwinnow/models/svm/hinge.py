@@ -57,7 +57,9 @@ class Block(NamedTuple):
         A row that falls short of the margin by u costs the greatest a*u - private*a^2/2 over
         forces a from 0 to c*copies: the hinge loss with its private feature solved for. Opposed
         copies shift that range down, until the row is past their margin and they let go.
-        Smoothing draws the force towards the middle of its range.
+
+        Smoothing draws the force towards the middle of a span. The span grows far slower than the
+        copies, since a large campaign seldom needs its full force and would act as a stiff wall.
         """
         scale, dense, private = self.lifted[trial.kernel]
         decisions = scale * self.rows.dot(sparse) + dense @ trial.dense.astype(np.float32)
@@ -69,10 +71,12 @@ class Block(NamedTuple):
             force = np.clip(push / give, -against, own - against) + released
             return force, force @ (shortfall - private * force / 2) + 2 * np.sum(against - released)
 
-        softness, middle = np.maximum(trial.smoothing / own - private, 0), own / 2 - against
+        span = trial.c * np.cbrt(self.copies)
+        softness = np.maximum(trial.smoothing / span - private, 0)
+        middle = span * (0.5 - against / own)
         force, cost = best_force(shortfall + softness * middle, private + softness)
         _, true_loss = best_force(shortfall, np.maximum(private, 1e-100))
-        smoothed = cost + softness @ (own**2 / 4 - (force - middle) ** 2) / 2
+        smoothed = cost + softness @ (span**2 / 4 - (force - middle) ** 2) / 2
         return force * self.signs, [smoothed, true_loss, true_loss - cost]
 
 
