@@ -104,6 +104,15 @@ def test_files_count_however_old_and_empty_ones_do_no_harm(spark, tmp_path):
     assert rows_of(job.result().select("file_id", "message_id")) == [(2, "5")]
 
 
+@pytest.mark.parametrize("kind", [AppendExports, MergeExports])
+def test_the_result_is_empty_until_a_file_lands(spark, tmp_path, kind):
+    job = kind(spark, f"{tmp_path}/job", f"{tmp_path}/feed")
+    empty = job.result()
+    land_export(tmp_path / "feed", "1_20240101000000.csv", "1")
+    job.catch_up()
+    assert empty.count() == 0 and empty.dtypes == job.result().dtypes
+
+
 def test_a_running_job_takes_mail_as_it_lands(spark, odd_tables, tmp_path):
     inbox, feed = inputs.inbox(spark, odd_tables), f"{tmp_path}/feed"
     job = ScoreInbox(spark, f"{tmp_path}/job", feed, inputs.naive_bayes_folder(spark, odd_tables))
