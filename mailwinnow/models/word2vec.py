@@ -90,7 +90,7 @@ class WordVectors:
 
     def write_tables(self, path: str) -> dict[str, Any]:
         """Write the table below `path` and return the rest of the model as plain values."""
-        self.rows.write.parquet(f"{path}/vectors")
+        self.rows.write.option("parquet.enable.dictionary", False).parquet(f"{path}/vectors")
         return {"dimension": self.dimension}
 
     @classmethod
@@ -141,8 +141,8 @@ class Word2Vec:
             .groupBy("shard", "word")
             .count()
         )
-        model = self._first_state(shard_words, start)
         n_tasks = min(n_shards, 8 * corpus.sparkSession.sparkContext.defaultParallelism)
+        model = self._first_state(shard_words.repartition(n_tasks, "word"), start)
         for run in self._runs(n_tokens):
             # A word joins at most one row per shard, so even the commonest is no hot key.
             states = shard_words.select("shard", "word").join(model, "word")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from mailwinnow.models.store import load_model, save_model
-from mailwinnow.models.svm import Svm, fit_svms
+from mailwinnow.models.svm import Svm, fit_svms, training
 from mailwinnow.models.text_svm import TextSvm
 from mailwinnow.operators.labels import LABELS
 from mailwinnow.plans.lookup import BROADCAST_LIMIT_SETTING
@@ -70,6 +70,26 @@ def test_fits_that_take_turns_equal_those_that_run_together(spark, set_conf):
     assert_same_rows(fit_svms(rows, 2, candidates).predict(rows), together)
 
 
+@pytest.mark.parametrize("broadcast_limit", [2**27, 40])
+def test_losing_the_cached_blocks_does_not_change_a_fit(
+    spark, set_conf, monkeypatch, broadcast_limit
+):
+    rows = points(spark, np.random.default_rng(0).normal(size=(12, 2)), LABELS * 6)
+    expected = fit_svms(rows, 2, [Svm()], tolerance=0.1).fits[0].objective
+    evaluate = training._evaluate
+
+    def lose_cache_and_evaluate(*arguments):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return evaluate(*arguments)
+
+    monkeypatch.setattr(training, "_evaluate", lose_cache_and_evaluate)
+    set_conf(BROADCAST_LIMIT_SETTING, broadcast_limit)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    reached = fit_svms(rows, 2, [Svm()], tolerance=0.1).fits[0].objective
+    assert reached == pytest.approx(expected, rel=1e-4)
+
+
 def test_gamma_counts_every_copy_and_every_zero(spark):
     matrix = np.array([[1, 0], [0, 2], [0, 2], [0, 2], [0, 0]])
     rows = points(spark, matrix, ["ham", "spam", "spam", "ham", "ham"])
