@@ -17,8 +17,18 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from mailwinnow.session import session_settings
 from mailwinnow.sources.filesystem import hadoop_path
 
+# Each step of a stored job ends in a table, so its shuffle files are of no use afterwards, and
+# the hot keys of its joins are split even where that costs a further shuffle.
+_JOB_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -73,6 +83,15 @@ def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFram
     return materialize(observed), observation.get
 
 
+def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """Run a job of several stored steps, keep its result and free all else that it wrote."""
+    path = scratch_path(spark)
+    with scratch_scope(spark), session_settings(spark, _JOB_SETTINGS):
+        rows = job()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
