@@ -93,7 +93,7 @@ class LanguageIdentifier:
         """
         labelled = documents.select(
             text_of(text).alias("text"), column(language).cast("string").alias("language")
-        ).dropna()
+        ).dropna(subset="language")
         most = broadcast_limit(documents.sparkSession) // (4 * ngrams.n_buckets)
         n_texts = dict(sorted(labelled.groupBy("language").count().take(most + 1)))
         if len(n_texts) > most:
