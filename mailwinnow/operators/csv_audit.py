@@ -1,7 +1,8 @@
 """Check the shape of CSV files before loading them.
 
 Spark's CSV reader hides what an audit must show: it pads and cuts ragged records and skips empty
-lines. So the audit splits the scrubbed pieces, whose size is bounded, with two patterns.
+lines. So the audit splits the scrubbed pieces with two patterns. A piece outgrows its planned size
+only by its last record, and one too large to load is refused before any is read.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +13,9 @@ from mailwinnow.sources.csv_files import raw_file_name
 # The longest cell, in code points, that an export may hold.
 MAX_CELL_LENGTH = 10 * 2**20
 
+# Half of what one value can hold in Spark.
+MAX_AUDITED_BYTES = 2**30
+
 _CELL = r'(?:"[^"]*+")*+[^,\n]*+'
 _RECORD = rf"{_CELL}(?:,{_CELL})*+"
 
@@ -22,6 +26,9 @@ def record_shapes(spark: SparkSession, scrubbed_folder: str) -> DataFrame:
     `n_cells` is 0 for an empty line, and `n_expected` is the header's. Only a ragged record
     carries its text, in `record`.
     """
+    pieces = spark.read.load(scrubbed_folder, "binaryFile").select("path", "length")
+    if huge := pieces.where(F.col("length") > MAX_AUDITED_BYTES).first():
+        raise ValueError(f"a record in {huge.path} is too long to audit; is a quote left open?")
     text = F.when(F.col("value").endswith("\n"), F.col("value")).otherwise(
         F.concat("value", F.lit("\n"))
     )

@@ -10,8 +10,14 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 
-from mailwinnow.functions.markup import IMAGE, TAG
-from mailwinnow.sources.csv_files import MISSING_MARKERS
+# What counts as a tag and as a remote image.
+TAG, IMAGE = "<.*?>", r"""<img[^>]+src=["'](https?://[^"']+)["']"""
+
+# Cells that stand for a missing value.
+MISSING_MARKERS = (
+    "|NA|N/A|n/a|NULL|null|None|NaN|nan|-NaN|-nan|<NA>|#NA|#N/A|#N/A N/A|"
+    "1.#IND|-1.#IND|1.#QNAN|-1.#QNAN"
+).split("|")
 
 csv.field_size_limit(2**30)
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailwinnow.jobs.clean import audit_csv
+from mailwinnow.operators import csv_audit
 from mailwinnow.operators.csv_audit import MAX_CELL_LENGTH
 from mailwinnow.queries import files as queries
 from mailwinnow.sources import csv_files
@@ -43,7 +44,7 @@ def test_scans(spark, tables):
         (
             file_id,
             int(number) if number.isascii() and number.isdigit() and len(number) < 19 else None,
-            *[None if cell in csv_files.MISSING_MARKERS else cell for cell in cells],
+            *[None if cell in brute_force.MISSING_MARKERS else cell for cell in cells],
         )
         for file_id, number, *cells in text
     ]
@@ -98,13 +99,32 @@ def test_a_large_file_is_cut_between_records(spark, tmp_path, piece_bytes):
     assert in_order == [(*cells, path.name) for cells in brute_force.records(content)]
 
 
-def test_a_stray_quote_does_not_lead_to_a_cut_inside_a_cell(spark, tmp_path):
-    record = b'1,a,b,"two\nlines",ham,d\n'
-    content = b"u,v,w,x,y,z\n" + record * 20 + b'2,a 5" disk\n' + record * 20
+@pytest.mark.parametrize("line_end", [b"\n", b"\r", b"\r\0\n"])
+def test_stray_quotes_and_any_line_ends_leave_all_pieces_small(spark, tmp_path, line_end):
+    records = b'1,a,b,\xff"two\nlines",ham,d\n\n2,a 5" disk,\xe2\0\x82\xac"\n'
+    content = (b"u,v,w,x,y,z\n" + records * 60).replace(b"\n", line_end)
     (tmp_path / "mail.csv").write_bytes(content)
-    scrub_csv_files(list_files(spark, f"{tmp_path}/mail.csv"), f"{tmp_path}/pieces", 50)
-    assert len(list((tmp_path / "pieces").iterdir())) > 5
+    scrub_csv_files(list_files(spark, f"{tmp_path}/mail.csv"), f"{tmp_path}/pieces", 53)
+    assert max(piece.stat().st_size for piece in (tmp_path / "pieces").iterdir()) < 3 * 53
     assert_same_rows(csv_files.read_csv(spark, f"{tmp_path}/pieces"), brute_force.records(content))
+    shapes = csv_audit.record_shapes(spark, f"{tmp_path}/pieces").groupBy("n_cells").count()
+    assert_same_rows(shapes, [(0, 60), (3, 60), (6, 60)])
+
+
+def test_the_header_is_found_after_megabytes_of_nuls(spark, tmp_path):
+    path = tmp_path / "mail.csv"
+    path.write_bytes(b"\0" * 5 * 2**20 + b"\xef\xbb\xbfa,b\n" + b"1,some words of text\n" * 150_000)
+    records = csv_files.read_raw_csv(list_files(spark, str(path)))
+    assert rows_of(records.groupBy("a", "b").count()) == [("1", "some words of text", 150_000)]
+    report = audit_csv(spark, str(path), f"{tmp_path}/quarantine").first()
+    assert (report.n_records, report.n_long, report.ok) == (150_000, 0, True)
+
+
+def test_the_audit_refuses_a_record_that_it_cannot_load(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_audit, "MAX_AUDITED_BYTES", 100)
+    (tmp_path / "mail.csv").write_text('a,b\n1,"' + "never closed\n" * 20)
+    with pytest.raises(ValueError, match="too long to audit"):
+        audit_csv(spark, f"{tmp_path}/mail.csv", f"{tmp_path}/quarantine")
 
 
 def test_the_longest_cell_is_read_and_a_longer_one_is_reported(spark, tmp_path):

@@ -102,8 +102,8 @@ def test_terms(spark):
     "function, plain_version",
     [
         (markup.plain_text, brute_force.plain),
-        (markup.tag_count, lambda text: len(re.findall(markup.TAG, text))),
-        (markup.image_links, lambda text: re.findall(markup.IMAGE, text)),
+        (markup.tag_count, lambda text: len(re.findall(brute_force.TAG, text))),
+        (markup.image_links, lambda text: re.findall(brute_force.IMAGE, text)),
         (word_tokens, brute_force.tokens),
         (lambda text: term_ngrams(text, 2), lambda text: brute_force.terms(text, 2)),
     ],
