@@ -10,8 +10,8 @@ from mailwinnow.queries.inputs import mails, spread_mails
 
 
 def strip_nul(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The archive without NUL characters in any text column."""
-    texts = {name: markup.strip_nul(name) for name in cleaning.MAIL_TEXT_COLUMNS}
+    """The archive without NUL characters in any text column. Null stays null."""
+    texts = {name: F.replace(name, F.lit("\0")) for name in cleaning.MAIL_TEXT_COLUMNS}
     return mails(spark, sf_dir).withColumns(texts)
 
 

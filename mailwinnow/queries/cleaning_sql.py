@@ -52,7 +52,9 @@ def with_features(table: str, cells: tuple[str, ...] = _CELLS) -> str:
     )"""
 
 
-STRIP_NUL = f"SELECT mail_id, {', '.join(f'{_without_nul(c)} AS {c}' for c in _CELLS)} FROM mails"
+STRIP_NUL = f"""
+SELECT mail_id, {", ".join(f"replace({c}, chr(0), '') AS {c}" for c in _CELLS)} FROM mails
+"""
 
 STRIP_HTML = f"""
 SELECT mail_id, {plain_text("message")} AS text,

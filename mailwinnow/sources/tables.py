@@ -28,7 +28,8 @@ SCHEMAS = {
 }
 
 # A stop list becomes a set literal in the plan, so its length is checked.
-MAX_STOP_WORDS = 10_000
+MAX_STOP_WORDS_SETTING = "spark.mailwinnow.maxStopWords"
+DEFAULT_MAX_STOP_WORDS = 10_000
 
 # What tokenising leaves of English contractions.
 _CONTRACTION_PIECES = """
@@ -54,9 +55,10 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def collect_stop_words(table: DataFrame) -> list[str]:
     """The `word` column of a stop list as a Python list."""
-    rows = table.select("word").dropna().take(MAX_STOP_WORDS + 1)
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"a stop list may hold at most {MAX_STOP_WORDS} words")
+    most = int(table.sparkSession.conf.get(MAX_STOP_WORDS_SETTING, str(DEFAULT_MAX_STOP_WORDS)))
+    rows = table.select("word").dropna().take(most + 1)
+    if len(rows) > most:
+        raise ValueError(f"a list of over {most} stop words needs a larger {MAX_STOP_WORDS_SETTING}")
     return sorted(row.word for row in rows)
 
 
