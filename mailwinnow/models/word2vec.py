@@ -2,37 +2,56 @@
 
 MLlib's Word2Vec keeps the whole model in one process and cannot resume training. Here the
 sentences are dealt into shards of bounded size. A join hands every shard the vectors of just its
-own words, the shard trains them, a shuffle by word averages the results, and this repeats. No task
-holds more than one shard and nothing is collected, so the vocabulary has no limit.
+own words, the shard trains them, a tree of shuffles by word merges their moves, and this repeats.
+No task holds more than one shard and nothing is collected, so the vocabulary has no limit.
+
+Averaging the moves would waste all but one shard's work on a rare word, and adding them would
+overshoot on a common one. So each move counts as the share of the way to the word's resting place
+that its occurrences can cover, and the sum is scaled to the share that all occurrences cover. What
+is learned then does not shrink as the shards grow in number.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import pairwise
+from itertools import pairwise, permutations
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailwinnow.functions.columns import require_columns, tally
 from mailwinnow.models.cbow import Cbow
 from mailwinnow.plans.lookup import LookupTable
-from mailwinnow.plans.scratch import materialize, materialize_with_totals
-
-# Averaging slows learning, so a small corpus is not cut finer than the first bound.
+from mailwinnow.plans.ranking import number_rows
+from mailwinnow.plans.scratch import (
+    RollingScratch,
+    materialize,
+    materialize_with_totals,
+    scratch_path,
+    scratch_scope,
+)
+
+# By default a corpus gets `SMALL_CORPUS_SHARDS`, or as many as keep a shard within these bounds.
 MIN_SHARD_TOKENS = 25_000
 MAX_SHARD_TOKENS = 2_000_000
+SMALL_CORPUS_SHARDS = 8
+
+# The sum of learning rates over a word's occurrences that takes it 63% of the way.
+_SATURATION = 3.0
 
 # Vectors are summed in stretches, because Spark generates no fast code for very wide aggregates.
 _SUMS_PER_ROW = 20
 
 # During training, `state` packs a word's vector and its target vector as float32 bytes.
 _STATE = "word string, n_occurrences bigint, state binary"
+# A move is a change of a state, and `covered` the sum of the shares of the way that went into it.
+_MOVE = "word string, shard int, covered double, move binary"
 _TRAINED = "word string, n_occurrences bigint, vector array<float>, target array<float>"
 
 
@@ -108,7 +127,9 @@ class Word2Vec:
     """Settings of CBOW training with negative sampling.
 
     As usual in word2vec, a word with more than a share `thinning` of all tokens is skipped at
-    random in each epoch, so that it does not drown out the others.
+    random in each epoch, so that it does not drown out the others. A task merges a word's moves
+    from at most `merge_fan_in` shards. The vectors depend on the sentences and these settings, and
+    not on the order of the rows, their partitions or the number of cores.
     """
 
     dimension: int = 100
@@ -120,45 +141,85 @@ class Word2Vec:
     learning_rate: float = 0.05
     thinning: float = 1e-3
     seed: int = 42
+    n_shards: int | None = None
+    merge_fan_in: int = 1024
 
     def fit(self, sentences: DataFrame, start: WordVectors | None = None) -> WordVectors:
         """Learn a vector for each word in `tokens`. Sentences are never cut, however long.
 
         With `start`, training goes on from that model: its words begin at their stored vectors,
-        new words are added, and words that do not occur stay as they are.
+        new words at the mean of the stored words around them, and words that do not occur stay as
+        they are.
         """
         if start and start.dimension != self.dimension:
             raise ValueError(f"cannot resume {start.dimension} dimensions with {self.dimension}")
-        corpus, totals = materialize_with_totals(
-            sentences.select("tokens", F.monotonically_increasing_id().alias("sentence")),
-            n_tokens=F.sum(F.array_size("tokens")),
-        )
-        n_tokens = totals["n_tokens"] or 0
-        n_shards = _shard_count(corpus.sparkSession, n_tokens)
-        corpus = corpus.withColumn("shard", F.pmod(F.xxhash64("sentence"), n_shards).cast("int"))
-        shard_words = materialize(
-            corpus.select("shard", F.explode("tokens").alias("word"))
-            .groupBy("shard", "word")
-            .count()
-        )
-        n_tasks = min(n_shards, 8 * corpus.sparkSession.sparkContext.defaultParallelism)
-        model = self._first_state(shard_words.repartition(n_tasks, "word"), start)
-        for run in self._runs(n_tokens):
-            # A word joins at most one row per shard, so even the commonest is no hot key.
-            states = shard_words.select("shard", "word").join(model, "word")
-            trained = (
-                corpus.repartitionById(n_tasks, "shard")
-                .groupBy("shard")
-                .cogroup(states.repartitionById(n_tasks, "shard").groupBy("shard"))
-                .applyInArrow(partial(_train_shard, run), _STATE)
-            )
-            by_word = trained.repartition("word").sortWithinPartitions("word")
-            model = materialize(by_word.mapInArrow(_average_states, _STATE))
-        vectors = model.mapInArrow(_unpack_states, _TRAINED)
+        spark = sentences.sparkSession
+        path = scratch_path(spark, "vectors")
+        with scratch_scope(spark):
+            self._train(sentences, start, path)
+        vectors = spark.read.schema(_STATE).parquet(path).mapInArrow(_unpack_states, _TRAINED)
         if start:
             vectors = _keep_unseen_words(vectors, start)
         return WordVectors(vectors, self.dimension)
 
+    def _train(self, sentences: DataFrame, start: WordVectors | None, path: str) -> None:
+        """Write the final states to `path`. The corpus is dealt into its shards only once."""
+        spark = sentences.sparkSession
+        stored, totals = materialize_with_totals(
+            sentences.select("tokens", F.monotonically_increasing_id().alias("copy")),
+            n_tokens=F.zeroifnull(F.sum(F.array_size("tokens"))),
+        )
+        n_shards = self.n_shards or _shard_count(totals["n_tokens"])
+        n_tasks = min(n_shards, 8 * spark.sparkContext.defaultParallelism)
+        corpus = (
+            number_rows(stored, [F.xxhash64("tokens"), "copy"], "sentence")
+            .select("tokens", "sentence", F.pmod("sentence", n_shards).cast("int").alias("shard"))
+            .repartitionById(n_tasks, "shard")
+            .persist(StorageLevel.DISK_ONLY)
+        )
+        try:
+            words = corpus.select("shard", F.explode("tokens").alias("word"))
+            shard_words = materialize(words.groupBy("shard", "word").count())
+            model = self._first_state(shard_words.repartition(n_tasks, "word"), start)
+            scratch = RollingScratch(spark)
+
+            def moved(model: DataFrame, words: DataFrame, move: Callable, way: Callable) -> DataFrame:
+                model = spark.read.schema(_STATE).parquet(scratch.replace(model.write.parquet))
+                states = words.drop("count").join(model, "word").repartitionById(n_tasks, "shard")
+                shards = corpus.groupBy("shard").cogroup(states.groupBy("shard"))
+                return self._merge(model, shards.applyInArrow(move, _MOVE), n_shards, way)
+
+            if start:
+                stored_words = start.rows.select("word", F.lit(True).alias("is_stored"))
+                marked = shard_words.join(stored_words, "word", "left")
+                model = moved(model, marked, partial(_place_new_words, self.window), np.ones_like)
+            for run in self._runs(totals["n_tokens"]):
+                model = moved(model, shard_words, partial(_train_shard, run), run.covered_by_all)
+            model.write.parquet(path)
+        finally:
+            corpus.unpersist()
+
+    def _merge(self, model: DataFrame, moves: DataFrame, n_shards: int, way: Callable) -> DataFrame:
+        """The states after all moves. Many shards are first summed up in groups.
+
+        `way` gives, from the counts of words, the shares of the way that they shall cover.
+        """
+        while n_shards > self.merge_fan_in:
+            moves = (
+                moves.withColumn("group", (F.col("shard") / self.merge_fan_in).cast("int"))
+                .repartition("word", "group")
+                .sortWithinPartitions("word", "shard")
+                .mapInArrow(_sum_moves, _MOVE)
+            )
+            n_shards = math.ceil(n_shards / self.merge_fan_in)
+        return (
+            model.withColumnRenamed("state", "move")
+            .unionByName(moves, allowMissingColumns=True)
+            .repartition("word")
+            .sortWithinPartitions("word", F.asc_nulls_first("shard"))
+            .mapInArrow(partial(_apply_moves, way), _STATE)
+        )
+
     def _first_state(self, shard_words: DataFrame, start: WordVectors | None) -> DataFrame:
         words = (
             shard_words.groupBy("word")
@@ -192,19 +253,29 @@ class _Run(NamedTuple):
     common_count: float
     seed: tuple[int, int]
 
+    def keep_chance(self, overall: np.ndarray) -> np.ndarray:
+        """How likely an occurrence of a word with this count survives thinning."""
+        rarity = self.common_count / overall
+        return np.minimum(np.sqrt(rarity) + rarity, 1)
+
+    def covered(self, n_occurrences: np.ndarray, overall: np.ndarray) -> np.ndarray:
+        """The share of the way that so many of a word's `overall` occurrences take it."""
+        dose = n_occurrences * self.keep_chance(overall) * np.trapezoid(self.rates)
+        return -np.expm1(-dose / _SATURATION)
+
+    def covered_by_all(self, overall: np.ndarray) -> np.ndarray:
+        """The share of the way that all occurrences of a word take it."""
+        return self.covered(overall, overall)
+
 
 def _train_shard(run: _Run, key: tuple, corpus: pa.Table, model: pa.Table) -> pa.Table:
-    """Train the states of a shard's words, and return them with their counts in this shard."""
+    """Train the states of a shard's words, and return their moves."""
     if model.num_rows == 0:
-        return model.drop_columns("shard")
+        return pa.table({})
     model = model.sort_by("word")
-    tokens = corpus.sort_by("sentence")["tokens"].combine_chunks()
-    rows = pc.index_in(tokens.flatten(), model["word"])
-    sentences = pc.list_parent_indices(tokens).filter(rows.is_valid()).to_numpy()
-    rows = rows.drop_null().to_numpy()
-
+    rows, sentences = _encoded(corpus, model)
     overall, here = model["n_occurrences"].to_numpy(), np.bincount(rows)
-    rarity = run.common_count / overall
+    keep_chance = run.keep_chance(overall)
     states = _matrix(model["state"].combine_chunks())
     learner = Cbow(
         *(half.copy() for half in np.hsplit(states, 2)),
@@ -215,15 +286,47 @@ def _train_shard(run: _Run, key: tuple, corpus: pa.Table, model: pa.Table) -> pa
     )
     random = np.random.default_rng([*run.seed, key[0].as_py()])
     for rates in pairwise(run.rates):
-        kept = random.random(len(rows)) < (np.sqrt(rarity) + rarity)[rows]
+        kept = random.random(len(rows)) < keep_chance[rows]
         learner.train(rows[kept], sentences[kept], rates, random)
-    states = np.hstack([learner.vectors, learner.targets])
-    return pa.table(_state_batch(model["word"].combine_chunks(), here, states))
+    return pa.table(
+        {
+            "word": model["word"],
+            "shard": model["shard"],
+            "covered": run.covered(here, overall),
+            "move": _packed(np.hstack([learner.vectors, learner.targets]) - states),
+        }
+    )
 
 
-def _shard_count(spark: SparkSession, n_tokens: int) -> int:
-    one_per_core = min(spark.sparkContext.defaultParallelism, n_tokens // MIN_SHARD_TOKENS)
-    return max(1, one_per_core, math.ceil(n_tokens / MAX_SHARD_TOKENS))
+def _place_new_words(window: int, key: tuple, corpus: pa.Table, model: pa.Table) -> pa.Table:
+    """As moves, the sum and the number of the stored vectors around each new word of a shard."""
+    if model.num_rows == 0:
+        return pa.table({})
+    rows, sentences = _encoded(corpus, model)
+    states, is_new = _matrix(model["state"].combine_chunks()), model["is_stored"].is_null().to_numpy()
+    sums, counts = np.zeros_like(states), np.zeros(len(states))
+    for distance in range(1, window + 1):
+        firsts = np.flatnonzero(sentences[distance:] == sentences[:-distance])
+        for own, other in permutations([rows[firsts], rows[firsts + distance]]):
+            pairs = np.flatnonzero(is_new[own] & ~is_new[other])
+            np.add.at(counts, own[pairs], 1)
+            for part in np.array_split(pairs, 1 + len(pairs) // 50_000):
+                np.add.at(sums, own[part], states[other[part]])
+    placed = model.select(["word", "shard"]).append_column("covered", pa.array(counts))
+    return placed.filter(counts > 0).append_column("move", _packed(sums[counts > 0]))
+
+
+def _encoded(corpus: pa.Table, model: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """For each token that the model has, its row there and its sentence."""
+    tokens = corpus.sort_by("sentence")["tokens"].combine_chunks()
+    rows = pc.index_in(tokens.flatten(), model["word"])
+    sentences = pc.list_parent_indices(tokens).filter(rows.is_valid())
+    return rows.drop_null().to_numpy(), sentences.to_numpy()
+
+
+def _shard_count(n_tokens: int) -> int:
+    if_small = min(SMALL_CORPUS_SHARDS, n_tokens // MIN_SHARD_TOKENS)
+    return max(1, if_small, math.ceil(n_tokens / MAX_SHARD_TOKENS))
 
 
 def _keep_unseen_words(trained: DataFrame, start: WordVectors) -> DataFrame:
@@ -259,20 +362,42 @@ def _uniform(seeds: np.ndarray, size: int) -> np.ndarray:
     return (bits >> 40) / 2**24
 
 
-def _average_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Average the states of each word, weighted by occurrences, over rows sorted by word."""
+def _whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows that are sorted by word, in batches that part no word, with each word's first row."""
     unfinished = []
     for batch in batches:
         rows = pa.concat_batches([*unfinished, batch])
-        runs = pc.run_end_encode(rows["word"])
-        starts = np.append(0, runs.run_ends.to_numpy()[:-1])
-        counts = rows["n_occurrences"].to_numpy()
-        totals = np.add.reduceat(counts, starts)
-        sums = np.add.reduceat(_matrix(rows["state"]) * counts[:, None], starts)
-        averaged = _state_batch(runs.values, totals, sums / totals[:, None])
-        unfinished = [averaged[-1:]]
-        yield averaged[:-1]
-    yield from unfinished
+        starts = np.append(0, pc.run_end_encode(rows["word"]).run_ends.to_numpy()[:-1])
+        unfinished = [rows[starts[-1] :]]
+        if starts[-1]:
+            yield rows[: starts[-1]], starts[:-1]
+    for rows in unfinished:
+        yield rows, np.zeros(1, int)
+
+
+def _sum_moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up each word's moves by `group`, which becomes their shard."""
+    for rows, starts in _whole_words(batches):
+        starts = np.union1d(starts, np.flatnonzero(np.diff(rows["group"].to_numpy())) + 1)
+        yield pa.record_batch(
+            {
+                "word": rows["word"].take(starts),
+                "shard": rows["group"].take(starts),
+                "covered": np.add.reduceat(rows["covered"].to_numpy(), starts),
+                "move": _packed(np.add.reduceat(_matrix(rows["move"]), starts)),
+            }
+        )
+
+
+def _apply_moves(way: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each word's moves, scaled, to its state, which comes first and has the word's count."""
+    for rows, starts in _whole_words(batches):
+        overall, values = rows["n_occurrences"].take(starts).to_numpy(), _matrix(rows["move"])
+        covered = np.add.reduceat(rows["covered"].fill_null(0).to_numpy(), starts)
+        moves = np.add.reduceat(values, starts) - values[starts]
+        scale = (way(overall) / np.where(covered, covered, 1)).astype(np.float32)
+        states = values[starts] + scale[:, None] * moves
+        yield _state_batch(rows["word"].take(starts), overall, states)
 
 
 def _unpack_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -288,6 +413,9 @@ def _matrix(states: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(states.to_pylist()), np.float32).reshape(len(states), -1)
 
 
+def _packed(matrix: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in matrix.astype(np.float32)], pa.binary())
+
+
 def _state_batch(words: pa.Array, counts: Any, states: np.ndarray) -> pa.RecordBatch:
-    packed = pa.array([row.tobytes() for row in states.astype(np.float32)], pa.binary())
-    return pa.record_batch({"word": words, "n_occurrences": counts, "state": packed})
+    return pa.record_batch({"word": words, "n_occurrences": counts, "state": _packed(states)})

@@ -6,7 +6,7 @@ import pytest
 
 from mailwinnow.jobs.embed import embed_csv
 from mailwinnow.models.store import load_model, save_model
-from mailwinnow.models.word2vec import Word2Vec
+from mailwinnow.models.word2vec import Word2Vec, WordVectors
 from mailwinnow.queries import embeddings, inputs
 from mailwinnow.sources.tables import read_stop_words
 from tests import brute_force, made_up
@@ -91,3 +91,51 @@ def test_a_refresh_adds_new_words_and_moves_only_those_that_occur(spark, odd_tab
 def test_a_model_of_another_size_cannot_be_resumed(spark, odd_tables):
     with pytest.raises(ValueError, match="100 dimensions"):
         SMALL.fit(sentences_of(spark, [["a"]]), start=inputs.stored_vectors(spark, odd_tables))
+
+
+def test_more_shards_do_not_learn_less(spark, medium_tables):
+    stop_words = read_stop_words(spark, medium_tables)
+    mails = brute_force.table(medium_tables, "mails")
+    sentences = [brute_force.words(brute_force.plain(m["message"]), stop_words) for m in mails]
+    margins = []
+    for n_shards in (4, 64, 256):
+        model = Word2Vec(n_shards=n_shards, merge_fan_in=64).fit(sentences_of(spark, sentences))
+        vectors = dict(rows_of(model.rows.select("word", "vector")))
+        margins.append(brute_force.closeness(sentences, vectors))
+    assert margins[0] > 0.2 and min(margins) > 0.9 * margins[0]
+
+
+def test_cores_partitions_and_the_merge_tree_do_not_change_the_vectors(spark, monkeypatch):
+    rng = random.Random(0)
+    sentences = [[f"w{rng.randrange(30)}" for _ in range(9)] for _ in range(200)] + [["a", "b"]] * 50
+
+    def vectors(rows, **settings):
+        model = Word2Vec(dimension=4, epochs=2, n_shards=12, **settings).fit(rows)
+        return np.array([row[2] for row in sorted(rows_of(model.rows))])
+
+    expected = vectors(sentences_of(spark, sentences))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    reordered = sentences_of(spark, sentences[::-1]).repartition(3)
+    assert np.array_equal(vectors(reordered), expected)
+    assert vectors(reordered, merge_fan_in=3) == pytest.approx(expected, abs=1e-5)
+
+
+def test_a_new_word_lands_near_the_stored_words_that_it_occurs_with(spark):
+    rng, noise = random.Random(0), np.random.default_rng(0)
+    centres = dict(zip("abcd", noise.normal(0, 0.4, (4, 32))))
+    stored = [
+        (f"{topic}{n}", (centre + noise.normal(0, 0.2, 32)).tolist())
+        for topic, centre in centres.items()
+        for n in range(200)
+    ]
+    sentences = [
+        [f"{topic}{rng.randrange(200)}" for _ in range(12)] + [f"new-{topic}"] * (n < 30)
+        for topic in centres
+        for n in range(300)
+    ]
+    start = WordVectors.from_table(spark.createDataFrame(stored, "word string, vector array<float>"))
+    model = Word2Vec(dimension=32, n_shards=4).fit(sentences_of(spark, sentences), start)
+    vectors = dict(rows_of(model.rows.select("word", "vector")))
+    for topic, centre in centres.items():
+        new = vectors[f"new-{topic}"]
+        assert cosine(new, centre) > 0.6 and np.linalg.norm(new) > 0.25 * np.linalg.norm(centre)
