@@ -8,6 +8,9 @@ from mailwinnow.operators.splits import split_by_id
 from mailwinnow.operators.verdicts import once_per_mail
 from mailwinnow.plans.parallelism import spread
 
+# Tokenised documents keep their term counts in a column whose name starts like this.
+BAG_PREFIX = "_bag_"
+
 
 def archive_documents(mails: DataFrame, *keep: str) -> DataFrame:
     """The labelled mails of an archive with their `split`, `draw` and cleaned `text`."""
@@ -18,9 +21,20 @@ def archive_documents(mails: DataFrame, *keep: str) -> DataFrame:
 
 def inbox_documents(inbox: DataFrame, *keep: str) -> DataFrame:
     """Each new mail once, with its cleaned `text`."""
-    return once_per_mail(inbox).select("mail_id", *keep, plain_text("message").alias("text"))
+    return mail_documents(once_per_mail(inbox), *keep)
+
+
+def mail_documents(mails: DataFrame, *keep: str) -> DataFrame:
+    """Mails that are distinct already, with their cleaned `text`."""
+    return mails.select("mail_id", *keep, plain_text("message").alias("text"))
 
 
 def carried_columns(documents: DataFrame) -> list[str]:
     """The columns that a model passes on to its output."""
-    return [name for name in documents.columns if name not in ("text", "draw")]
+    names = (name for name in documents.columns if not name.startswith(BAG_PREFIX))
+    return [name for name in names if name not in ("text", "draw")]
+
+
+def carrying(documents: DataFrame, *names: str) -> DataFrame:
+    """The documents with only these of their carried columns."""
+    return documents.drop(*set(carried_columns(documents)) - set(names))

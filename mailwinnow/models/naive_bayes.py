@@ -11,11 +11,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailwinnow.models.documents import carried_columns
+from mailwinnow.models.documents import carried_columns, carrying
 from mailwinnow.models.tfidf import Tfidf, TfidfModel
 from mailwinnow.operators.evaluation import SCORE_MARGIN
 from mailwinnow.operators.labels import HAM, LABELS, SPAM, require_both_labels, spam_if
 from mailwinnow.plans.lookup import LookupTable
+from mailwinnow.plans.scratch import materialize
 
 
 def log_likelihood(weight_sum: Column, total: float, n_terms: int, alpha: float) -> Column:
@@ -32,13 +33,14 @@ class NaiveBayes:
 
     def fit(self, train: DataFrame, **overrides: Any) -> "NaiveBayesModel":
         """Fit both stages. Keywords override the vectoriser's settings for this fit."""
-        documents = train.select("mail_id", "label", "text", F.lit(1).alias("times"))
+        vectoriser = replace(self.vectoriser, **overrides)
+        documents = vectoriser.tokenised(carrying(train, "mail_id", "label"))
         n_mails = _count_mails(documents)
         require_both_labels(n_mails)
-        vectoriser = replace(self.vectoriser, **overrides)
         tfidf = vectoriser.fit(documents, sum(n_mails.values())).require_terms()
         blank = tfidf.vocabulary.rows.withColumns({f"{label}_sum": F.lit(0.0) for label in LABELS})
-        return _add_weights(blank, tfidf, documents, n_mails, self.alpha)
+        added = _weight_sums(tfidf, documents, F.lit(1))
+        return _add_weights(blank, tfidf, added, n_mails, self.alpha)
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,7 @@ class NaiveBayesModel:
 
         lead = F.col("spam_score") - F.col("ham_score")
         return (
-            parameters.attach(self.tfidf.settings.term_counts(documents), "left")
+            parameters.attach(self.tfidf.term_counts(documents), "left")
             .groupBy(*carried_columns(documents))
             .agg(*[score(label).alias(f"{label}_score") for label in LABELS])
             .withColumns(
@@ -85,9 +87,26 @@ class NaiveBayesModel:
 
     def learn(self, documents: DataFrame) -> "NaiveBayesModel":
         """Add each document `times` times, with the vocabulary frozen; -1 takes one back out."""
-        added = _count_mails(documents)
-        n_mails = {label: self.n_mails[label] + added.get(label, 0) for label in LABELS}
-        return _add_weights(self.tfidf.vocabulary.rows, self.tfidf, documents, n_mails, self.alpha)
+        return self.with_changes(materialize(self.changes(documents)))
+
+    def changes(self, documents: DataFrame) -> DataFrame:
+        """What learning the documents adds to `ham` and `spam`: a row per `term` that they hold.
+
+        The row with the null term counts mails. Changes can be kept, summed and applied later.
+        """
+        documents, times = self.tfidf.settings.tokenised(documents), F.col("times")
+        _count_mails(documents)
+        mails = documents.agg(*_sums_by_label(times.cast("double")))
+        sums = _weight_sums(self.tfidf, documents, times)
+        return sums.unionByName(mails, allowMissingColumns=True)
+
+    def with_changes(self, changes: DataFrame) -> "NaiveBayesModel":
+        """This model after any number of `changes`."""
+        sums = [F.zeroifnull(F.sum(label)).alias(label) for label in LABELS]
+        mails = changes.where(F.col("term").isNull()).agg(*sums).first()
+        n_mails = {label: self.n_mails[label] + round(mails[label]) for label in LABELS}
+        added = changes.groupBy("term").agg(*sums)
+        return _add_weights(self.tfidf.vocabulary.rows, self.tfidf, added, n_mails, self.alpha)
 
     def parameters(self) -> DataFrame:
         """One row per label and term, also where the term never occurs with the label."""
@@ -145,22 +164,25 @@ class NaiveBayesModel:
 
 
 def _count_mails(documents: DataFrame) -> dict[str, int]:
-    counts = dict(documents.groupBy("label").sum("times").take(len(LABELS) + 1))
+    """The number of documents by label. A label other than spam and ham is an error."""
+    counts = dict(documents.groupBy("label").count().take(len(LABELS) + 1))
     if others := counts.keys() - set(LABELS):
         raise ValueError(f"cannot train on labels other than spam and ham: {others}")
     return counts
 
 
+def _sums_by_label(amount: Column) -> list[Column]:
+    return [F.sum(F.when(F.col("label") == label, amount)).alias(label) for label in LABELS]
+
+
+def _weight_sums(tfidf: TfidfModel, documents: DataFrame, times: Column) -> DataFrame:
+    return tfidf.weights(documents).groupBy("term").agg(*_sums_by_label(F.col("weight") * times))
+
+
 def _add_weights(
-    terms: DataFrame, tfidf: TfidfModel, documents: DataFrame, n_mails: dict[str, int], alpha: float
+    terms: DataFrame, tfidf: TfidfModel, added: DataFrame, n_mails: dict[str, int], alpha: float
 ) -> NaiveBayesModel:
-    """The model whose sums are those of `terms` plus the weights of the documents."""
-    weight = F.col("weight") * F.col("times")
-    added = (
-        tfidf.weights(documents)
-        .groupBy("term")
-        .agg(*[F.sum(F.when(F.col("label") == label, weight)).alias(label) for label in LABELS])
-    )
+    """The model whose sums are those of `terms` plus the `added` ones."""
     sums = {f"{label}_sum": F.col(f"{label}_sum") + F.zeroifnull(label) for label in LABELS}
     table, totals = LookupTable.store_with_totals(
         terms.join(added, "term", "left").withColumns(sums).drop(*LABELS),

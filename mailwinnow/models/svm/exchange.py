@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mailwinnow.plans.scratch import RollingScratch
 
 _WEIGHTS = "index bigint, weights array<double>"
+_PASSES_PER_CHECKPOINT = 8
 
 
 class BroadcastExchange:
@@ -77,14 +78,14 @@ class ShuffleExchange:
     """For any number of features: their state is dealt into shards, which are joined to the blocks.
 
     The blocks stay where they are. A pass shuffles one column for each block and feature that it
-    uses, so a feature in every row weighs no more than once per block. After each pass the state
-    is written to shared storage, which cuts its lineage.
+    uses, so a feature in every row weighs no more than once per block. The state stays cached in
+    its shards too, and every few passes it is written to shared storage, which cuts its lineage.
     """
 
     def __init__(self, spark: SparkSession, blocks: RDD, n_features: int, shard_size: int):
         self._spark = spark
         self._n_shards = n_shards = math.ceil(n_features / shard_size)
-        self._scratch = RollingScratch(spark)
+        self._scratch, self._n_passes = RollingScratch(spark), 0
         self._blocks = (
             blocks.mapPartitionsWithIndex(
                 lambda part, items: (((part, place), item) for place, item in enumerate(items))
@@ -101,14 +102,15 @@ class ShuffleExchange:
         self._routes = (
             self._blocks.flatMap(routes).partitionBy(n_shards).persist(StorageLevel.MEMORY_AND_DISK)
         )
-        self._state = spark.sparkContext.range(n_shards, numSlices=n_shards).map(
-            lambda shard: (shard, len(range(shard, n_features, n_shards)))
+        self._state = (
+            spark.sparkContext.range(n_shards, numSlices=n_shards)
+            .map(lambda shard: (shard, len(range(shard, n_features, n_shards))))
+            .partitionBy(n_shards)
         )
 
     def run(self, send: Callable, work: Callable, receive: Callable) -> list[np.ndarray]:
         """Make one pass and return the sums of the small arrays."""
-        n_shards = self._n_shards
-        state = self._state.partitionBy(n_shards)
+        n_shards, state = self._n_shards, self._state
         sent = state.mapValues(send)
         n_rows, width = sent.values().map(np.shape).max()
 
@@ -135,9 +137,13 @@ class ShuffleExchange:
         small = _tree_sum(results.map(lambda result: result[1]))
         sums = results.flatMap(reply).partitionBy(n_shards).mapPartitions(gather, True)
         updated = state.leftOuterJoin(sums, n_shards).mapValues(update)
-        self._state = self._spark.sparkContext.pickleFile(
-            self._scratch.replace(updated.saveAsPickleFile), n_shards
-        )
+        self._n_passes += 1
+        if self._n_passes % _PASSES_PER_CHECKPOINT == 0:
+            path = self._scratch.replace(updated.saveAsPickleFile)
+            updated = self._spark.sparkContext.pickleFile(path, n_shards)
+        self._state = updated.partitionBy(n_shards).persist(StorageLevel.MEMORY_AND_DISK)
+        self._state.count()
+        state.unpersist()
         results.unpersist()
         return small
 
@@ -165,6 +171,7 @@ class ShuffleExchange:
         """Release the cached blocks."""
         self._blocks.unpersist()
         self._routes.unpersist()
+        self._state.unpersist()
 
     def _deliver(self, sent: RDD) -> RDD:
         """Each block's features and data, with their columns of the shards' matrices."""

@@ -5,7 +5,7 @@ plus a diagonal (El Karoui, "The spectrum of kernel random matrices", 2010). Lan
 both. So a kernel is written as the sum of three parts:
 
 - a linear part, which keeps every term and stays sparse;
-- Nystroem features (Williams and Seeger, 2001) over a fixed number of landmarks, which cover the
+- Nystroem features (Williams and Seeger, 2001) over a chosen number of landmarks, which cover the
   class means and the most repeated texts, where the kernel is far from linear;
 - what is still missing on the diagonal, which acts as a feature private to each distinct text.
 """
@@ -14,16 +14,10 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from mailwinnow.models.svm.sparse import SparseRows
-from mailwinnow.operators.labels import LABELS
+from mailwinnow.models.svm.landmarks import N_MEANS
 
 KERNELS = ("linear", "rbf", "poly")
-N_LANDMARKS = 128
-MAX_LANDMARK_ENTRIES = 4096
 
 # Landmarks with a higher cosine are near copies and say nothing about the linear range.
 _UNRELATED_COSINE = 0.5
@@ -53,24 +47,23 @@ class KernelMap:
     whitening: np.ndarray
 
     @classmethod
-    def fit(
-        cls, kernel: str, gamma: float, landmarks: SparseRows, negligible: float
-    ) -> "KernelMap":
-        """Whiten the landmarks' kernel matrix, dropping eigenvalues below `negligible`."""
-        products, lengths = landmarks.products(landmarks), landmarks.squared_lengths()
+    def fit(cls, kernel: str, gamma: float, products: np.ndarray, negligible: float) -> "KernelMap":
+        """Whiten the kernel of the landmarks' products, dropping eigenvalues below `negligible`."""
+        lengths = np.diag(products)
         matrix = _curved_part(kernel, gamma, products, lengths, lengths)
         eigenvalues, eigenvectors = np.linalg.eigh(matrix)
         kept = eigenvalues > max(negligible, 1e-8 * eigenvalues.max(initial=0), 1e-13)
-        texts = np.s_[: -len(LABELS), : -len(LABELS)]
+        texts = np.s_[:-N_MEANS, :-N_MEANS]
         slope = _linear_trend(products[texts], matrix[texts]) if kernel == "poly" else 0.0
         ridge = _RIDGE * eigenvalues.sum() / max(len(eigenvalues), 1)
         return cls(kernel, gamma, slope, eigenvectors[:, kept] / np.sqrt(eigenvalues[kept] + ridge))
 
 
-def lift(rows: SparseRows, landmarks: SparseRows, maps: list[KernelMap]) -> list[Lifted]:
-    """The features of the rows under each of the kernels."""
-    products, lengths = rows.products(landmarks), rows.squared_lengths()
-    ones, landmark_lengths = np.ones_like(lengths), landmarks.squared_lengths()
+def lift(
+    products: np.ndarray, lengths: np.ndarray, landmark_lengths: np.ndarray, maps: list[KernelMap]
+) -> list[Lifted]:
+    """The features of rows under each kernel, from products with landmarks and squared lengths."""
+    ones = np.ones_like(lengths)
 
     def under(fitted: KernelMap) -> Lifted:
         gamma = fitted.gamma
@@ -94,41 +87,6 @@ def lift(rows: SparseRows, landmarks: SparseRows, maps: list[KernelMap]) -> list
     return [under(fitted) for fitted in maps]
 
 
-def choose_landmarks(examples: DataFrame) -> SparseRows:
-    """The most repeated distinct rows and then the two class means, each with a bounded size."""
-    eligible = examples.where(F.size("indices").between(1, MAX_LANDMARK_ENTRIES))
-    order = [F.desc("copies"), "fingerprint"]
-    chosen = _top(eligible.select("copies", "fingerprint"), order, N_LANDMARKS - len(LABELS))
-    repeated = eligible.join(F.broadcast(chosen), "fingerprint", "left_semi")
-    sums = (
-        examples.select("sign", F.inline(F.arrays_zip("indices", "values")))
-        .groupBy("sign", "indices")
-        .agg(F.sum("values").alias("values"))
-        .where(F.abs("values") > 1e-6)
-    )
-    heaviest = _top(sums, [F.abs("values").desc(), "sign", "indices"], 2 * MAX_LANDMARK_ENTRIES)
-    points = sorted(repeated.select("indices", "values").collect())
-    typical_length = np.mean([np.linalg.norm(values) for _, values in points] or [1])
-    for _, mean in heaviest.toArrow().to_pandas().groupby("sign"):
-        direction = mean["values"] / np.linalg.norm(mean["values"])
-        points.append((mean["indices"], direction * typical_length))
-    return as_rows(points)
-
-
-def as_rows(points: list[tuple]) -> SparseRows:
-    """Pack pairs of indices and values."""
-    columns = {
-        "indices": pa.array([list(indices) for indices, _ in points], pa.list_(pa.int64())),
-        "values": pa.array([list(values) for _, values in points], pa.list_(pa.float64())),
-    }
-    return SparseRows.from_arrow(pa.record_batch(columns))
-
-
-def _top(rows: DataFrame, order: list, n: int) -> DataFrame:
-    """The first rows in an order. An executor merges those of each partition, however many."""
-    return rows.orderBy(*order).limit(n).coalesce(1)
-
-
 def _curved_part(
     kernel: str, gamma: float, products: np.ndarray, lengths: np.ndarray, others: np.ndarray
 ) -> np.ndarray:

@@ -6,7 +6,6 @@ themselves can therefore stay distributed. It is a generator, so that many fits
 same pass over the data.
 """
 
-import warnings
 from collections.abc import Generator
 from typing import NamedTuple
 
@@ -42,22 +41,23 @@ class Outcome(NamedTuple):
 def minimise(tolerance: float) -> Generator[Request, Outcome, float]:
     """Descend from zero, narrowing the smoothing until its gap is within `tolerance`.
 
-    Returns the objective at the last point that was requested.
+    Returns the objective at the last point that was requested. A fit that has not converged after
+    `MAX_STEPS` is an error.
     """
     smoothing = _FIRST_SMOOTHING
     now, gram = yield from _ask([np.zeros(0)], smoothing, np.zeros((0, 0)))
     *memory, point, gradient = np.eye(len(gram))
-    values = [now.smoothed]
+    values, is_stuck = [now.smoothed], False
     for n_steps in range(MAX_STEPS):
         direction = _direction(memory, gradient, gram, now.smoothed)
         slope = gradient @ gram @ direction
-        if -slope < 1e-9 * now.objective or _has_stalled(values, n_steps, now):
+        if is_stuck or -slope < 1e-9 * now.objective or _has_stalled(values, n_steps, now):
             if now.gap <= tolerance * now.objective:
                 return now.objective
             smoothing *= np.clip(0.8 * tolerance * now.objective / now.gap, 0.15, 0.7)
             now, gram = yield from _ask([*memory, point], smoothing, gram)
             *memory, point, gradient = np.eye(len(gram))
-            values = [now.smoothed]
+            values, is_stuck = [now.smoothed], False
             continue
 
         size = 1.0
@@ -69,13 +69,19 @@ def minimise(tolerance: float) -> Generator[Request, Outcome, float]:
             if rise <= 1e-4 * size * slope:
                 break
             size *= np.clip(-0.5 * size * slope / (rise - size * slope), 0.1, 0.5)
+        else:
+            # No step went down, so go back and try the plain gradient. If that fails as well,
+            # the point is as low as floating point can tell.
+            is_stuck = not memory
+            now, gram = yield from _ask([point], smoothing, gram)
+            *memory, point, gradient = np.eye(len(gram))
+            continue
         move, turn = new_point - point, new_gradient - gradient
         if move @ gram @ turn > 1e-6 * size * -slope and turn @ gram @ turn > 0:
             memory = [*memory, move, turn][-2 * _MEMORY :]
         point, gradient, now = new_point, new_gradient, trial
         values.append(now.smoothed)
-    warnings.warn(f"the SVM did not converge in {MAX_STEPS} steps", RuntimeWarning, stacklevel=2)
-    return now.objective
+    raise RuntimeError(f"the SVM did not converge in {MAX_STEPS} steps")
 
 
 def _ask(

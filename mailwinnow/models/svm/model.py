@@ -6,13 +6,14 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailwinnow.models.svm.gamma import GAMMAS
 from mailwinnow.models.svm.kernels import KERNELS, KernelMap, lift
-from mailwinnow.models.svm.sparse import SparseRows
+from mailwinnow.models.svm.landmarks import N_MEANS, Landmarks
+from mailwinnow.models.svm.sparse import SparseRows, fingerprint
 from mailwinnow.operators.labels import spam_if
 from mailwinnow.plans.lookup import LookupTable
 
@@ -24,22 +25,30 @@ _DECIMALS = 10
 class Svm:
     """The cost `c` of a margin violation, the kernel, and its `gamma`: scale, auto or a number.
 
-    The kernels are x.z (linear), exp(-gamma |x - z|^2) (rbf) and (gamma x.z)^3 (poly).
+    The kernels are x.z (linear), exp(-gamma |x - z|^2) (rbf) and (gamma x.z)^3 (poly). The last
+    two are approximated with the help of `n_landmarks` vectors. SVMs that are fitted together share
+    the greatest such number.
     """
 
     c: float = 1.0
     kernel: str = "linear"
     gamma: str | float = "scale"
+    n_landmarks: int = 128
 
     def __post_init__(self) -> None:
         has_gamma = self.gamma in GAMMAS if isinstance(self.gamma, str) else self.gamma > 0
-        if self.c <= 0 or self.kernel not in KERNELS or not has_gamma:
+        if self.c <= 0 or self.kernel not in KERNELS or not has_gamma or self.n_landmarks < N_MEANS:
             raise ValueError(f"invalid settings: {self}")
 
 
-def fingerprint() -> Column:
-    """The index of a vector's private feature: a negative hash that ignores the last digits."""
-    return F.xxhash64("indices", F.col("values").cast("array<float>")).bitwiseOR(-(2**63))
+def per_candidate(rows: DataFrame) -> DataFrame:
+    """Unfold an array of `decisions` into rows of `candidate`, `decision` and `prediction`."""
+    return (
+        rows.select("*", F.posexplode("decisions").alias("candidate", "decision"))
+        .drop("decisions")
+        .withColumn("decision", F.round("decision", _DECIMALS))
+        .withColumn("prediction", spam_if(F.col("decision") > 0))
+    )
 
 
 class Fit(NamedTuple):
@@ -62,11 +71,16 @@ class SvmModel:
     """
 
     weights: LookupTable
-    landmarks: SparseRows
+    landmarks: Landmarks
     maps: list[KernelMap]
     fits: list[Fit]
     fit_of: list[int]
 
+    @property
+    def is_linear(self) -> bool:
+        """Whether every fit is described by its feature weights and its intercept."""
+        return all(fitted.kernel == "linear" for fitted in self.maps)
+
     def predict(self, vectors: DataFrame) -> DataFrame:
         """Replace `indices` and `values` by `decision` and `prediction`, once per `candidate`.
 
@@ -84,20 +98,17 @@ class SvmModel:
             ))"""
             for fit in self.fit_of
         )
-        return (
+        return per_candidate(
             self.weights.attach(entries, "left")
             .groupBy(*keys)
             .agg(F.expr(f"array({sums})").alias("decisions"))
-            .select(*keys, F.posexplode("decisions").alias("candidate", "decision"))
-            .withColumn("decision", F.round("decision", _DECIMALS))
-            .withColumn("prediction", spam_if(F.col("decision") > 0))
         )
 
     def write_tables(self, path: str) -> dict[str, Any]:
         """Write the table below `path` and return the rest of the model as plain values."""
         self.weights.rows.write.parquet(f"{path}/weights")
         return {
-            "landmarks": [part.tolist() for part in self.landmarks],
+            "landmarks": self.landmarks.write_tables(path),
             "maps": [
                 [m.kernel, m.gamma, m.slope, m.whitening.shape, m.whitening.tolist()]
                 for m in self.maps
@@ -111,7 +122,7 @@ class SvmModel:
         """Rebuild a model from what `write_tables` wrote and returned."""
         return cls(
             LookupTable.measure(spark.read.parquet(f"{path}/weights"), "index"),
-            SparseRows(*map(np.array, values["landmarks"], (int, int, float))),
+            Landmarks.read_tables(spark, path, values["landmarks"]),
             [KernelMap(*head, np.reshape(data, shape)) for *head, shape, data in values["maps"]],
             [Fit(kernel, np.array(dense), reached) for kernel, dense, reached in values["fits"]],
             values["fit_of"],
@@ -119,16 +130,18 @@ class SvmModel:
 
     def _with_kernel_terms(self, vectors: DataFrame) -> DataFrame:
         """Per fit, add the factor of a row's sparse part, and the rest of its decision."""
-        landmarks, maps, fits = self.landmarks, self.maps, self.fits
-        if all(fitted.kernel == "linear" for fitted in maps):
+        landmark_lengths, maps, fits = np.diag(self.landmarks.gram), self.maps, self.fits
+        if self.is_linear:
             intercepts = [float(fit.dense[-1]) for fit in fits]
             return vectors.withColumns(
                 {"scales": F.lit([1.0] * len(fits)), "offsets": F.lit(intercepts)}
             )
+        vectors, products_of = self.landmarks.prepare(vectors)
 
         def add_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                lifted = lift(SparseRows.from_arrow(batch), landmarks, maps)
+                lengths = SparseRows.from_arrow(batch).squared_lengths()
+                lifted = lift(products_of(batch), lengths, landmark_lengths, maps)
                 scales = [lifted[fit.kernel].scale for fit in fits]
                 offsets = [lifted[fit.kernel].dense @ fit.dense for fit in fits]
                 for name, columns in (("scales", scales), ("offsets", offsets)):

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from mailwinnow.models.svm.exchange import BroadcastExchange, ShuffleExchange
 from mailwinnow.models.svm.gamma import GAMMAS, gamma_values
 from mailwinnow.models.svm.hinge import Block, Coordinates, Trial
-from mailwinnow.models.svm.kernels import KernelMap, as_rows, choose_landmarks, lift
+from mailwinnow.models.svm.kernels import KernelMap, lift
+from mailwinnow.models.svm.landmarks import Landmarks
 from mailwinnow.models.svm.lbfgs import Outcome, Request, minimise
-from mailwinnow.models.svm.model import Fit, Svm, SvmModel, fingerprint
-from mailwinnow.models.svm.sparse import SparseRows
+from mailwinnow.models.svm.model import Fit, Svm, SvmModel
+from mailwinnow.models.svm.sparse import SparseRows, fingerprint
 from mailwinnow.operators.labels import LABELS, label_counts, require_both_labels
 from mailwinnow.plans.lookup import LookupTable, broadcast_limit
 from mailwinnow.plans.scratch import materialize_with_totals
@@ -91,15 +92,15 @@ def _distinct_examples(vectors: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
 
 def _prepare_kernels(
     examples: DataFrame, n_rows: int, n_features: int, candidates: Sequence[Svm]
-) -> tuple[SparseRows, list[KernelMap], list[_Problem]]:
+) -> tuple[Landmarks, list[KernelMap], list[_Problem]]:
     """The landmarks, a map for each distinct kernel, and the problem of each candidate."""
-    landmarks, gammas = as_rows([]), dict.fromkeys(GAMMAS, 0.0)
+    landmarks, gammas = Landmarks.none(), dict.fromkeys(GAMMAS, 0.0)
     if any(svm.kernel != "linear" for svm in candidates):
         copies = (F.col("copies") + F.col("opposed")).alias("copies")
         entries = examples.select(copies, F.explode("values").alias("weight"))
         matrix = gamma_values(entries, n_rows, n_features).first()
         gammas = {name: matrix[f"gamma_{name}"] for name in GAMMAS}
-        landmarks = choose_landmarks(examples)
+        landmarks = Landmarks.choose(examples, max(svm.n_landmarks for svm in candidates))
     wanted = [
         (svm.kernel, 0.0 if svm.kernel == "linear" else gammas.get(svm.gamma, svm.gamma))
         for svm in candidates
@@ -107,15 +108,17 @@ def _prepare_kernels(
     kernels = list(dict.fromkeys(wanted))
     # A smaller eigenvalue could not move any decision, even if every row pulled along it.
     negligible = 1e-2 / (n_rows * max(svm.c for svm in candidates))
-    maps = [KernelMap.fit(kernel, gamma, landmarks, negligible) for kernel, gamma in kernels]
+    maps = [KernelMap.fit(kernel, gamma, landmarks.gram, negligible) for kernel, gamma in kernels]
     problems = [_Problem(kernels.index(kernel), svm.c) for kernel, svm in zip(wanted, candidates)]
     return landmarks, maps, problems
 
 
 def _blocks(
-    examples: DataFrame, n_entries: int, landmarks: SparseRows, maps: list[KernelMap]
+    examples: DataFrame, n_entries: int, landmarks: Landmarks, maps: list[KernelMap]
 ) -> RDD:
     """The examples as blocks. Their order is fixed, so a lost one is rebuilt just as it was."""
+    examples, products_of = landmarks.prepare(examples)
+    landmark_lengths = np.diag(landmarks.gram)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,7 +131,7 @@ def _blocks(
         rows = SparseRows.from_arrow(batch)
         lifted = [
             part._replace(dense=part.dense.astype(np.float32))
-            for part in lift(rows, landmarks, maps)
+            for part in lift(products_of(batch), rows.squared_lengths(), landmark_lengths, maps)
         ]
         features, rows = rows.compact()
         labels = (batch[name].to_numpy() for name in ("fingerprint", "sign", "copies", "opposed"))

@@ -1,19 +1,21 @@
 """SVMs for mail: on TF-IDF alone, with further numeric columns, or on mean word vectors."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailwinnow.functions.tokens import normalize_text
-from mailwinnow.models.documents import carried_columns
+from mailwinnow.models.documents import carried_columns, carrying
 from mailwinnow.models.svm import Svm, SvmModel, fit_svms
+from mailwinnow.models.svm.model import per_candidate
 from mailwinnow.models.svm.training import TOLERANCE
 from mailwinnow.models.tfidf import Tfidf, TfidfModel
 from mailwinnow.models.word2vec import WordVectors
 from mailwinnow.operators.splits import TRAIN, in_split
+from mailwinnow.plans.lookup import LookupTable
 from mailwinnow.plans.scratch import materialize
 
 
@@ -25,12 +27,18 @@ class TextSvm:
     vectoriser: Tfidf = Tfidf()
     tolerance: float = TOLERANCE
 
-    def fit(self, train: DataFrame) -> "TextSvmModel":
-        """Fit the vocabulary, gamma and the SVMs on the training documents alone."""
-        documents = train.select("mail_id", "label", "text")
-        tfidf = self.vectoriser.fit(documents).require_terms().indexed()
+    def fit(self, train: DataFrame, **overrides: Any) -> "TextSvmModel":
+        """Fit the vocabulary, gamma and the SVMs on the training documents alone.
+
+        Keywords override settings of the vectoriser, or of every candidate, for this fit.
+        """
+        for_svms = {f.name: overrides.pop(f.name) for f in fields(Svm) if f.name in overrides}
+        candidates = [replace(candidate, **for_svms) for candidate in self.candidates]
+        vectoriser = replace(self.vectoriser, **overrides)
+        documents = vectoriser.tokenised(carrying(train, "mail_id", "label"))
+        tfidf = vectoriser.fit(documents).require_terms().indexed()
         n_terms = tfidf.vocabulary.n_rows
-        svms = fit_svms(tfidf.vectors(documents), n_terms, self.candidates, self.tolerance)
+        svms = fit_svms(tfidf.vectors(documents), n_terms, candidates, self.tolerance)
         return TextSvmModel(tfidf, svms)
 
 
@@ -42,16 +50,34 @@ class TextSvmModel:
     svms: SvmModel
 
     def predict(self, documents: DataFrame) -> DataFrame:
-        """Per document and `candidate`, the `decision` value and the `prediction`."""
-        return self.svms.predict(self.tfidf.vectors(documents))
+        """Per document and `candidate`, the `decision` value and the `prediction`.
+
+        Linear SVMs need no vectors: their weights go on the vocabulary, and one aggregation sums
+        each document's length along with its decisions.
+        """
+        if not self.svms.is_linear:
+            return self.svms.predict(self.tfidf.vectors(documents))
+        terms = LookupTable.store(self._weighted_terms().select("term", "idf", "weights"), "term")
+        raw = F.col("n_occurrences") * F.col("idf")
+        decisions = [
+            F.zeroifnull(F.sum(raw * F.col("weights")[fit]) / F.sqrt(F.sum(raw * raw)))
+            + float(self.svms.fits[fit].dense[-1])
+            for fit in self.svms.fit_of
+        ]
+        if not terms.fits_broadcast():
+            documents = self.tfidf.settings.tokenised(documents)
+        return per_candidate(
+            terms.attach(self.tfidf.settings.term_counts(documents), "left")
+            .groupBy(*carried_columns(documents))
+            .agg(F.array(*decisions).alias("decisions"))
+        )
 
     def term_weights(self) -> DataFrame:
         """For a single linear SVM, each term's `weight`, the `intercept` and the `objective`."""
         fit, *others = self.svms.fits
-        if others or self.svms.maps[fit.kernel].kernel != "linear":
+        if others or not self.svms.is_linear:
             raise ValueError("only a single linear SVM is described by its term weights")
-        weights = self.svms.weights.rows.withColumnRenamed("index", "term_index")
-        return self.tfidf.vocabulary.rows.join(weights, "term_index").select(
+        return self._weighted_terms().select(
             "term",
             F.col("weights")[0].alias("weight"),
             F.lit(float(fit.dense[-1])).alias("intercept"),
@@ -71,13 +97,17 @@ class TextSvmModel:
             SvmModel.read_tables(spark, path, values["svms"]),
         )
 
+    def _weighted_terms(self) -> DataFrame:
+        weights = self.svms.weights.rows.withColumnRenamed("index", "term_index")
+        return self.tfidf.vocabulary.rows.join(weights, "term_index")
+
 
 def classify_with_columns(documents: DataFrame, names: Sequence[str], svm: Svm) -> DataFrame:
     """Fit on the train split and predict all, with numeric columns appended to the TF-IDF vector.
 
     Each column is standardised by its train mean and deviation, or is 0 if it never varies there.
     """
-    documents = materialize(documents)
+    documents = Tfidf().tokenised(documents)
     train = in_split(documents, TRAIN)
     tfidf = Tfidf().fit(train).indexed()
     n_terms = tfidf.vocabulary.n_rows

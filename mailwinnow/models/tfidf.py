@@ -4,14 +4,15 @@ from dataclasses import asdict, dataclass, replace
 from functools import cache
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailwinnow.functions.columns import let, tally
 from mailwinnow.functions.terms import term_ngrams
-from mailwinnow.models.documents import carried_columns
+from mailwinnow.models.documents import BAG_PREFIX, carried_columns
 from mailwinnow.plans.lookup import LookupTable
 from mailwinnow.plans.ranking import number_rows
+from mailwinnow.plans.scratch import materialize
 
 
 def inverse_frequency(df: Column, n_documents: int) -> Column:
@@ -39,15 +40,27 @@ class Tfidf:
             return found
         return F.transform(found, lambda term: F.pmod(F.xxhash64(term), self.n_slots))
 
+    def tokenised(self, documents: DataFrame) -> DataFrame:
+        """The documents, stored with term counts in place of `text`, for all passes to share.
+
+        Only vectorisers with the same `max_words` and `n_slots` can read the result.
+        """
+        if self._bag_name in documents.columns:
+            return documents
+        return materialize(documents.withColumn(self._bag_name, _bag(self)).drop("text"))
+
     def term_counts(self, documents: DataFrame) -> DataFrame:
         """One row per document and term. A document without terms keeps one row of nulls."""
-        return documents.select(*carried_columns(documents), _term_counts(self))
+        bag = self._bag_name if self._bag_name in documents.columns else _bag(self)
+        return documents.select(*carried_columns(documents), F.inline_outer(bag))
 
     def fit(self, train: DataFrame, n_documents: int | None = None) -> "TfidfModel":
         """Find the vocabulary, which has no size limit. Passing `n_documents` saves a count."""
         n_documents = train.count() if n_documents is None else n_documents
+        is_tokenised = self._bag_name in train.columns
+        terms = F.col(self._bag_name)["term"] if is_tokenised else F.array_distinct(self.terms())
         vocabulary = (
-            train.select(F.explode(F.array_distinct(self.terms())).alias("term"))
+            train.select(F.explode(terms).alias("term"))
             .groupBy("term")
             .agg(F.count("*").alias("df"))
             .where(F.col("df") >= self.min_df)
@@ -55,11 +68,15 @@ class Tfidf:
         )
         return TfidfModel(self, LookupTable.store(vocabulary, "term"), n_documents)
 
+    @property
+    def _bag_name(self) -> str:
+        return f"{BAG_PREFIX}{self.max_words}_{self.n_slots}"
+
 
 @cache
-def _term_counts(settings: Tfidf) -> Column:
+def _bag(settings: Tfidf) -> Column:
     """This expression takes hundreds of calls into the JVM to build, so it is built once."""
-    return F.inline_outer(tally(settings.terms(), "term"))
+    return tally(settings.terms(), "term")
 
 
 @dataclass(frozen=True)
@@ -76,13 +93,31 @@ class TfidfModel:
             raise ValueError("cannot train: the training mails yield no term")
         return self
 
+    def term_counts(self, documents: DataFrame) -> DataFrame:
+        """The term counts of documents, stored first if the vocabulary would read them repeatedly."""
+        if not self.vocabulary.fits_broadcast():
+            documents = self.settings.tokenised(documents)
+        return self.settings.term_counts(documents)
+
     def weights(self, documents: DataFrame) -> DataFrame:
-        """One row per document and vocabulary `term` in it, with its `weight`."""
-        known = self.vocabulary.select("idf").attach(self.settings.term_counts(documents))
+        """One row per document and vocabulary `term` in it, with its `weight`.
+
+        Lengths are summed before their shuffle and joined to whole documents, so the rows of
+        single terms are never shuffled or sorted for them.
+        """
+        keys, idf = carried_columns(documents), self.vocabulary.select("idf")
+        bags = self.settings.tokenised(documents).withColumn("_key", F.struct(*keys)).drop(*keys)
         raw = F.col("n_occurrences") * F.col("idf")
-        keys = carried_columns(documents)
-        length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(*keys)))
-        return known.select(*keys, "term", (raw / length).alias("weight"))
+        lengths = (
+            idf.attach(self.settings.term_counts(bags))
+            .groupBy("_key")
+            .agg(F.sqrt(F.sum(raw * raw)).alias("length"))
+        )
+        measured = bags.join(lengths, "_key")
+        if not idf.fits_broadcast():
+            measured = materialize(measured)
+        known = idf.attach(self.settings.term_counts(measured))
+        return known.select("_key.*", "term", (raw / F.col("length")).alias("weight"))
 
     def indexed(self) -> "TfidfModel":
         """This model with a `term_index` that numbers its terms from 0 in code point order."""
@@ -93,7 +128,7 @@ class TfidfModel:
 
     def vectors(self, documents: DataFrame) -> DataFrame:
         """For an indexed model, each document's weights as arrays of `indices` and `values`."""
-        counts = self.settings.term_counts(documents)
+        counts = self.term_counts(documents)
         raw = F.col("n_occurrences") * F.col("idf")
         entry = F.when(raw.isNotNull(), F.struct("term_index", raw.alias("raw")))
         length = F.sqrt(F.aggregate("entries.raw", F.lit(0.0), lambda total, x: total + x * x))

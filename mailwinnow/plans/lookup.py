@@ -51,15 +51,19 @@ class LookupTable:
         """The key and columns that are together no wider than the measured ones."""
         return replace(self, rows=self.rows.select(self.key, *columns))
 
+    def fits_broadcast(self) -> bool:
+        """Whether `attach` can broadcast the whole table. If not, it reads the facts three times."""
+        return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
+
     def attach(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Add this table's columns to the facts by an inner or a left join on the key.
 
         A table within the broadcast limit is broadcast. Of a larger one, only the rows for the
         facts' most frequent keys are; the other facts, now free of hot keys, are shuffled.
         """
-        limit = broadcast_limit(facts.sparkSession)
-        if self.n_bytes <= limit:
+        if self.fits_broadcast():
             return facts.join(F.broadcast(self.rows), self.key, how)
+        limit = broadcast_limit(facts.sparkSession)
         hot = self._hot_part(facts, limit)
         hot_rows = F.broadcast(hot.rows) if hot.n_bytes <= limit else hot.rows
         is_cold = F.col("_known").isNull() & F.col(self.key).isNotNull()

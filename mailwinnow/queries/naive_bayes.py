@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mailwinnow.functions.columns import or_empty
 from mailwinnow.models import selection
 from mailwinnow.models.naive_bayes import NaiveBayes
+from mailwinnow.models.tfidf import Tfidf
 from mailwinnow.operators.evaluation import error_report, threshold_sweep
 from mailwinnow.operators.splits import TEST, TRAIN, VAL, in_split
 from mailwinnow.queries import inputs
@@ -101,4 +102,5 @@ def best_params(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _fit_and_predict(documents: DataFrame, **overrides: Any) -> DataFrame:
+    documents = Tfidf(**overrides).tokenised(documents)
     return NaiveBayes().fit(in_split(documents, TRAIN), **overrides).predict(documents)

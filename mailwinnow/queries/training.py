@@ -74,14 +74,14 @@ def bigram_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def tfidf(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The unit-length TF-IDF weights of all labelled mails, fitted on the training mails."""
-    documents = inputs.documents(spark, sf_dir).select("mail_id", "split", "text")
+    documents = Tfidf().tokenised(inputs.documents(spark, sf_dir).drop("draw", "label"))
     model = Tfidf().fit(in_split(documents, TRAIN))
     return model.weights(documents).select("mail_id", "term", "split", "weight")
 
 
 def kernel_gamma(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The SVM kernel settings `scale` and `auto` as numbers for the training matrix."""
-    train = inputs.train_documents(spark, sf_dir).select("mail_id", "text")
+    train = Tfidf().tokenised(inputs.train_documents(spark, sf_dir).select("mail_id", "text"))
     model = Tfidf().fit(train)
     entries = model.weights(train).withColumn("copies", F.lit(1))
     return gamma_values(entries, model.n_documents, model.vocabulary.n_rows)

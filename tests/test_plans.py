@@ -4,14 +4,15 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from mailwinnow.operators.cleaning import with_row_features
 from mailwinnow.plans.lookup import LookupTable
 from mailwinnow.plans.parallelism import spread
 from mailwinnow.plans.ranking import aggregate_with_median, number_rows
-from mailwinnow.plans.scratch import materialize, scratch_path, scratch_scope
-from mailwinnow.queries import cleaning, naive_bayes, training
+from mailwinnow.plans.scratch import materialize, materialize_job, scratch_path, scratch_scope
+from mailwinnow.queries import cleaning, naive_bayes, svm, training
 from mailwinnow.sources.tables import read_table
 from tests.comparing import assert_same_rows
 
@@ -83,6 +84,14 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spar
     assert set(shared.rglob("*")) == before and kept.count() == 3
 
 
+def test_a_stored_job_leaves_only_its_result_and_the_settings_as_they_were(spark):
+    shared, settings = Path(spark.conf.get("spark.checkpoint.dir")), spark.conf.getAll
+    before = set(shared.rglob("_SUCCESS"))
+    result = materialize_job(spark, lambda: materialize(materialize(spark.range(3))))
+    assert result.count() == 3 and len(set(shared.rglob("_SUCCESS")) - before) == 1
+    assert spark.conf.getAll == settings
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -104,7 +113,22 @@ def test_the_split_is_a_filtered_scan(spark, small_tables, capsys):
     assert "In(spam_ham, [ham,spam])" in plan and "Exchange" not in plan and "Window" not in plan
 
 
-def test_naive_bayes_scores_in_the_jvm_and_tokenises_once(spark, small_tables, capsys):
+def test_naive_bayes_scores_in_the_jvm(spark, small_tables, capsys):
     plan = plan_of(naive_bayes.nb_predict(spark, small_tables), capsys)
     assert not any(node in plan for node in ("Python", "Arrow", "SinglePartition", "NestedLoop"))
-    assert plan.count("lower(") == 1
+
+
+@pytest.mark.parametrize("query", [naive_bayes.nb_predict, training.tfidf, svm.svm_linear])
+def test_fit_and_prediction_together_tokenise_once_with_a_large_vocabulary(
+    spark, odd_tables, tiny_broadcasts, monkeypatch, capsys, query
+):
+    write, plans = DataFrameWriter.parquet, []
+
+    def note_and_write(writer, *arguments):
+        plans.append(plan_of(writer._df, capsys))
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    plans.append(plan_of(query(spark, odd_tables), capsys))
+    assert sum(plan.count("lower(") for plan in plans) == 1
+    assert not any("Window" in plan for plan in plans)

@@ -6,14 +6,16 @@ from functools import cache
 import numpy as np
 import pytest
 
+from mailwinnow.models.selection import Contest
 from mailwinnow.models.store import load_model, save_model
-from mailwinnow.models.svm import Svm, fit_svms, training
+from mailwinnow.models.svm import Svm, fit_svms, lbfgs, training
 from mailwinnow.models.text_svm import TextSvm
 from mailwinnow.operators.labels import LABELS
 from mailwinnow.plans.lookup import BROADCAST_LIMIT_SETTING
-from mailwinnow.queries import cleaning_sql, embeddings_sql, inputs, naive_bayes_sql, new_mail_sql
+from mailwinnow.queries import cleaning_sql, embeddings_sql, inputs, naive_bayes_sql
 from mailwinnow.queries import svm as queries
 from mailwinnow.queries.whole_jobs import classifier_job
+from tests import brute_force
 from tests.brute_force import Corpus
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
@@ -169,6 +171,51 @@ def test_kernels_learn_each_campaign_by_its_majority_label(spark, set_conf, broa
         assert corpus.is_right(decisions)[~corpus.train].mean() >= exact_accuracy - 0.02
 
 
+@pytest.mark.parametrize("spam_share", [0.5, 0.05])
+def test_kernels_hold_with_a_very_wide_campaign_and_with_rare_spam(spark, spam_share):
+    """Made-up mails. A fifth are copies or near copies of one ham text of 5,000 distinct words."""
+    rng, wide, rows = random.Random(1), [f"wide{n}" for n in range(5_000)], []
+    for number in range(900):
+        label = LABELS[rng.random() < spam_share]
+        words = [f"{rng.choice([label, 'any'])}{rng.randrange(60)}" for _ in range(12)]
+        if number % 5 == 0:
+            label, words = "ham", wide + words[: number % 3]
+        rows.append((number, " ".join(words), label))
+    corpus, kernels = Corpus(rows), ("rbf", "poly")
+    documents = spark.createDataFrame(rows, ["mail_id", "text", "label"])
+    train = documents.where(f"mail_id < {corpus.train.sum()}")
+    model = TextSvm([Svm(kernel=kernel) for kernel in kernels]).fit(train, n_landmarks=100)
+    gram = model.svms.landmarks.gram
+    means = [corpus.matrix[corpus.train & (corpus.signs == sign)] for sign in (-1, 1)]
+    ham, spam = (np.unique(vectors, axis=0).sum(0) for vectors in means)
+    assert np.diag(gram) == pytest.approx(np.ones(100), rel=1e-5)
+    assert gram[-1, -2] == pytest.approx(ham @ spam / np.linalg.norm(ham) / np.linalg.norm(spam))
+    assert model.svms.landmarks.table.rows.where("array_contains(places, 0)").count() >= 5_000
+    predicted = sorted(model.predict(documents).collect())
+    for candidate, kernel in enumerate(kernels):
+        decisions = np.array([row.decision for row in predicted if row.candidate == candidate])
+        exact_accuracy = corpus.is_right(corpus.svm(corpus.kernel(kernel))[0])[~corpus.train].mean()
+        assert corpus.is_right(decisions)[~corpus.train].mean() >= exact_accuracy - 0.02
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(lbfgs, "MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_svms(points(spark, [[-1], [2]], LABELS), 1, [Svm()])
+
+
+def test_a_step_that_only_goes_up_is_not_taken():
+    """A made-up objective in one dimension that is lowest at 0, whatever its gradient says."""
+    solver, basis = lbfgs.minimise(0.01), np.zeros(0)
+    request = next(solver)
+    with pytest.raises(StopIteration) as done:
+        while True:
+            basis = np.append(request.basis @ basis, 1.0)
+            value = 1.0 + (basis[-2] != 0)
+            request = solver.send(lbfgs.Outcome(value, value, 0.0, basis))
+    assert done.value.value == 1 and basis[-2] == 0
+
+
 def test_row_features_join_the_vector(spark, tables):
     corpus, result = archive(tables), queries.svm_with_row_features(spark, tables)
     by_id = {row[0]: row for row in rows_of(run_sql(cleaning_sql.ROW_FEATURES, tables))}
@@ -246,16 +293,27 @@ def test_the_classifier_job_tests_the_chosen_model(spark, medium_tables):
     check_contest_report(classifier_job(spark, medium_tables), Corpus.of_exports(medium_tables))
 
 
-def test_the_chosen_model_scores_each_new_mail_once(spark, odd_tables):
-    rows = queries.select_model_and_score(spark, odd_tables).collect()
-    ((nb_accuracy, svm_accuracy, chosen),) = {row[1:4] for row in rows}
-    gates = rows_of(run_sql(naive_bayes_sql.NB_GATED_RETRAIN, odd_tables))
-    *_, retrained, expected, _ = min(gates)
-    assert nb_accuracy == pytest.approx(expected) and svm_accuracy > 0.7
-    assert chosen == ("nb" if nb_accuracy > svm_accuracy else "svm")
-    size = 2 if retrained else 1
-    scored = naive_bayes_sql.predictions(new_mail_sql.NEW_MAILS, min_df=size, max_words=size)
-    by_bayes = dict(rows_of(run_sql(f"SELECT mail_id, prediction FROM {scored}", odd_tables)))
-    assert sorted(row.mail_id for row in rows) == sorted(by_bayes)
-    agreement = np.mean([row.prediction == by_bayes[row.mail_id] for row in rows])
-    assert agreement >= (1 if chosen == "nb" else 0.6)
+def test_either_winner_scores_each_new_mail_as_its_exact_version_does(
+    spark, odd_tables, monkeypatch
+):
+    contest = queries.hold_contest(inputs.documents(spark, odd_tables))
+    monkeypatch.setattr(queries, "hold_contest", lambda documents: contest)
+    bayes, best = contest.naive_bayes.final, contest.search.best_settings
+    *_, retrained, accuracy, _ = min(rows_of(run_sql(naive_bayes_sql.NB_GATED_RETRAIN, odd_tables)))
+    assert bayes.accuracy == pytest.approx(accuracy)
+    assert contest.winner.kind == ("nb" if accuracy > contest.svm.accuracy else "svm")
+
+    messages = {mail["mail_id"]: mail["message"] for mail in brute_force.table(odd_tables, "inbox")}
+    new = [(mail_id, brute_force.plain(text), "ham") for mail_id, text in sorted(messages.items())]
+    known = archive(odd_tables)
+    train, size = np.append(known.train, [False] * len(new)), 2 if retrained else 1
+    both = Corpus(known.rows + new, train=train)
+    by_svm = both.svm(both.kernel(best.kernel, best.gamma), best.c)[0]
+    by_bayes = Corpus(both.rows, size, size, train).naive_bayes()
+    for winner, exact, needed in ((bayes, by_bayes, 1), (contest.svm, by_svm, 0.97)):
+        monkeypatch.setattr(Contest, "winner", winner)
+        rows = sorted(queries.select_model_and_score(spark, odd_tables).collect())
+        assert [row.mail_id for row in rows] == sorted(messages)
+        assert {row[1:4] for row in rows} == {(bayes.accuracy, contest.svm.accuracy, winner.kind)}
+        is_spam = np.array([row.prediction == "spam" for row in rows])
+        assert np.mean(is_spam == (exact[-len(new) :] > 0)) >= needed
