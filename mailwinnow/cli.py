@@ -5,11 +5,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailwinnow.jobs.classify import classify_csv, naive_bayes_from_raw_csv, score_mails
+from mailwinnow.jobs.classify import Settings, classify_csv, naive_bayes_from_raw_csv, score_mails
 from mailwinnow.jobs.clean import audit_csv, clean_csv
 from mailwinnow.jobs.embed import embed_csv, embed_messages
 from mailwinnow.jobs.staged import STAGES, StagedRun
+from mailwinnow.models.selection import COSTS, svm_grid
 from mailwinnow.models.store import load_model
+from mailwinnow.models.svm.gamma import GAMMAS
+from mailwinnow.models.svm.kernels import KERNELS
 from mailwinnow.models.word2vec import Word2Vec
 from mailwinnow.operators.verdicts import once_per_mail
 from mailwinnow.session import build_session
@@ -75,7 +78,12 @@ def _naive_bayes(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 def _classify(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Tune Naive Bayes and an SVM on cleaned CSV, then store and test the better one."""
-    return classify_csv(spark, arguments.cleaned, arguments.model)
+    gammas = [gamma if gamma in GAMMAS else float(gamma) for gamma in arguments.gammas]
+    grid = svm_grid(arguments.costs, gammas, arguments.kernels)
+    settings = Settings(
+        arguments.labels, arguments.seed, arguments.shares, arguments.target, grid, arguments.folds
+    )
+    return classify_csv(spark, arguments.cleaned, arguments.model, settings)
 
 
 def _score(spark: SparkSession, arguments: Arguments) -> None:
@@ -128,7 +136,15 @@ def _parser() -> argparse.ArgumentParser:
     refresh = command("refresh", _refresh, "inbox", "model")
     command("lookup", _lookup, "model").add_argument("words", nargs="+")
     command("naive-bayes", _naive_bayes, "input")
-    command("classify", _classify, "cleaned", "model")
+    option = command("classify", _classify, "cleaned", "model").add_argument
+    option("--labels", nargs=2, default=Settings.labels, metavar=("HAM", "SPAM"))
+    option("--seed", type=int, default=Settings.seed, help="the seed of the split")
+    option("--shares", nargs=3, type=int, default=Settings.shares, metavar=("TRAIN", "VAL", "TEST"))
+    option("--target", type=float, default=Settings.target, help="retrain Naive Bayes below this")
+    option("--costs", nargs="+", type=float, default=COSTS)
+    option("--gammas", nargs="+", default=GAMMAS, help="scale, auto or numbers")
+    option("--kernels", nargs="+", choices=KERNELS, default=KERNELS)
+    option("--folds", type=int, default=Settings.n_folds)
     command("score", _score, "inbox", "model", "output")
     stages = command("stages", _stages, "input", "output")
     stages.add_argument("--until", choices=STAGES, default=STAGES[-1])

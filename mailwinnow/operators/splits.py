@@ -1,4 +1,4 @@
-"""Repeatable 60/20/20 splits and stratified folds, with exact sizes.
+"""Repeatable splits, by default 60/20/20, and stratified folds, with exact sizes.
 
 Rows are ordered by their `draw`, the MD5 of a seed and their id, so neither row order nor file
 layout affects where a row lands.
@@ -15,6 +15,7 @@ from mailwinnow.plans.ranking import number_rows
 
 TRAIN, VAL, TEST = "train", "val", "test"
 SEED = 42
+SHARES = (60, 20, 20)
 N_FOLDS = 3
 
 # A border is narrowed down by this many hex digits per pass, until this few rows remain.
@@ -22,10 +23,13 @@ _PREFIX_STEP = 3
 _MAX_BORDER_ROWS = 20_000
 
 
-def split_starts(n_rows: int) -> tuple[int, int]:
+def split_starts(n_rows: int, shares: Sequence[int] = SHARES) -> tuple[int, int]:
     """The ranks at which the validation and the test rows start."""
-    n_train = 3 * n_rows // 5
-    return n_train, n_train + (n_rows - n_train) // 2
+    train, val, test = shares
+    if min(shares) <= 0:
+        raise ValueError(f"the shares of the splits must be positive: {shares}")
+    n_train = train * n_rows // (train + val + test)
+    return n_train, n_train + val * (n_rows - n_train) // (val + test)
 
 
 def split_by_id(rows: DataFrame, seed: int = SEED) -> DataFrame:
@@ -44,18 +48,34 @@ def split_by_id(rows: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def split_records(
-    rows: DataFrame, id_column: str, ties: Sequence[str], seed: int = SEED
+    rows: DataFrame,
+    id_column: str,
+    ties: Sequence[str],
+    seed: int = SEED,
+    shares: Sequence[int] = SHARES,
 ) -> DataFrame:
     """Add `draw`, `split` and a new unique `mail_id` to rows whose ids may repeat.
 
-    Equal ids are ordered by the `ties` columns. Even full copies are dealt out one by one, so the
-    sizes stay exact.
+    Where a border runs through the rows of one id, they are ordered by the `ties` columns. These
+    may be long texts, so all other rows are ordered by a hash of them. Even full copies are dealt
+    out one by one, so the sizes stay exact.
     """
     drawn = rows.withColumns(
         {"draw": _draw(column(id_column), seed), "_copy": F.monotonically_increasing_id()}
     )
-    ranked = number_rows(drawn, ["draw", *ties, "_copy"], "mail_id").drop("_copy")
-    return ranked.withColumn("split", _split_of(F.col("mail_id"), *split_starts(ranked.count())))
+    ranked = number_rows(drawn, ["draw", F.xxhash64(*ties), "_copy"], "mail_id").drop("_copy")
+    starts = split_starts(ranked.count(), shares)
+    at_borders = F.col("mail_id").isin(*starts, *(start - 1 for start in starts))
+    draws = dict(ranked.where(at_borders).select("mail_id", "draw").collect())
+    dealt = ranked
+    for draw in {draws[start] for start in starts if draws.get(start - 1, "") == draws.get(start)}:
+        parted = ranked.where(F.col("draw") == draw)
+        first = parted.agg(F.min("mail_id")).first()[0]
+        in_order = number_rows(parted, [*ties, "mail_id"], "_rank")
+        dealt = dealt.where(F.col("draw") != draw).unionByName(
+            in_order.withColumn("mail_id", first + F.col("_rank")).drop("_rank")
+        )
+    return dealt.withColumn("split", _split_of(F.col("mail_id"), *starts))
 
 
 def in_split(rows: DataFrame, *splits: str) -> DataFrame:

@@ -30,3 +30,13 @@ def test_full_copies_are_dealt_across_the_borders(spark):
     dealt = splits.split_records(copies, "record", ["text"]).collect()
     assert Counter(row["split"] for row in dealt) == {"train": 6, "val": 2, "test": 3}
     assert sorted(row.mail_id for row in dealt) == list(range(11))
+
+
+def test_texts_decide_where_a_border_runs_through_one_id(spark):
+    rows = [(str(number % 3), f"text {number:02}") for number in range(40)]
+    ordered = sorted(rows, key=lambda row: (brute_force.draw(row[0]), row[1]))
+    table = spark.createDataFrame(rows, ["record", "text"])
+    dealt = splits.split_records(table, "record", ["text"], shares=(2, 1, 1))
+    expected = zip((text for _, text in ordered), ["train"] * 20 + ["val"] * 10 + ["test"] * 10)
+    assert_same_rows(dealt.select("text", "split"), expected)
+    assert_same_rows(dealt.select("mail_id"), spark.range(40))
