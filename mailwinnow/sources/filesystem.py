@@ -47,6 +47,17 @@ def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
             yield entries.next().getPath().getName()
 
 
+def all_names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, none of which may hold a comma, fetched from the JVM in one call."""
+    filesystem, located = hadoop_path(spark, folder)
+    if not filesystem.exists(located):
+        return []
+    jvm = spark.sparkContext._jvm
+    paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(filesystem.listStatus(located))
+    listed = jvm.org.apache.commons.lang3.ArrayUtils.toString(paths).removesuffix("}")
+    return re.findall(rf"/{re.escape(located.getName())}/([^/,]+)(?:,|\Z)", listed)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder unless it exists."""
     filesystem, located = hadoop_path(spark, path)

@@ -14,18 +14,30 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailwinnow.sources.filesystem import names_in, touch
+from mailwinnow.sources.filesystem import all_names_in, touch
+from mailwinnow.sources.tables import small_table
 
-FULL, CHANGES = "full", "changes"
+# A version is the whole result, changes to it, or all changes since some version, as in "since8".
+FULL, CHANGES, SINCE = "full", "changes", "since"
+
+# So many appended parts of like size are merged into one.
+_MERGED_PARTS = 4
 
 
 class Version(NamedTuple):
-    """One finished write: either the whole result or changes to it."""
+    """One finished write."""
 
     number: int
     kind: str
     path: str
 
+    @property
+    def first(self) -> int:
+        """The number of the oldest write that this one stands for."""
+        if self.kind == CHANGES:
+            return self.number
+        return 0 if self.kind == FULL else int(self.kind.removeprefix(SINCE))
+
 
 @dataclass(frozen=True)
 class VersionedFolder:
@@ -37,16 +49,19 @@ class VersionedFolder:
     def versions(self) -> list[Version]:
         """All finished versions, oldest first."""
         found = []
-        for name in names_in(self.spark, f"{self.path}/_finished"):
+        for name in all_names_in(self.spark, f"{self.path}/_finished"):
             number, kind, _ = name.split("-")
             found.append(Version(int(number), kind, f"{self.path}/{name}"))
         return sorted(found)
 
     def current(self, before: int | None = None) -> list[Version]:
         """The versions that make up the result, now or just before a version number."""
-        found = [v for v in self.versions() if before is None or v.number < before]
-        start = max((place for place, v in enumerate(found) if v.kind == FULL), default=0)
-        return found[start:]
+        found = []
+        for version in reversed(self.versions()):
+            if before is None or version.number < before:
+                found.append(version)
+                before = version.first
+        return found[::-1]
 
     def latest(self) -> str:
         """The path of the newest finished version."""
@@ -89,17 +104,31 @@ class StoredTable(VersionedFolder):
         """The rows of the table, now or just before a version number."""
         return self.spark.read.parquet(*[v.path for v in self._require_current(before)])
 
+    def read_or_empty(self, schema: str, before: int | None = None) -> DataFrame:
+        """Like `read`, but a table that has no version yet is empty and has these columns."""
+        return self.read(before) if self.current(before) else small_table(self.spark, [], schema)
+
     def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Make the rows the whole table, and return them as stored."""
-        return self._write(rows, number, FULL)
+        return self.spark.read.schema(rows.schema).parquet(self.publish(rows.write.parquet, number))
 
-    def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Add the rows, and return them as stored."""
-        return self._write(rows, number, CHANGES)
+    def append(self, rows: DataFrame, number: int | None = None) -> None:
+        """Add the rows.
 
-    def _write(self, rows: DataFrame, number: int | None, kind: str) -> DataFrame:
-        path = self.publish(rows.write.parquet, number, kind)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        They are written together with the newest parts once these are several of like size. So
+        the parts of a table, and the times a row is written, grow only with the logarithm of the
+        number of appends.
+        """
+        versions, merged, n_writes = self.current(), [], 1
+        while len(newest := versions[1 - _MERGED_PARTS :]) == _MERGED_PARTS - 1:
+            if newest[0].kind == FULL or newest[0].number - newest[0].first >= n_writes:
+                break
+            versions, merged = versions[: -len(newest)], newest + merged
+            n_writes *= _MERGED_PARTS
+        if merged:
+            earlier = self.spark.read.parquet(*[version.path for version in merged])
+            rows = earlier.unionByName(rows).hint("rebalance")
+        self.publish(rows.write.parquet, number, f"{SINCE}{merged[0].first}" if merged else CHANGES)
 
 
 @dataclass(frozen=True)
@@ -120,7 +149,7 @@ class KeyedTable(StoredTable):
         """Insert the rows with new keys and replace those with known ones."""
         versions = self.current()
         if len(versions) < self.max_versions:
-            self.append(rows, number)
+            self.publish(rows.write.parquet, number, CHANGES)
         else:
             self.replace(self._newest([*self._parts(versions), rows]), number)
 

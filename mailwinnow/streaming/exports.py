@@ -9,7 +9,6 @@ from mailwinnow.jobs.clean import clean_records
 from mailwinnow.plans.scratch import materialize
 from mailwinnow.sources.csv_files import FILE, POSITION, read_raw_csv, whole_number
 from mailwinnow.sources.exports import as_mail_records, export_time
-from mailwinnow.sources.tables import small_table
 from mailwinnow.sources.versions import KeyedTable, StoredTable
 from mailwinnow.streaming.feeds import file_feed
 from mailwinnow.streaming.job import StreamJob
@@ -37,9 +36,7 @@ class AppendExports(StreamJob):
         self.records.append(as_mail_records(cleaned), number)
 
     def result(self) -> DataFrame:
-        if not self.records.current():
-            return small_table(self.spark, [], f"file_id bigint, message_id string, {_CONTENT}")
-        return self.records.read()
+        return self.records.read_or_empty(f"file_id bigint, message_id string, {_CONTENT}")
 
 
 @dataclass
@@ -78,9 +75,7 @@ class MergeExports(StreamJob):
         self.mails.upsert(self._without_outdated(newest), number)
 
     def result(self) -> DataFrame:
-        if not self.mails.current():
-            return small_table(self.spark, [], f"message_id bigint, file_id bigint, {_CONTENT}")
-        mails = self.mails.read()
+        mails = self.mails.read_or_empty(f"message_id bigint, file_id bigint, {_CONTENT}")
         return mails.select("message_id", *mails.drop("message_id", "exported_at").columns)
 
     def _without_outdated(self, records: DataFrame) -> DataFrame:

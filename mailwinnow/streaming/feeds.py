@@ -1,35 +1,35 @@
 """Folders in which mail, verdicts and export files land, read as streams."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from mailwinnow.sources.tables import SCHEMAS
 from mailwinnow.streaming.job import StreamJob
 
-# By default Spark ignores a file that is a week older than the newest one.
-_ANY_AGE = {"maxFileAge": "100000d"}
+# A backlog is worked off in batches of about this many bytes of files.
+BATCH_BYTES_SETTING = "spark.mailwinnow.batchBytes"
+DEFAULT_BATCH_BYTES = 64 * 2**30
+
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def inbox_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Each mail that lands as Parquet, once, however late its replays come."""
-    mails = spark.readStream.schema(SCHEMAS["inbox"]).options(**_ANY_AGE).parquet(folder)
-    return _once_per(mails, "mail_id")
+def inbox_feed(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The id and these columns of each mail that lands as Parquet, once, despite any replay."""
+    mails = _reader(spark, SCHEMAS["inbox"]).parquet(folder)
+    return mails.select("mail_id", *columns).dropDuplicates(["mail_id"])
 
 
 def verdict_feed(spark: SparkSession, folder: str, keep_replays: bool = False) -> DataFrame:
     """Each verdict that lands as Parquet. Keeping replays saves state where they do no harm."""
-    verdicts = spark.readStream.schema(SCHEMAS["verdicts"]).options(**_ANY_AGE).parquet(folder)
-    return verdicts if keep_replays else _once_per(verdicts, "verdict_id")
+    verdicts = _reader(spark, SCHEMAS["verdicts"]).parquet(folder)
+    return verdicts if keep_replays else verdicts.dropDuplicates(["verdict_id"])
 
 
 def file_feed(spark: SparkSession, folder: str) -> DataFrame:
     """The `path` and `length` of each file that lands."""
-    files = spark.readStream.schema(_FILE_LISTING).load(folder, "binaryFile", **_ANY_AGE)
-    return files.select("path", "length")
+    return _reader(spark, _FILE_LISTING).load(folder, "binaryFile").select("path", "length")
 
 
 def land_rows(rows: DataFrame, folder: str) -> None:
@@ -56,11 +56,9 @@ def backfill(
     return job.result()
 
 
-def _once_per(stream: DataFrame, key: str) -> DataFrame:
-    """Streaming deduplication has no map-side step, so copies are thinned before its shuffle."""
-
-    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(first_copies, stream.schema).dropDuplicates([key])
+def _reader(spark: SparkSession, schema: str) -> DataStreamReader:
+    return spark.readStream.schema(schema).options(
+        # By default Spark ignores a file that is a week older than the newest one.
+        maxFileAge="100000d",
+        maxBytesPerTrigger=spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES)),
+    )

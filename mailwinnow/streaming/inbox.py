@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailwinnow.functions.columns import or_empty
-from mailwinnow.models.documents import inbox_documents
+from mailwinnow.models.documents import mail_documents
 from mailwinnow.models.store import load_model
 from mailwinnow.operators.cleaning import INBOX_TEXT_COLUMNS, with_row_features
 from mailwinnow.operators.corpus import count_words
 from mailwinnow.operators.labels import SPAM
+from mailwinnow.sources.tables import small_table
 from mailwinnow.sources.versions import KeyedTable, StoredTable
 from mailwinnow.streaming.feeds import inbox_feed
 from mailwinnow.streaming.job import StreamJob
@@ -32,13 +33,15 @@ class ScoreInbox(StreamJob):
         self.predictions = StoredTable(self.spark, f"{self.folder}/predictions")
 
     def stream(self) -> DataFrame:
-        return inbox_feed(self.spark, self.inbox_folder).select("mail_id", "message")
+        return inbox_feed(self.spark, self.inbox_folder, "message")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.predictions.append(self.model.predict(inbox_documents(batch)), number)
+        self.predictions.append(self.model.predict(mail_documents(batch)), number)
 
     def result(self) -> DataFrame:
-        return self.predictions.read()
+        if self.predictions.current():
+            return self.predictions.read()
+        return self.model.predict(small_table(self.spark, [], "mail_id bigint, text string"))
 
 
 @dataclass
@@ -56,7 +59,8 @@ class DailySpamShare(StreamJob):
         self.days = KeyedTable(self.spark, f"{self.folder}/days", "sent_day")
 
     def stream(self) -> DataFrame:
-        return inbox_feed(self.spark, self.inbox_folder).select(
+        mails = inbox_feed(self.spark, self.inbox_folder, "message", "sent_at", "received_at")
+        return mails.select(
             "mail_id",
             "message",
             F.coalesce("sent_at", "received_at").cast("date").alias("sent_day"),
@@ -70,7 +74,7 @@ class DailySpamShare(StreamJob):
             "n_late": F.count_if("is_late"),
         }
         days = (
-            self.model.predict(inbox_documents(batch, "sent_day", "is_late"))
+            self.model.predict(mail_documents(batch, "sent_day", "is_late"))
             .groupBy("sent_day")
             .agg(*[count.alias(name) for name, count in counts.items()])
         )
@@ -84,7 +88,8 @@ class DailySpamShare(StreamJob):
         self.days.upsert(days, number)
 
     def result(self) -> DataFrame:
-        return self.days.read().withColumn("spam_share", F.col("n_spam") / F.col("n_mails"))
+        days = self.days.read_or_empty("sent_day date, n_mails long, n_spam long, n_late long")
+        return days.withColumn("spam_share", F.col("n_spam") / F.col("n_mails"))
 
 
 @dataclass
@@ -99,8 +104,9 @@ class SenderTotals(StreamJob):
         self.senders = KeyedTable(self.spark, f"{self.folder}/senders", "sender")
 
     def stream(self) -> DataFrame:
+        mails = inbox_feed(self.spark, self.inbox_folder, *INBOX_TEXT_COLUMNS, "received_at")
         return (
-            with_row_features(inbox_feed(self.spark, self.inbox_folder), INBOX_TEXT_COLUMNS)
+            with_row_features(mails, INBOX_TEXT_COLUMNS)
             .groupBy(or_empty("sender").alias("sender"))
             .agg(
                 F.count("*").alias("n_mails"),
@@ -114,7 +120,9 @@ class SenderTotals(StreamJob):
         self.senders.upsert(batch, number)
 
     def result(self) -> DataFrame:
-        return self.senders.read()
+        return self.senders.read_or_empty(
+            "sender string, n_mails long, total_urls long, mean_ratio double, last_day date"
+        )
 
 
 @dataclass
@@ -130,10 +138,10 @@ class WordTotals(StreamJob):
         self.words = KeyedTable(self.spark, f"{self.folder}/words", "word")
 
     def stream(self) -> DataFrame:
-        return count_words(inbox_feed(self.spark, self.inbox_folder), self.stop_words)
+        return count_words(inbox_feed(self.spark, self.inbox_folder, "message"), self.stop_words)
 
     def store(self, batch: DataFrame, number: int) -> None:
         self.words.upsert(batch, number)
 
     def result(self) -> DataFrame:
-        return self.words.read()
+        return self.words.read_or_empty("word string, n_occurrences long, n_mails long")

@@ -3,18 +3,18 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailwinnow.functions.markup import plain_text
-from mailwinnow.models.documents import inbox_documents
+from mailwinnow.models.documents import mail_documents
 from mailwinnow.models.naive_bayes import NaiveBayesModel
 from mailwinnow.models.store import load_model, save_model
 from mailwinnow.operators.labels import is_usable
 from mailwinnow.operators.verdicts import counting_verdicts, once_per_mail
 from mailwinnow.plans.lookup import LookupTable
 from mailwinnow.plans.scratch import materialize
-from mailwinnow.sources.versions import KeyedTable, StoredTable, VersionedFolder
+from mailwinnow.sources.versions import KeyedTable, StoredTable
 from mailwinnow.streaming.feeds import inbox_feed, verdict_feed
 from mailwinnow.streaming.job import StreamJob
 
@@ -25,7 +25,8 @@ class CheckVerdicts(StreamJob):
 
     Either side may arrive first and any time later, so neither could ever leave the state of a
     stream-stream join, where a mail with very many verdicts would also fall to one task. Both are
-    kept as narrow tables instead, and each batch joins its new rows to the other side.
+    kept as narrow tables instead, and each batch joins its new rows to the other side. It reads
+    only the range of mail ids that it holds, from a number of files that compaction keeps small.
     """
 
     inbox_folder: str
@@ -40,22 +41,21 @@ class CheckVerdicts(StreamJob):
         self.matches = StoredTable(self.spark, f"{self.folder}/matches")
 
     def stream(self) -> DataFrame:
-        mails = inbox_feed(self.spark, self.inbox_folder).drop("sender", "subject", "sent_at")
+        mails = inbox_feed(self.spark, self.inbox_folder, "message", "received_at")
         verdicts = verdict_feed(self.spark, self.verdict_folder).where(is_usable("spam_ham"))
         return mails.unionByName(verdicts, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, number: int) -> None:
         is_mail = F.col("verdict_id").isNull()
-        scored = self.model.predict(inbox_documents(batch.where(is_mail), "received_at"))
-        new_predictions = self.predictions.append(
-            scored.select("mail_id", "received_at", "prediction"), number
-        )
+        scored = self.model.predict(mail_documents(batch.where(is_mail), "received_at"))
+        new_predictions = materialize(scored.select("mail_id", "received_at", "prediction"))
+        self.predictions.append(new_predictions, number)
         verdicts = batch.where(~is_mail).select("verdict_id", "mail_id", "spam_ham", "reported_at")
-        pairs = _with_predictions(verdicts, self.predictions.read())
+        pairs = _with_predictions(verdicts, _in_id_range(self.predictions.read(), verdicts))
         early = pairs.where(F.col("prediction").isNull()).select(*verdicts.columns)
         self.early_verdicts.append(early, number)
         if self.early_verdicts.current(before=number):
-            waiting = self.early_verdicts.read(before=number)
+            waiting = _in_id_range(self.early_verdicts.read(before=number), new_predictions)
             pairs = pairs.unionByName(_with_predictions(waiting, new_predictions))
 
         received = F.col("received_at")
@@ -70,7 +70,9 @@ class CheckVerdicts(StreamJob):
         self.matches.append(matches, number)
 
     def result(self) -> DataFrame:
-        return self.matches.read()
+        return self.matches.read_or_empty(
+            "verdict_id long, mail_id long, verdict string, prediction string, agrees boolean"
+        )
 
 
 @dataclass
@@ -78,7 +80,8 @@ class LearnFromVerdicts(StreamJob):
     """Add each judged inbox mail to a Naive Bayes model, whose vocabulary stays frozen.
 
     A mail counts once, under its newest verdict: a newer one moves its weights to the other label,
-    and an older or replayed one does nothing. The model is stored after each batch.
+    and an older or replayed one does nothing. The stored model is the first one, written once, and
+    the changes of each batch, which hold only the terms of that batch's mails.
     """
 
     verdict_folder: str
@@ -86,7 +89,8 @@ class LearnFromVerdicts(StreamJob):
     first_model: NaiveBayesModel
 
     def __post_init__(self) -> None:
-        self.model_folder = f"{self.folder}/model"
+        save_model(self.spark, self.first_model, f"{self.folder}/model", number=0)
+        self.changes = StoredTable(self.spark, f"{self.folder}/changes")
         self.applied = KeyedTable(self.spark, f"{self.folder}/applied", "mail_id")
 
     def stream(self) -> DataFrame:
@@ -94,7 +98,8 @@ class LearnFromVerdicts(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         newer = LookupTable.store(self._newer_verdicts(batch, number), "mail_id")
-        mails = materialize(once_per_mail(newer.attach(self.inbox.select("mail_id", "message"))))
+        inbox = _in_id_range(self.inbox.select("mail_id", "message"), newer.rows)
+        mails = materialize(once_per_mail(newer.attach(inbox)))
         moves = F.array(
             F.struct(F.col("verdict.spam_ham").alias("label"), F.lit(1).alias("times")),
             F.struct(F.col("earlier.spam_ham").alias("label"), F.lit(-1).alias("times")),
@@ -104,13 +109,12 @@ class LearnFromVerdicts(StreamJob):
             .select("mail_id", plain_text("message").alias("text"), F.inline(moves))
             .dropna(subset="label")
         )
-        save_model(self.spark, self.model().learn(documents), self.model_folder, number)
+        self.changes.append(self.first_model.changes(documents), number)
         self.applied.upsert(mails.select("mail_id", "verdict"), number)
 
     def model(self) -> NaiveBayesModel:
         """The model as it stands."""
-        has_learned = VersionedFolder(self.spark, self.model_folder).current()
-        return load_model(self.spark, self.model_folder) if has_learned else self.first_model
+        return load_learned_model(self.spark, self.folder)
 
     def result(self) -> DataFrame:
         return self.model().parameters().drop("weight_sum")
@@ -120,12 +124,25 @@ class LearnFromVerdicts(StreamJob):
         counting = counting_verdicts(batch)
         has_history = self.applied.current(before=number)
         applied = self.applied.read(before=number) if has_history else counting.limit(0)
-        earlier = applied.join(counting.select("mail_id"), "mail_id", "left_semi")
+        earlier = _in_id_range(applied, batch).join(counting, "mail_id", "left_semi")
         return counting.join(earlier.toDF("mail_id", "earlier"), "mail_id", "left").where(
             F.col("earlier").isNull() | (F.col("verdict") > F.col("earlier"))
         )
 
 
+def load_learned_model(spark: SparkSession, job_folder: str) -> NaiveBayesModel:
+    """The model that a `LearnFromVerdicts` job has stored in its folder so far."""
+    first = load_model(spark, f"{job_folder}/model")
+    changes = StoredTable(spark, f"{job_folder}/changes")
+    return first.with_changes(changes.read()) if changes.current() else first
+
+
+def _in_id_range(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows between a batch's least and greatest mail id, a filter that lets scans skip files."""
+    least, greatest = batch.agg(F.min("mail_id"), F.max("mail_id")).first()
+    return stored.where(F.col("mail_id").between(least, greatest))
+
+
 def _with_predictions(verdicts: DataFrame, predictions: DataFrame) -> DataFrame:
     wanted = predictions.join(verdicts.select("mail_id").distinct(), "mail_id", "left_semi")
     return LookupTable.store(wanted, "mail_id").attach(verdicts, "left")

@@ -10,7 +10,7 @@ from mailwinnow.models.store import load_model
 from mailwinnow.queries import inputs, streams, streams_sql
 from mailwinnow.sources import versions
 from mailwinnow.streaming.exports import AppendExports, MergeExports
-from mailwinnow.streaming.feeds import land_rows
+from mailwinnow.streaming.feeds import BATCH_BYTES_SETTING, land_rows
 from mailwinnow.streaming.inbox import ScoreInbox
 from mailwinnow.streaming.job import StreamJob
 from mailwinnow.streaming.verdicts import LearnFromVerdicts
@@ -59,7 +59,14 @@ def land_export(folder, name, *records):
 
 @pytest.mark.parametrize(
     "name",
-    ["stream_daily_spam_share", "stream_word_counts", "stream_verdict_check", "stream_nb_update"],
+    [
+        "stream_score_inbox",
+        "stream_daily_spam_share",
+        "stream_sender_features",
+        "stream_word_counts",
+        "stream_verdict_check",
+        "stream_nb_update",
+    ],
 )
 def test_stops_between_writes_change_nothing(spark, odd_tables, stop_after_every_write, name):
     expected = run_sql(getattr(streams_sql, name.upper()), odd_tables)
@@ -137,3 +144,18 @@ def test_replayed_verdicts_do_not_change_the_model(spark, odd_tables, tmp_path):
         land_rows(inputs.verdicts(spark, odd_tables), feed)
         job.catch_up()
         assert_same_rows(job.result(), run_sql(streams_sql.STREAM_NB_UPDATE, odd_tables))
+
+
+def test_a_backlog_is_cut_into_batches_that_read_only_their_columns_in_the_jvm(
+    spark, odd_tables, tmp_path, set_conf, capsys
+):
+    set_conf(BATCH_BYTES_SETTING, 1)
+    inbox, feed = inputs.inbox(spark, odd_tables), f"{tmp_path}/feed"
+    job = ScoreInbox(spark, f"{tmp_path}/job", feed, inputs.naive_bayes_folder(spark, odd_tables))
+    land_rows(inbox.repartition(2), feed)
+    query = job.start()
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<mail_id:bigint,message:string>" in plan and "Arrow" not in plan
+    assert len(job.predictions.versions()) == 2

@@ -42,3 +42,14 @@ def test_a_failed_write_leaves_the_previous_table(spark, tmp_path):
 def test_reading_before_any_write_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no finished version"):
         StoredTable(spark, str(tmp_path)).read()
+
+
+def test_many_appends_leave_few_files_and_every_earlier_state(spark, tmp_path):
+    table, most_files = StoredTable(spark, str(tmp_path)), 0
+    for number in range(40):
+        table.append(spark.range(number, number + 1, numPartitions=1), number)
+        most_files = max(most_files, len(table.read().inputFiles()))
+    table.append(spark.range(5), 39)
+    assert most_files <= 8
+    assert_same_rows(table.read(), spark.range(40))
+    assert_same_rows(table.read(before=31), spark.range(31))
