@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from mailwinnow.functions.columns import column
 
+_HALVES = ["high", "low"]
 _LONGEST_SEQUENCE = 2**16
 
 
@@ -26,7 +27,7 @@ def row_digest(rows: DataFrame) -> Column:
 
 def digest_of(*values: Column) -> Column:
     """A 128-bit `digest` of the values."""
-    halves = [F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")]
+    halves = [F.xxhash64(F.lit(half), *values).alias(half) for half in _HALVES]
     return F.struct(*halves).alias("digest")
 
 
@@ -35,10 +36,12 @@ def apply_decisions(rows: DataFrame, decisions: DataFrame) -> DataFrame:
 
     These replace columns of the same names. The rows are shuffled once, evenly, by digest.
     """
-    distinct = rows.select(row_digest(rows), F.struct("*").alias("row")).dropDuplicates(["digest"])
+    # The join reuses the partitions of the deduplication only if their keys are plain columns.
+    wrapped = rows.select(row_digest(rows), F.struct("*").alias("row"))
+    distinct = wrapped.select("digest.*", "row").dropDuplicates(_HALVES)
     added = [name for name in decisions.columns if name != "digest"]
     kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in added]
-    return distinct.join(decisions, "digest").select(*kept, *added)
+    return distinct.join(decisions.select("digest.*", *added), _HALVES).select(*kept, *added)
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
