@@ -72,7 +72,8 @@ class Decontaminator:
         scratch = RollingScratch(spark)
         for number, items in enumerate(self._parts()):
             if number:
-                found = spark.read.schema(found.schema).parquet(scratch.replace(found.write.parquet))
+                path = scratch.replace(found.write.parquet)
+                found = spark.read.schema(found.schema).parquet(path)
                 earlier = [F.col("spans"), F.col("item_ids")]
             search = partial(_search_shard, spark.sparkContext.broadcast(items), self.window_words)
             found = with_computed(

@@ -84,7 +84,7 @@ class BlockRules:
     def _classify(
         self, blocks: _Blocks, stop_words: pa.Array, n_pages: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The first pass: each block's class, and whether it lies in its page's declared article."""
+        """The first pass: each block's class, and whether it lies in a declared article."""
         length = pc.utf8_length(blocks.text).to_numpy()
         link_density = blocks.n_link_chars / length
         words = pc.split_pattern(pc.utf8_lower(blocks.text), " ")

@@ -93,7 +93,8 @@ class QualityClassifier:
 
         Only their features, at most `N_BUCKETS` hashed ones each, are collected. A label other
         than 0 or 1 is ignored, as is one with a null or unknown id. Repeated and conflicting
-        labels are examples like any other. Without examples, every score is 0.5.
+        labels are examples like any other. Without examples nothing speaks against any text, so
+        every score is 1.
         """
         texts = documents.select(
             column(id).alias("id"),
@@ -118,7 +119,7 @@ class QualityClassifier:
         )
         if not len(examples):
             no_weights = np.zeros((1 + rank, N_BUCKETS + N_STATISTICS))
-            return cls(tuple(metadata), np.ones((2, N_STATISTICS)), 0.0, no_weights)
+            return cls(tuple(metadata), np.ones((2, N_STATISTICS)), np.inf, no_weights)
         statistics = _flat(examples["statistics"]).reshape(-1, N_STATISTICS)
         scaling = np.stack([statistics.mean(axis=0), np.maximum(statistics.std(axis=0), 0.1)])
         rows, targets = _sparse_rows(examples, scaling), examples["label"].to_numpy()

@@ -1,6 +1,8 @@
 """DuckDB SQL that states the exact corpus reports by brute force, for tables with unique ids."""
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 SIMILAR_DOCUMENTS = rf"""
 WITH RECURSIVE
@@ -60,6 +62,7 @@ found AS (
     FROM hits GROUP BY doc_id
 )
 SELECT doc_id, len(w) AS n_words, coalesce(hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
-    sha256(coalesce(listed, '')) AS items_sha256, n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+    sha256(coalesce(listed, '')) AS items_sha256,
+    n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
 FROM texts LEFT JOIN found USING (doc_id)
 """

@@ -28,10 +28,11 @@ _SIGNS = bytes.maketrans(
     b"A" * 26 + b"0" * 10 + b"a" * (26 + 128),
 )
 # Punctuation around a span is not part of it.
-_OPENING, _CLOSING = b"\"'<[{", b"\"'>]}.,;:!?"
+_OPENING, _CLOSING = b"\"'<[{*", b"\"'>]}*.,;:!?#$%&~"
 _OUTSIDE = (None, True)
-# Feature numbers for what training did not see often enough, and for the edge of a line.
-_UNKNOWN, _EDGE = 0, 1
+# Feature numbers for what training did not see often enough, for a neighbour that is the edge of a
+# line or the same word again, and the first of all others.
+_UNKNOWN, _EDGE, _SAME, _FIRST_KNOWN = range(4)
 
 
 @dataclass(frozen=True)
@@ -55,8 +56,8 @@ class SpanTagger:
         spans: str = "spans",
         max_bytes: int = 2**21,
         min_count: int = 3,
-        penalty: float = 0.05,
-        n_steps: int = 60,
+        penalty: float = 0.02,
+        n_steps: int = 120,
     ) -> "SpanTagger":
         """Maximise the likelihood of a small table of texts and their spans.
 
@@ -81,7 +82,7 @@ class SpanTagger:
         once_per_text = np.unique(owners_of(words.lengths) << 32 | words.ids) & (2**32 - 1)
         seen, counts = np.unique(keys[:, once_per_text], return_counts=True)
         known = seen[counts >= min_count]
-        weights = np.zeros((3, len(tags), len(known) + 2))
+        weights = np.zeros((3, len(tags), _FIRST_KNOWN + len(known)))
         tagger = cls(tags, known, weights, np.zeros((len(tags), len(tags))))
         if len(tags) > 1:
             tagger._train(words, gold, penalty, n_steps)
@@ -108,9 +109,9 @@ class SpanTagger:
             runs[-1][2] = word
         if not runs:
             return []
-        kinds, firsts, lasts = zip(*runs)
+        kinds, firsts, _ = zip(*runs)
         owners = words.texts_of(np.array(firsts))
-        edges = [_trimmed(words.data, words.starts[a], words.ends[b]) for a, b in zip(firsts, lasts)]
+        edges = [_trimmed(words.data, words.starts[a], words.ends[b]) for _, a, b in runs]
         starts, ends = words.code_points(owners, *np.array(edges).T).tolist()
         return [span for span in zip(owners.tolist(), kinds, starts, ends) if span[2] < span[3]]
 
@@ -123,11 +124,11 @@ class SpanTagger:
         return np.where((kinds[:, None] == kinds) | self._begins(), self.transitions, -np.inf)
 
     def _features(self, words: Words) -> np.ndarray:
-        """The feature numbers of each word of the vocabulary, and last of the edge of a line."""
+        """The feature numbers of each word of the vocabulary, then of `_EDGE` and `_SAME`."""
         keys = _feature_keys(words.vocabulary)
         places = pc.index_in(pa.array(keys.ravel()), pa.array(self.feature_keys))
-        numbers = pc.add(places, 2).fill_null(_UNKNOWN).to_numpy().reshape(keys.shape)
-        return np.pad(numbers.astype(np.intp), [(0, 0), (0, 1)], constant_values=_EDGE)
+        numbers = pc.add(places, _FIRST_KNOWN).fill_null(_UNKNOWN).to_numpy().reshape(keys.shape)
+        return np.hstack([numbers, np.tile([_EDGE, _SAME], (len(keys), 1))], dtype=np.intp)
 
     def _train(self, words: Words, gold: np.ndarray, penalty: float, n_steps: int) -> None:
         chains, neighbours = _lines(words)
@@ -160,6 +161,7 @@ def _feature_keys(vocabulary: pa.Array) -> np.ndarray:
     features = [
         shape,
         shape + np.minimum(n_digits, 20).astype(np.uint64),
+        np.minimum(n_digits, 20) * 2 + has_at,
         np.log2(sizes).astype(np.int64) * 64 + np.log2(n_runs).astype(np.int64) * 2 + has_at,
         signs[offsets[:-1]].astype(np.int64) * 256 + signs[offsets[1:] - 1],
         hash_strings(blobs_of(np.frombuffer(data.tobytes().lower(), np.uint8), sizes)),
@@ -171,6 +173,7 @@ def _lines(words: Words) -> tuple[Chains, np.ndarray]:
     """The lines as chains, and in their layout the word before, the word and the word after."""
     borders = np.unique(np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))))
     before, after = np.roll(words.ids, 1), np.roll(words.ids, -1)
+    before[before == words.ids] = after[after == words.ids] = len(words.vocabulary) + 1
     before[borders[:-1]] = after[borders[1:] - 1] = len(words.vocabulary)
     chains = Chains(np.diff(borders))
     neighbours = [ids.take(chains.tokens) for ids in (before, words.ids, after)]

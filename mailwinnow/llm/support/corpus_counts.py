@@ -119,7 +119,7 @@ class BlockedCorpus:
         return cls(blocks, id_type, **totals)
 
     def count(self, tally: Callable[[Block], tuple[np.ndarray, np.ndarray]]) -> Totals:
-        """Add up what `tally` gives for each block: distinct hashes, ascending, and their counts."""
+        """Add up what `tally` gives for each block: distinct hashes, ascending, with counts."""
         cores = self.blocks.sparkSession.sparkContext.defaultParallelism
         n_shards = max(cores, self.n_tokens // TOKENS_PER_SHARD)
 
@@ -194,7 +194,7 @@ def _questions(block: int, keys: np.ndarray, counts: np.ndarray, n_shards: int)
     shards = ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).view(np.int64)
     firsts = np.flatnonzero(run_heads(shards))
     lengths = np.diff(firsts, append=len(keys))
-    low_bytes = np.ndarray(len(keys), f"V{_KEY_BYTES}", keys.astype("<u8"), strides=(8,))
+    low_bytes = _low_bytes(keys.astype("<u8"))
     return pa.record_batch(
         {
             "block": np.full(len(firsts), block),
@@ -208,7 +208,7 @@ def _questions(block: int, keys: np.ndarray, counts: np.ndarray, n_shards: int)
 def _answers(questions: pa.Table) -> pa.Table:
     low_bytes, sizes = bytes_of(questions["keys"])
     keys = np.zeros(len(low_bytes) // _KEY_BYTES, "<u8")
-    np.ndarray(len(keys), f"V{_KEY_BYTES}", keys, strides=(8,))[:] = low_bytes.view(f"V{_KEY_BYTES}")
+    _low_bytes(keys)[:] = low_bytes.view(f"V{_KEY_BYTES}")
     numbers = number_keys(keys)[1]
     totals = np.bincount(numbers, _counts(questions)).astype(np.int64)
     n_distinct = np.zeros(len(questions), np.int64)
@@ -223,6 +223,11 @@ def _answers(questions: pa.Table) -> pa.Table:
     )
 
 
+def _low_bytes(keys: np.ndarray) -> np.ndarray:
+    """A view of the part of each little-endian key that is sent."""
+    return np.ndarray(len(keys), f"V{_KEY_BYTES}", keys, strides=(8,))
+
+
 def _count_columns(counts: np.ndarray, lengths: np.ndarray) -> dict[str, pa.Array]:
     large = counts >= _LARGE
     n_large = segment_sums(large, offsets_of(lengths), np.int64)

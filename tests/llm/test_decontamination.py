@@ -13,10 +13,13 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 @settings(database=None, deadline=None)
-@given(st.lists(st.integers(1, 3), max_size=200), st.lists(st.integers(1, 4), min_size=1, max_size=4))
+@given(
+    st.lists(st.integers(1, 3), max_size=200), st.lists(st.integers(1, 4), min_size=1, max_size=4)
+)
 def test_the_index_finds_what_scanning_finds(text, phrase):
     ended = [*text, 0]
-    assert suffix_array(np.array(ended)).tolist() == sorted(range(len(ended)), key=lambda i: ended[i:])
+    by_suffix = sorted(range(len(ended)), key=lambda start: ended[start:])
+    assert suffix_array(np.array(ended)).tolist() == by_suffix
     index, length = FmIndex(np.array(text), 5), np.array([len(phrase)])
     (first,), (count,) = index.search(np.array(phrase), length, length)
     expected = [i for i in range(len(text)) if text[i : i + len(phrase)] == phrase]

@@ -56,7 +56,8 @@ def test_a_crowd_of_near_and_exact_copies_matches_comparing_all_pairs(table):
     groups = plain.link_groups(ids, lambda a, b: labels[a] == labels[b] and cosines[a, b] >= 0.98)
     expected = [(own, n_links, name, own == name) for own, (n_links, name) in zip(ids, groups)]
     rows = table(zip(ids, vectors, labels), SCHEMA)
-    assert plain.bag(near_duplicate_groups(rows, within="label", cell_rows=40)) == plain.bag(expected)
+    found = near_duplicate_groups(rows, within="label", cell_rows=40)
+    assert plain.bag(found) == plain.bag(expected)
 
 
 def test_odd_vectors_labels_and_ids(table):
@@ -64,7 +65,7 @@ def test_odd_vectors_labels_and_ids(table):
     rows = [(10 + n, vector, 1) for n, vector in enumerate(unusable * 2)]
     rows += [(30, [1.0, 0.0], None), (31, [1.0, 0.0], None), (32, [1.0, 0.0, 0.0], 1)]
     expected = [(row[0], 0, row[0], True) for row in rows]
-    rows += [(2, [1e-300, 0.0], 1), (3, [1e300, 1e298], 1), (3, [1e300, 1e298], 1), (None, [1, 0], 1)]
+    rows += [(2, [1e-300, 0.0], 1), *[(3, [1e300, 1e298], 1)] * 2, (None, [1, 0], 1)]
     expected += [(2, 3, 2, True), (3, 3, 2, False), (3, 3, 2, False), (None, 3, 2, False)]
     rows += [(5, [49.0, 9.0, 3.0, 3.0], 1), (4, [1.0, 0.0, 0.0, 0.0], 1)]
     expected += [(5, 1, 4, False), (4, 1, 4, True)]

@@ -31,7 +31,7 @@ PAGES = {
         f"{LONG} {MEDIUM}",
     ),
     "text without stop words is bad": (f"<p>{LONG}<p>{KEYWORDS} {KEYWORDS}", LONG),
-    "text in links is bad": (f"<p>{LONG}</p><a href=x><div>{LONG}</div><div>{LONG}</div></a>", LONG),
+    "linked text is bad": (f"<p>{LONG}</p><a href=x><div>{LONG}</div><div>{LONG}</div></a>", LONG),
     "an unclosed link ends with its block": (f"<div><a href=x>Home</div><p>{LONG}", LONG),
     "furniture alone is no text": (FURNITURE, ""),
     "an article keeps its odd and short blocks": (
@@ -55,7 +55,7 @@ PAGES = {
     "a huge number is no character": (f"<article>a&#{'9' * 5000};b", "a�b"),
     "a page may end inside a tag": ("<article></div><p><b>One<br><p>Two</p><p cla", "One Two"),
     "a page may end inside a comment": ("<article>One<![odd[ x]><!-- two", "One"),
-    "a long page is kept whole": ("<div>" * 20_000 + f"<p>{LONG}" * 9_000, " ".join([LONG] * 9_000)),
+    "a long page stays whole": ("<div>" * 20_000 + f"<p>{LONG}" * 9_000, " ".join([LONG] * 9_000)),
     "unclosed markup takes linear time": ("<article>a" + "<a href='" * 200_000, "a"),
     "an empty page": ("", ""),
     "a null page": (None, ""),
@@ -70,7 +70,8 @@ def rules(spark):
 @pytest.fixture(scope="module")
 def extracted(rules, table):
     rows = [(name, html, "old") for name, (html, _) in PAGES.items()] * 2
-    return rules.extract(table(rows, "name string, html string, text string")).drop("html").collect()
+    pages = table(rows, "name string, html string, text string")
+    return rules.extract(pages).drop("html").collect()
 
 
 @pytest.mark.parametrize("name", PAGES)

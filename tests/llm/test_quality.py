@@ -74,7 +74,7 @@ def test_filtering_leaves_columns_with_clashing_names_alone(model, table):
     assert model.predict(made).columns == made.columns
 
 
-def test_without_examples_every_score_is_a_half(corpus, table):
+def test_without_examples_nothing_is_rejected(corpus, table):
     untaught = QualityClassifier.fit(table([], DOCUMENTS), corpus[1])
-    assert {row.score for row in untaught.predict(corpus[0]).collect()} == {0.5}
+    assert {row.score for row in untaught.predict(corpus[0]).collect()} == {1}
     assert untaught.predict(table([], DOCUMENTS)).collect() == []

@@ -89,5 +89,6 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, small_tables, table):
 
 def test_the_pipeline_runs_on_empty_tables(spark, small_tables, tmp_path):
     for name in COLUMNS:
-        pq.write_table(pq.read_table(f"{small_tables}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
+        empty = pq.read_table(f"{small_tables}/{name}.parquet")[:0]
+        pq.write_table(empty, tmp_path / f"{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

@@ -9,7 +9,8 @@ from tests.llm import plain
 SCHEMA = "doc_id long, text string, source string, digest string, shard string"
 SOURCES = ["hot"] * 500 + ["warm"] * 200 + [None] * 90 + ["rare"] * 9
 ROWS = [(n, f"text {n}", source, "mine", "old") for n, source in enumerate(SOURCES)]
-ROWS += [(None, None, "hot", None, None)] * 40 + [(0, "", "hot", "", ""), (1, "x" * 10**6, "", "", "")]
+ROWS += [(None, None, "hot", None, None)] * 40
+ROWS += [(0, "", "hot", "", ""), (1, "x" * 10**6, "", "", "")]
 
 
 @pytest.fixture(scope="module")

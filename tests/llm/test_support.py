@@ -31,14 +31,16 @@ def test_words_and_their_code_points_match_a_pattern(texts):
 
 
 def test_hashes_tell_strings_apart_and_ignore_their_neighbours():
-    strings = ["a", "a\0", "\0a", "abcdefgh", "abcdefgh" * 2, "12345678abcdefgh", "abcdefgh12345678"]
+    strings = ["a", "a\0", "\0a", "abcdefgh", "abcdefgh" * 2]
+    strings += ["12345678abcdefgh", "abcdefgh12345678"]
     together = hash_strings(pa.array(strings)).tolist()
     assert len(set(together)) == len(strings)
     assert together == [hash_strings(pa.array([string]))[0] for string in strings]
 
 
 def test_empty_segments_sum_to_zero_and_heavy_items_get_their_own_slice():
-    assert segment_sums(np.array([1, 2, 3]), np.array([0, 0, 2, 2, 3, 3])).tolist() == [0, 3, 0, 3, 0]
+    sums = segment_sums(np.array([1, 2, 3]), np.array([0, 0, 2, 2, 3, 3]))
+    assert sums.tolist() == [0, 3, 0, 3, 0]
     slices = slices_by_weight(np.array([2, 2, 9, 1]), 4)
     assert list(slices) == [slice(0, 2), slice(2, 3), slice(3, 4)]
 
