@@ -48,7 +48,9 @@ class Landmarks:
         place = F.array_position(F.lit(list(chosen)).cast("array<long>"), F.col("fingerprint")) - 1
         repeated = examples.select(place.alias("place"), "indices", "values").where("place >= 0")
         sums, squares = materialize_with_totals(
-            examples.select("sign", entry).groupBy("sign", "indices").agg(F.sum("values").alias("x")),
+            examples.select("sign", entry)
+            .groupBy("sign", "indices")
+            .agg(F.sum("values").alias("x")),
             spam=F.sum(F.when(is_spam, F.col("x") ** 2)),
             ham=F.sum(F.when(~is_spam, F.col("x") ** 2)),
         )

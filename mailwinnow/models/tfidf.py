@@ -94,7 +94,7 @@ class TfidfModel:
         return self
 
     def term_counts(self, documents: DataFrame) -> DataFrame:
-        """The term counts of documents, stored first if the vocabulary would read them repeatedly."""
+        """The term counts of documents, stored first if the vocabulary rereads them."""
         if not self.vocabulary.fits_broadcast():
             documents = self.settings.tokenised(documents)
         return self.settings.term_counts(documents)

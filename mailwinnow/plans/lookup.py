@@ -52,7 +52,7 @@ class LookupTable:
         return replace(self, rows=self.rows.select(self.key, *columns))
 
     def fits_broadcast(self) -> bool:
-        """Whether `attach` can broadcast the whole table. If not, it reads the facts three times."""
+        """Whether `attach` broadcasts the whole table. If not, it reads the facts three times."""
         return self.n_bytes <= broadcast_limit(self.rows.sparkSession)
 
     def attach(self, facts: DataFrame, how: str = "inner") -> DataFrame:

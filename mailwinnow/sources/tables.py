@@ -58,7 +58,7 @@ def collect_stop_words(table: DataFrame) -> list[str]:
     most = int(table.sparkSession.conf.get(MAX_STOP_WORDS_SETTING, str(DEFAULT_MAX_STOP_WORDS)))
     rows = table.select("word").dropna().take(most + 1)
     if len(rows) > most:
-        raise ValueError(f"a list of over {most} stop words needs a larger {MAX_STOP_WORDS_SETTING}")
+        raise ValueError(f"over {most} stop words need a larger {MAX_STOP_WORDS_SETTING}")
     return sorted(row.word for row in rows)
 
 

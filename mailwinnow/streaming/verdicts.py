@@ -138,7 +138,7 @@ def load_learned_model(spark: SparkSession, job_folder: str) -> NaiveBayesModel:
 
 
 def _in_id_range(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows between a batch's least and greatest mail id, a filter that lets scans skip files."""
+    """The rows between a batch's least and greatest mail id, so that scans can skip files."""
     least, greatest = batch.agg(F.min("mail_id"), F.max("mail_id")).first()
     return stored.where(F.col("mail_id").between(least, greatest))
 

@@ -158,7 +158,8 @@ def test_command_line_embeds_refreshes_and_looks_up(spark, odd_tables, tmp_path,
 
 def test_command_line_classifies_other_labels_with_its_own_settings(spark, tmp_path, capsys):
     records = [f"{n},{('dear colleague', 'free prize')[n % 2]} w{n},{n % 2}\n" for n in range(40)]
-    (tmp_path / "mail.csv").write_text("".join(["Message ID,Message,Spam/Ham\n", *records, "40,x,spam"]))
+    lines = ["Message ID,Message,Spam/Ham\n", *records, "40,x,spam"]
+    (tmp_path / "mail.csv").write_text("".join(lines))
     options = "--labels 0 1 --seed 7 --shares 2 1 1 --target 1.1 --folds 2"
     grid = "--costs 5 --gammas 0.5 --kernels linear"
     main(["classify", f"{tmp_path}/mail.csv", f"{tmp_path}/model", *options.split(), *grid.split()])

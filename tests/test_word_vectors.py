@@ -107,7 +107,8 @@ def test_more_shards_do_not_learn_less(spark, medium_tables):
 
 def test_cores_partitions_and_the_merge_tree_do_not_change_the_vectors(spark, monkeypatch):
     rng = random.Random(0)
-    sentences = [[f"w{rng.randrange(30)}" for _ in range(9)] for _ in range(200)] + [["a", "b"]] * 50
+    sentences = [[f"w{rng.randrange(30)}" for _ in range(9)] for _ in range(200)]
+    sentences += [["a", "b"]] * 50
 
     def vectors(rows, **settings):
         model = Word2Vec(dimension=4, epochs=2, n_shards=12, **settings).fit(rows)
@@ -133,7 +134,8 @@ def test_a_new_word_lands_near_the_stored_words_that_it_occurs_with(spark):
         for topic in centres
         for n in range(300)
     ]
-    start = WordVectors.from_table(spark.createDataFrame(stored, "word string, vector array<float>"))
+    table = spark.createDataFrame(stored, "word string, vector array<float>")
+    start = WordVectors.from_table(table)
     model = Word2Vec(dimension=32, n_shards=4).fit(sentences_of(spark, sentences), start)
     vectors = dict(rows_of(model.rows.select("word", "vector")))
     for topic, centre in centres.items():

@@ -154,7 +154,7 @@ def test_a_probability_on_a_threshold_is_not_flagged(spark):
 
 
 def test_nuls_nulls_and_folds_of_a_small_archive(spark, tmp_path):
-    messages = [None, "", "a\0b", "<b>", '<img src="http://x">!', '<img src="http://x"', "", "", "", ""]
+    messages = [None, "", "a\0b", "<b>", '<img src="http://x">!', '<img src="http://x"'] + [""] * 4
     rows = [(n, None, "\0", text, "ham", None) for n, text in enumerate(messages)]
     small_table(spark, rows, SCHEMAS["mails"]).write.parquet(f"{tmp_path}/mails.parquet")
     stripped = cleaning.strip_nul(spark, str(tmp_path)).where("mail_id < 3")
