@@ -18,6 +18,9 @@ from mailwinnow.operators.labels import HAM, LABELS, SPAM, require_both_labels,
 from mailwinnow.plans.lookup import LookupTable
 from mailwinnow.plans.scratch import materialize
 
+# So many terms explain a prediction by default.
+N_REASONS = 5
+
 
 def log_likelihood(weight_sum: Column, total: float, n_terms: int, alpha: float) -> Column:
     """The smoothed log share of a term in a label's total weight."""
@@ -63,26 +66,43 @@ class NaiveBayesModel:
         Unknown terms are ignored, and a document without known ones gets the priors. The length
         of a vector is summed along with its scores, so only one row per document is shuffled.
         """
-        parameters = self.tfidf.vocabulary.select(
-            "idf", *[self._log_likelihood(label).alias(f"_{label}") for label in LABELS]
-        )
-        raw = F.col("n_occurrences") * F.col("idf")
+        return self._score(documents)
 
-        def score(label: str) -> Column:
-            evidence = F.sum(raw * F.col(f"_{label}")) / F.sqrt(F.sum(raw * raw))
-            return F.coalesce(evidence, F.lit(0.0)) + self._log_prior(label)
+    def explain(self, documents: DataFrame, n_terms: int = N_REASONS) -> DataFrame:
+        """Per document, its `prediction` and the `n_terms` terms that weighed most for it.
 
-        lead = F.col("spam_score") - F.col("ham_score")
-        return (
-            parameters.attach(self.tfidf.term_counts(documents), "left")
-            .groupBy(*carried_columns(documents))
-            .agg(*[score(label).alias(f"{label}_score") for label in LABELS])
-            .withColumns(
-                {
-                    "spam_probability": 1 / (1 + F.exp(-lead)),
-                    "prediction": spam_if(lead > SCORE_MARGIN),
-                }
+        A term's `contribution` is its weight times the log ratio of its likelihoods under the
+        predicted and the other label; all of them add up to the lead of the prediction, priors
+        aside. `place` counts from 1, and terms that tie at nine decimals go by spelling. A document
+        without known terms has one row with place 0 and no term. Terms are ranked inside the row
+        of their document, in the aggregation that scores it.
+        """
+        if n_terms < 1:
+            raise ValueError(f"n_terms must be positive: {n_terms}")
+        raw = F.col("n_occurrences") * F.col("idf")
+        pull = F.struct("term", (raw * (F.col(f"_{SPAM}") - F.col(f"_{HAM}"))).alias("to_spam"))
+        scored = self._score(
+            documents,
+            F.collect_list(F.when(raw.isNotNull(), pull)).alias("_pulls"),
+            F.sqrt(F.sum(raw * raw)).alias("_length"),
+        )
+        sign = F.when(F.col("prediction") == SPAM, 1).otherwise(-1)
+
+        def reason(pull: Column) -> Column:
+            contribution = sign * pull["to_spam"] / F.col("_length")
+            return F.struct(
+                (-F.round(contribution, 9)).alias("order"),
+                pull["term"].alias("term"),
+                contribution.alias("contribution"),
             )
+
+        strongest = F.slice(F.sort_array(F.transform("_pulls", reason)), 1, n_terms)
+        keys = [*carried_columns(documents), "prediction"]
+        return scored.select(*keys, F.posexplode_outer(strongest).alias("_at", "_reason")).select(
+            *keys,
+            F.zeroifnull(F.col("_at") + 1).alias("place"),
+            "_reason.term",
+            "_reason.contribution",
         )
 
     def learn(self, documents: DataFrame) -> "NaiveBayesModel":
@@ -155,6 +175,30 @@ class NaiveBayesModel:
         tfidf = TfidfModel.read_tables(spark, path, values["tfidf"])
         return cls(tfidf, values["n_mails"], values["total_weights"], values["alpha"])
 
+    def _score(self, documents: DataFrame, *further: Column) -> DataFrame:
+        """The predictions, with further aggregates over the terms of each document."""
+        parameters = self.tfidf.vocabulary.select(
+            "idf", *[self._log_likelihood(label).alias(f"_{label}") for label in LABELS]
+        )
+        raw = F.col("n_occurrences") * F.col("idf")
+
+        def score(label: str) -> Column:
+            evidence = F.sum(raw * F.col(f"_{label}")) / F.sqrt(F.sum(raw * raw))
+            return F.coalesce(evidence, F.lit(0.0)) + self._log_prior(label)
+
+        lead = F.col("spam_score") - F.col("ham_score")
+        return (
+            parameters.attach(self.tfidf.term_counts(documents), "left")
+            .groupBy(*carried_columns(documents))
+            .agg(*[score(label).alias(f"{label}_score") for label in LABELS], *further)
+            .withColumns(
+                {
+                    "spam_probability": 1 / (1 + F.exp(-lead)),
+                    "prediction": spam_if(lead > SCORE_MARGIN),
+                }
+            )
+        )
+
     def _log_likelihood(self, label: str) -> Column:
         weight_sum = F.col(f"{label}_sum")
         return log_likelihood(weight_sum, self.total_weights[label], self.n_terms, self.alpha)

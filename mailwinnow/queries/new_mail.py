@@ -27,6 +27,11 @@ def score_inbox(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scored.select("mail_id", "spam_probability", "prediction")
 
 
+def explain_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Why each new mail was flagged or passed: the five terms that weighed most for its label."""
+    return inputs.naive_bayes(spark, sf_dir).explain(inbox_documents(inputs.inbox(spark, sf_dir)))
+
+
 def daily_live_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Day by day, the accuracy on new mail against readers' verdicts."""
     documents = inbox_documents(inputs.inbox(spark, sf_dir), "received_at")

@@ -1,8 +1,14 @@
 """The queries on new mail and verdicts in DuckDB's SQL."""
 
 from mailwinnow.queries.cleaning_sql import plain_text
-from mailwinnow.queries.naive_bayes_sql import predictions
-from mailwinnow.queries.training_sql import DOCUMENTS, TRAIN_DOCUMENTS, term_counts, vocabulary
+from mailwinnow.queries.naive_bayes_sql import parameters, predictions
+from mailwinnow.queries.training_sql import (
+    DOCUMENTS,
+    TRAIN_DOCUMENTS,
+    term_counts,
+    vocabulary,
+    weights,
+)
 
 # Each new mail once, the same with its prediction, and the verdict that counts for each mail.
 NEW_MAILS = f"(SELECT DISTINCT *, {plain_text('message')} AS text FROM inbox)"
@@ -14,6 +20,26 @@ COUNTING_VERDICTS = """(
 
 SCORE_INBOX = f"SELECT mail_id, spam_probability, prediction FROM {SCORED_MAILS}"
 
+EXPLAIN_PREDICTIONS = f"""
+WITH train_terms AS MATERIALIZED {vocabulary(TRAIN_DOCUMENTS)},
+predicted AS MATERIALIZED (SELECT mail_id, prediction FROM {SCORED_MAILS}),
+contributions AS (
+    SELECT mail_id, term,
+        sum(weight * if(label = prediction, log_likelihood, -log_likelihood)) AS contribution
+    FROM {weights(NEW_MAILS, "train_terms")}
+    JOIN {parameters(TRAIN_DOCUMENTS, "train_terms")} USING (term)
+    JOIN predicted USING (mail_id)
+    GROUP BY ALL
+),
+strongest AS (
+    SELECT *,
+        row_number() OVER (PARTITION BY mail_id ORDER BY round(contribution, 9) DESC, term) AS place
+    FROM contributions QUALIFY place <= 5
+)
+SELECT mail_id, prediction, coalesce(place, 0)::INT AS place, term, contribution
+FROM predicted LEFT JOIN strongest USING (mail_id)
+"""
+
 DAILY_LIVE_ACCURACY = f"""
 SELECT received_at::DATE AS received_day, count(*) AS n_mails, count(verdict) AS n_judged,
     count(*) FILTER (verdict = prediction) AS n_correct,
