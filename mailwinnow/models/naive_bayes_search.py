@@ -1,49 +1,27 @@
 """Cross-validate vectoriser settings for Naive Bayes.
 
-Every pair of a setting and a held-out fold is a trial with its own vocabulary, weights and model.
-The trials are columns of the same aggregations, so the number of passes over the mails does not
-depend on the size of the grid.
+Every pair of a setting and a held-out fold is a trial. All trials share their passes over the
+mails, so the number of passes does not depend on the size of the grid.
 """
 
-import math
+import operator
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from mailwinnow.functions.columns import tally
-from mailwinnow.functions.terms import phrase_length, term_ngrams
-from mailwinnow.models.naive_bayes import log_likelihood
-from mailwinnow.models.tfidf import Tfidf, inverse_frequency
-from mailwinnow.operators.evaluation import SCORE_MARGIN, accuracy_by
-from mailwinnow.operators.labels import HAM, LABELS, SPAM, require_both_labels, spam_if
+from mailwinnow.functions.terms import term_ngrams
+from mailwinnow.models.naive_bayes_trials import Trial, run_trials
+from mailwinnow.models.tfidf import Tfidf
+from mailwinnow.operators.evaluation import accuracy_by
+from mailwinnow.operators.labels import LABELS, require_both_labels
 from mailwinnow.operators.splits import N_FOLDS, with_folds
-from mailwinnow.plans.lookup import LookupTable
 from mailwinnow.plans.parallelism import spread
-from mailwinnow.plans.scratch import materialize, materialize_with_totals
+from mailwinnow.plans.scratch import materialize
 
 VECTORISER_GRID = tuple(Tfidf(min_df, max_words) for min_df in (1, 2) for max_words in (1, 2))
 
 
-@dataclass(frozen=True)
-class _Trial:
-    candidate: int
-    settings: Tfidf
-    fold: int
-    n_mails: dict[str, int]
-
-    def name(self, quantity: str) -> str:
-        return f"{quantity}_{self.candidate}_{self.fold}"
-
-    def idf(self) -> Column:
-        """A term's IDF in this trial, or null if its vocabulary lacks the term."""
-        is_kept = (F.col(f"df_{self.fold}") >= max(self.settings.min_df, 1)) & (
-            F.col("n_words") <= self.settings.max_words
-        )
-        return F.when(is_kept, F.col(f"idf_{self.fold}"))
-
-
 def fold_accuracies(
     train: DataFrame,
     grid: Sequence[Tfidf] = VECTORISER_GRID,
@@ -61,14 +39,12 @@ def fold_accuracies(
     )
     n_mails = _training_sizes(bags, n_folds)
     trials = [
-        _Trial(candidate, settings, fold, n_mails[fold])
+        Trial(candidate, settings, fold, n_mails[fold])
         for candidate, settings in enumerate(grid)
         for fold in range(n_folds)
     ]
-    vocabulary = _vocabularies(bags, n_mails)
-    lengths = _vector_lengths(bags, vocabulary, trials)
-    evidence = _spam_evidence(bags.join(lengths, "mail_id"), vocabulary, trials, alpha)
-    return accuracy_by(_predict_held_out(bags, lengths, evidence, trials), "candidate", "fold")
+    predictions, _ = run_trials(bags, trials, operator.ne, alpha)
+    return accuracy_by(predictions, "candidate", "fold")
 
 
 def _training_sizes(bags: DataFrame, n_folds: int) -> list[dict[str, int]]:
@@ -80,103 +56,3 @@ def _training_sizes(bags: DataFrame, n_folds: int) -> list[dict[str, int]]:
     for counts in sizes:
         require_both_labels(counts)
     return sizes
-
-
-def _vocabularies(bags: DataFrame, n_mails: list[dict[str, int]]) -> LookupTable:
-    folds = range(len(n_mails))
-    frequencies = (
-        bags.select("fold", F.inline("bag"))
-        .groupBy("term")
-        .agg(
-            F.count("*").alias("df"),
-            *[F.count_if(F.col("fold") != fold).alias(f"df_{fold}") for fold in folds],
-        )
-    )
-    idfs = [
-        inverse_frequency(F.col(f"df_{fold}"), sum(n_mails[fold].values())).alias(f"idf_{fold}")
-        for fold in folds
-    ]
-    return LookupTable.store(
-        frequencies.select("*", phrase_length("term").alias("n_words"), *idfs), "term"
-    )
-
-
-def _vector_lengths(bags: DataFrame, vocabulary: LookupTable, trials: list[_Trial]) -> DataFrame:
-    def length(trial: _Trial) -> Column:
-        raw = F.col("n_occurrences") * trial.idf()
-        return F.sqrt(F.sum(raw * raw)).alias(trial.name("length"))
-
-    counts = vocabulary.attach(bags.select("mail_id", F.inline("bag")))
-    return materialize(counts.groupBy("mail_id").agg(*map(length, trials)))
-
-
-def _spam_evidence(
-    measured_bags: DataFrame, vocabulary: LookupTable, trials: list[_Trial], alpha: float
-) -> LookupTable:
-    """Per term and trial, its IDF times the log ratio of its likelihoods under spam and ham."""
-    shares = (
-        measured_bags.select("*", F.inline("bag"))
-        .groupBy("term")
-        .agg(
-            *[
-                F.sum(
-                    F.when(
-                        (F.col("fold") != trial.fold) & (F.col("label") == label),
-                        F.col("n_occurrences") / F.col(trial.name("length")),
-                    )
-                ).alias(trial.name(label))
-                for trial in trials
-                for label in LABELS
-            ]
-        )
-    )
-    columns, aggregates = {}, {}
-    for trial in trials:
-        columns[trial.name("idf")] = idf = trial.idf()
-        aggregates[trial.name("n_terms")] = F.count(trial.name("idf"))
-        for name in map(trial.name, LABELS):
-            columns[name] = F.zeroifnull(name) * idf
-            aggregates[name] = F.sum(name)
-    sums, totals = materialize_with_totals(
-        vocabulary.rows.join(shares, "term").withColumns(columns).select("term", "df", *columns),
-        **aggregates,
-    )
-
-    def evidence(trial: _Trial) -> Column:
-        n_terms = totals[trial.name("n_terms")]
-        spam, ham = (
-            log_likelihood(F.col(name), totals[name] or 0.0, max(n_terms, 1), alpha)
-            for name in map(trial.name, (SPAM, HAM))
-        )
-        return (F.col(trial.name("idf")) * (spam - ham)).alias(trial.name("evidence"))
-
-    # A term found in one mail alone is never both trained on and held out.
-    shared = sums.where(F.col("df") > 1)
-    return LookupTable.store(shared.select("term", *map(evidence, trials)), "term")
-
-
-def _predict_held_out(
-    bags: DataFrame, lengths: DataFrame, evidence: LookupTable, trials: list[_Trial]
-) -> DataFrame:
-    def total(trial: _Trial) -> Column:
-        name = trial.name("evidence")
-        return F.sum(F.col("n_occurrences") * F.col(name)).alias(name)
-
-    def outcome(trial: _Trial) -> Column:
-        scaled = F.zeroifnull(F.col(trial.name("evidence")) / F.col(trial.name("length")))
-        lead = scaled + math.log(trial.n_mails[SPAM] / trial.n_mails[HAM])
-        return F.struct(
-            F.lit(trial.candidate).alias("candidate"),
-            F.lit(trial.fold).alias("held_out"),
-            lead.alias("lead"),
-        )
-
-    return (
-        evidence.attach(bags.select("mail_id", "label", "fold", F.inline_outer("bag")), "left")
-        .groupBy("mail_id", "label", "fold")
-        .agg(*map(total, trials))
-        .join(lengths, "mail_id", "left")
-        .select("label", "fold", F.inline(F.array(*map(outcome, trials))))
-        .where(F.col("fold") == F.col("held_out"))
-        .withColumn("prediction", spam_if(F.col("lead") > SCORE_MARGIN))
-    )
