@@ -89,11 +89,13 @@ class LookupTable:
 
 
 def _size_totals(rows: DataFrame) -> dict[str, Column]:
-    """Aggregates for the number and the size of rows made of scalars, strings and number arrays."""
+    """Aggregates for the number and the size of rows made of scalars and arrays of scalars."""
     size = F.lit(16 + 8 * len(rows.columns)).cast("long")
     for field in rows.schema:
         if isinstance(field.dataType, StringType):
             size += F.coalesce(F.octet_length(field.name), F.lit(0)) + 8
         elif isinstance(field.dataType, ArrayType):
             size += F.coalesce(F.array_size(field.name), F.lit(0)) * 8 + 24
+            if isinstance(field.dataType.elementType, StringType):
+                size += F.octet_length(F.concat_ws(" " * 8, field.name))
     return {"n_rows": F.count("*"), "n_bytes": F.coalesce(F.sum(size), F.lit(0))}

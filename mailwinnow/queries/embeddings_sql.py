@@ -11,6 +11,26 @@ SELECT lookup_id, word, vector IS NOT NULL AS found, vector
 FROM word_lookups LEFT JOIN stored_vectors USING (word)
 """
 
+SIMILAR_WORDS = """
+WITH present AS (
+    SELECT word, vector::DOUBLE[] AS vector FROM stored_vectors
+    WHERE list_min(vector) <> 0 OR list_max(vector) <> 0
+),
+nearest AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY word ORDER BY round(similarity, 9) DESC, neighbour
+    )::INT AS place
+    FROM (
+        SELECT asked.word, other.word AS neighbour,
+            list_cosine_similarity(asked.vector, other.vector) AS similarity
+        FROM present AS asked JOIN present AS other ON asked.word <> other.word
+        WHERE asked.word IN (SELECT word FROM word_lookups)
+    )
+    QUALIFY place <= 10
+)
+SELECT lookup_id, word, place, neighbour, similarity FROM word_lookups JOIN nearest USING (word)
+"""
+
 WORDS_WITHOUT_VECTOR = f"""
 SELECT word, count(*) AS n_occurrences, count(DISTINCT mail_id) AS n_mails,
     min(received_at)::DATE AS first_day
