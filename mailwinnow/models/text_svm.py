@@ -49,6 +49,11 @@ class TextSvmModel:
     tfidf: TfidfModel
     svms: SvmModel
 
+    @property
+    def n_terms(self) -> int:
+        """The size of the vocabulary."""
+        return self.tfidf.vocabulary.n_rows
+
     def predict(self, documents: DataFrame) -> DataFrame:
         """Per document and `candidate`, the `decision` value and the `prediction`.
 
