@@ -5,18 +5,30 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailwinnow.jobs.classify import Settings, classify_csv, naive_bayes_from_raw_csv, score_mails
+from mailwinnow.jobs.backtest import backtest
+from mailwinnow.jobs.classify import (
+    Settings,
+    classify_csv,
+    classify_records,
+    explain_mails,
+    naive_bayes_from_raw_csv,
+    score_mails,
+)
 from mailwinnow.jobs.clean import audit_csv, clean_csv
 from mailwinnow.jobs.embed import embed_csv, embed_messages
 from mailwinnow.jobs.staged import STAGES, StagedRun
+from mailwinnow.models.naive_bayes import N_REASONS, NaiveBayes
+from mailwinnow.models.neighbours import N_NEIGHBOURS, nearest_words
 from mailwinnow.models.selection import COSTS, svm_grid
 from mailwinnow.models.store import load_model
 from mailwinnow.models.svm.gamma import GAMMAS
 from mailwinnow.models.svm.kernels import KERNELS
+from mailwinnow.models.tfidf import Tfidf
 from mailwinnow.models.word2vec import Word2Vec
 from mailwinnow.operators.verdicts import once_per_mail
 from mailwinnow.session import build_session
 from mailwinnow.sources.tables import collect_stop_words, english_stop_words
+from mailwinnow.sources.versions import StoredTable
 from mailwinnow.streaming.exports import MergeExports
 from mailwinnow.streaming.inbox import ScoreInbox
 
@@ -26,6 +38,7 @@ _PATHS = {
     "input": "a raw CSV file or a folder of them",
     "cleaned": "the folder of the cleaned CSV",
     "model": "the folder of the model",
+    "archive": "a Parquet table of labelled mail",
     "inbox": "a Parquet table or folder of new mail",
     "output": "the folder for the results",
 }
@@ -36,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     report = arguments.run(build_session("mailwinnow"), arguments)
     if report is not None:
-        report.show(100, truncate=False)
+        report.show(1000, truncate=False)
 
 
 def _clean(spark: SparkSession, arguments: Arguments) -> None:
@@ -71,19 +84,41 @@ def _lookup(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return load_model(spark, arguments.model).lookup(words)
 
 
+def _similar(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Show the words whose stored vectors are closest to those of some words."""
+    words = spark.createDataFrame([(word,) for word in arguments.words], "word string")
+    nearest = nearest_words(load_model(spark, arguments.model), words, arguments.top)
+    return nearest.orderBy("word", "place")
+
+
 def _naive_bayes(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Clean dirty CSV and report the accuracy of Naive Bayes on it."""
-    return naive_bayes_from_raw_csv(spark, arguments.input)
+    return naive_bayes_from_raw_csv(spark, arguments.input, model_folder=arguments.model)
+
+
+def _backtest(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Show month by month how Naive Bayes does when it is trained on earlier mail only."""
+    estimator = NaiveBayes(Tfidf(arguments.min_df, arguments.max_words))
+    return backtest(spark.read.parquet(arguments.archive), estimator)
 
 
 def _classify(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Tune Naive Bayes and an SVM on cleaned CSV, then store and test the better one."""
     gammas = [gamma if gamma in GAMMAS else float(gamma) for gamma in arguments.gammas]
-    grid = svm_grid(arguments.costs, gammas, arguments.kernels)
     settings = Settings(
-        arguments.labels, arguments.seed, arguments.shares, arguments.target, grid, arguments.folds
+        arguments.labels,
+        arguments.seed,
+        arguments.shares,
+        arguments.target,
+        svm_grid(arguments.costs, gammas, arguments.kernels),
+        arguments.folds,
+        Tfidf(arguments.min_df, arguments.max_words),
     )
-    return classify_csv(spark, arguments.cleaned, arguments.model, settings)
+    if not arguments.records:
+        return classify_csv(spark, arguments.cleaned, arguments.model, settings)
+    records = classify_records(spark, arguments.cleaned, arguments.model, settings)
+    outcome = ["chosen", "split", "label", "nb_prediction", "svm_prediction"]
+    return StoredTable(spark, arguments.records).replace(records).groupBy(outcome).count()
 
 
 def _score(spark: SparkSession, arguments: Arguments) -> None:
@@ -91,6 +126,12 @@ def _score(spark: SparkSession, arguments: Arguments) -> None:
     score_mails(spark.read.parquet(arguments.inbox), arguments.model, arguments.output)
 
 
+def _explain(spark: SparkSession, arguments: Arguments) -> None:
+    """List the terms for which a stored Naive Bayes model flags or passes each new mail."""
+    inbox = spark.read.parquet(arguments.inbox)
+    explain_mails(inbox, arguments.model, arguments.output, arguments.top)
+
+
 def _stages(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Scrub, clean, tokenise, embed and classify, skipping the stages that are finished."""
     run = StagedRun(spark, arguments.input, arguments.output, _stop_words(spark, arguments))
@@ -135,8 +176,16 @@ def _parser() -> argparse.ArgumentParser:
     embed.add_argument("--min-count", type=int, default=Word2Vec.min_count)
     refresh = command("refresh", _refresh, "inbox", "model")
     command("lookup", _lookup, "model").add_argument("words", nargs="+")
-    command("naive-bayes", _naive_bayes, "input")
-    option = command("classify", _classify, "cleaned", "model").add_argument
+    similar = command("similar", _similar, "model")
+    similar.add_argument("words", nargs="+")
+    similar.add_argument("--top", type=int, default=N_NEIGHBOURS, help="neighbours per word")
+    command("naive-bayes", _naive_bayes, "input").add_argument("--model", help="store it here")
+    classify = command("classify", _classify, "cleaned", "model")
+    for fitting in (classify, command("backtest", _backtest, "archive")):
+        fitting.add_argument("--min-df", type=int, default=Tfidf.min_df, help="ignore rarer terms")
+        fitting.add_argument("--max-words", type=int, default=Tfidf.max_words, help="per term")
+    option = classify.add_argument
+    option("--records", help="store each record's split, fold and predictions in this folder")
     option("--labels", nargs=2, default=Settings.labels, metavar=("HAM", "SPAM"))
     option("--seed", type=int, default=Settings.seed, help="the seed of the split")
     option("--shares", nargs=3, type=int, default=Settings.shares, metavar=("TRAIN", "VAL", "TEST"))
@@ -146,6 +195,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--kernels", nargs="+", choices=KERNELS, default=KERNELS)
     option("--folds", type=int, default=Settings.n_folds)
     command("score", _score, "inbox", "model", "output")
+    explain = command("explain", _explain, "inbox", "model", "output")
+    explain.add_argument("--top", type=int, default=N_REASONS, help="terms per mail")
     stages = command("stages", _stages, "input", "output")
     stages.add_argument("--until", choices=STAGES, default=STAGES[-1])
     for tokenising in (embed, refresh, stages):

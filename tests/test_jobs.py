@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from mailwinnow.cli import main
-from mailwinnow.jobs.classify import csv_documents, naive_bayes_from_raw_csv
+from mailwinnow.jobs.classify import Settings, csv_documents, naive_bayes_from_raw_csv
 from mailwinnow.jobs.clean import clean_csv, read_cleaned
 from mailwinnow.jobs.staged import StagedRun
 from mailwinnow.jobs.training_data import apply_verdicts, validate_for_training
@@ -165,3 +165,25 @@ def test_command_line_classifies_other_labels_with_its_own_settings(spark, tmp_p
     main(["classify", f"{tmp_path}/mail.csv", f"{tmp_path}/model", *options.split(), *grid.split()])
     shown = capsys.readouterr().out.replace(" ", "")
     assert "|20|10|10|true|1.0|5.0|0.5|linear|1.0|svm|1.0|" in shown
+
+
+def test_command_line_stores_each_record_with_its_own_labels(spark, tmp_path):
+    records = [f"{n},{('dear colleague', 'free prize')[n % 2]} w{n},{n % 2}\n" for n in range(40)]
+    (tmp_path / "mail.csv").write_text("".join(["Message ID,Message,Spam/Ham\n", *records, "40,x,"]))
+    options = "--labels 0 1 --folds 2 --costs 5 --kernels linear --min-df 2 --max-words 2".split()
+    folders = f"{tmp_path}/mail.csv", f"{tmp_path}/model", "--records", f"{tmp_path}/records"
+    main(["classify", *folders, *options])
+    stored = StoredTable(spark, f"{tmp_path}/records").read()
+    predictions = stored.select("record_id", "label", "nb_prediction", "svm_prediction")
+    assert_same_rows(predictions, [(str(n), *[str(n % 2)] * 3) for n in range(40)])
+    places = {("train", 0), ("train", 1), ("val", None), ("test", None)}
+    assert set(rows_of(stored.select("split", "fold"))) == places
+    assert {row[6:] for row in rows_of(stored)} == {(6, False, 5.0, "linear", "svm")}
+
+
+@pytest.mark.parametrize(
+    "setting", [{"labels": ("1", "1")}, {"labels": ("NA", "1")}, {"n_folds": 1}, {"grid": ()}]
+)
+def test_settings_that_cannot_work_are_refused(setting):
+    with pytest.raises(ValueError):
+        Settings(**setting)
