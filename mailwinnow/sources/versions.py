@@ -112,12 +112,17 @@ class StoredTable(VersionedFolder):
         """Make the rows the whole table, and return them as stored."""
         return self.spark.read.schema(rows.schema).parquet(self.publish(rows.write.parquet, number))
 
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
+    def append(
+        self,
+        rows: DataFrame,
+        number: int | None = None,
+        still_needed: Callable[[DataFrame], DataFrame] = lambda earlier: earlier,
+    ) -> None:
         """Add the rows.
 
         They are written together with the newest parts once these are several of like size. So
         the parts of a table, and the times a row is written, grow only with the logarithm of the
-        number of appends.
+        number of appends. Of the parts that it merges, a write keeps the rows `still_needed`.
         """
         versions, merged, n_writes = self.current(), [], 1
         while len(newest := versions[1 - _MERGED_PARTS :]) == _MERGED_PARTS - 1:
@@ -127,7 +132,7 @@ class StoredTable(VersionedFolder):
             n_writes *= _MERGED_PARTS
         if merged:
             earlier = self.spark.read.parquet(*[version.path for version in merged])
-            rows = earlier.unionByName(rows).hint("rebalance")
+            rows = still_needed(earlier).unionByName(rows).hint("rebalance")
         self.publish(rows.write.parquet, number, f"{SINCE}{merged[0].first}" if merged else CHANGES)
 
 

@@ -27,6 +27,7 @@ class CheckVerdicts(StreamJob):
     stream-stream join, where a mail with very many verdicts would also fall to one task. Both are
     kept as narrow tables instead, and each batch joins its new rows to the other side. It reads
     only the range of mail ids that it holds, from a number of files that compaction keeps small.
+    Compaction also retires the early verdicts whose mail has come since.
     """
 
     inbox_folder: str
@@ -53,7 +54,7 @@ class CheckVerdicts(StreamJob):
         verdicts = batch.where(~is_mail).select("verdict_id", "mail_id", "spam_ham", "reported_at")
         pairs = _with_predictions(verdicts, _in_id_range(self.predictions.read(), verdicts))
         early = pairs.where(F.col("prediction").isNull()).select(*verdicts.columns)
-        self.early_verdicts.append(early, number)
+        self.early_verdicts.append(early, number, self._still_waiting)
         if self.early_verdicts.current(before=number):
             waiting = _in_id_range(self.early_verdicts.read(before=number), new_predictions)
             pairs = pairs.unionByName(_with_predictions(waiting, new_predictions))
@@ -74,6 +75,10 @@ class CheckVerdicts(StreamJob):
             "verdict_id long, mail_id long, verdict string, prediction string, agrees boolean"
         )
 
+    def _still_waiting(self, verdicts: DataFrame) -> DataFrame:
+        pairs = _with_predictions(verdicts, _in_id_range(self.predictions.read(), verdicts))
+        return pairs.where(F.col("prediction").isNull()).select(*verdicts.columns)
+
 
 @dataclass
 class LearnFromVerdicts(StreamJob):

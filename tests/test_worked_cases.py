@@ -20,7 +20,7 @@ from mailwinnow.sources.tables import (
     collect_stop_words,
     small_table,
 )
-from mailwinnow.streaming.feeds import backfill
+from mailwinnow.streaming.feeds import backfill, land_rows
 from mailwinnow.streaming.inbox import DailySpamShare, ScoreInbox, SenderTotals, WordTotals
 from mailwinnow.streaming.verdicts import CheckVerdicts, LearnFromVerdicts
 from tests import brute_force
@@ -119,6 +119,18 @@ def test_a_verdict_matches_from_arrival_to_exactly_168_hours(
     assert_streams_to(job, {job.inbox_folder: inbox, job.verdict_folder: verdicts}, expected)
 
 
+def test_early_verdicts_are_retired_once_their_mail_has_come(
+    spark, tmp_path, model_folder, inbox, verdicts
+):
+    job = CheckVerdicts(spark, f"{tmp_path}/job", f"{tmp_path}/a", f"{tmp_path}/b", model_folder)
+    for mail_ids, verdict_ids in [([], [12, 13]), ([1], []), ([], [15]), ([3], []), ([2], [])]:
+        land_rows(inbox.where(inbox.mail_id.isin(mail_ids)), job.inbox_folder)
+        land_rows(verdicts.where(verdicts.verdict_id.isin(verdict_ids)), job.verdict_folder)
+        job.catch_up()
+    assert_same_rows(job.early_verdicts.read().select("verdict_id"), [(13,), (15,)])
+    assert_same_rows(job.result(), [(12, 1, "spam", "spam", True), (13, 2, "ham", "ham", True)])
+
+
 def test_the_latest_verdict_and_then_the_greatest_id_teach_the_model(
     spark, tmp_path, model, inbox, verdicts
 ):
