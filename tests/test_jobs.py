@@ -169,7 +169,8 @@ def test_command_line_classifies_other_labels_with_its_own_settings(spark, tmp_p
 
 def test_command_line_stores_each_record_with_its_own_labels(spark, tmp_path):
     records = [f"{n},{('dear colleague', 'free prize')[n % 2]} w{n},{n % 2}\n" for n in range(40)]
-    (tmp_path / "mail.csv").write_text("".join(["Message ID,Message,Spam/Ham\n", *records, "40,x,"]))
+    lines = ["Message ID,Message,Spam/Ham\n", *records, "40,x,"]
+    (tmp_path / "mail.csv").write_text("".join(lines))
     options = "--labels 0 1 --folds 2 --costs 5 --kernels linear --min-df 2 --max-words 2".split()
     folders = f"{tmp_path}/mail.csv", f"{tmp_path}/model", "--records", f"{tmp_path}/records"
     main(["classify", *folders, *options])

@@ -1,3 +1,6 @@
+from itertools import product
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -6,7 +9,7 @@ from mailwinnow.models.naive_bayes import NaiveBayes
 from mailwinnow.models.selection import Contest, Gated, Search, Validated
 from mailwinnow.models.store import load_model, save_model
 from mailwinnow.queries import naive_bayes as queries
-from mailwinnow.queries import naive_bayes_sql
+from mailwinnow.queries import naive_bayes_sql, new_mail
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
@@ -86,3 +89,44 @@ def test_ties_go_to_the_first_candidate_and_to_the_svm():
     gated = Gated(naive_bayes, naive_bayes)
     assert Contest(gated, None, svm).winner is svm
     assert Contest(gated, None, Validated(None, 0.8)).winner is naive_bayes
+
+
+def test_the_grid_search_matches_twelve_plain_fits(spark, odd_tables):
+    archive = brute_force.Corpus.of_archive(odd_tables)
+    rows, signs = archive.rows[: archive.train.sum()], archive.signs[archive.train]
+    folds = (np.where(signs > 0, np.cumsum(signs > 0), np.cumsum(signs < 0)) - 1) % 3
+    expected = []
+    for settings in product((1, 2), (1, 2)):
+        fits = [brute_force.Corpus(rows, *settings, train=folds != fold) for fold in range(3)]
+        right = [fit.is_right(fit.naive_bayes())[~fit.train] for fit in fits]
+        mean = float(np.mean([part.mean() for part in right]))
+        expected.append((*settings, int(np.concatenate(right).sum()), mean))
+    best = max(expected, key=lambda row: round(row[-1], 12))
+    marked = [(*row, row is best) for row in expected]
+    assert_same_rows(queries.nb_grid_search(spark, odd_tables), marked)
+
+
+def test_retraining_with_verdicts_matches_two_plain_fits(spark, odd_tables):
+    def in_time_order(verdict):
+        return verdict["reported_at"], verdict["verdict_id"]
+
+    mails, inbox = (brute_force.table(odd_tables, name) for name in ("mails", "inbox"))
+    texts = {mail["mail_id"]: brute_force.plain(mail["message"]) for mail in inbox + mails}
+    labels = {
+        row["mail_id"]: row["spam_ham"]
+        for row in mails + sorted(brute_force.table(odd_tables, "verdicts"), key=in_time_order)
+        if row["spam_ham"] in ("spam", "ham") and row["mail_id"] in texts
+    }
+    archive = brute_force.Corpus.of_archive(odd_tables)
+    n_old = int(archive.train.sum())
+    corrected = {mail_id: (mail_id, texts[mail_id], label) for mail_id, label in labels.items()}
+    held_out = [corrected.pop(mail_id) for mail_id in archive.ids[n_old:]]
+    expected = []
+    for name, rows in [("old", archive.rows[:n_old]), ("new", list(corrected.values()))]:
+        split = np.append(["train"] * len(rows), archive.split[n_old:])
+        fit = brute_force.Corpus(rows + held_out, train=split == "train")
+        for part in ("val", "test"):
+            right = fit.is_right(fit.naive_bayes())[split == part]
+            sizes = len(rows), len(fit.terms), len(right), int(right.sum())
+            expected.append((name, part, *sizes, float(right.mean())))
+    assert_same_rows(new_mail.nb_retrain_with_verdicts(spark, odd_tables), expected)
