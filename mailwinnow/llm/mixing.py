@@ -104,7 +104,8 @@ class Mixture:
         )
         raised = self._round(fractional, most_units).withColumn("extra", F.lit(1))
         copies = F.floor("expected") + F.coalesce("extra", F.lit(0))
-        return units.join(raised, "digest", "left").withColumn("copies", copies)
+        decided = units.join(raised, "digest", "left").withColumn("copies", copies)
+        return materialize(decided.select("digest", "n_rows", "source_size", "target", "copies"))
 
     def _targets(self, units: DataFrame) -> tuple[DataFrame, int]:
         """Each source's `source_size`, `n_units` and `target`, and the largest `n_units`."""

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from mailwinnow.functions.columns import column
+from mailwinnow.plans.lookup import LookupTable
+from mailwinnow.plans.scratch import materialize
 
 _HALVES = ["high", "low"]
-_LONGEST_SEQUENCE = 2**16
+
+# The copies of one row are made and joined in parts of at most about this many.
+COPIES_PER_PART = 2**16
 
 
 def row_digest(rows: DataFrame) -> Column:
@@ -34,28 +38,48 @@ def digest_of(*values: Column) -> Column:
 def apply_decisions(rows: DataFrame, decisions: DataFrame) -> DataFrame:
     """For each decision, the row with its `digest` and the decision's other columns.
 
-    These replace columns of the same names. The rows are shuffled once, evenly, by digest.
+    These replace columns of the same names. `decisions` is stored. The rows are shuffled once, by
+    digest, and a second time only if a digest has so many decisions that it must be split.
     """
     # The join reuses the partitions of the deduplication only if their keys are plain columns.
     wrapped = rows.select(row_digest(rows), F.struct("*").alias("row"))
     distinct = wrapped.select("digest.*", "row").dropDuplicates(_HALVES)
     added = [name for name in decisions.columns if name != "digest"]
     kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in added]
-    return distinct.join(decisions.select("digest.*", *added), _HALVES).select(*kept, *added)
+    return _join_in_parts(distinct, decisions.select("digest.*", *added)).select(*kept, *added)
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Repeat each row as often as a column says, and number the repeats from 0 as `repeat`."""
-    last = F.col(times) - 1
-    firsts = F.sequence(F.lit(0).cast("long"), last, F.lit(_LONGEST_SEQUENCE))
-    stretch = F.sequence("repeat", F.least(last, F.col("repeat") + _LONGEST_SEQUENCE - 1))
-    return (
-        rows.where(last >= 0)
-        .withColumn("repeat", F.explode(firsts))
-        .withColumn("repeat", F.explode(stretch))
+    """Repeat each stored row as often as a column says, and number the repeats from 0 as `repeat`.
+
+    Only rows with more repeats than one part holds are shuffled, so that many tasks make them.
+    """
+    zero, last = F.lit(0).cast("long"), F.col(times) - 1
+    few = rows.where(F.col(times).between(1, COPIES_PER_PART)).withColumn("repeat", zero)
+    parts = (
+        rows.where(F.col(times) > COPIES_PER_PART)
+        .withColumn("repeat", F.explode(F.sequence(zero, last, F.lit(COPIES_PER_PART))))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
     )
+    stretch = F.sequence("repeat", F.least(last, F.col("repeat") + COPIES_PER_PART - 1))
+    return few.union(parts).withColumn("repeat", F.explode(stretch))
 
 
 def uniform_draw(*values: Column | str) -> Column:
     """A number in [0, 1) that depends on the values alone, so that retried tasks agree."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(2**53)
+
+
+def _join_in_parts(distinct: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Join on the digest. One with very many decisions is salted, and its row sent to each part."""
+    sizes = decisions.groupBy("high").agg(F.ceil(F.count("*") / COPIES_PER_PART).alias("n_parts"))
+    hot = LookupTable.store(sizes.where(F.col("n_parts") > 1), "high")
+    if not hot.n_rows:
+        return distinct.join(decisions, _HALVES)
+    n_parts = F.coalesce("n_parts", F.lit(1))
+    every_part = F.explode(F.sequence(F.lit(0).cast("long"), n_parts - 1))
+    own_part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_parts)
+    repeated = hot.attach(distinct, "left").withColumn("part", every_part).drop("n_parts")
+    # The salt is stored, so that a repeated task cannot draw another.
+    salted = materialize(hot.attach(decisions, "left").withColumn("part", own_part))
+    return repeated.join(salted, [*_HALVES, "part"])

@@ -4,9 +4,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from mailwinnow.llm.mixing import Mixture, cycled_weights
+from mailwinnow.llm.sharding import assign_shards
 from mailwinnow.llm.support.arrays import segment_sums, slices_by_weight, sort_order
 from mailwinnow.llm.support.components import connected_components
-from mailwinnow.llm.support.rows import repeat_rows, row_digest
+from mailwinnow.llm.support.rows import COPIES_PER_PART, repeat_rows, row_digest
 from mailwinnow.llm.support.tiles import compare_in_tiles, meetings
 from mailwinnow.llm.support.words import hash_strings, split_words
 from tests.llm import plain
@@ -74,3 +76,20 @@ def test_a_row_can_be_repeated_more_often_than_one_array_holds(table):
     repeated = repeat_rows(table([(0,), (70_000,)], "n long"), "n")
     summary = repeated.agg(F.count("*"), F.count_distinct("repeat"), F.max("repeat")).first()
     assert tuple(summary) == (70_000, 70_000, 69_999)
+
+
+def test_the_copies_of_one_hot_row_are_sharded_and_mixed_by_several_tasks(spark, set_conf):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    n_rows = 5 * COPIES_PER_PART
+    text = F.when(F.col("id") < 10, F.col("id").cast("string")).otherwise("hot")
+    rows = spark.range(n_rows).select(text.alias("part"), F.lit("web").alias("source"))
+    expected = {str(number): 1 for number in range(10)} | {"hot": n_rows - 10}
+    sharded = assign_shards(rows, 2)
+    for result in (sharded, Mixture(cycled_weights(rows, [1])).apply(rows, F.lit(1))):
+        by_task = result.groupBy("part", F.spark_partition_id()).count().collect()
+        totals = {text: sum(n for own, _, n in by_task if own == text) for text, _, _ in by_task}
+        assert totals == expected
+        assert max(n for _, _, n in by_task) < 0.7 * n_rows
+    places = sharded.agg(F.count_distinct("shard", "slot"), F.max("slot")).first()
+    assert tuple(places) == (n_rows, n_rows // 2 - 1)
