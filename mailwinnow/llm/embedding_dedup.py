@@ -8,11 +8,13 @@ count is the highest at which a pair right on the threshold still passes with th
 A window holds a fixed share of all vectors, so counting over a whole large group would take
 quadratic time. Such a group is therefore cut into cells by the signs of further projections,
 several times over, and collisions are counted within cells. The number of cuts follows from the
-recall too, so the guarantee is the same at every size.
+recall too, so the guarantee is the same at every size. The cuts are compared one after another,
+so the disk that their shuffles need does not grow with their number.
 """
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,7 @@ from mailwinnow.llm.support.components import (
 )
 from mailwinnow.llm.support.rows import digest_of
 from mailwinnow.llm.support.tiles import compare_in_tiles, meetings
-from mailwinnow.plans.scratch import materialize, materialize_job
+from mailwinnow.plans.scratch import materialize, materialize_job, materialize_with_totals
 
 # Half the width of a window, in distances between two unit vectors on the threshold.
 _WINDOW = 1.75
@@ -110,18 +112,22 @@ def near_duplicate_groups(
     vector: str = "embedding",
     within: str | None = None,
     cell_rows: int = 1024,
+    cuts_at_once: int = 1,
 ) -> DataFrame:
     """Per row its id, `n_links`, `component_id` and `kept`.
 
     `n_links` counts the other rows linked directly, `component_id` is the smallest id that links
     reach, the row's own included, and a row is kept if that is its id. Equal vectors are always
-    linked. Cells aim at `cell_rows` vectors, and a more crowded one is split over tasks.
+    linked. Cells aim at `cell_rows` vectors, and a more crowded one is split over tasks. More
+    `cuts_at_once` give the same result in fewer passes, each for a copy of the vectors on disk.
 
     Vectors are compared in double precision, and only if their lengths and their values of
     `within` are equal. A row links with nothing if `within` is null, or if its vector is null,
     empty or zero or holds a null or non-finite number. Rows with null or repeated ids take part
     like others; a component is null only if all its ids are. Other columns are ignored.
     """
+    if min(cell_rows, cuts_at_once) < 1:
+        raise ValueError("cell_rows and cuts_at_once must be at least 1")
     values = column(vector).cast("array<double>")
     label = column(within) if within else F.lit(0)
     usable = label.isNotNull() & _has_direction(values)
@@ -139,10 +145,15 @@ def near_duplicate_groups(
     def job() -> DataFrame:
         members = materialize(vectors)
         classes = copy_classes(members)
-        nodes = materialize(members.join(classes.select("node", "n_copies"), "node"))
-        payloads = nodes.select("node", "n_copies", "vector")
-        visits = _visits(nodes, counter, cell_rows)
-        summaries = compare_in_tiles(visits, payloads, cell_rows, summarise, LINK_SUMMARY)
+        nodes = members.join(classes.select("node", "n_copies"), "node")
+        visits, n_cuts = _visits(nodes, counter, cell_rows)
+
+        def compare(first_cut: int) -> DataFrame:
+            due = visits.where(F.col("cut").between(first_cut, first_cut + cuts_at_once - 1))
+            payloads = members.select("node", "vector")
+            return materialize(compare_in_tiles(due, payloads, cell_rows, summarise, LINK_SUMMARY))
+
+        summaries = reduce(DataFrame.union, map(compare, range(0, n_cuts, cuts_at_once)))
         return label_members(members.select("id", "digest"), classes, summaries)
 
     kept = F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
@@ -167,27 +178,32 @@ def count_collisions(queries: np.ndarray, points: np.ndarray, half_width: float)
     return collisions
 
 
-def _visits(nodes: DataFrame, counter: CollisionCounter, cell_rows: int) -> DataFrame:
-    """The cell of each node in each cut of its group."""
+def _visits(nodes: DataFrame, counter: CollisionCounter, cell_rows: int) -> tuple[DataFrame, int]:
+    """The cell of each node in each `cut` of its group, and the most cuts that a group has."""
 
     @F.arrow_udf("array<long>")
     def cell_codes(vectors: pa.Array, n_signs: pa.Array) -> pa.Array:
         return counter.cell_codes(vectors, n_signs)
 
     n_signs = F.greatest(F.ceil(F.log2(F.count("*") / cell_rows)), F.lit(0))
-    groups = materialize(nodes.groupBy("group").agg(n_signs.alias("n_signs")))
-    return materialize(
+    groups, totals = materialize_with_totals(
+        nodes.groupBy("group").agg(n_signs.alias("n_signs")), n_signs=F.max("n_signs")
+    )
+    visits = materialize(
         nodes.join(groups, "group")
         .withColumn("codes", cell_codes.asNondeterministic()("vector", "n_signs"))
         .select("*", F.posexplode("codes").alias("cut", "code"))
         .select(
             F.concat_ws(":", "group.high", "group.low", "cut", "code").alias("cell"),
+            "cut",
             "node",
+            "n_copies",
             F.slice("codes", 1, F.col("cut")).alias("earlier_codes"),
             F.lit(1).alias("weight"),
             F.lit(True).alias("resident"),
         )
     )
+    return visits, counter.n_cuts(totals["n_signs"] or 0)
 
 
 def _has_direction(values: Column) -> Column:

@@ -44,7 +44,8 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(table, recall,
     assert sum(row.n_links for row in found) / 1_600 >= recall - 0.01
 
 
-def test_a_crowd_of_near_and_exact_copies_matches_comparing_all_pairs(table):
+@pytest.mark.parametrize("cuts_at_once", [1, 3])
+def test_a_crowd_of_near_and_exact_copies_matches_comparing_all_pairs(table, cuts_at_once):
     random = np.random.default_rng(2)
     centre = random.normal(size=32)
     vectors = [at_cosine(centre, 0.998, random) * random.uniform(0.1, 9) for _ in range(150)]
@@ -56,7 +57,7 @@ def test_a_crowd_of_near_and_exact_copies_matches_comparing_all_pairs(table):
     groups = plain.link_groups(ids, lambda a, b: labels[a] == labels[b] and cosines[a, b] >= 0.98)
     expected = [(own, n_links, name, own == name) for own, (n_links, name) in zip(ids, groups)]
     rows = table(zip(ids, vectors, labels), SCHEMA)
-    found = near_duplicate_groups(rows, within="label", cell_rows=40)
+    found = near_duplicate_groups(rows, within="label", cell_rows=40, cuts_at_once=cuts_at_once)
     assert plain.bag(found) == plain.bag(expected)
 
 
