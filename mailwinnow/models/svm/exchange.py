@@ -205,5 +205,5 @@ def _add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
 
 def _tree_sum(arrays: RDD) -> list[np.ndarray]:
     """Add up lists of arrays so that no process receives more than about 16 of them."""
-    depth = max(1, math.ceil(math.log(arrays.getNumPartitions(), 16)))
-    return arrays.treeReduce(_add, depth)
+    depth = math.ceil(math.log(arrays.getNumPartitions(), 16))
+    return arrays.treeReduce(_add, depth) if depth > 1 else arrays.reduce(_add)

@@ -1,5 +1,6 @@
 """The Spark session that the command line uses. The library itself accepts any session."""
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -17,10 +18,16 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Solvers run hundreds of short Python tasks, which start sooner without TCP. A cluster has to opt
+# in itself, because its temporary folders may have paths too long for a socket.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"} if os.name == "posix" else {}
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and the checkpoint folder are the cluster's."""
     chosen = SETTINGS | dict(settings or {})
+    if chosen.get("spark.master", "").startswith("local["):
+        chosen = LOCAL_SETTINGS | chosen
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
