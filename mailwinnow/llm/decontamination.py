@@ -1,7 +1,7 @@
 """Find the passages of benchmark items in training texts.
 
 The texts of a task are taken in shards of a few megabytes, and each shard gets an FM-index over
-its words. Every window of every item is searched backwards in it, the occurrences are located, and
+its words. The windows of all items are searched backwards in it, the occurrences are located, and
 those that overlap or touch are merged into spans. The corpus is never shuffled.
 
 The benchmark is broadcast only as far as its measured size allows. A larger one is searched part
@@ -35,6 +35,8 @@ _SPANS = "array<struct<first_word: long, n_words: long, start: long, end: long>>
 _BETWEEN_TEXTS, _ABSENT, _FIRST_WORD = 1, 2, 3
 # Windows searched, and pairs of text and item listed, at a time.
 _STRIDE = 2**18
+# Consecutive windows form a run for as long as they all share this many words.
+_CORE_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -69,13 +71,15 @@ class Decontaminator:
         ids = f"array<{self.benchmark.schema[self.item_id].dataType.simpleString()}>"
         schema = f"n_words long, spans {_SPANS}, item_ids {ids}"
         found, earlier = documents, [F.array().cast(_SPANS), F.array().cast(ids)]
-        scratch = RollingScratch(spark)
-        for number, items in enumerate(self._parts()):
-            if number:
+        scratch, shared = RollingScratch(spark), None
+        for items in self._parts():
+            if shared:
                 path = scratch.replace(found.write.parquet)
+                shared.destroy()
                 found = spark.read.schema(found.schema).parquet(path)
                 earlier = [F.col("spans"), F.col("item_ids")]
-            search = partial(_search_shard, spark.sparkContext.broadcast(items), self.window_words)
+            shared = spark.sparkContext.broadcast(items)
+            search = partial(_search_shard, shared, self.window_words)
             found = with_computed(
                 found, search, schema, text_of(text), *earlier, batch_bytes=self.shard_bytes
             )
@@ -172,14 +176,25 @@ def _search_shard(
 def _occurring_windows(
     index: FmIndex, symbols: np.ndarray, item_lengths: np.ndarray, window_words: int
 ) -> np.ndarray:
-    """Of each window that occurs: its item, its length, its first row and its number of rows."""
+    """Of each window that occurs: its item, its length, its first row and its number of rows.
+
+    The words that a run of consecutive windows share are searched first. Where they do not occur,
+    which is nearly everywhere, no window of the run can, so one search settles them all.
+    """
     widths = np.minimum(item_lengths, window_words)
     n_windows = np.where(item_lengths > 0, item_lengths - widths + 1, 0)
     first_ends = offsets_of(item_lengths)[:-1] + widths
+    longest_run = max(1, window_words - _CORE_WORDS + 1)
+    n_runs = -(-n_windows // longest_run)
     found = [np.empty((4, 0), np.int64)]
     for part in slices_by_weight(n_windows, _STRIDE):
-        owners = part.start + owners_of(n_windows[part])
-        ends = ranges(first_ends[part], n_windows[part])
+        owners = part.start + owners_of(n_runs[part])
+        n_before = longest_run * ranges(0, n_runs[part])
+        run_lengths = np.minimum(longest_run, n_windows[owners] - n_before)
+        core_ends = first_ends[owners] + n_before
+        _, n_cores = index.search(symbols, core_ends, widths[owners] - run_lengths + 1)
+        run_lengths[n_cores == 0] = 0
+        owners, ends = np.repeat(owners, run_lengths), ranges(core_ends, run_lengths)
         first_rows, n_rows = index.search(symbols, ends, widths[owners])
         found.append(np.stack([owners, widths[owners], first_rows, n_rows])[:, n_rows > 0])
     return np.concatenate(found, axis=1)

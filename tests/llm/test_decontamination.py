@@ -59,6 +59,19 @@ def test_findings_match_a_scan_with_the_benchmark_whole_or_in_parts(
     assert plain.bag(rows) == plain.bag(plain_row(text, items) for text in texts)
 
 
+@pytest.mark.parametrize("window_words", [4, 6, 13])
+def test_each_single_window_of_an_item_is_found_and_nothing_shorter(table, window_words):
+    item = [f"w{number}" for number in range(41)]
+    texts = [
+        (" ".join(item[start : start + width]), width if width == window_words else 0)
+        for width in (window_words - 1, window_words)
+        for start in range(len(item) - width + 1)
+    ]
+    search = Decontaminator(table([(1, " ".join(item))], ITEMS), window_words=window_words)
+    found = search.find(table(texts, "text string, expected long")).select("text", "n_hit")
+    assert plain.bag(found) == plain.bag(texts)
+
+
 def test_overlapping_and_touching_hits_are_removed_as_one_span(table):
     search = Decontaminator(table([(1, "a b c d"), (2, "e")], ITEMS), window_words=3)
     documents = table([("😀 x A, b c d e! y a b z e",), (None,)], "text string")
