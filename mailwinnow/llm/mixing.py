@@ -70,7 +70,7 @@ class Mixture:
             # Rows that are equal throughout share their copies evenly.
             own = F.call_function("div", F.col("copies") + F.col("repeat"), F.col("n_rows"))
             each_row = repeat_rows(self._decide(rows, size), "n_rows")
-            return each_row.select("digest", "source_size", "target", own.alias("copies"))
+            return each_row.select("digest", "repeat", "source_size", "target", own.alias("copies"))
 
         return apply_decisions(rows, materialize_job(rows.sparkSession, job))
 
@@ -78,7 +78,7 @@ class Mixture:
         """The mix itself: every row, unchanged, as often as `plan` says."""
 
         def job() -> DataFrame:
-            return repeat_rows(self._decide(rows, size), "copies").select("digest")
+            return repeat_rows(self._decide(rows, size), "copies").select("digest", "repeat")
 
         return apply_decisions(rows, materialize_job(rows.sparkSession, job))
 

@@ -38,8 +38,8 @@ def assign_shards(
         n_rows = F.lit(totals["n_rows"]).cast("long")
         shard = _quotient(F.col("position") * n_shards, n_rows)
         first_position = _quotient(shard * n_rows + n_shards - 1, F.lit(n_shards))
-        slot = F.col("position") - first_position
-        return positions.select("digest", shard.cast("int").alias("shard"), slot.alias("slot"))
+        slot = (F.col("position") - first_position).alias("slot")
+        return positions.select("digest", "repeat", shard.cast("int").alias("shard"), slot)
 
     return apply_decisions(rows, materialize_job(rows.sparkSession, job))
 
@@ -55,16 +55,17 @@ def write_shards(assigned: DataFrame, path: str) -> None:
 
 
 def _interleave(rows: DataFrame, seed: int) -> DataFrame:
-    """Each row's `digest` and its `position` in the interleaved order."""
+    """Each row's `digest`, its `repeat` and its `position` in the interleaved order."""
     draw = F.xxhash64(F.lit(seed), "digest", "repeat").alias("draw")
-    ranked = number_rows(rows.select("stratum", draw, "digest"), ["stratum", "draw", "digest"], "n")
+    drawn = rows.select("stratum", draw, "digest", "repeat")
+    ranked = number_rows(drawn, drawn.columns, "n")
     strata = materialize(
         ranked.groupBy("stratum").agg(F.min("n").alias("first"), F.count("*").alias("size"))
     )
     # With the same phase for all, sources of one row would all land in the same shard.
     phase = uniform_draw(F.lit(seed), "stratum")
     fraction = ((F.col("n") - F.col("first") + phase) / F.col("size")).alias("fraction")
-    spread = ranked.join(strata, "stratum").select("digest", fraction, "n")
+    spread = ranked.join(strata, "stratum").select("digest", "repeat", fraction, "n")
     return number_rows(spread, ["fraction", "n"], "position")
 
 

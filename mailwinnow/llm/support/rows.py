@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from mailwinnow.functions.columns import column
-from mailwinnow.plans.lookup import LookupTable
-from mailwinnow.plans.scratch import materialize
 
 _HALVES = ["high", "low"]
 
@@ -38,15 +36,17 @@ def digest_of(*values: Column) -> Column:
 def apply_decisions(rows: DataFrame, decisions: DataFrame) -> DataFrame:
     """For each decision, the row with its `digest` and the decision's other columns.
 
-    These replace columns of the same names. `decisions` is stored. The rows are shuffled once, by
-    digest, and a second time only if a digest has so many decisions that it must be split.
+    These replace columns of the same names. `decisions` is stored. If a digest can have several,
+    they keep the `repeat` that `repeat_rows` gave them. The rows are shuffled once, by digest, and
+    a second time only if a digest has so many decisions that it must be split.
     """
     # The join reuses the partitions of the deduplication only if their keys are plain columns.
     wrapped = rows.select(row_digest(rows), F.struct("*").alias("row"))
     distinct = wrapped.select("digest.*", "row").dropDuplicates(_HALVES)
-    added = [name for name in decisions.columns if name != "digest"]
+    added = [name for name in decisions.columns if name not in ("digest", "repeat")]
     kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in added]
-    return _join_in_parts(distinct, decisions.select("digest.*", *added)).select(*kept, *added)
+    keyed = decisions.select("digest.*", "*").drop("digest")
+    return _join_in_parts(distinct, keyed).select(*kept, *added)
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
@@ -71,15 +71,10 @@ def uniform_draw(*values: Column | str) -> Column:
 
 
 def _join_in_parts(distinct: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Join on the digest. One with very many decisions is salted, and its row sent to each part."""
-    sizes = decisions.groupBy("high").agg(F.ceil(F.count("*") / COPIES_PER_PART).alias("n_parts"))
-    hot = LookupTable.store(sizes.where(F.col("n_parts") > 1), "high")
-    if not hot.n_rows:
+    """Join on the digest. The row of one with very many repeats is sent to each of their parts."""
+    repeat = F.col("repeat")
+    if "repeat" not in decisions.columns or not decisions.where(repeat == COPIES_PER_PART).count():
         return distinct.join(decisions, _HALVES)
-    n_parts = F.coalesce("n_parts", F.lit(1))
-    every_part = F.explode(F.sequence(F.lit(0).cast("long"), n_parts - 1))
-    own_part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), n_parts)
-    repeated = hot.attach(distinct, "left").withColumn("part", every_part).drop("n_parts")
-    # The salt is stored, so that a repeated task cannot draw another.
-    salted = materialize(hot.attach(decisions, "left").withColumn("part", own_part))
-    return repeated.join(salted, [*_HALVES, "part"])
+    parted = decisions.withColumn("part", repeat - repeat % COPIES_PER_PART)
+    parts = parted.where(repeat == F.col("part")).select(*_HALVES, "part")
+    return distinct.join(parts, _HALVES).join(parted, [*_HALVES, "part"])
