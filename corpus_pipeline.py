@@ -2,6 +2,9 @@
 
 Each stage takes the session, what its predecessor kept and the folder of the corpus tables. All
 but the last return the columns of `documents`; the last adds `shard` and `slot`.
+
+In every stage, texts of any length are read whole, an empty table stays empty, and further columns
+pass through unchanged whatever their names, except that the last replaces `shard` and `slot`.
 """
 
 from collections.abc import Callable
@@ -20,27 +23,48 @@ from mailwinnow.plans.scratch import RollingScratch, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier, fitted on the corpus's labels, rejects."""
+    """Drop the documents that the classifier, fitted on the corpus's labels, rejects.
+
+    A null text is judged as an empty one, a null `n_chars` is a value of its own, and other nulls
+    do not matter. A score right on the threshold passes, and repeated rows stay or go together.
+    """
     return quality_classifier(spark, sf_dir).keep_accepted(spread(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group linked by a similarity of 0.8 on five-word shingles."""
+    """Keep one document of each group linked by a similarity of 0.8 on five-word shingles.
+
+    The smallest id stays; null ids come last and a hash of the row decides between equal ones. A
+    repeated row stays once. Texts that are null or have no words are linked with nothing and stay.
+    """
     return JaccardJoin(shingle_words=5, threshold=0.8).keep_one_per_group(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark passages."""
+    """Drop the documents of which a twentieth or more is benchmark passages.
+
+    Null and empty texts are clean, other nulls do not matter, and repeated rows stay or go
+    together.
+    """
     return Decontaminator(read_corpus_table(spark, sf_dir, "benchmark")).keep_clean(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until the words of each source match its weight."""
+    """Repeat or leave out documents until the words of each source match its weight.
+
+    Null is a source of its own and takes the last turn of the weights. A text that is null or has
+    no words adds nothing to a mix and is left out. Repeated rows count each, and seeded hashes of
+    the rows decide between documents with equal claims.
+    """
     return Mixture(cycled_weights(docs, SOURCE_WEIGHTS)).apply(docs, word_count("text"))
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a shard and a slot, so that each shard holds the mixture."""
+    """Give every row a shard and a slot, so that each shard holds the mixture.
+
+    Null is a source of its own. Rows with other nulls or empty texts are placed like any other,
+    repeated rows get a place each, and equal fractional ranks go by the order of their sources.
+    """
     return assign_shards(docs, N_SHARDS)
 
 
