@@ -1,16 +1,21 @@
 """Ready-made reports over the whole tables of a corpus, as functions of a session and a folder."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailwinnow.functions.columns import or_empty
+from mailwinnow.llm.collocations import find_collocations
 from mailwinnow.llm.decontamination import Decontaminator
 from mailwinnow.llm.embedding_dedup import near_duplicate_groups
+from mailwinnow.llm.fill_in_middle import FillInMiddle
 from mailwinnow.llm.html_text import BlockRules, default_stop_words
 from mailwinnow.llm.jaccard_join import JaccardJoin
 from mailwinnow.llm.language_id import LanguageIdentifier
 from mailwinnow.llm.language_model import score_texts
 from mailwinnow.llm.mixing import Mixture, cycled_weights, word_count
+from mailwinnow.llm.packing import Packer
 from mailwinnow.llm.personal_data import PATTERNS, find_personal_data
 from mailwinnow.llm.quality import QualityClassifier
 from mailwinnow.llm.sharding import assign_shards
@@ -21,6 +26,7 @@ from mailwinnow.plans.scratch import materialize
 
 N_SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
+TOKENIZER_NAME = "word_bpe_49k.json"
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,6 +156,46 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 tightest phrases of each language, among those that occur 100 times there.
+
+    `a` counts the phrase, `l` and `r` the parts of its loosest cut, and `n` the language's words.
+    """
+    found = find_collocations(_columns(spark, folder, "documents", "text", "lang"))
+    return found.toDF("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle, and its digests rearranged and restored."""
+    infilling = FillInMiddle()
+    return infilling.apply(_columns(spark, folder, "documents", "doc_id", "text")).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restore(), 256).alias("restored_sha256"),
+    )
+
+
+def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """A manifest of sequences of 4,096 tokens: the place and the checksum of every piece.
+
+    `tokenizers` is the folder of the tokenizer, by default the one that `TOKENIZER_DIR` names.
+    """
+    packer = Packer(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME))
+    return packer.pieces(_columns(spark, folder, "documents", "doc_id", "text")).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
 def _columns(spark: SparkSession, folder: str, table: str, *names: str) -> DataFrame:
     return spread(read_corpus_table(spark, folder, table).select(*names))
 

@@ -27,8 +27,10 @@ def stored(folder, name):
     [
         (queries.similar_documents, queries_sql.SIMILAR_DOCUMENTS),
         (queries.benchmark_overlap, queries_sql.BENCHMARK_OVERLAP),
+        (queries.language_collocations, queries_sql.LANGUAGE_COLLOCATIONS),
+        (queries.infilling_examples, queries_sql.INFILLING_EXAMPLES),
     ],
-    ids=["similar_documents", "benchmark_overlap"],
+    ids=["similar_documents", "benchmark_overlap", "language_collocations", "infilling_examples"],
 )
 def test_exact_reports_equal_their_sql(spark, medium_tables, query, sql):
     with duckdb.connect() as connection:
