@@ -1,20 +1,19 @@
 """Bring per-feature values to cached blocks of rows, and add up what the blocks send back.
 
 A block is a pair of the features that it uses and its data. Some state is kept about the features,
-and each pass consists of three functions:
+and each block has a memory. A `Pass` says what happens to them.
 
-- `send(state)` gives a matrix with a column per feature;
-- `work(data, matrix)` sees the columns of its own features. It returns a list of small arrays and
-  a matrix with the same columns;
-- `receive(state, matrix)` gets the sum of those matrices and gives the next state.
-
-The first state is the number of features. These are RDDs, as in MLlib's own solvers, because a
-block is decoded once and then visited dozens of times.
+These are RDDs, as in MLlib's own solvers, because a block is decoded once and then visited dozens
+of times. All that a pass changes is written to shared storage every few passes, so a lost executor
+repeats those passes at most.
 """
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
-from typing import Any
+from functools import partial, reduce
+from itertools import chain, cycle
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,186 +23,272 @@ from pyspark.sql import DataFrame, SparkSession
 from mailwinnow.plans.scratch import RollingScratch
 
 _WEIGHTS = "index bigint, weights array<double>"
-_PASSES_PER_CHECKPOINT = 8
+_PASSES_PER_CHECKPOINT = 10
 
+# RDDs with the same partitions are read side by side, and these tell their items apart.
+_MESSAGE, _MEMORY, _FIXED = range(3)
 
-class BroadcastExchange:
-    """For features that are few enough: their values are broadcast and summed up in a tree."""
+Totals = list[np.ndarray]
 
-    def __init__(self, spark: SparkSession, blocks: RDD, n_features: int):
-        self._spark = spark
-        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        self._state: Any = n_features
 
-    def run(self, send: Callable, work: Callable, receive: Callable) -> list[np.ndarray]:
-        """Make one pass and return the sums of the small arrays."""
-        sent = self._spark.sparkContext.broadcast(send(self._state))
+class Pass(NamedTuple):
+    """The steps of one pass. All matrices have a column per feature."""
+
+    send: Callable[[Any], np.ndarray]
+    """From the state, which is at first the number of features, to a matrix."""
+    work: Callable[[Any, Any, np.ndarray], tuple[Any, Totals, np.ndarray]]
+    """From a block's data, its memory and its columns to its next memory, totals and a matrix."""
+    n_sums: int
+    """The number of rows in that matrix."""
+    receive: Callable[[Any, np.ndarray], tuple[Any, Totals]]
+    """From the state and the sum of those matrices to the next state and totals."""
 
-        def visit(blocks: Iterator[tuple]) -> Iterator[list[np.ndarray]]:
-            small, sums = [], np.zeros(sent.value.shape, np.float32)
-            for features, data in blocks:
-                arrays, matrix = work(data, sent.value[:, features])
-                small = _add(small, arrays)
-                sums[:, features] += matrix
-            yield [sums, *small] if small else []
 
-        sums, *small = _tree_sum(self._blocks.mapPartitions(visit))
-        sent.destroy()
-        self._state = receive(self._state, sums)
-        return small
+class Exchange(ABC):
+    """Blocks that stay where they are, with their memories."""
+
+    def __init__(self, spark: SparkSession, encoded: RDD, decode: Callable):
+        self._spark, self._n_tasks = spark, encoded.getNumPartitions()
+        numbered = encoded.mapPartitionsWithIndex(
+            lambda task, blocks: ((task, block) for block in enumerate(blocks))
+        )
+        self._blocks = _cached(
+            numbered.partitionBy(self._n_tasks).mapValues(
+                lambda block: (_FIXED, (block[0], *decode(block[1])))
+            )
+        )
+        self._memories = _Evolving(spark)
 
-    def total(self, measure: Callable) -> list[np.ndarray]:
-        """The arrays that `measure` takes from the state."""
-        return measure(self._state)
+    @abstractmethod
+    def run(self, steps: Pass) -> tuple[Totals, Totals]:
+        """Make one pass, and return the summed totals of the blocks and of the state."""
 
+    @abstractmethod
     def feature_table(self, send: Callable) -> DataFrame:
         """The columns that `send` gives, as rows of `index` and `weights`."""
-        matrix = send(self._state)
-        weights = pa.FixedSizeListArray.from_arrays(matrix.T.ravel(), len(matrix))
-        columns = [np.arange(len(weights)), weights.cast(pa.list_(pa.float64()))]
-        return self._spark.createDataFrame(pa.table(columns, ["index", "weights"]))
 
     def row_table(self, send: Callable, emit: Callable) -> DataFrame:
         """The rows of `index` and `weights` that `emit(data, matrix)` gives for each block."""
-        sent = self._spark.sparkContext.broadcast(send(self._state))
-        rows = self._blocks.flatMap(lambda block: emit(block[1], sent.value[:, block[0]]))
-        return self._spark.createDataFrame(rows, _WEIGHTS, verifySchema=False)
+
+        def rows(task, features, matrix, memories, blocks) -> Iterator[tuple]:
+            for _, own, data in blocks:
+                yield from emit(data, matrix[:, features.searchsorted(own)])
+
+        return self._spark.createDataFrame(self._visit(send, rows), _WEIGHTS, verifySchema=False)
 
     def close(self) -> None:
-        """Release the cached blocks."""
+        """Release what is cached."""
         self._blocks.unpersist()
+        self._memories.close()
 
+    @abstractmethod
+    def _deliver(self, send: Callable) -> tuple[list[RDD], Callable]:
+        """Any messages for the tasks, and a function from a task's to its features and columns."""
 
-class ShuffleExchange:
-    """For any number of features: their state is dealt into shards, which are joined to the blocks.
+    def _visit(self, send: Callable, visit: Callable) -> RDD:
+        """Call `visit(task, features, matrix, memories, blocks)` in each task that has blocks."""
+        messages, unpack = self._deliver(send)
 
-    The blocks stay where they are. A pass shuffles one column for each block and feature that it
-    uses, so a feature in every row weighs no more than once per block. The state stays cached in
-    its shards too, and every few passes it is written to shared storage, which cuts its lineage.
-    """
+        def run(task: int, items: Iterator[tuple]) -> Iterator:
+            received, memories = [], {}
+            for _, (kind, value, *_) in items:
+                if kind == _FIXED:
+                    blocks = chain([value], (block for _, (_, block) in items))
+                    yield from visit(task, *unpack(received), memories, blocks)
+                elif kind == _MEMORY:
+                    memories = value
+                else:
+                    received.append(value)
 
-    def __init__(self, spark: SparkSession, blocks: RDD, n_features: int, shard_size: int):
-        self._spark = spark
-        self._n_shards = n_shards = math.ceil(n_features / shard_size)
-        self._scratch, self._n_passes = RollingScratch(spark), 0
-        self._blocks = (
-            blocks.mapPartitionsWithIndex(
-                lambda part, items: (((part, place), item) for place, item in enumerate(items))
-            )
-            .partitionBy(blocks.getNumPartitions())
-            .persist(StorageLevel.MEMORY_AND_DISK)
-        )
+        together = reduce(RDD.union, [*messages, *self._memories.current, self._blocks])
+        return together.mapPartitionsWithIndex(run, preservesPartitioning=True)
 
-        def routes(item: tuple) -> Iterator[tuple]:
-            block, (features, _) = item
-            for shard, places in _by_shard(features, n_shards):
-                yield shard, (block, features[places] // n_shards)
 
-        self._routes = (
-            self._blocks.flatMap(routes).partitionBy(n_shards).persist(StorageLevel.MEMORY_AND_DISK)
-        )
-        self._state = (
-            spark.sparkContext.range(n_shards, numSlices=n_shards)
-            .map(lambda shard: (shard, len(range(shard, n_features, n_shards))))
-            .partitionBy(n_shards)
+class BroadcastExchange(Exchange):
+    """For features that are few enough: their values are broadcast and summed up in a tree."""
+
+    def __init__(self, spark: SparkSession, encoded: RDD, decode: Callable, n_features: int):
+        super().__init__(spark, encoded, decode)
+        self._state: Any = n_features
+        self._broadcasts = []
+
+    def run(self, steps: Pass) -> tuple[Totals, Totals]:
+        results = _cached(self._visit(steps.send, partial(_work, steps)))
+        sums, *block_totals = _tree_sum(results.values().map(lambda item: [item[-1], *item[2]]))
+        if self._memories.advance(results):
+            self._destroy_broadcasts()
+        self._state, state_totals = steps.receive(self._state, sums)
+        return block_totals, state_totals
+
+    def feature_table(self, send: Callable) -> DataFrame:
+        matrix = send(self._state)
+        weights = pa.FixedSizeListArray.from_arrays(matrix.T.ravel(), len(matrix))
+        columns = [np.arange(len(weights)), weights.cast(pa.list_(pa.float64()))]
+        return self._spark.createDataFrame(pa.table(columns, ["index", "weights"]))
+
+    def close(self) -> None:
+        super().close()
+        self._destroy_broadcasts()
+
+    def _deliver(self, send: Callable) -> tuple[list[RDD], Callable]:
+        for earlier in self._broadcasts[-1:]:
+            earlier.unpersist()
+        self._broadcasts.append(sent := self._spark.sparkContext.broadcast(send(self._state)))
+        return [], lambda _: (np.arange(sent.value.shape[1]), sent.value)
+
+    def _destroy_broadcasts(self) -> None:
+        while self._broadcasts:
+            self._broadcasts.pop().destroy()
+
+
+class ShuffleExchange(Exchange):
+    """For any number of features: their state is dealt into shards, which write to the tasks.
+
+    A pass is one job. It shuffles one column for each task and feature that it uses, so a feature
+    in every row weighs no more than once per task.
+    """
+
+    def __init__(
+        self, spark: SparkSession, encoded: RDD, decode: Callable, n_features: int, shard_size: int
+    ):
+        super().__init__(spark, encoded, decode)
+        self._n_features = n_features
+        self._n_shards = n_shards = max(math.ceil(n_features / shard_size), self._n_tasks // 16)
+
+        def routes(task: int, blocks: Iterator[tuple]) -> Iterator[tuple]:
+            used = reduce(np.union1d, (block[1] for _, (_, block) in blocks), np.zeros(1, np.int64))
+            for shard, places in _by_shard(used, n_shards):
+                yield shard, (task, used[places])
+
+        by_shard = self._blocks.mapPartitionsWithIndex(routes).partitionBy(n_shards)
+        self._routes = _cached(by_shard.mapValues(lambda route: (_FIXED, route)))
+        sizes = spark.sparkContext.range(n_shards, numSlices=n_shards).map(
+            lambda shard: (shard, (_MEMORY, len(range(shard, n_features, n_shards))))
         )
+        self._state = _Evolving(spark, sizes.partitionBy(n_shards))
 
-    def run(self, send: Callable, work: Callable, receive: Callable) -> list[np.ndarray]:
-        """Make one pass and return the sums of the small arrays."""
-        n_shards, state = self._n_shards, self._state
-        sent = state.mapValues(send)
-        n_rows, width = sent.values().map(np.shape).max()
+    def run(self, steps: Pass) -> tuple[Totals, Totals]:
+        n_shards, n_features = self._n_shards, self._n_features
 
         def reply(result: tuple) -> Iterator[tuple]:
-            features, _, matrix = result
+            task, (_, _, totals, features, sums) = result
+            yield task % n_shards, (totals, features[:0], sums[:, :0])
             for shard, places in _by_shard(features, n_shards):
-                yield shard, (features[places] // n_shards, matrix[:, places].astype(np.float32))
-
-        def gather(replies: Iterator[tuple]) -> Iterator[tuple]:
-            sums = {}
-            for shard, (columns, matrix) in replies:
-                if shard not in sums:
-                    sums[shard] = np.zeros((n_rows, width))
-                sums[shard][:, columns] += matrix
-            return iter(sums.items())
-
-        def update(item: tuple) -> Any:
-            old, sums = item
-            blank = np.zeros_like(send(old))
-            return receive(old, blank if sums is None else sums[:, : blank.shape[1]])
-
-        results = self._deliver(sent).map(lambda block: (block[0], *work(*block[1:])))
-        results.persist(StorageLevel.MEMORY_AND_DISK)
-        small = _tree_sum(results.map(lambda result: result[1]))
-        sums = results.flatMap(reply).partitionBy(n_shards).mapPartitions(gather, True)
-        updated = state.leftOuterJoin(sums, n_shards).mapValues(update)
-        self._n_passes += 1
-        if self._n_passes % _PASSES_PER_CHECKPOINT == 0:
-            path = self._scratch.replace(updated.saveAsPickleFile)
-            updated = self._spark.sparkContext.pickleFile(path, n_shards)
-        self._state = updated.partitionBy(n_shards).persist(StorageLevel.MEMORY_AND_DISK)
-        self._state.count()
-        state.unpersist()
-        results.unpersist()
-        return small
-
-    def total(self, measure: Callable) -> list[np.ndarray]:
-        """The arrays that `measure` takes from each shard's state, added up."""
-        return _tree_sum(self._state.values().map(measure))
+                yield shard, ([], features[places] // n_shards, sums[:, places])
+
+        def update(items: Iterator[tuple]) -> Iterator[tuple]:
+            shard, (_, state, *_) = next(items)
+            sums = np.zeros((steps.n_sums, len(range(shard, n_features, n_shards))), np.float32)
+            block_totals = []
+            for _, (totals, columns, matrix) in items:
+                block_totals = _add(block_totals, totals)
+                sums[:, columns] += matrix
+            state, state_totals = steps.receive(state, sums)
+            yield shard, (_MEMORY, state, [block_totals, state_totals])
+
+        results = _cached(self._visit(steps.send, partial(_work, steps)))
+        replies = results.flatMap(reply).partitionBy(n_shards)
+        updated = _cached(self._shards.union(replies).mapPartitions(update, True))
+        block_totals, state_totals = _tree_sum(updated.values().map(lambda item: item[2]))
+        self._memories.advance(results)
+        self._state.advance(updated)
+        return block_totals, state_totals
 
     def feature_table(self, send: Callable) -> DataFrame:
-        """The columns that `send` gives, as rows of `index` and `weights`."""
         n_shards = self._n_shards
 
         def rows(item: tuple) -> Iterator[tuple]:
-            shard, state = item
+            shard, (_, state, *_) = item
             for place, weights in enumerate(send(state).T):
                 yield shard + place * n_shards, weights.tolist()
 
-        return self._spark.createDataFrame(self._state.flatMap(rows), _WEIGHTS, verifySchema=False)
-
-    def row_table(self, send: Callable, emit: Callable) -> DataFrame:
-        """The rows of `index` and `weights` that `emit(data, matrix)` gives for each block."""
-        rows = self._deliver(self._state.mapValues(send)).flatMap(lambda block: emit(*block[1:]))
-        return self._spark.createDataFrame(rows, _WEIGHTS, verifySchema=False)
+        return self._spark.createDataFrame(self._shards.flatMap(rows), _WEIGHTS, verifySchema=False)
 
     def close(self) -> None:
-        """Release the cached blocks."""
-        self._blocks.unpersist()
+        super().close()
         self._routes.unpersist()
-        self._state.unpersist()
+        self._state.close()
+
+    @property
+    def _shards(self) -> RDD:
+        return self._state.current[0]
+
+    def _deliver(self, send: Callable) -> tuple[list[RDD], Callable]:
+        n_shards = self._n_shards
+
+        def write(items: Iterator[tuple]) -> Iterator[tuple]:
+            _, (_, state, *_) = next(items)
+            matrix = send(state)
+            for _, (_, (task, features)) in items:
+                yield task, (_MESSAGE, (features, matrix[:, features // n_shards]))
+
+        def unpack(received: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+            features, matrix = map(np.hstack, zip(*received))
+            order = np.argsort(features)
+            return features[order], matrix[:, order]
+
+        messages = self._shards.union(self._routes).mapPartitions(write)
+        return [messages.partitionBy(self._n_tasks)], unpack
+
+
+class _Evolving:
+    """An RDD with an item per partition, which each pass replaces. `current` holds it, if any."""
+
+    def __init__(self, spark: SparkSession, *first: RDD):
+        self._context, self._n_passes = spark.sparkContext, 0
+        # A checkpoint outlives the next one, since others may be written from the same lineage.
+        self._scratches = cycle([RollingScratch(spark), RollingScratch(spark)])
+        self.current = list(first)
+
+    def advance(self, computed: RDD) -> bool:
+        """Go on with a cached RDD, and tell whether its lineage was cut."""
+        self._n_passes += 1
+        is_due = self._n_passes % _PASSES_PER_CHECKPOINT == 0
+        self.close()
+        if is_due:
+            n_parts, lasting = computed.getNumPartitions(), computed.mapValues(lambda item: item[:2])
+            path = next(self._scratches).replace(lasting.saveAsPickleFile)
+            computed.unpersist()
+            computed = self._context.pickleFile(path, n_parts).partitionBy(n_parts)
+        self.current = [computed]
+        return is_due
+
+    def close(self) -> None:
+        for rdd in self.current:
+            rdd.unpersist()
 
-    def _deliver(self, sent: RDD) -> RDD:
-        """Each block's features and data, with their columns of the shards' matrices."""
-        n_shards, n_parts = self._n_shards, self._blocks.getNumPartitions()
 
-        def pick(item: tuple) -> tuple:
-            shard, ((block, columns), matrix) = item
-            return block, (shard, matrix[:, columns])
+def _work(
+    steps: Pass, task: int, features: np.ndarray, sent: np.ndarray, memories: dict, blocks: Iterator
+) -> Iterator[tuple]:
+    totals, sums = [], np.zeros((steps.n_sums, len(features)), np.float32)
+    for number, own, data in blocks:
+        places = features.searchsorted(own)
+        memories[number], more, matrix = steps.work(data, memories.get(number), sent[:, places])
+        totals = _add(totals, more)
+        sums[:, places] += matrix
+    yield task, (_MEMORY, memories, totals, features, sums)
 
-        def assemble(item: tuple) -> tuple:
-            ((features, data),), deliveries = item
-            parts = dict(deliveries)
-            shards, places = zip(*_by_shard(features, n_shards))
-            side_by_side = np.hstack([parts[shard] for shard in shards])
-            return features, data, side_by_side[:, np.argsort(np.concatenate(places))]
 
-        picked = self._routes.join(sent.partitionBy(n_shards), n_shards).map(pick)
-        return self._blocks.cogroup(picked.partitionBy(n_parts), n_parts).values().map(assemble)
+def _cached(rdd: RDD) -> RDD:
+    return rdd.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _by_shard(features: np.ndarray, n_shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that holds some of the features, with their places; at least one shard."""
+    """Each shard that holds some of the features, with their places."""
     order = np.argsort(features % n_shards, kind="stable")
     shards, starts = np.unique(features[order] % n_shards, return_index=True)
-    return zip(shards.tolist() or [0], np.split(order, starts[1:]))
+    return zip(shards.tolist(), np.split(order, starts[1:]))
 
 
-def _add(left: list[np.ndarray], right: list[np.ndarray]) -> list[np.ndarray]:
-    return [a + b for a, b in zip(left, right, strict=True)] if left and right else left or right
+def _add(left: list | np.ndarray, right: list | np.ndarray) -> list | np.ndarray:
+    """Add arrays, or nested lists of them. An empty list is zero."""
+    if not isinstance(left, list):
+        return left + right
+    return list(map(_add, left, right)) if left and right else left or right
 
 
-def _tree_sum(arrays: RDD) -> list[np.ndarray]:
+def _tree_sum(arrays: RDD) -> list:
     """Add up lists of arrays so that no process receives more than about 16 of them."""
     depth = math.ceil(math.log(arrays.getNumPartitions(), 16))
     return arrays.treeReduce(_add, depth) if depth > 1 else arrays.reduce(_add)

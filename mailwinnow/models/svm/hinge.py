@@ -1,5 +1,11 @@
-"""What a task computes for one block of training rows, and what is kept for some of the weights."""
+"""Dual coordinate ascent on one block of training rows: the work between two exchanges.
 
+Each row pulls on the weights with a force, its dual variable. Given where the weights are heading
+and how far each gives way to a pull, a block adjusts its forces over several epochs, a few hundred
+rows at a time. Vectors hold the block's own features first and the dense ones last.
+"""
+
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -7,25 +13,27 @@ import numpy as np
 from mailwinnow.models.svm.kernels import Lifted
 from mailwinnow.models.svm.sparse import SparseRows
 
-# Only rows near the margin add curvature. The guess affects the number of passes, not the result.
-_SHARE_ON_MARGIN = 0.2
+MAX_EPOCHS = 6
+_BATCH_ROWS = 384
+
+# A block stops once an epoch adds no more than this share to what it has gained in the pass.
+_LAST_GAIN = 0.02
 
 
-class Trial(NamedTuple):
-    """A point at which to evaluate one fit, apart from its sparse weights."""
+class Problem(NamedTuple):
+    """A place among the kernel maps, and the cost of a margin violation."""
 
     kernel: int
     c: float
-    smoothing: float
-    dense: np.ndarray
 
 
-class Block(NamedTuple):
-    """Distinct training vectors with their fingerprints and their features per kernel.
+class Batch(NamedTuple):
+    """Distinct training vectors that take a step together.
 
     `copies` of a vector have the label that `signs` gives, and no more, `opposed`, have the other.
     """
 
+    features: np.ndarray
     rows: SparseRows
     lifted: list[Lifted]
     fingerprints: np.ndarray
@@ -33,95 +41,146 @@ class Block(NamedTuple):
     copies: np.ndarray
     opposed: np.ndarray
 
-    def curvatures(self, kernel: int, c: float) -> tuple[np.ndarray, np.ndarray]:
-        """A guess at the loss's second derivative along each dense and each sparse weight."""
-        scale, dense, private = self.lifted[kernel]
-        per_row = _SHARE_ON_MARGIN / np.maximum(4 / (c * np.sqrt(self.copies)), private)
-        squared = self.rows._replace(values=self.rows.values**2)
-        return per_row @ dense**2, squared.weighted_sum(per_row * scale**2)
-
-    def losses(self, trial: Trial, sparse: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The loss's negative gradients, dense and sparse. The totals of `_pulls` come first."""
-        lifted = self.lifted[trial.kernel]
-        pulls, totals = self._pulls(trial, sparse)
-        dense = pulls.astype(np.float32) @ lifted.dense
-        return np.append(totals, dense), self.rows.weighted_sum(pulls * lifted.scale)
-
-    def private_terms(self, trial: Trial, sparse: np.ndarray) -> np.ndarray:
-        """What each vector's private feature adds to its decision."""
-        return self._pulls(trial, sparse)[0] * self.lifted[trial.kernel].private
 
-    def _pulls(self, trial: Trial, sparse: np.ndarray) -> tuple[np.ndarray, list[float]]:
-        """Each row's signed dual variable; and the smoothed loss, true loss and smoothing gap.
+class Block(NamedTuple):
+    """Batches over `n_features` sparse features."""
 
-        A row that falls short of the margin by u costs the greatest a*u - private*a^2/2 over
-        forces a from 0 to c*copies: the hinge loss with its private feature solved for. Opposed
-        copies shift that range down, until the row is past their margin and they let go.
+    n_features: int
+    batches: list[Batch]
 
-        Smoothing draws the force towards the middle of a span. The span grows far slower than the
-        copies, since a large campaign seldom needs its full force and would act as a stiff wall.
+    @classmethod
+    def of(cls, rows: SparseRows, lifted: list[Lifted], *labels: np.ndarray) -> "Block":
+        """Cut rows with compact columns into batches. `labels` are the last fields of `Batch`."""
+        batches = []
+        for start, stop in pairwise([*range(0, len(rows.sizes), _BATCH_ROWS), len(rows.sizes)]):
+            own = [Lifted(*(part[start:stop] for part in features)) for features in lifted]
+            entries = rows.between(start, stop).compact()
+            batches.append(Batch(*entries, own, *(label[start:stop] for label in labels)))
+        return cls(rows.columns.max(initial=-1) + 1, batches)
+
+    def masses(self, problem: Problem) -> np.ndarray:
+        """How strongly the rows resist a change of each weight."""
+        hinges = self._hinges(problem)
+        masses = np.full(self.n_features + hinges[0].n_dense, 1e-30)
+        for hinge in hinges:
+            masses[hinge.places] += hinge.masses()
+        return masses
+
+    def ascend(
+        self, problem: Problem, forces: list[np.ndarray] | None, offer: np.ndarray, seed: int
+    ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        """Better forces, their pull on the weights, and the totals that `lower_bound` needs.
+
+        `offer` holds the weights to judge, those to start from, and each one's give.
         """
-        scale, dense, private = self.lifted[trial.kernel]
-        decisions = scale * self.rows.dot(sparse) + dense @ trial.dense.astype(np.float32)
-        shortfall = 1 - self.signs * decisions
-        own, against = trial.c * self.copies, trial.c * self.opposed
+        judged, weights, give = offer.astype(float)
+        hinges = self._hinges(problem)
+        forces = list(forces or (np.zeros(len(batch.signs)) for batch in self.batches))
+        row_gives = [hinge.row_gives(give) for hinge in hinges]
+        random, gains = np.random.default_rng(seed), []
+        while len(gains) < MAX_EPOCHS and not (gains and gains[-1] <= _LAST_GAIN * sum(gains)):
+            gains.append(0.0)
+            for n in random.permutation(len(hinges)):
+                forces[n], gain = hinges[n].step(forces[n], weights, give, row_gives[n])
+                gains[-1] += gain
+        pull = np.zeros(len(weights))
+        for hinge, own in zip(hinges, forces):
+            pull[hinge.places] += hinge.pull(own)
+        return forces, pull, sum(hinge.totals(own, judged) for hinge, own in zip(hinges, forces))
+
+    def private_terms(self, problem: Problem, weights: np.ndarray) -> np.ndarray:
+        """What each vector's private feature adds to its decision."""
+        return np.concatenate([hinge.private_terms(weights) for hinge in self._hinges(problem)])
 
-        def best_force(push: np.ndarray, give: np.ndarray) -> tuple[np.ndarray, float]:
-            released = np.clip((push - 2) / give - (own - against), 0, against)
-            force = np.clip(push / give, -against, own - against) + released
-            return force, force @ (shortfall - private * force / 2) + 2 * np.sum(against - released)
+    def fingerprints(self) -> np.ndarray:
+        """The fingerprint of each vector."""
+        return np.concatenate([batch.fingerprints for batch in self.batches])
 
-        span = trial.c * np.cbrt(self.copies)
-        softness = np.maximum(trial.smoothing / span - private, 0)
-        middle = span * (0.5 - against / own)
-        force, cost = best_force(shortfall + softness * middle, private + softness)
-        _, true_loss = best_force(shortfall, np.maximum(private, 1e-100))
-        smoothed = cost + softness @ (span**2 / 4 - (force - middle) ** 2) / 2
-        return force * self.signs, [smoothed, true_loss, true_loss - cost]
+    def _hinges(self, problem: Problem) -> list["_Hinges"]:
+        return [_Hinges(batch, problem) for batch in self.batches]
 
 
-class Coordinates(NamedTuple):
-    """Some of a fit's weights: their part of the solver's basis, in units of even curvature."""
+class _Hinges:
+    """The losses of a batch under one problem.
 
-    units: np.ndarray
-    penalised: np.ndarray | float
-    basis: tuple[np.ndarray, ...] = ()
+    A row that falls short of the margin by u costs the greatest a*u - private*a^2/2 over forces a
+    from 0 to c*copies: the hinge loss with its private feature solved for. Opposed copies shift
+    that range down, until the row is past their margin and they let go.
+    """
 
-    @classmethod
-    def start(cls, curvatures: np.ndarray, ends_in_intercept: bool = False) -> "Coordinates":
-        """Coordinates with an empty basis. An intercept is not penalised."""
-        size = len(curvatures)
-        penalised = np.arange(size) < size - 1 if ends_in_intercept else 1.0
-        return cls(1 / np.sqrt(1 + curvatures.astype(float)), penalised)
-
-    def weights_for(self, new_basis: np.ndarray) -> np.ndarray:
-        """The weights at the point that a request asks about."""
-        return self.units * self._combine(new_basis[-1])
-
-    def advance(self, new_basis: np.ndarray, pull: np.ndarray) -> "Coordinates":
-        """Change to a request's basis and append the gradient, given the loss's negative one."""
-        *others, point = map(self._combine, new_basis)
-        gradient = self.units * (self.penalised * self.units * point - pull)
-        return self._replace(basis=(*others, point, gradient))
-
-    def at_rest(self) -> "Coordinates":
-        """These coordinates without the memory that only a running solver needs."""
-        return self._replace(basis=self.basis[-2:])
-
-    def weights(self) -> np.ndarray:
-        """The weights at the point that was evaluated last."""
-        return self.units * self.basis[-2]
-
-    def totals(self) -> np.ndarray:
-        """The penalty on these weights, then the product of each basis vector with the last."""
-        penalty = np.sum(self.penalised * self.weights() ** 2) / 2
-        return np.array([penalty, *(np.einsum("i,i", one, self.basis[-1]) for one in self.basis)])
-
-    def _combine(self, coefficients: np.ndarray) -> np.ndarray:
-        (used,) = coefficients.nonzero()
-        if len(used) == 1 and coefficients[used[0]] == 1:
-            return self.basis[used[0]]
-        total = np.zeros_like(self.units)
-        for place in used:
-            total += coefficients[place] * self.basis[place]
-        return total
+    def __init__(self, batch: Batch, problem: Problem):
+        self._rows, self._signs = batch.rows, batch.signs
+        self._scale, dense, self._private = batch.lifted[problem.kernel]
+        self._dense, self.n_dense = dense.astype(float), dense.shape[1]
+        self._own, self._against = problem.c * batch.copies, problem.c * batch.opposed
+        self.places = np.append(batch.features, np.arange(-self.n_dense, 0))
+
+    def masses(self) -> np.ndarray:
+        firmness = 1 / (1 / self._own + self._squared_lengths() + self._private)
+        sparse = self._rows.squared().weighted_sum(firmness * self._scale**2)
+        return np.append(sparse, firmness @ self._dense**2)
+
+    def row_gives(self, give: np.ndarray) -> np.ndarray:
+        """How far each row's own force moves its decision."""
+        sparse = self._scale**2 * self._rows.squared().dot(give.take(self.places))
+        return sparse + self._dense**2 @ give[-self.n_dense :]
+
+    def pull(self, forces: np.ndarray) -> np.ndarray:
+        signed = forces * self._signs
+        return np.append(self._rows.weighted_sum(signed * self._scale), signed @ self._dense)
+
+    def step(
+        self, forces: np.ndarray, weights: np.ndarray, give: np.ndarray, row_gives: np.ndarray
+    ) -> tuple[np.ndarray, float]:
+        """Move each force towards what is best for it alone, as far as is best for all together.
+
+        The weights follow in place. Returns the new forces and what the dual objective gained.
+        """
+        shortfalls = self._shortfalls(weights)
+        best = self._best_forces(shortfalls + row_gives * forces, row_gives)
+        change = best - forces
+        rise = change @ (shortfalls - self._private * forces)
+        rise += np.sum(self._opposition(best) - self._opposition(forces))
+        if rise <= 0:
+            return forces, 0.0
+        pull = self.pull(change)
+        move = give.take(self.places) * pull
+        curvature = pull @ move + self._private @ change**2
+        size = rise / max(curvature, rise)
+        weights[self.places] += size * move
+        return forces + size * change, size * (rise - size * curvature / 2)
+
+    def totals(self, forces: np.ndarray, judged: np.ndarray) -> np.ndarray:
+        """The loss of the judged weights and the worth of the forces, then sums by direction.
+
+        For the forces towards ham, and then for those towards spam: their sum, a bound on the
+        length of their pull, and their worth beyond their work along the judged weights.
+        """
+        shortfalls = self._shortfalls(judged)
+        exact = self._best_forces(shortfalls)
+        loss = np.sum(self._worth(exact) - exact * (1 - shortfalls))
+        worth, signed = self._worth(forces), forces * self._signs
+        surplus = worth - 2 * self._against - forces * (1 - shortfalls) + signed * judged[-1]
+        per_row = np.array([abs(forces), abs(forces) * np.sqrt(self._squared_lengths()), surplus])
+        return np.array([loss, worth.sum(), *per_row @ (signed < 0), *per_row @ (signed > 0)])
+
+    def private_terms(self, weights: np.ndarray) -> np.ndarray:
+        return self._best_forces(self._shortfalls(weights)) * self._signs * self._private
+
+    def _shortfalls(self, weights: np.ndarray) -> np.ndarray:
+        sparse = self._scale * self._rows.dot(weights.take(self.places))
+        return 1 - self._signs * (sparse + self._dense @ weights[-self.n_dense :])
+
+    def _best_forces(self, push: np.ndarray, give: np.ndarray | float = 1e-100) -> np.ndarray:
+        give, held = give + self._private, self._own - self._against
+        released = np.clip((push - 2) / give - held, 0, self._against)
+        return np.clip(push / give, -self._against, held) + released
+
+    def _opposition(self, forces: np.ndarray) -> np.ndarray:
+        return 2 * np.minimum(self._against, self._own - forces)
+
+    def _worth(self, forces: np.ndarray) -> np.ndarray:
+        return forces - self._private * forces**2 / 2 + self._opposition(forces)
+
+    def _squared_lengths(self) -> np.ndarray:
+        return self._scale**2 * self._rows.squared_lengths() + np.sum(self._dense[:, :-1] ** 2, 1)

@@ -59,6 +59,9 @@ class Fit(NamedTuple):
     dense: np.ndarray
     """The weights of the landmark features, then the intercept."""
     objective: float
+    lower_bound: float = 0.0
+    """No weights have a smaller objective."""
+    n_passes: int = 0
 
 
 @dataclass(frozen=True)
@@ -113,7 +116,7 @@ class SvmModel:
                 [m.kernel, m.gamma, m.slope, m.whitening.shape, m.whitening.tolist()]
                 for m in self.maps
             ],
-            "fits": [[fit.kernel, fit.dense.tolist(), fit.objective] for fit in self.fits],
+            "fits": [fit._replace(dense=fit.dense.tolist()) for fit in self.fits],
             "fit_of": self.fit_of,
         }
 
@@ -124,7 +127,7 @@ class SvmModel:
             LookupTable.measure(spark.read.parquet(f"{path}/weights"), "index"),
             Landmarks.read_tables(spark, path, values["landmarks"]),
             [KernelMap(*head, np.reshape(data, shape)) for *head, shape, data in values["maps"]],
-            [Fit(kernel, np.array(dense), reached) for kernel, dense, reached in values["fits"]],
+            [Fit(kernel, np.array(dense), *rest) for kernel, dense, *rest in values["fits"]],
             values["fit_of"],
         )
 

@@ -32,6 +32,15 @@ class SparseRows(NamedTuple):
         used, columns = np.unique(self.columns, return_inverse=True)
         return used, self._replace(columns=columns.astype(np.int32))
 
+    def between(self, start: int, stop: int) -> "SparseRows":
+        """Some consecutive rows."""
+        entries = slice(self.sizes[:start].sum(), self.sizes[:stop].sum())
+        return SparseRows(self.sizes[start:stop], self.columns[entries], self.values[entries])
+
+    def squared(self) -> "SparseRows":
+        """These rows with each entry squared."""
+        return self._replace(values=self.values**2)
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """The product of each row with a dense vector."""
         return self._row_sums(weights.take(self.columns) * self.values)

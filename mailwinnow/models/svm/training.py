@@ -1,12 +1,10 @@
 """Fit many SVMs on shared passes over the training rows."""
 
-import logging
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from functools import partial
-from itertools import islice
-from typing import Any, NamedTuple
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +12,13 @@ from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailwinnow.models.svm.exchange import BroadcastExchange, ShuffleExchange
+from mailwinnow.models.svm.exchange import BroadcastExchange, Exchange, ShuffleExchange
 from mailwinnow.models.svm.gamma import GAMMAS, gamma_values
-from mailwinnow.models.svm.hinge import Block, Coordinates, Trial
+from mailwinnow.models.svm.hinge import Block, Problem
 from mailwinnow.models.svm.kernels import KernelMap, lift
 from mailwinnow.models.svm.landmarks import Landmarks
-from mailwinnow.models.svm.lbfgs import Outcome, Request, minimise
 from mailwinnow.models.svm.model import Fit, Svm, SvmModel
+from mailwinnow.models.svm.solver import solve, sparse_weights
 from mailwinnow.models.svm.sparse import SparseRows, fingerprint
 from mailwinnow.operators.labels import LABELS, label_counts, require_both_labels
 from mailwinnow.plans.lookup import LookupTable, broadcast_limit
@@ -29,41 +27,31 @@ from mailwinnow.plans.scratch import materialize_with_totals
 TOLERANCE = 0.015
 
 # Bounds on the sparse entries per task: enough to be worth a task, few enough to stay in memory.
-_MIN_TASK_ENTRIES = 100_000
+_MIN_TASK_ENTRIES = 150_000
 _MAX_TASK_ENTRIES = 20_000_000
 
-_log = logging.getLogger(__name__)
-
-Exchange = BroadcastExchange | ShuffleExchange
-
-
-class _Problem(NamedTuple):
-    kernel: int
-    c: float
-
 
 def fit_svms(
     vectors: DataFrame, n_features: int, candidates: Sequence[Svm], tolerance: float = TOLERANCE
 ) -> SvmModel:
     """Fit each candidate on all rows of `label`, `indices` and `values`.
 
-    Each minimises |w|^2 / 2 + c * (sum of hinge losses) with an unpenalised intercept, to within
-    about `tolerance` of the minimum. Features are not rescaled.
+    Each minimises |w|^2 / 2 + c * (sum of hinge losses) with an unpenalised intercept, until the
+    duality gap proves it within `tolerance` of the minimum. Features are not rescaled.
     """
     spark = vectors.sparkSession
     examples, totals = _distinct_examples(vectors)
     landmarks, maps, wanted = _prepare_kernels(examples, totals["n_rows"], n_features, candidates)
     problems = list(dict.fromkeys(wanted))
     blocks = _blocks(examples, totals["n_entries"], landmarks, maps)
-    exchange, max_running = _choose_exchange(spark, blocks, n_features, len(problems))
+    exchange, max_running = _choose_exchange(spark, *blocks, n_features, len(problems))
     with closing(exchange):
-        trials, objectives = _solve(exchange, problems, tolerance, max_running)
-        weights = exchange.feature_table(_final_weights)
+        fits = solve(exchange, problems, tolerance, max_running)
+        weights = exchange.feature_table(sparse_weights)
         if any(fitted.kernel != "linear" for fitted in maps):
-            private = exchange.row_table(_final_weights, partial(_private_weights, trials))
+            private = exchange.row_table(sparse_weights, partial(_private_weights, problems, fits))
             weights = weights.union(private.dropDuplicates(["index"]))
         stored = LookupTable.store(weights, "index")
-    fits = [Fit(trial.kernel, trial.dense, value) for trial, value in zip(trials, objectives)]
     return SvmModel(stored, landmarks, maps, fits, [problems.index(one) for one in wanted])
 
 
@@ -92,7 +80,7 @@ def _distinct_examples(vectors: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
 
 def _prepare_kernels(
     examples: DataFrame, n_rows: int, n_features: int, candidates: Sequence[Svm]
-) -> tuple[Landmarks, list[KernelMap], list[_Problem]]:
+) -> tuple[Landmarks, list[KernelMap], list[Problem]]:
     """The landmarks, a map for each distinct kernel, and the problem of each candidate."""
     landmarks, gammas = Landmarks.none(), dict.fromkeys(GAMMAS, 0.0)
     if any(svm.kernel != "linear" for svm in candidates):
@@ -109,14 +97,14 @@ def _prepare_kernels(
     # A smaller eigenvalue could not move any decision, even if every row pulled along it.
     negligible = 1e-2 / (n_rows * max(svm.c for svm in candidates))
     maps = [KernelMap.fit(kernel, gamma, landmarks.gram, negligible) for kernel, gamma in kernels]
-    problems = [_Problem(kernels.index(kernel), svm.c) for kernel, svm in zip(wanted, candidates)]
+    problems = [Problem(kernels.index(kernel), svm.c) for kernel, svm in zip(wanted, candidates)]
     return landmarks, maps, problems
 
 
 def _blocks(
     examples: DataFrame, n_entries: int, landmarks: Landmarks, maps: list[KernelMap]
-) -> RDD:
-    """The examples as blocks. Their order is fixed, so a lost one is rebuilt just as it was."""
+) -> tuple[RDD, Callable]:
+    """The examples as encoded blocks, and a decoder. A lost block is rebuilt just as it was."""
     examples, products_of = landmarks.prepare(examples)
     landmark_lengths = np.diag(landmarks.gram)
 
@@ -135,7 +123,7 @@ def _blocks(
         ]
         features, rows = rows.compact()
         labels = (batch[name].to_numpy() for name in ("fingerprint", "sign", "copies", "opposed"))
-        return features, Block(rows, lifted, *labels)
+        return features, Block.of(rows, lifted, *labels)
 
     cores = examples.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(
@@ -143,94 +131,29 @@ def _blocks(
     )
     dealt = examples.repartition(n_tasks, "fingerprint")
     ordered = dealt.sortWithinPartitions("fingerprint", "indices", "values")
-    return ordered.mapInArrow(encode, "schema binary, batch binary").rdd.map(decode)
+    return ordered.mapInArrow(encode, "schema binary, batch binary").rdd, decode
 
 
 def _choose_exchange(
-    spark: SparkSession, blocks: RDD, n_features: int, n_fits: int
+    spark: SparkSession, blocks: RDD, decode: Callable, n_features: int, n_fits: int
 ) -> tuple[Exchange, int]:
     """Broadcast the weights if they are within the limit; also say how many fits may run at once.
 
-    A running solver keeps some twenty vectors, so those fits get only a part of the limit.
+    A running fit sends several vectors, so those fits get only a part of the limit.
     """
     max_weights = max(broadcast_limit(spark) // 8, 1)
     max_running = max_weights // (4 * max(n_features, 1))
     if max_running and n_features * n_fits <= max_weights:
-        return BroadcastExchange(spark, blocks, n_features), max_running
+        return BroadcastExchange(spark, blocks, decode, n_features), max_running
     shard_size = math.ceil(max_weights / (16 * n_fits))
-    return ShuffleExchange(spark, blocks, n_features, shard_size), n_fits
-
-
-def _solve(
-    exchange: Exchange, problems: list[_Problem], tolerance: float, max_running: int
-) -> tuple[list[Trial], list[float]]:
-    """Advance one solver per problem in lockstep. Those that finish make room for others."""
-    curvatures = exchange.run(
-        send=lambda n_features: np.zeros((len(problems), n_features), np.float32),
-        work=lambda block, _: _collate([block.curvatures(*problem) for problem in problems]),
-        receive=lambda _, sums: [Coordinates.start(row) for row in sums],
-    )
-    dense = [Coordinates.start(row, ends_in_intercept=True) for row in curvatures]
-    solvers = [minimise(tolerance) for _ in problems]
-    requests = {fit: next(solver) for fit, solver in enumerate(solvers)}
-    trials, objectives, n_passes = [None] * len(problems), [0.0] * len(problems), 0
-    while requests:
-        n_passes += 1
-        running = dict(islice(requests.items(), max_running))
-        dense, outcomes = _evaluate(exchange, problems, dense, running)
-        for fit, outcome in outcomes.items():
-            try:
-                requests[fit] = solvers[fit].send(outcome)
-            except StopIteration as done:
-                last = requests.pop(fit)
-                trials[fit] = Trial(*problems[fit], last.smoothing, dense[fit].weights())
-                objectives[fit] = float(done.value)
-                _log.info("%s: objective %g after %d passes", problems[fit], done.value, n_passes)
-    return trials, objectives
-
-
-def _evaluate(
-    exchange: Exchange,
-    problems: list[_Problem],
-    dense: list[Coordinates],
-    requests: dict[int, Request],
-) -> tuple[list[Coordinates], dict[int, Outcome]]:
-    """Answer all requests in one pass. The dense weights are few and travel with the tasks."""
-    trials = [
-        Trial(*problems[fit], request.smoothing, dense[fit].weights_for(request.basis))
-        for fit, request in requests.items()
-    ]
+    return ShuffleExchange(spark, blocks, decode, n_features, shard_size), n_fits
 
-    def advance(parts: list[Coordinates], pulls: Sequence[np.ndarray]) -> list[Coordinates]:
-        advanced = [part.at_rest() for part in parts]
-        for (fit, request), pull in zip(requests.items(), pulls):
-            advanced[fit] = parts[fit].advance(request.basis, pull)
-        return advanced
 
-    sums = exchange.run(
-        send=lambda parts: np.array([parts[f].weights_for(r.basis) for f, r in requests.items()]),
-        work=lambda block, sent: _collate(list(map(block.losses, trials, sent))),
-        receive=advance,
-    )
-    dense = advance(dense, [row[3:] for row in sums])
-    sparse_totals = exchange.total(lambda parts: [parts[fit].totals() for fit in requests])
-    outcomes = {}
-    for fit, (smoothed, loss, gap, *_), totals in zip(requests, sums, sparse_totals):
-        penalty, *products = totals + dense[fit].totals()
-        outcomes[fit] = Outcome(penalty + smoothed, penalty + loss, gap, np.array(products))
-    return dense, outcomes
-
-
-def _final_weights(parts: list[Coordinates]) -> np.ndarray:
-    return np.array([part.weights() for part in parts])
-
-
-def _private_weights(trials: list[Trial], block: Block, sent: np.ndarray) -> Iterator[tuple]:
+def _private_weights(
+    problems: list[Problem], fits: list[Fit], block: Block, sent: np.ndarray
+) -> Iterator[tuple]:
     """The fingerprint of each support vector, with the weight of its private feature per fit."""
-    terms = np.column_stack(list(map(block.private_terms, trials, sent)))
+    weights = (np.append(sparse, fit.dense) for sparse, fit in zip(sent, fits))
+    terms = np.column_stack(list(map(block.private_terms, problems, weights)))
     supports = terms.any(axis=1)
-    return zip(block.fingerprints[supports].tolist(), terms[supports].tolist())
-
-
-def _collate(results: list[tuple[np.ndarray, np.ndarray]]) -> tuple[list[np.ndarray], np.ndarray]:
-    return [small for small, _ in results], np.array([sparse for _, sparse in results])
+    return zip(block.fingerprints()[supports].tolist(), terms[supports].tolist())

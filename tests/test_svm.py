@@ -8,7 +8,7 @@ import pytest
 
 from mailwinnow.models.selection import Contest
 from mailwinnow.models.store import load_model, save_model
-from mailwinnow.models.svm import Svm, fit_svms, lbfgs, training
+from mailwinnow.models.svm import Svm, fit_svms, solver
 from mailwinnow.models.text_svm import TextSvm
 from mailwinnow.operators.labels import LABELS
 from mailwinnow.plans.lookup import BROADCAST_LIMIT_SETTING
@@ -77,17 +77,17 @@ def test_losing_the_cached_blocks_does_not_change_a_fit(
     spark, set_conf, monkeypatch, broadcast_limit
 ):
     rows = points(spark, np.random.default_rng(0).normal(size=(12, 2)), LABELS * 6)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
     expected = fit_svms(rows, 2, [Svm()], tolerance=0.1).fits[0].objective
-    evaluate = training._evaluate
+    evaluate = solver._advance
 
     def lose_cache_and_evaluate(*arguments):
         for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached.unpersist(True)
         return evaluate(*arguments)
 
-    monkeypatch.setattr(training, "_evaluate", lose_cache_and_evaluate)
+    monkeypatch.setattr(solver, "_advance", lose_cache_and_evaluate)
     set_conf(BROADCAST_LIMIT_SETTING, broadcast_limit)
-    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
     reached = fit_svms(rows, 2, [Svm()], tolerance=0.1).fits[0].objective
     assert reached == pytest.approx(expected, rel=1e-4)
 
@@ -199,21 +199,23 @@ def test_kernels_hold_with_a_very_wide_campaign_and_with_rare_spam(spark, spam_s
 
 
 def test_a_fit_that_does_not_converge_is_an_error(spark, monkeypatch):
-    monkeypatch.setattr(lbfgs, "MAX_STEPS", 1)
+    monkeypatch.setattr(solver, "MAX_PASSES", 1)
     with pytest.raises(RuntimeError, match="did not converge"):
         fit_svms(points(spark, [[-1], [2]], LABELS), 1, [Svm()])
 
 
-def test_a_step_that_only_goes_up_is_not_taken():
-    """A made-up objective in one dimension that is lowest at 0, whatever its gradient says."""
-    solver, basis = lbfgs.minimise(0.01), np.zeros(0)
-    request = next(solver)
-    with pytest.raises(StopIteration) as done:
-        while True:
-            basis = np.append(request.basis @ basis, 1.0)
-            value = 1.0 + (basis[-2] != 0)
-            request = solver.send(lbfgs.Outcome(value, value, 0.0, basis))
-    assert done.value.value == 1 and basis[-2] == 0
+def test_warm_starts_save_passes_and_the_gap_brackets_the_true_minimum(
+    spark, medium_tables, set_conf
+):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 100)
+    corpus, train = archive(medium_tables), inputs.train_documents(spark, medium_tables)
+    costs = [10, 0.1, 5, 1]
+    along_path = TextSvm([Svm(c) for c in costs]).fit(train).svms.fits
+    (from_zero,) = TextSvm([Svm(10)]).fit(train).svms.fits
+    for c, fit in zip([*costs, 10], [*along_path, from_zero]):
+        _, minimum = corpus.svm(corpus.kernel("linear"), c)
+        assert 0.999 * fit.lower_bound <= minimum <= fit.objective <= 1.015 * fit.lower_bound
+    assert along_path[0].n_passes < from_zero.n_passes <= 45
 
 
 def test_row_features_join_the_vector(spark, tables):
