@@ -1,8 +1,8 @@
 """Word vectors that are trained, stored and used as a table.
 
 MLlib's Word2Vec keeps the whole model in one process and cannot resume training. Here the
-sentences are dealt into shards of bounded size. A join hands every shard the vectors of just its
-own words, the shard trains them, a tree of shuffles by word merges their moves, and this repeats.
+sentences are dealt into shards of bounded size. A tree of joins hands every shard the vectors of
+its own words, the shard trains them, a tree of shuffles merges their moves, and this repeats.
 No task holds more than one shard and nothing is collected, so the vocabulary has no limit.
 
 Averaging the moves would waste all but one shard's work on a rare word, and adding them would
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from mailwinnow.functions.columns import require_columns, tally
 from mailwinnow.models.cbow import Cbow
+from mailwinnow.plans.fan_out import FanOut
 from mailwinnow.plans.lookup import LookupTable
 from mailwinnow.plans.ranking import number_rows
 from mailwinnow.plans.scratch import (
@@ -127,9 +128,9 @@ class Word2Vec:
     """Settings of CBOW training with negative sampling.
 
     As usual in word2vec, a word with more than a share `thinning` of all tokens is skipped at
-    random in each epoch, so that it does not drown out the others. A task merges a word's moves
-    from at most `merge_fan_in` shards. The vectors depend on the sentences and these settings, and
-    not on the order of the rows, their partitions or the number of cores.
+    random in each epoch, so that it does not drown out the others. A node of either tree hands a
+    word to, or merges its moves from, at most `merge_fan_in` others. The vectors depend on the
+    sentences and these settings, and not on the order of the rows, their partitions or the cores.
     """
 
     dimension: int = 100
@@ -181,13 +182,14 @@ class Word2Vec:
 
         def moved(model: DataFrame, words: DataFrame, move: Callable, way: Callable) -> DataFrame:
             model = spark.read.schema(_STATE).parquet(scratch.replace(model.write.parquet))
-            states = words.drop("count").join(model, "word").repartitionById(n_tasks, "shard")
+            states = tree.hand_out(model, words.drop("count")).repartitionById(n_tasks, "shard")
             shards = corpus.groupBy("shard").cogroup(states.groupBy("shard"))
             return self._merge(model, shards.applyInArrow(move, _MOVE), n_shards, way)
 
         try:
             words = corpus.select("shard", F.explode("tokens").alias("word"))
             shard_words = materialize(words.groupBy("shard", "word").count())
+            tree = FanOut.plan(shard_words, "word", n_shards, self.merge_fan_in, n_tasks)
             model = self._first_state(shard_words.repartition(n_tasks, "word"), start)
             if start:
                 stored_words = start.rows.select("word", F.lit(True).alias("is_stored"))

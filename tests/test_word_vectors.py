@@ -7,6 +7,7 @@ import pytest
 from mailwinnow.jobs.embed import embed_csv
 from mailwinnow.models.store import load_model, save_model
 from mailwinnow.models.word2vec import Word2Vec, WordVectors
+from mailwinnow.plans.fan_out import FanOut
 from mailwinnow.queries import embeddings, inputs
 from mailwinnow.sources.tables import read_stop_words
 from tests import brute_force, made_up
@@ -141,3 +142,22 @@ def test_a_new_word_lands_near_the_stored_words_that_it_occurs_with(spark):
     for topic, centre in centres.items():
         new = vectors[f"new-{topic}"]
         assert cosine(new, centre) > 0.6 and np.linalg.norm(new) > 0.25 * np.linalg.norm(centre)
+
+
+def test_no_task_hands_a_common_word_to_all_of_256_shards(spark):
+    needs = spark.range(256).selectExpr(
+        "explode(array('the', concat('w', id % 50), 'unknown')) AS word", "int(id) AS shard"
+    )
+    states = needs.where("word <> 'unknown'").selectExpr("word", "md5(word) AS state").distinct()
+    handed = FanOut.plan(needs, "word", 256, width=4, n_tasks=16).hand_out(states, needs)
+    rows = rows_of(handed.selectExpr("word", "shard", "state", "spark_partition_id()"))
+    assert_same_rows([row[:3] for row in rows], needs.join(states, "word"))
+    assert max(Counter(row[3] for row in rows if row[0] == "the").values()) <= 48
+
+
+def test_the_hand_out_tree_leaves_the_vectors_unchanged(spark, monkeypatch):
+    sentences = sentences_of(spark, [["the", f"w{n % 50}", f"w{n % 7}"] for n in range(512)])
+    settings = Word2Vec(dimension=4, epochs=1, thinning=1, n_shards=256, merge_fan_in=16)
+    by_tree = sorted(rows_of(settings.fit(sentences).rows))
+    monkeypatch.setattr(FanOut, "hand_out", lambda _, rows, needs: needs.join(rows, "word"))
+    assert by_tree == sorted(rows_of(settings.fit(sentences).rows))
