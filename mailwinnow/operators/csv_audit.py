@@ -8,7 +8,7 @@ only by its last record, and one too large to load is refused before any is read
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailwinnow.sources.csv_files import raw_file_name
+from mailwinnow.sources.csv_pieces import PIECE, raw_file_name
 
 # The longest cell, in code points, that an export may hold.
 MAX_CELL_LENGTH = 10 * 2**20
@@ -26,15 +26,15 @@ def record_shapes(spark: SparkSession, scrubbed_folder: str) -> DataFrame:
     `n_cells` is 0 for an empty line, and `n_expected` is the header's. Only a ragged record
     carries its text, in `record`.
     """
-    pieces = spark.read.load(scrubbed_folder, "binaryFile").select("path", "length")
-    if huge := pieces.where(F.col("length") > MAX_AUDITED_BYTES).first():
+    pieces = spark.read.load(scrubbed_folder, "binaryFile")
+    if PIECE not in pieces.columns:
+        pieces = pieces.withColumn(PIECE, F.lit(None).cast("string"))
+    if huge := pieces.where(F.col("length") > MAX_AUDITED_BYTES).select("path").first():
         raise ValueError(f"a record in {huge.path} is too long to audit; is a quote left open?")
-    text = F.when(F.col("value").endswith("\n"), F.col("value")).otherwise(
-        F.concat("value", F.lit("\n"))
-    )
+    text = F.col("value")
     header = F.regexp_extract("value", rf"\A{_RECORD}", 0)
     lines = (
-        spark.read.text(scrubbed_folder, wholetext=True)
+        pieces.withColumn("value", F.col("content").cast("string"))
         .select(raw_file_name().alias("file"), F.size(_cells(header)).alias("n_expected"), "value")
         .select(
             "file",
@@ -54,8 +54,14 @@ def record_shapes(spark: SparkSession, scrubbed_folder: str) -> DataFrame:
     )
 
 
-def audit_report(files: DataFrame, shapes: DataFrame) -> DataFrame:
-    """Sum up `record_shapes` for each listed file, also for those without records."""
+def audit_report(files: DataFrame, totals: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Sum up `record_shapes` for each listed file, also for those without records.
+
+    `totals` is what `scrub_csv_files` returned. Bytes after a file's last line end that scrubbing
+    deletes leave an empty line in the copy, which does not count.
+    """
+    has_debris = F.col("was_open") & (F.col("ending") == F.lit(b"\n"))
+    n_empty_lines = F.greatest(F.col("n_empty_lines") - F.col("n_added"), F.lit(0))
     is_record = F.col("n_cells") > 0
     counts = shapes.groupBy("file").agg(
         F.count_if(is_record).alias("n_records"),
@@ -66,9 +72,11 @@ def audit_report(files: DataFrame, shapes: DataFrame) -> DataFrame:
     )
     is_regular = F.col("n_short") + F.col("n_long") == 0
     return (
-        files.select(F.substring_index("path", "/", -1).alias("file"))
-        .join(counts, "file", "left")
+        files.join(counts, "file", "left")
+        .join(totals.select("file", has_debris.cast("int").alias("n_added")), "file", "left")
         .fillna(0)
+        .withColumn("n_empty_lines", n_empty_lines)
+        .drop("n_added")
         .withColumn("ok", is_regular & (F.col("longest_cell") <= MAX_CELL_LENGTH))
     )
 

@@ -29,6 +29,13 @@ _JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 8 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    "parquet.enable.dictionary": False,
+}
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -83,6 +90,13 @@ def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFram
     return materialize(observed), observation.get
 
 
+def materialize_large_rows(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for rows of many megabytes. Few share a row group, and so a batch."""
+    path = scratch_path(rows.sparkSession)
+    rows.write.options(**_SMALL_ROW_GROUPS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
     """Run a job of several stored steps, keep its result and free all else that it wrote."""
     path = scratch_path(spark)

@@ -7,21 +7,20 @@ from mailwinnow.plans.scratch import scratch_path
 from mailwinnow.queries import inputs
 from mailwinnow.sources import csv_files
 from mailwinnow.sources.exports import as_mail_records, export_id
-from mailwinnow.sources.raw_files import list_files, scrub_files
+from mailwinnow.sources.raw_files import read_raw, scrub_files
 from mailwinnow.sources.tables import small_table
 
 
 def sanitize_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Copy each raw export without NUL bytes and invalid UTF-8, and report what it lost."""
-    files = list_files(spark, inputs.export_folder(spark, sf_dir))
-    report = scrub_files(files, scratch_path(spark, "scrubbed"))
+    report = scrub_files(spark, inputs.export_folder(spark, sf_dir), scratch_path(spark, "copies"))
     return report.select(export_id("file").alias("file_id"), "*").drop("file")
 
 
 def csv_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every record of the raw exports as six text cells, with its `file_id`."""
-    files = list_files(spark, inputs.export_folder(spark, sf_dir))
-    return as_mail_records(csv_files.read_raw_csv(files, with_origin=True))
+    lines = read_raw(spark, inputs.export_folder(spark, sf_dir))
+    return as_mail_records(csv_files.read_raw_csv(lines, with_origin=True))
 
 
 def typed_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -38,10 +37,10 @@ def csv_column_types(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def csv_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Export the archive as CSV that any standard reader accepts, and return it as read back."""
-    folder = scratch_path(spark, "csv")
-    csv_files.replace_csv(csv_files.portable_text(inputs.mails(spark, sf_dir)), folder)
-    return csv_files.apply_types(csv_files.read_csv(spark, folder), {"mail_id": "bigint"})
+    """Export the archive as standard CSV named `exported_mails`, and return it as read back."""
+    mails = csv_files.portable_text(inputs.mails(spark, sf_dir))
+    csv_files.replace_csv(mails, scratch_path(spark, "csv"), "exported_mails")
+    return spark.table("exported_mails").fillna("")
 
 
 def csv_record_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

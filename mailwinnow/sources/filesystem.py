@@ -6,7 +6,6 @@ from collections.abc import Iterator
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 
@@ -23,28 +22,34 @@ def qualify(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(located).toString()
 
 
-def arrow_path(qualified: str) -> tuple[arrow_fs.FileSystem, str]:
-    """The Arrow file system and path for a qualified path. Unlike Hadoop's, it works in tasks."""
-    scheme, authority, path = re.fullmatch(r"([\w+.-]+):(?://([^/]*))?(.*)", qualified).groups()
-    if scheme == "file":
-        return arrow_fs.LocalFileSystem(), path
-    scheme = "s3" if scheme == "s3a" else scheme
-    filesystem, root = arrow_fs.FileSystem.from_uri(f"{scheme}://{authority or ''}/")
-    return filesystem, root.rstrip("/") + path
-
-
 def is_hidden(name: str) -> bool:
     """Whether Spark skips a file of this name when it reads a folder."""
-    return name.startswith(("_", "."))
+    return name.startswith(".") or name.startswith("_") and "=" not in name
 
 
-def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names in a folder; none if it does not exist, and its own if it is a file."""
-    filesystem, located = hadoop_path(spark, folder)
-    if filesystem.exists(located):
-        entries = filesystem.listStatusIterator(located)
+def files_below(spark: SparkSession, path: str) -> Iterator[str]:
+    """The file at the path, or those below it that are not hidden, listed only as far as needed."""
+    filesystem, located = hadoop_path(spark, path)
+
+    def below(parent: JavaObject) -> Iterator[str]:
+        entries = filesystem.listStatusIterator(parent)
         while entries.hasNext():
-            yield entries.next().getPath().getName()
+            entry = entries.next()
+            child = entry.getPath()
+            if not is_hidden((found := child.toString()).rpartition("/")[2]):
+                yield from below(child) if entry.isDirectory() else [found]
+
+    return below(located)
+
+
+def read_start(spark: SparkSession, path: str, n_bytes: int) -> bytes:
+    """The first bytes of a file."""
+    filesystem, located = hadoop_path(spark, path)
+    stream = filesystem.open(located)
+    try:
+        return bytes(stream.readNBytes(n_bytes))
+    finally:
+        stream.close()
 
 
 def all_names_in(spark: SparkSession, folder: str) -> list[str]:

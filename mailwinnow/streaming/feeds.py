@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from mailwinnow.sources.raw_files import raw_lines
 from mailwinnow.sources.tables import SCHEMAS
 from mailwinnow.streaming.job import StreamJob
 
@@ -12,8 +13,6 @@ from mailwinnow.streaming.job import StreamJob
 BATCH_BYTES_SETTING = "spark.mailwinnow.batchBytes"
 DEFAULT_BATCH_BYTES = 64 * 2**30
 
-_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def inbox_feed(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """The id and these columns of each mail that lands as Parquet, once, despite any replay."""
@@ -28,8 +27,8 @@ def verdict_feed(spark: SparkSession, folder: str, keep_replays: bool = False) -
 
 
 def file_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The `path` and `length` of each file that lands."""
-    return _reader(spark, _FILE_LISTING).load(folder, "binaryFile").select("path", "length")
+    """The `raw_lines` of each file that lands."""
+    return raw_lines(_reader(spark, "value string"), folder)
 
 
 def land_rows(rows: DataFrame, folder: str) -> None:

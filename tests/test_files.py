@@ -1,18 +1,21 @@
 """Reading, scrubbing, auditing and writing CSV. All corrupted bytes are made up for the tests."""
 
 import csv
+import gzip
 import hashlib
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from mailwinnow.jobs.clean import audit_csv
+from mailwinnow.jobs.clean import audit_csv, clean_csv
 from mailwinnow.operators import csv_audit
 from mailwinnow.operators.csv_audit import MAX_CELL_LENGTH
 from mailwinnow.queries import files as queries
 from mailwinnow.sources import csv_files
-from mailwinnow.sources.raw_files import BLOCK_BYTES, list_files, scrub_csv_files, scrub_files
+from mailwinnow.sources.csv_pieces import scrub_csv_files
+from mailwinnow.sources.exact_files import write_files
+from mailwinnow.sources.raw_files import CHUNK_BYTES, list_files, read_raw, scrub_files
 from mailwinnow.sources.versions import StoredTable
 from tests import brute_force, made_up
 from tests.comparing import assert_same_rows, rows_of
@@ -73,27 +76,88 @@ def test_csv_sink(spark, tables):
 
 
 def test_copies_are_exact_across_block_borders(spark, tmp_path):
-    padding = b"x" * (BLOCK_BYTES - 2)
+    padding = b"x" * (CHUNK_BYTES - 2)
     (tmp_path / "raw").mkdir()
     (tmp_path / "raw/long").write_bytes(padding + b"\xe2\0\x82\xac\r\n\xef\xbf\xbd\xff\r\xe2\x82")
     (tmp_path / "raw/empty").write_bytes(b"")
-    report = scrub_files(list_files(spark, f"{tmp_path}/raw"), f"{tmp_path}/copies")
+    report = scrub_files(spark, f"{tmp_path}/raw", f"{tmp_path}/copies")
     assert_same_rows(
         report.select("file", "nul_bytes", "invalid_bytes"), [("long", 1, 3), ("empty", 0, 0)]
     )
-    assert [path.name for path in (tmp_path / "copies").iterdir()] == ["long"]
+    assert [path.name for path in (tmp_path / "copies").glob("[!.]*")] == ["long"]
     assert (tmp_path / "copies/long").read_bytes() == padding + "€\r\n\ufffd\r".encode()
 
 
+def test_copies_of_split_files_keep_their_marks_and_their_last_bytes(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.maxPartitionBytes", 400)
+    set_conf("spark.sql.files.openCostInBytes", 0)
+    rng, bits = random.Random(0), [b"a", b"\n", b"\r", b"\0", b"\xff", b"\xc3", b"\xa9", b"\r\n"]
+    contents = [
+        start + b"".join(rng.choices(bits, k=n_bits)) + end
+        for start in (b"", b"\xef\xbb\xbf")
+        for n_bits in (0, 500)
+        for end in (b"", b"\n", b"\n\0", b"\r", "é".encode())
+    ]
+    files = {f"file {n}+%.csv": content for n, content in enumerate(contents)}
+    write_files(spark.createDataFrame(files.items(), ["file", "content"]), f"{tmp_path}/raw")
+    assert {path.name: path.read_bytes() for path in tmp_path.glob("raw/[!.]*")} == files
+
+    report = scrub_files(spark, f"{tmp_path}/raw", f"{tmp_path}/copies", chunk_bytes=30)
+    scrubbed = {name: brute_force.scrub(content).encode() for name, content in files.items()}
+    assert_same_rows(
+        report.select("file", "bytes_in", "bytes_out", "content_md5"),
+        [(n, len(files[n]), len(rest), hashlib.md5(rest).hexdigest()) for n, rest in scrubbed.items()],
+    )
+    copies = {path.name: path.read_bytes() for path in tmp_path.glob("copies/[!.]*")}
+    assert copies == {name: rest for name, rest in scrubbed.items() if files[name]}
+
+
+def test_any_storage_that_spark_reads_will_do(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.mail.link./data"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw/a.csv").write_bytes(b'id,text\r\n1,\0"<b>x\xff\r\ny</b>"')
+    (tmp_path / "raw/b.csv.gz").write_bytes(gzip.compress(b"id,text\n2,z\0z\n"))
+    root = "viewfs://mail/data"
+    clean_csv(spark, f"{root}/raw", f"{root}/cleaned", f"{root}/scrubbed", table="mounted")
+    expected = [("1", "x\ny", 0, 0.0), ("2", "zz", 0, 0.0)]
+    assert_same_rows(spark.table("mounted"), expected)
+    assert csv_files.read_csv(spark, f"{root}/cleaned").count() == 2
+    scrub_files(spark, f"{root}/raw/a.csv", f"{root}/copies")
+    assert (tmp_path / "copies/a.csv").read_bytes() == b'id,text\r\n1,"<b>x\r\ny</b>"'
+
+
+def test_fifty_thousand_files_are_listed_without_python(spark, tmp_path):
+    for number in range(50_000):
+        (tmp_path / f"{number}.csv").write_bytes(b"" if number % 500 else b"id\n%d\n" % number)
+    lines = read_raw(spark, str(tmp_path))
+    listing = list_files(lines)
+    assert listing.distinct().count() == 50_000
+    plan = listing._jdf.queryExecution().executedPlan().toString()
+    assert not any(node in plan for node in ("Python", "Arrow", "RDD"))
+    records = csv_files.read_raw_csv(lines, with_origin=True).drop(csv_files.POSITION)
+    assert_same_rows(records, [(str(n), f"{n}.csv") for n in range(0, 50_000, 500)])
+
+
+def test_an_empty_folder_gives_empty_results(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    lines = read_raw(spark, f"{tmp_path}/raw")
+    assert csv_files.read_raw_csv(lines, with_origin=True).collect() == []
+    assert scrub_files(spark, f"{tmp_path}/raw", f"{tmp_path}/copies").collect() == []
+    assert audit_csv(spark, f"{tmp_path}/raw", f"{tmp_path}/quarantine").collect() == []
+
+
 @pytest.mark.parametrize("piece_bytes", [37, 3000])
-def test_a_large_file_is_cut_between_records(spark, tmp_path, piece_bytes):
+def test_a_large_file_is_cut_between_records(spark, tmp_path, set_conf, piece_bytes):
+    set_conf("spark.sql.files.maxPartitionBytes", 7000)
+    set_conf("spark.sql.files.openCostInBytes", 0)
     rng = random.Random(piece_bytes)
     content = made_up.csv_bytes(rng, [made_up.csv_record(rng) for _ in range(200)])
     path, pieces = tmp_path / "all [mail]+100%.csv", tmp_path / "pieces"
     path.write_bytes(content)
-    report = scrub_csv_files(list_files(spark, str(path)), str(pieces), piece_bytes)
+    report = scrub_csv_files(read_raw(spark, str(path)), str(pieces), piece_bytes)
     assert report.agg(F.sum("bytes_out")).first()[0] == len(brute_force.scrub(content).encode())
-    assert len(list(pieces.iterdir())) > 5
+    assert len(list(pieces.glob("*/part*"))) > 5
     records = csv_files.read_csv(spark, str(pieces), with_origin=True)
     in_order = rows_of(records.orderBy(csv_files.POSITION).drop(csv_files.POSITION))
     assert in_order == [(*cells, path.name) for cells in brute_force.records(content)]
@@ -104,8 +168,8 @@ def test_stray_quotes_and_any_line_ends_leave_all_pieces_small(spark, tmp_path,
     records = b'1,a,b,\xff"two\nlines",ham,d\n\n2,a 5" disk,\xe2\0\x82\xac"\n'
     content = (b"u,v,w,x,y,z\n" + records * 60).replace(b"\n", line_end)
     (tmp_path / "mail.csv").write_bytes(content)
-    scrub_csv_files(list_files(spark, f"{tmp_path}/mail.csv"), f"{tmp_path}/pieces", 53)
-    assert max(piece.stat().st_size for piece in (tmp_path / "pieces").iterdir()) < 3 * 53
+    scrub_csv_files(read_raw(spark, f"{tmp_path}/mail.csv"), f"{tmp_path}/pieces", 53)
+    assert max(piece.stat().st_size for piece in (tmp_path / "pieces").glob("*/part*")) < 3 * 53
     assert_same_rows(csv_files.read_csv(spark, f"{tmp_path}/pieces"), brute_force.records(content))
     shapes = csv_audit.record_shapes(spark, f"{tmp_path}/pieces").groupBy("n_cells").count()
     assert_same_rows(shapes, [(0, 60), (3, 60), (6, 60)])
@@ -114,7 +178,7 @@ def test_stray_quotes_and_any_line_ends_leave_all_pieces_small(spark, tmp_path,
 def test_the_header_is_found_after_megabytes_of_nuls(spark, tmp_path):
     path = tmp_path / "mail.csv"
     path.write_bytes(b"\0" * 5 * 2**20 + b"\xef\xbb\xbfa,b\n" + b"1,some words of text\n" * 150_000)
-    records = csv_files.read_raw_csv(list_files(spark, str(path)))
+    records = csv_files.read_raw_csv(read_raw(spark, str(path)))
     assert rows_of(records.groupBy("a", "b").count()) == [("1", "some words of text", 150_000)]
     report = audit_csv(spark, str(path), f"{tmp_path}/quarantine").first()
     assert (report.n_records, report.n_long, report.ok) == (150_000, 0, True)
@@ -132,7 +196,7 @@ def test_the_longest_cell_is_read_and_a_longer_one_is_reported(spark, tmp_path):
     for name, length in (("fits", MAX_CELL_LENGTH), ("exceeds", MAX_CELL_LENGTH + 1)):
         cell = ('é"\n,' * length)[:length].replace('"', '""')
         (tmp_path / "raw" / name).write_text(f'id,text\n1,"{cell}"', encoding="utf-8")
-    records = csv_files.read_raw_csv(list_files(spark, f"{tmp_path}/raw/fits"))
+    records = csv_files.read_raw_csv(read_raw(spark, f"{tmp_path}/raw/fits"))
     assert records.select(F.length("text")).first()[0] == MAX_CELL_LENGTH
     report = audit_csv(spark, f"{tmp_path}/raw", f"{tmp_path}/quarantine")
     assert_same_rows(report.select("file", "ok"), [("fits", True), ("exceeds", False)])
@@ -148,7 +212,7 @@ def test_ragged_records_are_quarantined(spark, tmp_path):
 
 def test_odd_headers_give_usable_names(spark, tmp_path):
     (tmp_path / "mail.csv").write_bytes(b'\xef\xbb\xbf"a",,A,"two\nlines"\n1,2,3,4')
-    records = csv_files.read_raw_csv(list_files(spark, str(tmp_path)))
+    records = csv_files.read_raw_csv(read_raw(spark, str(tmp_path)))
     assert records.first().asDict() == {"a": "1", "_1": "2", "A_2": "3", "two\nlines": "4"}
 
 
@@ -188,6 +252,24 @@ def test_a_rerun_replaces_the_csv_and_touches_nothing_else(spark, tmp_path):
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_plain_sql_reads_only_the_newest_csv_by_its_name(spark, tmp_path):
+    for n_rows in (3, 1):
+        csv_files.replace_csv(spark.range(n_rows), f"{tmp_path}/it's here", "numbers")
+        assert spark.sql("SELECT * FROM numbers").count() == n_rows
+    assert rows_of(spark.newSession().sql("SELECT * FROM numbers")) == [(0,)]
+    other_columns = spark.createDataFrame([(' two\n"lines" ', 1.5)], ["Spam/Ham", "a`b c"])
+    csv_files.replace_csv(other_columns, f"{tmp_path}/it's here", "numbers")
+    assert spark.table("numbers").collect() == other_columns.collect()
+    assert len(list(tmp_path.glob("*/*/_SUCCESS"))) == 3
+
+
+def test_a_table_that_others_made_is_left_alone(spark, tmp_path):
+    spark.range(2).write.option("path", f"{tmp_path}/theirs").saveAsTable("theirs")
+    with pytest.raises(ValueError, match="not an output of this library"):
+        csv_files.replace_csv(spark.range(1), f"{tmp_path}/ours", "theirs")
+    assert spark.table("theirs").count() == 2 and not (tmp_path / "ours").exists()
+
+
 def test_types_are_inferred_from_all_cells(spark):
     rows = [("1", "1", "1", ""), ("NA", "2.5e-3", "1d", "null")]
     cells = spark.createDataFrame(rows, list("abcd"))
