@@ -8,6 +8,7 @@ Texts are tokenised once. The range sort and the running total of tokens see onl
 and copies of one text, which share a key, spread over as many partitions as they need.
 """
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -25,7 +26,7 @@ from mailwinnow.functions.columns import column
 from mailwinnow.llm.hilbert import HilbertCurve
 from mailwinnow.llm.support.arrays import owners_of, ranges
 from mailwinnow.llm.support.batches import blobs_of, bytes_of, text_of, text_slices
-from mailwinnow.llm.token_ids import encoder_for
+from mailwinnow.llm.token_ids import TextEncoder, encoder_for
 from mailwinnow.plans.lookup import broadcast_limit
 from mailwinnow.plans.scratch import materialize
 
@@ -33,7 +34,7 @@ ID_TYPE = np.dtype("<u4")
 
 _TOKENISED = "curve_key long, doc_tokens long, ids binary"
 _PIECES = "start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-_BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES = 2 * 2**20
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ class Packer:
         def with_id(schema: str) -> StructType:
             return StructType([texts.schema["doc_id"], *StructType.fromDDL(schema)])
 
-        shared = spark.sparkContext.broadcast(definition)
+        shared = spark.sparkContext.broadcast({"definition": definition})
         tokenise = partial(_tokenise, shared, self.end_id, self.curve)
         documents = materialize(
             texts.mapInArrow(tokenise, with_id(_TOKENISED)).withColumns(
@@ -111,10 +112,10 @@ class Packer:
 
 
 def _tokenise(
-    definition: Broadcast, end_id: int, curve: HilbertCurve, batches: Iterator[pa.RecordBatch]
+    tokenizer: Broadcast, end_id: int, curve: HilbertCurve, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Until they are cut, ids take two bytes each if the vocabulary allows it."""
-    encoder = encoder_for(definition.value)
+    encoder = _worker_encoder(tokenizer.value)
     stored_type = "<u2" if max(encoder.greatest_id, end_id) < 2**16 else ID_TYPE
     for batch in _in_slices(batches, "text"):
         ids, lengths = encoder.encode(batch["text"])
@@ -129,6 +130,14 @@ def _tokenise(
         )
 
 
+def _worker_encoder(shared: dict) -> TextEncoder:
+    """A worker keeps a broadcast value from task to task, and with it the encoder made from it."""
+    if "encoder" not in shared:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        shared["encoder"] = encoder_for(shared["definition"])
+    return shared["encoder"]
+
+
 def _cut(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _in_slices(batches, "ids"):
         positions, sizes = batch["position"].to_numpy(), batch["doc_tokens"].to_numpy()

@@ -1,6 +1,7 @@
 """The token ids of batches of texts, by a tokenizer of the `tokenizers` library."""
 
 import json
+from functools import cached_property
 from itertools import batched, chain
 from typing import NamedTuple
 
@@ -48,7 +49,7 @@ _WORD_END = "</w>"
 _PLAIN_WORD = r"\A[A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+\z"
 _CLOSING_MARKS = ".,;:!?"
 
-_MAX_REMEMBERED_BYTES = 48 * 2**20
+_MAX_REMEMBERED_BYTES = 12 * 2**20
 _WORDS_PER_CALL = 100
 
 
@@ -76,7 +77,7 @@ class TextEncoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
 
-    @property
+    @cached_property
     def greatest_id(self) -> int:
         """The greatest id that can occur."""
         return max(self._tokenizer.get_vocab().values())
@@ -131,14 +132,17 @@ class WordEncoder(TextEncoder):
 
 def encoder_for(definition: str) -> TextEncoder:
     """The fastest encoder that is exact for a tokenizer, which is given as its JSON."""
-    settings = json.loads(definition)
+    kind = WordEncoder if _is_word_level(json.loads(definition)) else TextEncoder
+    return kind(Tokenizer.from_str(definition))
+
+
+def _is_word_level(settings: dict) -> bool:
     added = [token["content"] for token in settings["added_tokens"]]
-    is_word_level = (
+    return (
         all(settings[step] == value for step, value in _WORD_LEVEL_STEPS.items())
         and settings["model"].get("end_of_word_suffix") == _WORD_END
         and all(token.startswith("<") and token.split() == [token] for token in added)
     )
-    return (WordEncoder if is_word_level else TextEncoder)(Tokenizer.from_str(definition))
 
 
 def _stems_and_endings(words: pa.Array) -> pa.Array:
