@@ -7,7 +7,8 @@ expectation, until one of them is in or out. The other meets the next document.
 tree settles a few documents in this way and passes its one residual up.
 
 So every document gets its expected number of copies, and yet a source misses its target by less
-than the size of one document. A hot source only makes its tree wider.
+than the size of one document. A hot source only makes its tree wider. To keep that one document
+short, the few that are long for their source duel first, each against all shorter ones as one pool.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailwinnow.functions.columns import column, let, or_empty
@@ -23,6 +24,10 @@ from mailwinnow.llm.support.rows import apply_decisions, repeat_rows, row_digest
 from mailwinnow.plans.ranking import number_rows
 from mailwinnow.plans.scratch import materialize, materialize_job, materialize_with_totals
 
+# Further long documents of a source go to its tree like short ones.
+_MOST_LONG = 256
+_ATTEMPTS = 64
+
 
 def word_count(text: Column | str) -> Column:
     """The number of words between ASCII white space, which is 0 for null."""
@@ -46,7 +51,13 @@ class Mixture:
     one source add up, and a source without a positive weight is left out. No target exceeds
     `max_epochs` times its source's size; the excess is shared among the others by weight. A row
     whose size is null or 0 is never taken, and repeated rows count each. The result depends on the
-    rows and the seed, and not on their order or partitions. An empty table gives an empty mix.
+    rows and the seed, and not on their order or partitions: seeded hashes decide between equal
+    claims. An empty table gives an empty mix.
+
+    A document is long if it exceeds `tolerance` times its source's target. Where the shorter ones
+    are too few to make up for it, coming near the target takes precedence over its fair chance:
+    one that is longer than the whole target is then left out. An infinite `tolerance` keeps every
+    chance fair.
     """
 
     weights: DataFrame
@@ -55,6 +66,7 @@ class Mixture:
     max_epochs: int = 3
     seed: int = 0
     fan_in: int = 128
+    tolerance: float = 0.02
 
     def __post_init__(self):
         if self.budget < 0 or self.max_epochs < 1 or self.fan_in < 2:
@@ -99,10 +111,12 @@ class Mixture:
             units.join(targets, "stratum").withColumn("expected", F.col("n_rows") * rate)
         )
         mass = ((F.col("expected") - F.floor("expected")) * F.col("size")).alias("mass")
+        unit, slack = F.struct("size", "digest", mass), F.col("target") * self.tolerance
         fractional = units.where(mass > 0).select(
-            "stratum", "n_units", F.struct("size", "digest", mass).alias("unit")
+            "stratum", "n_units", unit.alias("unit"), slack.alias("slack")
         )
-        raised = self._round(fractional, most_units).withColumn("extra", F.lit(1))
+        long_raised, short = self._settle_long(fractional)
+        raised = long_raised.union(self._round(short, most_units)).withColumn("extra", F.lit(1))
         copies = F.floor("expected") + F.coalesce("extra", F.lit(0))
         decided = units.join(raised, "digest", "left").withColumn("copies", copies)
         return materialize(decided.select("digest", "n_rows", "source_size", "target", "copies"))
@@ -135,6 +149,31 @@ class Mixture:
         target = F.least(ceiling.cast("double"), weight * level)
         return sources.withColumn("target", target).drop("weight"), totals["most_units"]
 
+    def _settle_long(self, fractional: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The `digest` of each long unit that is rounded up, and the others with their new mass."""
+        place = F.row_number().over(Window.partitionBy("stratum").orderBy(F.desc("unit")))
+        longest = (
+            fractional.where(F.col("unit.size") > F.col("slack"))
+            .withColumn("place", place)
+            .where(F.col("place") <= _MOST_LONG)
+            .groupBy("stratum", "slack")
+            .agg(F.sort_array(F.collect_list("unit"), asc=False).alias("units"))
+        )
+        whole = F.struct(F.sum("unit.size").alias("size"), F.sum("unit.mass").alias("mass"))
+        outcome = _nearest_attempt(F.col("units"), F.col("pool"), F.col("slack"), F.lit(self.seed))
+        pools = materialize(
+            longest.join(fractional.groupBy("stratum").agg(whole.alias("pool")), "stratum").select(
+                "stratum", F.element_at("units", -1).alias("last_long"), outcome.alias("outcome")
+            )
+        )
+        mass = F.coalesce(_pooled_mass(F.col("outcome"), F.col("unit")), "unit.mass")
+        short = (
+            fractional.join(pools, "stratum", "left")
+            .where(F.col("last_long").isNull() | (F.col("unit") < F.col("last_long")))
+            .select("stratum", "n_units", F.col("unit").withField("mass", mass).alias("unit"))
+        )
+        return pools.select(F.explode("outcome.raised").alias("digest")), short
+
     def _round(self, fractional: DataFrame, most_units: int) -> DataFrame:
         """The `digest` of each unit whose fraction is rounded up."""
         seed = F.lit(self.seed)
@@ -156,6 +195,55 @@ class Mixture:
         return reduce(DataFrame.union, raised, last.where(lucky).select("digest"))
 
 
+def _pooled_mass(state: Column, unit: Column) -> Column:
+    """The mass of units in the pool, whose fractions have all been scaled and shifted alike."""
+    return state["scale"] * unit["mass"] + state["shift"] * unit["size"]
+
+
+def _nearest_attempt(units: Column, pool: Column, slack: Column, seed: Column) -> Column:
+    """The first outcome of `_duel_pool` that misses by at most `slack`, or else the nearest."""
+
+    def retry(best: Column, attempt: Column) -> Column:
+        nearer = F.least(best, _duel_pool(units, pool, slack, F.xxhash64(seed, attempt)))
+        return F.when(best["miss"] <= slack, best).otherwise(nearer)
+
+    none = _pool_state(F.lit(float("inf")), F.lit(1.0), F.lit(0.0), pool, units["digest"])
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_ATTEMPTS)), none, retry)
+
+
+def _duel_pool(units: Column, pool: Column, slack: Column, seed: Column) -> Column:
+    """Let each unit in turn take all that it lacks from the rest, or give them all that it has."""
+
+    def duel(state: Column, unit: Column) -> Column:
+        rest = F.struct(*[(state["pool"][n] - unit[n]).alias(n) for n in ("size", "mass")])
+        mass, held = _pooled_mass(state, unit), F.greatest(_pooled_mass(state, rest), F.lit(0.0))
+        amounts = F.array(unit["size"] - mass, held, mass, rest["size"] - held)
+
+        def transfer(amounts: Column) -> Column:
+            lack, held, mass, room = (amounts[place] for place in range(4))
+            miss_in, miss_out = (F.greatest(gap, F.lit(0.0)) for gap in (lack - held, mass - room))
+            lucky = uniform_draw(seed, unit["digest"]) * unit["size"] < mass
+            takes = F.when(miss_in + miss_out > slack, miss_in < miss_out).otherwise(lucky)
+            kept = F.when(lack < held, 1 - lack / held).otherwise(0.0)
+            free = F.when(mass < room, 1 - mass / room).otherwise(0.0)
+            miss, scale, shift, raised = (state[n] for n in ("miss", "scale", "shift", "raised"))
+            with_unit = F.array_append(raised, unit["digest"])
+            filled = _pool_state(miss + miss_in, scale * kept, shift * kept, rest, with_unit)
+            lifted = 1 - (1 - shift) * free
+            emptied = _pool_state(miss + miss_out, scale * free, lifted, rest, raised)
+            return F.when(takes, filled).otherwise(emptied)
+
+        return let(amounts, transfer)
+
+    start = _pool_state(F.lit(0.0), F.lit(1.0), F.lit(0.0), pool, F.slice(units["digest"], 1, 0))
+    return F.aggregate(units, start, duel)
+
+
+def _pool_state(*fields: Column) -> Column:
+    names = ("miss", "scale", "shift", "pool", "raised")
+    return F.struct(*[field.alias(name) for field, name in zip(fields, names)])
+
+
 def _settle(units: Column, seed: Column, height: int) -> Column:
     """Let units duel in turn: the digests that were `raised`, and the `holder` of what is left."""
 

@@ -2,9 +2,11 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from mailwinnow.llm import queries
 from mailwinnow.llm.mixing import Mixture, cycled_weights, word_count
 from tests.llm import plain
 
@@ -61,11 +63,44 @@ def test_small_and_large_documents_are_taken_equally_often(table):
     rows = table([(size, source, size) for source in sources for size in sizes], SIZES)
     weights = table([(source, 1.0) for source in sources], WEIGHTS)
     shares = defaultdict(float)
-    for row in Mixture(weights, budget=0.3, fan_in=3).plan(rows, F.col("size")).collect():
+    fair = Mixture(weights, budget=0.3, fan_in=3, tolerance=math.inf)
+    for row in fair.plan(rows, F.col("size")).collect():
         shares[row.size] += row.copies / len(sources)
     assert shares == pytest.approx(dict.fromkeys(sizes, 0.3), abs=0.035)
 
 
+def test_long_documents_keep_their_chance_where_the_short_ones_can_make_up_for_them(spark, table):
+    sizes, n_sources = [100, 30, 30, *[4] * 60], 1_500
+    rows = spark.range(n_sources).select(
+        F.col("id").cast("string").alias("source"), F.posexplode(F.lit(sizes)).alias("n", "size")
+    )
+    weights = table([(str(source), 1.0) for source in range(n_sources)], WEIGHTS)
+    shares, taken = defaultdict(float), Counter()
+    for row in Mixture(weights, budget=0.55).plan(rows, F.col("size")).toArrow().to_pylist():
+        shares[row["size"]] += row["copies"] / n_sources / sizes.count(row["size"])
+        taken[row["source"]] += row["copies"] * row["size"]
+    assert shares == pytest.approx(dict.fromkeys(sizes, 0.55), abs=0.035)
+    assert all(abs(words - 220) <= 4 for words in taken.values())
+
+
+@pytest.mark.parametrize("tables", ["small_tables", "medium_tables"])
+def test_sources_come_as_near_their_targets_as_whole_documents_allow(spark, request, tables):
+    folder, sources = request.getfixturevalue(tables), defaultdict(list)
+    documents = pq.read_table(f"{folder}/documents.parquet").to_pylist()
+    sizes = {row["doc_id"]: len(plain.words(row["text"])) for row in documents}
+    for row in queries.source_mixture(spark, folder).collect():
+        assert row.size == sizes.pop(row.doc_id) and row.taken <= 3 * row.size
+        sources[row.source, row.source_size, row.target].append(row)
+    assert not sizes
+    for (_, source_size, target), rows in sources.items():
+        assert source_size == sum(row.size for row in rows)
+        reachable = {target // source_size * source_size}
+        for row in rows:
+            reachable |= {words + row.size for words in reachable}
+        least_miss = min(abs(words - target) for words in reachable)
+        assert abs(sum(row.taken for row in rows) - target) <= max(0.05 * target, least_miss)
+
+
 def test_clashing_columns_are_kept_in_the_mix_and_an_empty_table_stays_empty(table):
     schema = "source string, text string, copies string, row string, target string"
     mixture, row = Mixture(table([("a", 1.0)], WEIGHTS), budget=2), ("a", "x y", "c", "r", None)
