@@ -6,12 +6,16 @@ need not be closed, stray end tags are ignored, and a tag that the page ends in
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
-# What the elements around a block declare it to be, from the least to the most like main text.
-FURNITURE, UNMARKED, MAIN, ARTICLE = range(-1, 3)
+# What an element claims to be. Furniture is so by its tag or role, by a name that says no more
+# than that, or merely by a word in its name.
+UNMARKED, FURNITURE, NAMED_FURNITURE, HINTED_FURNITURE, MAIN, ARTICLE = range(6)
+_ANY_FURNITURE = (FURNITURE, NAMED_FURNITURE, HINTED_FURNITURE)
+
+# What kind of element a block stands in.
+OTHER, PARAGRAPH, HEADING, TITLE = range(4)
 
 # HTML elements by the way they lay out text.
 _INLINE = frozenset(
@@ -20,11 +24,11 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_THE_NEXT = frozenset("dd dt li option td th tr".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_KINDS = {"p": PARAGRAPH, "h1": TITLE} | dict.fromkeys("h2 h3 h4 h5 h6".split(), HEADING)
 
 # Elements, and words of roles, classes and ids, that name the parts of a page.
 _FURNITURE_TAGS = frozenset(
-    """aside audio button canvas dialog footer form header iframe label menu nav noscript object
+    """aside audio button canvas dialog footer header iframe label menu nav noscript object
     select svg template video""".split()
 )
 _FURNITURE_WORDS = frozenset(
@@ -34,6 +38,11 @@ _FURNITURE_WORDS = frozenset(
     newsletter notice pager pagination popup promo related replies reply search share sharing
     side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+_NOTICE_WORDS = frozenset("consent cookie cookies gdpr".split())
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block body bottom box col column container content inner item items left
+    links list outer panel posts right section slot text thread top unit wrap wrapper""".split()
+)
 _MAIN_WORDS = frozenset("article articlebody content entry main post story".split())
 
 _MARKUP = re.compile(
@@ -56,127 +65,132 @@ _DESCRIPTION = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S
 
 
 class Block(NamedTuple):
-    """A run of text between block-level tags, with the number of its characters inside links."""
+    """A run of text between block-level tags, with its links and their number of characters."""
 
     text: str
     n_link_chars: int
-    zone: int
-    is_heading: bool
+    n_links: int
+    kind: int
     container: int
 
 
-class _Element(NamedTuple):
-    """An open element. `heading_zone` is the zone of headings in it, and `start` names it."""
+class Region(NamedTuple):
+    """An element that makes a claim about the blocks from `first` to before `stop`."""
+
+    claim: int
+    first: int
+    stop: int
+
 
+class _Element(NamedTuple):
     tag: str
-    zone: int
-    heading_zone: int
-    start: int
+    claim: int
+    first_block: int
     container: int
 
 
-def page_blocks(html: str) -> Iterator[Block]:
-    """The blocks that hold any text, in page order, with references decoded and spaces unified."""
-    html, elements = _LONG_REFERENCE.sub(r"&#\1", html), _OpenElements()
-    pieces, n_link_chars, link_depth, done = [], 0, None, 0
-    for markup in _MARKUP.finditer(html):
-        if markup.start() > done:
-            pieces.append(unescape(html[done : markup.start()]))
+class Page:
+    """The blocks of a page that hold any text, in order, and its regions.
+
+    References are decoded and white space is unified.
+    """
+
+    def __init__(self, html: str):
+        self.blocks: list[Block] = []
+        self.regions: list[Region] = []
+        self._stack, self._n_open = [_Element("", UNMARKED, 0, 0)], Counter()
+        self._pieces, self._n_link_chars, self._n_links, self._link_depth = [], 0, 0, 0
+        html, done = _LONG_REFERENCE.sub(r"&#\1", html), 0
+        for markup in _MARKUP.finditer(html):
+            self._text(html[done : markup.start()])
+            done = markup.end()
+            if markup["tag"]:
+                self._tag(markup["tag"].lower(), bool(markup["end"]), markup["attributes"], done)
+        self._text(html[done:])
+        self._end_block()
+        while len(self._stack) > 1:
+            self._close(self._stack[-1].tag)
+
+    def _text(self, raw: str) -> None:
+        if raw:
+            self._pieces.append(text := unescape(raw))
             # The separators between links belong to them.
-            if link_depth or n_link_chars and not re.search(r"\w", pieces[-1]):
-                n_link_chars += len(re.sub(r"\s+", " ", pieces[-1]))
-        done = markup.end()
-        tag, is_end = (markup["tag"] or "").lower(), bool(markup["end"])
+            if self._link_depth or self._n_link_chars and not re.search(r"\w", text):
+                self._n_link_chars += len(re.sub(r"\s+", " ", text))
+
+    def _tag(self, tag: str, is_end: bool, attributes: str, position: int) -> None:
         if tag == "a":
-            is_link = not is_end and "href" in markup["attributes"].lower()
-            link_depth = elements.depth if is_link else None
+            is_link = not is_end and "href" in attributes.lower()
+            self._link_depth, self._n_links = is_link * len(self._stack), self._n_links + is_link
+        claim = UNMARKED if is_end else _claim(tag, attributes)
         if tag == "br":
-            pieces.append(" ")
-        elif tag:
-            declared = UNMARKED if is_end else _declared_zone(tag, markup["attributes"])
-            if tag not in _INLINE or declared == FURNITURE or elements.is_open(tag):
-                if pieces:
-                    yield from elements.block(pieces, n_link_chars)
-                    pieces, n_link_chars = [], 0
-                if is_end:
-                    elements.close(tag)
-                else:
-                    elements.open(tag, declared, markup["attributes"], done)
-                if link_depth and elements.lowest_depth < link_depth:
-                    link_depth = None
-    pieces.append(unescape(html[done:]))
-    yield from elements.block(pieces, n_link_chars + (len(pieces[-1]) if link_depth else 0))
-
-
-class _OpenElements:
-    """The block-level elements around the current place in a page."""
-
-    def __init__(self):
-        self._stack = [_Element("", UNMARKED, UNMARKED, 0, 0)]
-        self._counts = Counter()
-        self.lowest_depth = 1
-
-    @property
-    def depth(self) -> int:
-        return len(self._stack)
-
-    def is_open(self, tag: str) -> bool:
-        return self._counts.get(tag, 0) > 0
-
-    def open(self, tag: str, declared: int, attributes: str, start: int) -> None:
+            self._pieces.append(" ")
+        elif tag not in _INLINE or claim in (FURNITURE, NAMED_FURNITURE) or self._n_open.get(tag):
+            self._end_block()
+            if is_end:
+                self._close(tag)
+            else:
+                self._open(tag, claim, attributes, position)
+
+    def _open(self, tag: str, claim: int, attributes: str, position: int) -> None:
         current = self._stack[-1].tag
         if current == "p" and tag not in _INLINE or current == tag in _ENDED_BY_THE_NEXT:
-            self.close(current)
-        self.lowest_depth = len(self._stack)
-        if tag in _VOID or attributes.endswith("/") and declared == FURNITURE:
+            self._close(current)
+        if tag in _VOID or attributes.endswith("/") and claim in _ANY_FURNITURE:
             return
-        outer = self._stack[-1]
-        zone, heading_zone = _zones_inside(outer, tag, declared, attributes)
-        is_paragraph = tag == "p" or tag in _HEADINGS
-        container = outer.container if is_paragraph else start
-        self._stack.append(_Element(tag, zone, heading_zone, start, container))
-        self._counts[tag] += 1
-
-    def close(self, tag: str) -> None:
+        container = self._stack[-1].container if tag in _KINDS else position
+        self._stack.append(_Element(tag, claim, len(self.blocks), container))
+        self._n_open[tag] += 1
+
+    def _close(self, tag: str) -> None:
         closed = None
-        while closed != tag and self.is_open(tag):
-            closed = self._stack.pop().tag
-            self._counts[closed] -= 1
-        self.lowest_depth = len(self._stack)
-
-    def block(self, pieces: list[str], n_link_chars: int) -> Iterator[Block]:
-        if text := " ".join("".join(pieces).split()):
-            element = self._stack[-1]
-            is_heading = element.tag in _HEADINGS
-            zone = element.heading_zone if is_heading else element.zone
-            yield Block(text, n_link_chars, zone, is_heading, element.container)
-
-
-def _zones_inside(outer: _Element, tag: str, declared: int, attributes: str) -> tuple[int, int]:
-    """The zones of text and of headings in an element. What is in furniture is furniture."""
-    if tag == "main":
-        return (max(outer.zone, MAIN),) * 2
-    if declared == FURNITURE:
-        # The header of an article holds its title.
-        titled = outer.zone == ARTICLE and "header" in f"{tag} {attributes}".lower()
-        return FURNITURE, ARTICLE if titled else FURNITURE
-    if outer.zone == FURNITURE:
-        return FURNITURE, outer.heading_zone
-    return (max(outer.zone, declared),) * 2
-
-
-def _declared_zone(tag: str, attributes: str) -> int:
+        while closed != tag and self._n_open.get(tag):
+            closed, claim, first, _ = self._stack.pop()
+            self._n_open[closed] -= 1
+            if claim:
+                # An element that is never closed may have swallowed the rest of the page.
+                doubted = claim == FURNITURE and closed != tag
+                self._add_region(closed, NAMED_FURNITURE if doubted else claim, first)
+        if len(self._stack) < self._link_depth:
+            self._link_depth = 0
+
+    def _add_region(self, tag: str, claim: int, first: int) -> None:
+        """The headings in the header of an article are part of the article."""
+        if tag == "header" and self._n_open.get("article") and not self._n_open[tag]:
+            for place in range(first, len(self.blocks)):
+                if self.blocks[place].kind < HEADING:
+                    self.regions.append(Region(claim, place, place + 1))
+        else:
+            self.regions.append(Region(claim, first, len(self.blocks)))
+
+    def _end_block(self) -> None:
+        if text := " ".join("".join(self._pieces).split()):
+            tag, *_, container = self._stack[-1]
+            kind = _KINDS.get(tag, OTHER)
+            self.blocks.append(Block(text, self._n_link_chars, self._n_links, kind, container))
+        self._pieces, self._n_link_chars, self._n_links = [], 0, 0
+
+
+def _claim(tag: str, attributes: str) -> int:
     if tag in _FURNITURE_TAGS:
         return FURNITURE
-    words = set()
-    if attributes and tag not in ("html", "body"):
+    names = []
+    if attributes and tag not in ("html", "body", "main"):
         values = dict(_ATTRIBUTE.findall(re.sub("(?<=[a-z])(?=[A-Z])", "-", attributes).lower()))
-        if "hidden" in values or _HIDING_STYLE.search(values.get("style", "")):
+        is_hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", ""))
+        if is_hidden or values.get("role", "").strip("\"'") in _FURNITURE_WORDS:
             return FURNITURE
         # The id of a heading is made from its words, and says nothing about its part in the page.
-        naming = ("role", "class", "itemprop") + ("id",) * (tag not in _HEADINGS)
-        if names := " ".join(values[name] for name in naming if name in values):
-            words = set(re.findall("[a-z]+", _DESCRIPTION.sub("", names)))
+        naming = ("role", "class", "itemprop") + ("id",) * (_KINDS.get(tag, OTHER) < HEADING)
+        listed = _DESCRIPTION.sub("", " ".join(values.get(name, "") for name in naming))
+        names = [re.findall("[a-z]+", name) for name in listed.split()]
+    # In "user-comments-list" the last word that matters says what the element is.
+    heads = {head for name in names for head in [w for w in name if w not in _LAYOUT_WORDS][-1:]}
+    words = {word for name in names for word in name}
+    if tag == "form" or heads & _FURNITURE_WORDS or words & _NOTICE_WORDS:
+        return NAMED_FURNITURE
+    if tag in ("article", "main"):
+        return ARTICLE if tag == "article" else MAIN
     if words & _FURNITURE_WORDS:
-        return FURNITURE
-    return ARTICLE if tag == "article" else MAIN if words & _MAIN_WORDS else UNMARKED
+        return HINTED_FURNITURE
+    return MAIN if words & _MAIN_WORDS else UNMARKED

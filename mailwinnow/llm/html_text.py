@@ -1,12 +1,13 @@
 """Extract the main text of web pages by block rules in two passes (after Pomikalek, 2011).
 
 The first pass judges each block alone, by its density of links, its length and its density of
-stop words: running text is long, has few links and many function words. Blocks that the markup
-declares to be furniture are bad, and so is all that lies outside a declared article.
+stop words: running text is long, has few links and many function words. What the markup claims is
+then weighed against that judgement. A name does not condemn the page's running text, and an
+`article` that holds little of it is not taken for the article.
 
 The second pass settles the blocks that are too short or too odd to judge, from their nearest
-decided neighbours. The edge of a page counts as a bad neighbour, and the edge of a declared
-article as a good one. Both passes work on all blocks of a batch of pages at once, with no shuffle.
+decided neighbours. The edge of a page counts as a bad neighbour, and the edge of the article as a
+good one. Both passes work on all blocks of a batch of pages at once, with no shuffle.
 """
 
 from collections.abc import Collection, Sequence
@@ -19,11 +20,12 @@ import pyarrow.compute as pc
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 
-from mailwinnow.llm.html_blocks import FURNITURE, UNMARKED, page_blocks
+from mailwinnow.llm import html_blocks as markup
 from mailwinnow.llm.support.arrays import offsets_of, owners_of, segment_sums
 from mailwinnow.llm.support.batches import lists_of, text_of, with_computed
 
-_BAD, _GOOD, _SHORT, _NEAR_GOOD = range(4)
+# Blocks that are mostly links, and those without stop words, are bad.
+_LINKED, _KEYWORDS, _GOOD, _SHORT, _NEAR_GOOD = range(5)
 _LANGUAGES = ("english", "french", "german", "spanish", "italian", "portuguese", "dutch", "russian")
 
 
@@ -38,18 +40,58 @@ class _Blocks(NamedTuple):
 
     text: pa.Array
     page: np.ndarray
+    length: np.ndarray
     n_link_chars: np.ndarray
-    zone: np.ndarray
-    is_heading: np.ndarray
+    n_links: np.ndarray
+    kind: np.ndarray
     container: np.ndarray
 
     @classmethod
-    def of_pages(cls, pages: pa.Array) -> "_Blocks":
-        by_page = [list(page_blocks(html)) for html in pages.to_pylist()]
-        blocks = [block for page in by_page for block in page]
+    def of(cls, pages: list[markup.Page]) -> "_Blocks":
+        blocks = [block for page in pages for block in page.blocks]
         numbers = np.array([block[1:] for block in blocks], np.int64).reshape(-1, 4)
         texts = pa.array([block.text for block in blocks], pa.string())
-        return cls(texts, owners_of(np.array([len(page) for page in by_page])), *numbers.T)
+        owners = owners_of(np.array([len(page.blocks) for page in pages]))
+        return cls(texts, owners, pc.utf8_length(texts).to_numpy(), *numbers.T)
+
+    def where(self, wanted: np.ndarray) -> "_Blocks":
+        return _Blocks(self.text.filter(wanted), *(numbers[wanted] for numbers in self[1:]))
+
+    def page_sums(self, values: np.ndarray) -> np.ndarray:
+        """For each block, the sum over its page."""
+        return np.bincount(self.page, values)[self.page]
+
+
+class _Regions(NamedTuple):
+    """The regions of a batch of pages that hold any block."""
+
+    claim: np.ndarray
+    first: np.ndarray
+    stop: np.ndarray
+    n_blocks: int
+
+    @classmethod
+    def of(cls, pages: list[markup.Page]) -> "_Regions":
+        offsets = offsets_of([len(page.blocks) for page in pages])
+        rows = [
+            (claim, offset + first, offset + stop)
+            for page, offset in zip(pages, offsets)
+            for claim, first, stop in page.regions
+            if first < stop
+        ]
+        return cls(*np.array(rows, np.int64).reshape(-1, 3).T, offsets[-1])
+
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """For each region, the sum over its blocks."""
+        so_far = offsets_of(values)
+        return so_far[self.stop] - so_far[self.first]
+
+    def cover(self, chosen: np.ndarray) -> np.ndarray:
+        """Whether each block lies in one of the chosen regions."""
+        opened, closed = (
+            np.bincount(edge[chosen], minlength=self.n_blocks + 1) for edge in self[1:3]
+        )
+        return np.cumsum(opened - closed)[:-1] > 0
 
 
 @dataclass(frozen=True)
@@ -69,52 +111,95 @@ class BlockRules:
 
         It is the good blocks in page order, joined by one space, with character references
         decoded and white space unified. A page that is null or has no good block gives the empty
-        text. Pages of any length are read whole, and rows are neither dropped nor merged.
+        text. Pages of any length are read whole, and rows are neither dropped nor merged, so an
+        empty table stays empty. A measure right on its limit counts in favour of the block.
         """
         stop_words = pa.array(sorted(self.stop_words), pa.string())
 
         def main_texts(batch: pa.Array) -> dict:
-            blocks = _Blocks.of_pages(batch)
-            good = _inherit(blocks, *self._classify(blocks, stop_words, len(batch)))
+            parsed = list(map(markup.Page, batch.to_pylist()))
+            blocks, regions = _Blocks.of(parsed), _Regions.of(parsed)
+            classes = self._classify(blocks, stop_words)
+            eligible = ~_furniture(blocks, regions, classes)
+            in_article = _article(blocks, regions, classes, eligible)
+            eligible &= in_article | (blocks.page_sums(in_article) == 0)
+            blocks, in_article = blocks.where(eligible), in_article[eligible]
+            good = _inherit(blocks, self._reopen(blocks, classes[eligible], in_article), in_article)
             n_good = np.bincount(blocks.page[good], minlength=len(batch))
             return {"text": pc.binary_join(lists_of(blocks.text.filter(good), n_good), " ")}
 
         return with_computed(pages, main_texts, "text string", text_of(html))
 
-    def _classify(
-        self, blocks: _Blocks, stop_words: pa.Array, n_pages: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The first pass: each block's class, and whether it lies in a declared article."""
-        length = pc.utf8_length(blocks.text).to_numpy()
-        link_density = blocks.n_link_chars / length
+    def _classify(self, blocks: _Blocks, stop_words: pa.Array) -> np.ndarray:
+        """The first pass, which knows nothing of the markup around a block."""
         words = pc.split_pattern(pc.utf8_lower(blocks.text), " ")
         is_stop_word = pc.is_in(pc.ascii_trim(words.flatten(), "\"'(),.:;!?"), stop_words)
         n_words = pc.list_value_length(words).to_numpy()
         hits = is_stop_word.to_numpy(zero_copy_only=False)
         stop_density = segment_sums(hits, offsets_of(n_words)) / n_words
-
-        # A page's article is its most specific zone that holds more than links.
-        readable = link_density <= self.max_article_link_density
-        best_zone = np.full(n_pages, UNMARKED)
-        np.maximum.at(best_zone, blocks.page[readable], blocks.zone[readable])
-        outside = (blocks.zone == FURNITURE) | (blocks.zone < best_zone[blocks.page])
-        declared = ~outside & (blocks.zone > UNMARKED)
-
         rules = [
-            (outside | ~readable, _BAD),
-            (~declared & (link_density > self.max_link_density), _BAD),
-            (length < self.short_length, _SHORT),
-            ((length >= self.long_length) & (stop_density >= self.high_stop_density), _GOOD),
-            (declared | (stop_density >= self.low_stop_density), _NEAR_GOOD),
+            (blocks.n_link_chars > self.max_link_density * blocks.length, _LINKED),
+            (blocks.length < self.short_length, _SHORT),
+            (stop_density < self.low_stop_density, _KEYWORDS),
+            ((blocks.length >= self.long_length) & (stop_density >= self.high_stop_density), _GOOD),
         ]
-        return np.select(*zip(*rules), _BAD), declared
+        return np.select(*zip(*rules), _NEAR_GOOD)
+
+    def _reopen(self, blocks: _Blocks, classes: np.ndarray, in_article: np.ndarray) -> np.ndarray:
+        """Leave to the neighbours what is odd, but usual in an article: code, tables and a link.
+
+        A page with neither an article nor running text may be in a language without a stop list.
+        Its title is then the one good block, and a lack of stop words condemns nothing.
+        """
+        is_reference = (blocks.kind >= markup.PARAGRAPH) & (blocks.n_links == 1)
+        is_menu = blocks.n_link_chars > self.max_article_link_density * blocks.length
+        is_doubtful = in_article & (classes < _GOOD) & (is_reference | ~is_menu)
+        is_title = (blocks.kind == markup.TITLE) & (classes != _LINKED)
+        is_bare = blocks.page_sums(in_article | (classes == _GOOD)) == 0
+        is_doubtful |= is_bare & (classes == _KEYWORDS)
+        return np.select([is_doubtful, is_title & is_bare], [_SHORT, _GOOD], classes)
+
+
+def _furniture(blocks: _Blocks, regions: _Regions, classes: np.ndarray) -> np.ndarray:
+    """Whether each block lies in a region whose claim to be furniture stands.
+
+    A hint falls if the region holds running text. A name falls if the region is a wrapper: it holds
+    most of the page's text, and either the title or all that could be the main text.
+    """
+    is_sure, is_named = regions.claim == markup.FURNITURE, regions.claim == markup.NAMED_FURNITURE
+    is_hinted = regions.claim == markup.HINTED_FURNITURE
+    text, is_title = blocks.length * (classes != _LINKED), blocks.kind == markup.TITLE
+    is_main = is_title | (classes == _GOOD) | regions.cover(regions.claim == markup.ARTICLE)
+    has_rival = blocks.page_sums(is_main & ~regions.cover(is_sure | is_named))[regions.first] > 0
+    holds_most = 2 * regions.sums(text) > blocks.page_sums(text)[regions.first]
+    holds_main = (regions.sums(is_title) > 0) | ~has_rival & (regions.sums(is_main) > 0)
+    is_wrapper = holds_most & holds_main
+    has_prose = regions.sums(classes == _GOOD) > 0
+    return regions.cover(is_sure | is_named & ~is_wrapper | is_hinted & ~has_prose & ~holds_most)
+
+
+def _article(
+    blocks: _Blocks, regions: _Regions, classes: np.ndarray, eligible: np.ndarray
+) -> np.ndarray:
+    """Whether each block lies in its page's article, if the markup names a credible one.
+
+    That is one whose text is at least half as long as the running text outside it.
+    """
+    text = blocks.length * (eligible & (classes != _LINKED))
+    found = np.zeros(len(classes), bool)
+    for claim in (markup.MAIN, markup.ARTICLE):
+        inside = regions.cover(regions.claim == claim) & eligible
+        own = blocks.page_sums((blocks.length - blocks.n_link_chars).clip(0) * inside)
+        rival = blocks.page_sums(text * (~inside & (classes == _GOOD)))
+        found = np.where((own > 0) & (2 * own >= rival), inside, found)
+    return found
 
 
-def _inherit(blocks: _Blocks, classes: np.ndarray, declared: np.ndarray) -> np.ndarray:
+def _inherit(blocks: _Blocks, classes: np.ndarray, in_article: np.ndarray) -> np.ndarray:
     """The second pass: whether each block is main text.
 
-    A nearly good block needs one good neighbour. A short one needs two, or one that it shares
-    its container with, or, if it is a heading, the one after it.
+    A nearly good block needs one good neighbour, and so does any block of an article. Elsewhere a
+    short one needs two, or one in its own container, or, if it is a heading, the one after it.
     """
     places, decided = np.arange(len(classes)), classes <= _GOOD
     before = np.maximum.accumulate(np.where(decided, places, 0))
@@ -122,11 +207,11 @@ def _inherit(blocks: _Blocks, classes: np.ndarray, declared: np.ndarray) -> np.n
 
     def is_good(neighbours: np.ndarray) -> np.ndarray:
         found = decided[neighbours] & (blocks.page[neighbours] == blocks.page)
-        # Seen from inside an article, anything but a good block is an edge of the article.
-        return found & (classes[neighbours] == _GOOD) | declared
+        return np.where(found, classes[neighbours] == _GOOD, in_article)
 
     good_before, good_after = is_good(before), is_good(after)
-    beside_good = good_before & (blocks.container[before] == blocks.container)
-    beside_good |= good_after & (blocks.container[after] == blocks.container)
-    supported = good_after & (good_before | blocks.is_heading.astype(bool)) | beside_good
-    return np.choose(classes, [False, True, supported, good_before | good_after]).astype(bool)
+    beside_good = good_before & (in_article | (blocks.container[before] == blocks.container))
+    beside_good |= good_after & (in_article | (blocks.container[after] == blocks.container))
+    supported = good_after & (good_before | (blocks.kind >= markup.HEADING)) | beside_good
+    outcomes = [False, False, True, supported, good_before | good_after]
+    return np.choose(classes, outcomes).astype(bool)

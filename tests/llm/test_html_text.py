@@ -1,6 +1,12 @@
 """The pages are made up for the tests, and some are broken on purpose."""
 
+import random
+import re
+from collections import Counter
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
 from mailwinnow.llm.html_text import BlockRules, default_stop_words
 
@@ -57,6 +63,35 @@ PAGES = {
     "a page may end inside a comment": ("<article>One<![odd[ x]><!-- two", "One"),
     "a long page stays whole": ("<div>" * 20_000 + f"<p>{LONG}" * 9_000, " ".join([LONG] * 9_000)),
     "unclosed markup takes linear time": ("<article>a" + "<a href='" * 200_000, "a"),
+    **{
+        f"a wrapper does not condemn its article: {opening}": (
+            f"{opening}{MENU}<article><p>{LONG}<p>End.</article><div class=sidebar>{MEDIUM}",
+            f"{LONG} End.",
+        )
+        for opening in (
+            "<div class='content-sidebar-wrap'>",
+            "<div class='site header-fixed'>",
+            "<form action=/>",
+        )
+    },
+    "a class may describe an article": (f"<article class='post comments-open'>{MEDIUM}", MEDIUM),
+    "a teaser is not the article": (
+        f"<article>Read this!</article><div class=content><p>{LONG}</div>",
+        LONG,
+    ),
+    "a section and a link belong to their article": (
+        f"<article><p>{LONG}<p><a href=x>The report</a></p>"
+        f"<section id=related-work><h2>Related work</h2><p>{LONG}</section></article>",
+        f"{LONG} The report Related work {LONG}",
+    ),
+    "comments may be longer than their article": (
+        f"<article>{MEDIUM}</article><div class=user-comments>{f'<article>{LONG}</article>' * 9}",
+        MEDIUM,
+    ),
+    "a line between two menus of an article goes": (
+        f"<article><p>{LONG}</p>{MENU}<p>See also</p>{MENU}</article>",
+        LONG,
+    ),
     "an empty page": ("", ""),
     "a null page": (None, ""),
 }
@@ -83,3 +118,61 @@ def test_page(extracted, name):
 def test_tables_without_any_block(rules, table, n_rows):
     found = rules.extract(table([(None,)] * n_rows, "html string")).collect()
     assert [row.text for row in found] == [""] * n_rows
+
+
+@pytest.mark.parametrize(
+    "limits",
+    [
+        {"max_link_density": 1},
+        {"short_length": 0, "long_length": 0},
+        {"low_stop_density": 0, "high_stop_density": 0},
+    ],
+)
+def test_each_measure_decides(rules, table, limits):
+    parts = [LONG, f"<a href=x>{LONG}</a>", KEYWORDS * 2, MEDIUM]
+    pages = table([("".join(f"<div>{part}</div>" for part in parts),)], "html string")
+    assert rules.extract(pages).first().text == LONG
+    assert replace(rules, **limits).extract(pages).first().text != LONG
+
+
+def test_both_passes_agree_with_a_walk_over_each_page(rules, table):
+    def judge(text, is_link):
+        words = [word.strip(".,") for word in text.lower().split()]
+        density = sum(word in rules.stop_words for word in words) / len(words)
+        if is_link or len(text) >= 70 and density < rules.low_stop_density:
+            return "bad"
+        is_good = len(text) >= 150 and density >= rules.high_stop_density
+        return "short" if len(text) < 70 else "good" if is_good else "near"
+
+    def main_text(blocks):
+        classes = [judge(*block) for block in blocks]
+        for place, own in enumerate(classes):
+            sides = classes[:place][::-1], classes[place + 1 :]
+            nearest = [next((c for c in side if c in ("good", "bad")), "bad") for side in sides]
+            if nearest.count("good") >= {"good": 0, "near": 1, "short": 2, "bad": 3}[own]:
+                yield blocks[place][0]
+
+    chance, texts = random.Random(0), [LONG, LONG[:69], LONG[:149], MEDIUM, KEYWORDS, "Yes."]
+    pages = [
+        [(chance.choice(texts).strip(), chance.random() < 0.1) for _ in range(number % 12)]
+        for number in range(600)
+    ]
+    rows = [
+        ("".join(f"<div>{'<a href=x>' * is_link}{text}</div>" for text, is_link in page), number)
+        for number, page in enumerate(pages)
+    ]
+    for row in rules.extract(table(rows, "html string, number int")).collect():
+        assert row.text == " ".join(main_text(pages[row.number]))
+
+
+def test_the_sample_pages_keep_their_words_without_any_telling_markup(spark, rules, medium_tables):
+    pages = spark.read.parquet(f"{medium_tables}/pages.parquet")
+    bare = F.regexp_replace("html", "<(/?)(?:article|nav|footer|div)[^>]*>", "<$1div>")
+    known = rules.extract(pages).select(F.col("text").alias("article"), bare.alias("html"))
+    pairs = [
+        [Counter(re.findall(r"\S+", text)) for text in (row.article, row.text)]
+        for row in rules.extract(known).collect()
+    ]
+    n_right = sum((wanted & found).total() for wanted, found in pairs)
+    assert n_right >= 0.98 * sum(wanted.total() for wanted, _ in pairs)
+    assert n_right >= 0.97 * sum(found.total() for _, found in pairs)
