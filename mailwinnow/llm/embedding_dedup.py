@@ -1,18 +1,22 @@
 """Near duplicates among embeddings, by counting collisions in sorted random projections.
 
-Unit vectors are projected on many random lines, and each line is sorted. A vector collides with
-those in a window centred on its own value (Huang et al., 2015). Near vectors collide on most
-lines and others on few, so only pairs with enough collisions have their cosine computed. That
-count is the highest at which a pair right on the threshold still passes with the wanted recall.
-
-A window holds a fixed share of all vectors, so counting over a whole large group would take
-quadratic time. Such a group is therefore cut into cells by the signs of further projections,
-several times over, and collisions are counted within cells. The number of cuts follows from the
-recall too, so the guarantee is the same at every size. The cuts are compared one after another,
-so the disk that their shuffles need does not grow with their number.
+Unit vectors are projected on many random lines. A vector collides with those in a window centred
+on its own value (Huang et al., 2015). Near vectors collide on nearly all lines and others on few,
+so only pairs with enough collisions have their cosine computed. That count is the highest at which
+a pair right on the threshold still passes with the wanted recall. Pairs are read off the windows
+of the first sorted lines, and each is dropped as soon as it can no longer reach the count.
+
+A window holds a fixed share of all vectors, so counting over a whole group takes quadratic time,
+spread over tiles of bounded size. A large group can instead be cut into cells by the signs of
+further projections, as often as the recall requires. The cuts are compared one after another, so
+the disk that their shuffles need does not grow with their number.
+
+A recall of 1 is exact: nothing is cut, and the windows are so wide that no link can miss one.
 """
 
 import math
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -23,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailwinnow.functions.columns import column
-from mailwinnow.llm.support.arrays import slices_by_weight
+from mailwinnow.llm.support.arrays import ranges, slices_by_weight
 from mailwinnow.llm.support.components import (
     LINK_SUMMARY,
     copy_classes,
@@ -31,11 +35,12 @@ from mailwinnow.llm.support.components import (
     summarise_links,
 )
 from mailwinnow.llm.support.rows import digest_of
-from mailwinnow.llm.support.tiles import compare_in_tiles, meetings
+from mailwinnow.llm.support.tiles import compare_in_tiles
 from mailwinnow.plans.scratch import materialize, materialize_job, materialize_with_totals
 
 # Half the width of a window, in distances between two unit vectors on the threshold.
-_WINDOW = 1.75
+_WINDOW = 3.5
+_PAIRS_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
@@ -47,15 +52,17 @@ class CollisionCounter:
 
     threshold: float = 0.98
     recall: float = 0.999
-    n_projections: int = 32
+    n_projections: int = 20
     seed: int = 0
 
     def __post_init__(self):
-        if not (0 < self.threshold < 1 and 0 < self.recall < 1 and 0 < self.n_projections < 256):
-            raise ValueError("threshold and recall must lie in (0, 1), n_projections in (0, 256)")
+        if not (0 < self.threshold < 1 and 0 < self.recall <= 1 and 0 < self.n_projections < 256):
+            raise ValueError(f"invalid settings: {self}")
 
     def min_collisions(self) -> int:
         """The count that a pair on the threshold misses with half the allowed probability."""
+        if self.recall == 1:
+            return self.n_projections
         chance, n = math.erf(_WINDOW / math.sqrt(2)), self.n_projections
         exactly = [math.comb(n, k) * chance**k * (1 - chance) ** (n - k) for k in range(n + 1)]
         return int(np.searchsorted(np.cumsum(exactly), (1 - self.recall) / 2, "right"))
@@ -82,18 +89,21 @@ class CollisionCounter:
 
     def links(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The rows at both ends of the links that a tile has to find."""
-        guests, hosts, due = meetings(tile)
-        # A pair is counted only in the first cut that leaves it together.
-        for codes in pc.list_flatten(tile["earlier_codes"]).to_numpy().reshape(len(tile), -1).T:
-            due &= codes[guests, None] != codes[hosts]
-        vectors = _matrix(tile["vector"])
+        guests, hosts = (np.flatnonzero(tile[role].to_numpy()) for role in ("is_guest", "is_host"))
+        nodes, vectors = tile["node"].to_numpy(), _matrix(tile["vector"])
         norms = np.linalg.norm(vectors, axis=1)
         lines = self._lines(0, vectors.shape[1], self.n_projections)
-        projections = (vectors @ lines / norms[:, None]).T
         half_width = _WINDOW * math.sqrt(2 - 2 * self.threshold)
-        collisions = count_collisions(projections[:, guests], projections[:, hosts], half_width)
-        rows, columns = np.nonzero(due & (collisions >= self.min_collisions()))
-        left, right = guests[rows], hosts[columns]
+        if self.recall == 1:
+            # On a line of unit length, two vectors are never further apart than they are in space.
+            lines, half_width = lines / np.linalg.norm(lines, axis=0), half_width / _WINDOW + 1e-7
+        projections = np.ascontiguousarray((vectors @ lines / norms[:, None]).T)
+        needed = self.min_collisions()
+        found = colliding_pairs(projections, guests, hosts, nodes, half_width, needed)
+        left, right = np.hstack([np.zeros((2, 0), np.int64), *found])
+        # A pair counts only in the first cut that leaves it together.
+        for codes in pc.list_flatten(tile["earlier_codes"]).to_numpy().reshape(len(tile), -1).T:
+            left, right = np.compress(codes[left] != codes[right], [left, right], axis=1)
         dots = np.empty(len(left))
         for part in slices_by_weight(np.full(len(left), vectors.shape[1]), 2**17):
             dots[part] = np.einsum("ij,ij->i", vectors[left[part]], vectors[right[part]])
@@ -111,23 +121,30 @@ def near_duplicate_groups(
     id: str = "vec_id",
     vector: str = "embedding",
     within: str | None = None,
-    cell_rows: int = 1024,
+    cell_rows: int | None = 1024,
+    tile_rows: int = 1024,
     cuts_at_once: int = 1,
 ) -> DataFrame:
     """Per row its id, `n_links`, `component_id` and `kept`.
 
     `n_links` counts the other rows linked directly, `component_id` is the smallest id that links
     reach, the row's own included, and a row is kept if that is its id. Equal vectors are always
-    linked. Cells aim at `cell_rows` vectors, and a more crowded one is split over tasks. More
-    `cuts_at_once` give the same result in fewer passes, each for a copy of the vectors on disk.
+    linked, and so is a pair right on the threshold if it is found.
+
+    Groups are cut into cells of about `cell_rows` vectors, or not at all if that is None or the
+    counter is exact. A task compares about `tile_rows` vectors with as many others. That and
+    `cuts_at_once`, which trades disk for passes, do not change the result.
 
     Vectors are compared in double precision, and only if their lengths and their values of
     `within` are equal. A row links with nothing if `within` is null, or if its vector is null,
     empty or zero or holds a null or non-finite number. Rows with null or repeated ids take part
-    like others; a component is null only if all its ids are. Other columns are ignored.
+    like others; a component is null only if all its ids are. Other columns are ignored, and an
+    empty table gives no rows.
     """
-    if min(cell_rows, cuts_at_once) < 1:
-        raise ValueError("cell_rows and cuts_at_once must be at least 1")
+    if min(tile_rows, cuts_at_once, 1 if cell_rows is None else cell_rows) < 1:
+        raise ValueError("cell_rows, tile_rows and cuts_at_once must be at least 1")
+    if cell_rows is None or counter.recall == 1:
+        cell_rows = sys.maxsize
     values = column(vector).cast("array<double>")
     label = column(within) if within else F.lit(0)
     usable = label.isNotNull() & _has_direction(values)
@@ -151,7 +168,7 @@ def near_duplicate_groups(
         def compare(first_cut: int) -> DataFrame:
             due = visits.where(F.col("cut").between(first_cut, first_cut + cuts_at_once - 1))
             payloads = members.select("node", "vector")
-            return materialize(compare_in_tiles(due, payloads, cell_rows, summarise, LINK_SUMMARY))
+            return materialize(compare_in_tiles(due, payloads, tile_rows, summarise, LINK_SUMMARY))
 
         summaries = reduce(DataFrame.union, map(compare, range(0, n_cuts, cuts_at_once)))
         return label_members(members.select("id", "digest"), classes, summaries)
@@ -161,21 +178,35 @@ def near_duplicate_groups(
     return labelled.select(F.col("id").alias(id), "n_links", "component_id", kept)
 
 
-def count_collisions(queries: np.ndarray, points: np.ndarray, half_width: float) -> np.ndarray:
-    """By query and point, on how many lines the point lies in the window around the query.
+def colliding_pairs(
+    projections: np.ndarray,
+    queries: np.ndarray,
+    points: np.ndarray,
+    names: np.ndarray,
+    half_width: float,
+    min_collisions: int,
+) -> Iterator[np.ndarray]:
+    """The pairs of a query and a point with a greater name that collide often enough, each once.
 
-    Both arguments have a row per line. A window is a range of ranks in the sorted line.
+    `projections` has a row per line. A pair is taken from the first line on which it collides.
     """
-    rank_type = np.min_scalar_type(2 * points.shape[1])
-    collisions = np.zeros((queries.shape[1], points.shape[1]), np.uint8)
-    for centres, values in zip(queries, points):
-        order = np.argsort(values)
-        ranks = np.argsort(order).astype(rank_type)
-        first = np.searchsorted(values[order], centres - half_width, "left").astype(rank_type)
-        stop = np.searchsorted(values[order], centres + half_width, "right").astype(rank_type)
-        # Ranks below the window wrap around to large numbers, so one comparison checks both ends.
-        collisions += (ranks - first[:, None] < (stop - first)[:, None]).view(np.uint8)
-    return collisions
+    spare_lines = len(projections) - max(min_collisions, 1)
+    for line, values in enumerate(projections[: spare_lines + 1]):
+        in_order = points[np.argsort(values[points])]
+        firsts = values[in_order].searchsorted(values[queries] - half_width, "left")
+        sizes = values[in_order].searchsorted(values[queries] + half_width, "right") - firsts
+        for part in slices_by_weight(sizes, _PAIRS_AT_ONCE):
+            in_windows = in_order[ranges(firsts[part], sizes[part])]
+            pairs = np.array([np.repeat(queries[part], sizes[part]), in_windows])
+            pairs = pairs.compress(np.less(*names.take(pairs)), axis=1)
+            misses = np.full(pairs.shape[1], line, np.uint8)
+            for other in [*range(line), *range(line + 1, len(projections))]:
+                centre, value = projections[other].take(pairs)
+                is_miss = (value < centre - half_width) | (value > centre + half_width)
+                misses += is_miss & (other > line)
+                goes_on = is_miss if other < line else misses <= spare_lines
+                pairs, misses = pairs.compress(goes_on, axis=1), misses.compress(goes_on)
+            yield pairs
 
 
 def _visits(nodes: DataFrame, counter: CollisionCounter, cell_rows: int) -> tuple[DataFrame, int]:

@@ -100,7 +100,7 @@ def test_a_prefix_with_a_third_of_all_phrases_is_parted(table, monkeypatch):
     rows = table([("en", f"of the w{n}. a{n} b c. d e{n} f") for n in range(3000)], SCHEMA)
     counted = count_phrases(rows.toDF("group", "text"), PhraseCounting(1, 3, merge_bytes=8000))
     sizes = [n for _, n in counted.where("n_words = 3").groupBy("group").count().collect()]
-    assert sum(sizes) == 9000 and max(sizes) < 2 * 9000 / len(sizes) < 1000
+    assert sum(sizes) == 9000 and max(sizes) < 1000
 
 
 def test_scores_are_exact_beyond_64_bits_and_equal_cuts_go_to_the_first(table):

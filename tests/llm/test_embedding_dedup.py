@@ -3,7 +3,8 @@ import math
 import numpy as np
 import pytest
 
-from mailwinnow.llm.embedding_dedup import CollisionCounter, count_collisions, near_duplicate_groups
+from mailwinnow.llm.embedding_dedup import CollisionCounter, colliding_pairs, near_duplicate_groups
+from mailwinnow.llm.queries import similar_embeddings
 from tests.llm import plain
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -16,12 +17,30 @@ def at_cosine(vector, cosine, random):
     return cosine * unit + math.sqrt(1 - cosine**2) * across / np.linalg.norm(across)
 
 
-@pytest.mark.parametrize("n_points", [0, 100, 200, 300])
-def test_collisions_are_the_lines_on_which_two_values_are_close(n_points):
-    random = np.random.default_rng(0)
-    queries, points = random.normal(size=(8, 40)), random.normal(size=(8, n_points))
-    expected = (np.abs(queries[:, :, None] - points[:, None]) <= 0.4).sum(axis=0)
-    assert np.array_equal(count_collisions(queries, points, 0.4), expected)
+@pytest.mark.parametrize(("n_points", "needed"), [(0, 1), (100, 1), (200, 3), (300, 5)])
+def test_the_windows_give_each_pair_that_is_close_on_enough_lines_once(n_points, needed):
+    values = np.random.default_rng(0).normal(size=(8, 300))
+    queries, points, names = np.arange(0, 300, 7), np.arange(n_points), -np.arange(300)
+    counts = (np.abs(values[:, :, None] - values[:, None]) <= 0.4).sum(axis=0)
+    expected = [[q, p] for q in queries for p in points if p < q and counts[q, p] >= needed]
+    found = colliding_pairs(values, queries, points, names, 0.4, needed)
+    assert sorted(pair for pairs in found for pair in pairs.T.tolist()) == expected
+
+
+def test_a_large_label_exactly_and_with_the_default_recall(spark, table, tmp_path):
+    random = np.random.default_rng(3)
+    firsts = random.normal(size=(6_000, 24))
+    vectors = np.array([*firsts, *(at_cosine(vector, 0.98001, random) for vector in firsts)])
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = np.concatenate([(part @ units.T >= 0.98).sum(1) - 1 for part in np.split(units, 60)])
+    rows = table([(n, vector, 0) for n, vector in enumerate(vectors)], SCHEMA)
+    exact = sorted(near_duplicate_groups(rows, CollisionCounter(recall=1)).collect())
+    assert [row.n_links for row in exact] == expected.tolist()
+
+    rows.write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = sorted(similar_embeddings(spark, str(tmp_path)).collect())
+    assert all(row.n_links <= n for row, n in zip(found, expected, strict=True))
+    assert sum(map(tuple.__eq__, found, exact)) >= 0.999 * len(exact)
 
 
 def test_a_higher_recall_asks_for_fewer_collisions_and_more_cuts():
@@ -57,7 +76,8 @@ def test_a_crowd_of_near_and_exact_copies_matches_comparing_all_pairs(table, cut
     groups = plain.link_groups(ids, lambda a, b: labels[a] == labels[b] and cosines[a, b] >= 0.98)
     expected = [(own, n_links, name, own == name) for own, (n_links, name) in zip(ids, groups)]
     rows = table(zip(ids, vectors, labels), SCHEMA)
-    found = near_duplicate_groups(rows, within="label", cell_rows=40, cuts_at_once=cuts_at_once)
+    sizes = {"cell_rows": 40, "tile_rows": 40, "cuts_at_once": cuts_at_once}
+    found = near_duplicate_groups(rows, within="label", **sizes)
     assert plain.bag(found) == plain.bag(expected)
 
 
