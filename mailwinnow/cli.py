@@ -16,7 +16,10 @@ from mailwinnow.jobs.classify import (
 )
 from mailwinnow.jobs.clean import audit_csv, clean_csv
 from mailwinnow.jobs.embed import embed_csv, embed_messages
+from mailwinnow.jobs.label_audit import audit_labels
+from mailwinnow.jobs.label_texts import label_texts
 from mailwinnow.jobs.staged import STAGES, StagedRun
+from mailwinnow.models.multiclass import MulticlassNaiveBayes
 from mailwinnow.models.naive_bayes import N_REASONS, NaiveBayes
 from mailwinnow.models.neighbours import N_NEIGHBOURS, nearest_words
 from mailwinnow.models.selection import COSTS, svm_grid
@@ -25,6 +28,7 @@ from mailwinnow.models.svm.gamma import GAMMAS
 from mailwinnow.models.svm.kernels import KERNELS
 from mailwinnow.models.tfidf import Tfidf
 from mailwinnow.models.word2vec import Word2Vec
+from mailwinnow.operators.evaluation import accuracy_by
 from mailwinnow.operators.verdicts import once_per_mail
 from mailwinnow.session import build_session
 from mailwinnow.sources.tables import collect_stop_words, english_stop_words
@@ -39,6 +43,7 @@ _PATHS = {
     "cleaned": "the folder of the cleaned CSV",
     "model": "the folder of the model",
     "archive": "a Parquet table of labelled mail",
+    "texts": "a Parquet table of texts, some of them labelled",
     "inbox": "a Parquet table or folder of new mail",
     "output": "the folder for the results",
 }
@@ -55,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _clean(spark: SparkSession, arguments: Arguments) -> None:
     """Clean dirty CSV, add two spam features to each record, and print where the files are."""
     folders = arguments.input, arguments.cleaned, arguments.scrubbed
-    print(clean_csv(spark, *folders, prefer_links=arguments.image_links))
+    print(clean_csv(spark, *folders, arguments.image_links, arguments.table))
 
 
 def _audit(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -102,6 +107,22 @@ def _backtest(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return backtest(spark.read.parquet(arguments.archive), estimator)
 
 
+def _audit_labels(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Store the archived mails whose label a model of the other mails doubts, and count them."""
+    estimator = NaiveBayes(Tfidf(arguments.min_df, arguments.max_words))
+    judged = audit_labels(spark.read.parquet(arguments.archive), arguments.output, estimator)
+    return judged.groupBy("label", "suspect").count()
+
+
+def _label(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Learn any number of labels, store the model and a label per row, and show the accuracy."""
+    estimator = MulticlassNaiveBayes(Tfidf(arguments.min_df, arguments.max_words))
+    table, names = spark.read.parquet(arguments.texts), arguments.columns
+    labelled = label_texts(table, *names, arguments.model, estimator)
+    stored = StoredTable(spark, arguments.output).replace(labelled)
+    return accuracy_by(stored.dropna(subset="label"), "split")
+
+
 def _classify(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Tune Naive Bayes and an SVM on cleaned CSV, then store and test the better one."""
     gammas = [gamma if gamma in GAMMAS else float(gamma) for gamma in arguments.gammas]
@@ -168,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
 
     clean = command("clean", _clean, "input", "cleaned")
     clean.add_argument("--scrubbed", help="keep the scrubbed copies in this folder")
+    clean.add_argument("--table", help="keep this table of the catalog pointed to the output")
     clean.add_argument("--image-links", action="store_true", help="replace cells by their images")
     command("audit", _audit, "input", "output")
     embed = command("embed", _embed, "input", "cleaned", "model")
@@ -181,7 +203,14 @@ def _parser() -> argparse.ArgumentParser:
     similar.add_argument("--top", type=int, default=N_NEIGHBOURS, help="neighbours per word")
     command("naive-bayes", _naive_bayes, "input").add_argument("--model", help="store it here")
     classify = command("classify", _classify, "cleaned", "model")
-    for fitting in (classify, command("backtest", _backtest, "archive")):
+    label = command("label", _label, "texts", "model", "output")
+    label.add_argument("--columns", nargs=3, required=True, metavar=("ID", "TEXT", "LABEL"))
+    for fitting in (
+        classify,
+        label,
+        command("backtest", _backtest, "archive"),
+        command("audit-labels", _audit_labels, "archive", "output"),
+    ):
         fitting.add_argument("--min-df", type=int, default=Tfidf.min_df, help="ignore rarer terms")
         fitting.add_argument("--max-words", type=int, default=Tfidf.max_words, help="per term")
     option = classify.add_argument

@@ -2,6 +2,8 @@
 
 The model is one table of sums per term plus a few totals. Sums can be added to, so the model can
 go on learning, and a table has no size limit. MLlib's version offers neither and smooths the prior.
+
+This is the spam filter. `MulticlassNaiveBayes` is the same model for any number of labels.
 """
 
 import math
@@ -22,7 +24,7 @@ from mailwinnow.plans.scratch import materialize
 N_REASONS = 5
 
 
-def log_likelihood(weight_sum: Column, total: float, n_terms: int, alpha: float) -> Column:
+def log_likelihood(weight_sum: Column, total: Column | float, n_terms: int, alpha: float) -> Column:
     """The smoothed log share of a term in a label's total weight."""
     return F.log((weight_sum + alpha) / (total + alpha * n_terms))
 

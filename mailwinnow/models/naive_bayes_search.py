@@ -29,6 +29,16 @@ def fold_accuracies(
     alpha: float = 1.0,
 ) -> DataFrame:
     """The held-out accuracy per `fold` and `candidate`, which is a place in the grid."""
+    return accuracy_by(held_out_predictions(train, grid, n_folds, alpha), "candidate", "fold")
+
+
+def held_out_predictions(
+    train: DataFrame, grid: Sequence[Tfidf], n_folds: int, alpha: float
+) -> DataFrame:
+    """Per mail and `candidate`, the `prediction` and the `lead` of spam as the other folds see it.
+
+    It is an error if they lack a label, or yield no term under any of the settings.
+    """
     if any(settings.n_slots for settings in grid):
         raise ValueError("hashed vectorisers cannot share a search")
     terms = term_ngrams("text", max(settings.max_words for settings in grid))
@@ -43,8 +53,10 @@ def fold_accuracies(
         for candidate, settings in enumerate(grid)
         for fold in range(n_folds)
     ]
-    predictions, _ = run_trials(bags, trials, operator.ne, alpha)
-    return accuracy_by(predictions, "candidate", "fold")
+    predictions, n_terms = run_trials(bags, trials, operator.ne, alpha)
+    if not all(any(n_terms[fold::n_folds]) for fold in range(n_folds)):
+        raise ValueError("cannot train: the training mails of a fold yield no term")
+    return predictions
 
 
 def _training_sizes(bags: DataFrame, n_folds: int) -> list[dict[str, int]]:

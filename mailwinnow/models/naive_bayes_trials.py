@@ -160,7 +160,7 @@ def _predict_held_out(
         .groupBy("mail_id", "label", "fold")
         .agg(*map(total, trials))
         .join(lengths, "mail_id", "left")
-        .select("label", "fold", F.inline(F.array(*map(outcome, trials))))
+        .select("mail_id", "label", "fold", F.inline(F.array(*map(outcome, trials))))
         .where(F.col("fold") == F.col("held_out"))
         .withColumn("prediction", F.when(lead.isNotNull(), spam_if(lead > SCORE_MARGIN)))
     )

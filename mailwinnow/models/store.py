@@ -2,29 +2,50 @@
 
 from pyspark.sql import SparkSession
 
+from mailwinnow.models.multiclass import MulticlassModel
 from mailwinnow.models.naive_bayes import NaiveBayesModel
+from mailwinnow.models.own_labels import OwnLabels
 from mailwinnow.models.text_svm import TextSvmModel
 from mailwinnow.models.word2vec import WordVectors
 from mailwinnow.sources.filesystem import read_json, write_json
 from mailwinnow.sources.versions import VersionedFolder
 
-Model = NaiveBayesModel | TextSvmModel | WordVectors
+SpamFilter = NaiveBayesModel | TextSvmModel
+Model = SpamFilter | OwnLabels | MulticlassModel | WordVectors
 
-_KINDS = {"naive_bayes": NaiveBayesModel, "svm": TextSvmModel, "word_vectors": WordVectors}
+_KINDS = {
+    "naive_bayes": NaiveBayesModel,
+    "multiclass_naive_bayes": MulticlassModel,
+    "svm": TextSvmModel,
+    "word_vectors": WordVectors,
+}
 
 
 def save_model(spark: SparkSession, model: Model, folder: str, number: int | None = None) -> None:
     """Make the model the one that the folder holds. An older one serves until this is complete."""
+    labels = None
+    if isinstance(model, OwnLabels):
+        model, labels = model.model, [model.labels, model.label_type]
     (kind,) = (name for name, cls in _KINDS.items() if isinstance(model, cls))
 
     def write(path: str) -> None:
-        write_json(spark, f"{path}/model.json", {"kind": kind, "values": model.write_tables(path)})
+        saved = {"kind": kind, "labels": labels, "values": model.write_tables(path)}
+        write_json(spark, f"{path}/model.json", saved)
 
     VersionedFolder(spark, folder).publish(write, number)
 
 
 def load_model(spark: SparkSession, folder: str) -> Model:
-    """The model that was last saved in the folder."""
+    """The model that was last saved in the folder, with the labels that it was trained on."""
     path = VersionedFolder(spark, folder).latest()
     saved = read_json(spark, f"{path}/model.json")
-    return _KINDS[saved["kind"]].read_tables(spark, path, saved["values"])
+    model = _KINDS[saved["kind"]].read_tables(spark, path, saved["values"])
+    return OwnLabels(model, *saved["labels"]) if saved.get("labels") else model
+
+
+def load_spam_filter(spark: SparkSession, folder: str) -> SpamFilter:
+    """A stored two-class model that answers `ham` or `spam`, whatever its own labels are."""
+    model = load_model(spark, folder)
+    if not isinstance(model, SpamFilter | OwnLabels):
+        raise ValueError(f"the model in {folder} does not tell spam from ham")
+    return model.model if isinstance(model, OwnLabels) else model

@@ -32,13 +32,18 @@ def split_starts(n_rows: int, shares: Sequence[int] = SHARES) -> tuple[int, int]
     return n_train, n_train + val * (n_rows - n_train) // (val + test)
 
 
+def with_draws(rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """Add the `draw` of each row's `mail_id`."""
+    return rows.withColumn("draw", _draw(F.col("mail_id"), seed))
+
+
 def split_by_id(rows: DataFrame, seed: int = SEED) -> DataFrame:
     """Add `draw` and `split` to rows with a unique `mail_id`.
 
     Nothing is sorted or shuffled. Histograms of the draws, which read only the ids, find the two
     rows at the borders; every row is then compared with those.
     """
-    drawn = rows.withColumn("draw", _draw(F.col("mail_id"), seed))
+    drawn = with_draws(rows, seed)
     place = F.struct("draw", "mail_id")
     borders = [
         F.struct(F.lit(draw).alias("draw"), F.lit(mail_id).alias("mail_id"))

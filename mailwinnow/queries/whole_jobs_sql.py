@@ -1,8 +1,10 @@
-"""The backtest in DuckDB's SQL. A mail is repeated for each month that trains or tests on it."""
+"""The backtest, the label audit and labelling with many classes in DuckDB's SQL."""
 
 from mailwinnow.queries.cleaning_sql import plain_text
-from mailwinnow.queries.training_sql import term_counts
+from mailwinnow.queries.naive_bayes_sql import predictions
+from mailwinnow.queries.training_sql import term_counts, vocabulary, weights
 
+# A mail is repeated for each month that trains or tests on it.
 BACKTEST_JOB = f"""
 WITH dated AS MATERIALIZED (
     SELECT mail_id, spam_ham AS label, {plain_text("message")} AS text, sent_date[:7] AS sent
@@ -55,3 +57,57 @@ SELECT month, n_train, coalesce(n_terms, 0) AS vocabulary_size, n_rows,
     avg((flagged = (label = 'spam'))::INT) AS accuracy
 FROM tested GROUP BY month, n_train, n_terms, n_rows
 """
+
+_JUDGED = " UNION ALL ".join(
+    predictions(f"(FROM folded WHERE fold = {fold})", f"(FROM folded WHERE fold <> {fold})")
+    for fold in range(3)
+)
+
+LABEL_AUDIT_JOB = f"""
+WITH folded AS MATERIALIZED (
+    SELECT mail_id, spam_ham AS label, {plain_text("message")} AS text, ((
+        row_number() OVER (PARTITION BY spam_ham ORDER BY md5('42:' || mail_id), mail_id) - 1
+    ) % 3)::INT AS fold
+    FROM mails WHERE spam_ham IN ('spam', 'ham')
+)
+SELECT mail_id, label, fold, 1 / (1 + exp(other_lead)) AS label_probability,
+    other_lead > 1e-9 AS suspect
+FROM (SELECT *, if(label = 'ham', 1, -1) * (spam_score - ham_score) AS other_lead FROM ({_JUDGED}))
+"""
+
+OWN_LABELS_JOB = f"""
+WITH dealt AS MATERIALIZED (
+    SELECT doc_id AS mail_id, label, {plain_text("raw")} AS text,
+        CASE WHEN label IS NULL THEN 'new' WHEN rank < 3 * n // 5 THEN 'train'
+             WHEN rank < 3 * n // 5 + (n - 3 * n // 5) // 2 THEN 'val' ELSE 'test' END AS split
+    FROM (
+        SELECT *, count(label) OVER () AS n,
+            row_number() OVER (ORDER BY label IS NULL, md5('42:' || doc_id), doc_id) - 1 AS rank
+        FROM (SELECT doc_id, text AS raw, nullif(source, '') AS label FROM documents)
+    )
+),
+train AS MATERIALIZED (FROM dealt WHERE split = 'train'),
+known AS MATERIALIZED {vocabulary("train")},
+weighted AS MATERIALIZED {weights("dealt", "known")},
+sums AS (SELECT label, term, sum(weight) AS s FROM weighted JOIN train USING (mail_id) GROUP BY ALL),
+classes AS (
+    SELECT label, ln(count(*) / (SELECT count(*) FROM train)) AS prior,
+        (SELECT count(*) FROM known)
+            + (SELECT coalesce(sum(s), 0) FROM sums WHERE sums.label = train.label) AS total
+    FROM train GROUP BY label
+),
+scores AS (
+    SELECT mail_id, label, prior + coalesce(sum(weight * ln((coalesce(s, 0) + 1) / total)), 0) AS score
+    FROM (SELECT mail_id, classes.* FROM dealt, classes)
+    LEFT JOIN weighted USING (mail_id) LEFT JOIN sums USING (label, term)
+    GROUP BY mail_id, label, prior
+),
+best AS (
+    SELECT *, exp(-behind) / sum(exp(-behind)) OVER (PARTITION BY mail_id) AS share
+    FROM (SELECT *, max(score) OVER (PARTITION BY mail_id) - score AS behind FROM scores)
+    QUALIFY behind <= 1e-9
+)
+SELECT mail_id AS doc_id, split, dealt.label, min(best.label) AS prediction,
+    arg_min(share, best.label) AS probability
+FROM dealt JOIN best USING (mail_id) GROUP BY mail_id, split, dealt.label
+"""

@@ -25,6 +25,7 @@ SCHEMAS = {
     "word_lookups": "lookup_id bigint, word string",
     "stored_vectors": "word string, vector array<float>",
     "stop_words": "word string",
+    "documents": "doc_id bigint, text string, source string",
 }
 
 # A stop list becomes a set literal in the plan, so its length is checked.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mailwinnow.functions.columns import or_empty
 from mailwinnow.models.documents import mail_documents
-from mailwinnow.models.store import load_model
+from mailwinnow.models.store import load_model, load_spam_filter
 from mailwinnow.operators.cleaning import INBOX_TEXT_COLUMNS, with_row_features
 from mailwinnow.operators.corpus import count_words
 from mailwinnow.operators.labels import SPAM
@@ -55,7 +55,7 @@ class DailySpamShare(StreamJob):
     model_folder: str
 
     def __post_init__(self) -> None:
-        self.model = load_model(self.spark, self.model_folder)
+        self.model = load_spam_filter(self.spark, self.model_folder)
         self.days = KeyedTable(self.spark, f"{self.folder}/days", "sent_day")
 
     def stream(self) -> DataFrame:

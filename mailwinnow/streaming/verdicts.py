@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mailwinnow.functions.markup import plain_text
 from mailwinnow.models.documents import mail_documents
 from mailwinnow.models.naive_bayes import NaiveBayesModel
-from mailwinnow.models.store import load_model, save_model
+from mailwinnow.models.store import load_model, load_spam_filter, save_model
 from mailwinnow.operators.labels import is_usable
 from mailwinnow.operators.verdicts import counting_verdicts, once_per_mail
 from mailwinnow.plans.lookup import LookupTable
@@ -36,7 +36,7 @@ class CheckVerdicts(StreamJob):
     horizon: timedelta = timedelta(days=7)
 
     def __post_init__(self) -> None:
-        self.model = load_model(self.spark, self.model_folder)
+        self.model = load_spam_filter(self.spark, self.model_folder)
         self.predictions = StoredTable(self.spark, f"{self.folder}/predictions")
         self.early_verdicts = StoredTable(self.spark, f"{self.folder}/early_verdicts")
         self.matches = StoredTable(self.spark, f"{self.folder}/matches")

@@ -84,6 +84,7 @@ def write_tables(folder: Path, seed: int = 0) -> None:
         "word_lookups": [{"lookup_id": n, "word": word} for n, word in enumerate(lookups)],
         "stored_vectors": [{"word": w, "vector": vector} for w, vector in zip(words, vectors)],
         "stop_words": [{"word": word} for word in STOP_WORDS],
+        "documents": _documents(random.Random(seed)),
     }
     for name, rows in tables.items():
         shuffled = pa.Table.from_pylist(rng.sample(rows, len(rows)))
@@ -113,6 +114,15 @@ def _mails(rng: random.Random) -> list[dict]:
     return mails
 
 
+def _documents(rng: random.Random) -> list[dict]:
+    topics = {"shop": "spam", "Shop": "spam", "work": "ham", "work ": "ham", "": "ham", None: "spam"}
+    sources = [*rng.choices(list(topics), k=150), *(f"rare {n}" for n in range(6))]
+    return [
+        {"doc_id": doc_id, "text": message(rng, topics.get(source, "ham")), "source": source}
+        for doc_id, source in enumerate(sources, start=-4)
+    ]
+
+
 def _files(rng: random.Random) -> list[dict]:
     sizes = [0, 1, 150, *(rng.randint(2, 25) for _ in range(9))]
     contents = [b"", b"\0\xff\0"]

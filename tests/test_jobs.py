@@ -8,6 +8,7 @@ from mailwinnow.jobs.classify import Settings, csv_documents, naive_bayes_from_r
 from mailwinnow.jobs.clean import clean_csv, read_cleaned
 from mailwinnow.jobs.staged import StagedRun
 from mailwinnow.jobs.training_data import apply_verdicts, validate_for_training
+from mailwinnow.models.store import load_model
 from mailwinnow.queries import inputs, whole_jobs
 from mailwinnow.queries.new_mail_sql import MERGE_VERDICTS
 from mailwinnow.sources.versions import KeyedTable, StoredTable
@@ -165,6 +166,9 @@ def test_command_line_classifies_other_labels_with_its_own_settings(spark, tmp_p
     main(["classify", f"{tmp_path}/mail.csv", f"{tmp_path}/model", *options.split(), *grid.split()])
     shown = capsys.readouterr().out.replace(" ", "")
     assert "|20|10|10|true|1.0|5.0|0.5|linear|1.0|svm|1.0|" in shown
+    new = spark.createDataFrame([(1, "a free prize"), (2, "dear all")], ["mail_id", "text"])
+    predicted = load_model(spark, f"{tmp_path}/model").predict(new)
+    assert_same_rows(predicted.select("mail_id", "prediction"), [(1, "1"), (2, "0")])
 
 
 def test_command_line_stores_each_record_with_its_own_labels(spark, tmp_path):
