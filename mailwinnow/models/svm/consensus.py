@@ -43,7 +43,7 @@ class Consensus(NamedTuple):
         return self._replace(weights=solved.weights)
 
     def offer(self) -> np.ndarray:
-        """What `Block.ascend` needs, apart from dividing the give by the root of its own mass."""
+        """What `Block.ascend` needs."""
         return np.array([self._best_guess(), self.weights + self.step, self.give])
 
     def advance(self, pull: np.ndarray) -> tuple["Consensus", np.ndarray]:

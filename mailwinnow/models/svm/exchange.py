@@ -246,8 +246,8 @@ class _Evolving:
         is_due = self._n_passes % _PASSES_PER_CHECKPOINT == 0
         self.close()
         if is_due:
-            n_parts, lasting = computed.getNumPartitions(), computed.mapValues(lambda item: item[:2])
-            path = next(self._scratches).replace(lasting.saveAsPickleFile)
+            n_parts, kept = computed.getNumPartitions(), computed.mapValues(lambda item: item[:2])
+            path = next(self._scratches).replace(kept.saveAsPickleFile)
             computed.unpersist()
             computed = self._context.pickleFile(path, n_parts).partitionBy(n_parts)
         self.current = [computed]

@@ -60,21 +60,19 @@ class Block(NamedTuple):
 
     def masses(self, problem: Problem) -> np.ndarray:
         """How strongly the rows resist a change of each weight."""
-        hinges = self._hinges(problem)
-        masses = np.full(self.n_features + hinges[0].n_dense, 1e-30)
-        for hinge in hinges:
-            masses[hinge.places] += hinge.masses()
-        return masses
+        return self._masses(self._hinges(problem))
 
     def ascend(
         self, problem: Problem, forces: list[np.ndarray] | None, offer: np.ndarray, seed: int
     ) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """Better forces, their pull on the weights, and the totals that `lower_bound` needs.
 
-        `offer` holds the weights to judge, those to start from, and each one's give.
+        `offer` holds the weights to judge, those to start from, and each one's give to a block of
+        unit mass.
         """
         judged, weights, give = offer.astype(float)
         hinges = self._hinges(problem)
+        give /= np.sqrt(self._masses(hinges))
         forces = list(forces or (np.zeros(len(batch.signs)) for batch in self.batches))
         row_gives = [hinge.row_gives(give) for hinge in hinges]
         random, gains = np.random.default_rng(seed), []
@@ -96,6 +94,12 @@ class Block(NamedTuple):
         """The fingerprint of each vector."""
         return np.concatenate([batch.fingerprints for batch in self.batches])
 
+    def _masses(self, hinges: list["_Hinges"]) -> np.ndarray:
+        masses = np.full(self.n_features + hinges[0].n_dense, 1e-30)
+        for hinge in hinges:
+            masses[hinge.places] += hinge.masses()
+        return masses
+
     def _hinges(self, problem: Problem) -> list["_Hinges"]:
         return [_Hinges(batch, problem) for batch in self.batches]
 
@@ -109,21 +113,25 @@ class _Hinges:
     """
 
     def __init__(self, batch: Batch, problem: Problem):
-        self._rows, self._signs = batch.rows, batch.signs
+        self._rows = batch.rows._replace(columns=batch.rows.columns.astype(np.intp))
+        self._signs = batch.signs
         self._scale, dense, self._private = batch.lifted[problem.kernel]
         self._dense, self.n_dense = dense.astype(float), dense.shape[1]
         self._own, self._against = problem.c * batch.copies, problem.c * batch.opposed
         self.places = np.append(batch.features, np.arange(-self.n_dense, 0))
+        self._row_squares, self._dense_squares = self._rows.squared(), self._dense**2
+        self._squared_lengths = self._scale**2 * self._rows.squared_lengths()
+        self._squared_lengths += self._dense_squares[:, :-1].sum(1)
 
     def masses(self) -> np.ndarray:
-        firmness = 1 / (1 / self._own + self._squared_lengths() + self._private)
-        sparse = self._rows.squared().weighted_sum(firmness * self._scale**2)
-        return np.append(sparse, firmness @ self._dense**2)
+        firmness = 1 / (1 / self._own + self._squared_lengths + self._private)
+        sparse = self._row_squares.weighted_sum(firmness * self._scale**2)
+        return np.append(sparse, firmness @ self._dense_squares)
 
     def row_gives(self, give: np.ndarray) -> np.ndarray:
         """How far each row's own force moves its decision."""
-        sparse = self._scale**2 * self._rows.squared().dot(give.take(self.places))
-        return sparse + self._dense**2 @ give[-self.n_dense :]
+        sparse = self._scale**2 * self._row_squares.dot(give.take(self.places))
+        return sparse + self._dense_squares @ give[-self.n_dense :]
 
     def pull(self, forces: np.ndarray) -> np.ndarray:
         signed = forces * self._signs
@@ -161,7 +169,7 @@ class _Hinges:
         loss = np.sum(self._worth(exact) - exact * (1 - shortfalls))
         worth, signed = self._worth(forces), forces * self._signs
         surplus = worth - 2 * self._against - forces * (1 - shortfalls) + signed * judged[-1]
-        per_row = np.array([abs(forces), abs(forces) * np.sqrt(self._squared_lengths()), surplus])
+        per_row = np.array([abs(forces), abs(forces) * np.sqrt(self._squared_lengths), surplus])
         return np.array([loss, worth.sum(), *per_row @ (signed < 0), *per_row @ (signed > 0)])
 
     def private_terms(self, weights: np.ndarray) -> np.ndarray:
@@ -181,6 +189,3 @@ class _Hinges:
 
     def _worth(self, forces: np.ndarray) -> np.ndarray:
         return forces - self._private * forces**2 / 2 + self._opposition(forces)
-
-    def _squared_lengths(self) -> np.ndarray:
-        return self._scale**2 * self._rows.squared_lengths() + np.sum(self._dense[:, :-1] ** 2, 1)

@@ -100,7 +100,6 @@ def _advance(
         totals, pulls = [], []
         for now, *halves in zip(running, np.vsplit(sent, len(running)), dense_offers):
             problem, offer = problems[now.fit], np.hstack(halves)
-            offer[-1] /= np.sqrt(block.masses(problem))
             own = forces.get(problem.kernel)
             forces[problem.kernel], pull, sums = block.ascend(problem, own, offer, now.n_passes)
             totals += [sums, pull[block.n_features :]]
