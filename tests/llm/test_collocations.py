@@ -71,7 +71,8 @@ def test_the_trie_counts_like_a_counter_while_its_containers_burst(width):
         for sequence, count in zip(sequences.T.tolist(), counts.tolist()):
             expected[tuple(sequence)] += count
     sequences, counts = trie.items()
-    assert sorted(zip(map(tuple, sequences.T.tolist()), counts.tolist())) == sorted(expected.items())
+    found = zip(map(tuple, sequences.T.tolist()), counts.tolist())
+    assert sorted(found) == sorted(expected.items())
     assert (trie.n_bursts > 0) == (width > 2)
 
 
