@@ -22,7 +22,7 @@ def label_texts(
     model_folder: str,
     estimator: MulticlassNaiveBayes = MulticlassNaiveBayes(),
 ) -> DataFrame:
-    """Train and store a model, and give each row's `split`, `label`, `prediction` and `probability`.
+    """Train and store a model; give each row's `split`, `label`, `prediction` and `probability`.
 
     Ids are unique and never null. A label that is null or empty marks a row as new; all others
     count exactly as they are spelled. The labelled rows are split 60/20/20 and only the first part

@@ -106,7 +106,7 @@ class MulticlassModel:
         return documents.select(carried_columns(documents)).join(answers, "mail_id")
 
     def scores(self, documents: DataFrame) -> DataFrame:
-        """The `score` of each `mail_id` under each `label_index`. Terms are summed where they are."""
+        """The `score` of each `mail_id` under each `label_index`."""
         bags = self.tfidf.settings.tokenised(carrying(documents, "mail_id"))
         counts, raw = self.tfidf.settings.term_counts(bags), F.col("n_occurrences") * F.col("idf")
         length = F.coalesce(F.sqrt(F.sum(raw * raw)), F.lit(1.0))
@@ -126,12 +126,13 @@ class MulticlassModel:
             .withColumn("length", F.when(F.col("term") == _PRIOR, F.col("amount")))
             .select("mail_id", _key(F.col("block")), "amount", "length")
         )
+        total = F.sum(F.col("amount") * F.get("factors", "pos"))
         return (
             self._factors()
             .attach(entries)
             .select("mail_id", "amount", "length", "factors", F.posexplode("label_indices"))
             .groupBy("mail_id", F.col("col").alias("label_index"))
-            .agg((F.sum(F.col("amount") * F.get("factors", "pos")) / F.max("length")).alias("score"))
+            .agg((total / F.max("length")).alias("score"))
         )
 
     def write_tables(self, path: str) -> dict[str, Any]:

@@ -2,14 +2,12 @@
 
 Spark's CSV reader hides what an audit must show: it pads and cuts ragged records and skips empty
 lines. So the audit splits the scrubbed pieces with two patterns. A piece outgrows its planned size
-only by its last record, and one too large to load is refused before any is read.
+only by its last record, and one too large to split is refused.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailwinnow.sources.csv_pieces import PIECE, raw_file_name
-
 # The longest cell, in code points, that an export may hold.
 MAX_CELL_LENGTH = 10 * 2**20
 
@@ -20,22 +18,17 @@ _CELL = r'(?:"[^"]*+")*+[^,\n]*+'
 _RECORD = rf"{_CELL}(?:,{_CELL})*+"
 
 
-def record_shapes(spark: SparkSession, scrubbed_folder: str) -> DataFrame:
-    """One row per record and per empty line of the output of `scrub_csv_files`.
+def record_shapes(pieces: DataFrame) -> DataFrame:
+    """One row per record and per empty line of `csv_pieces`.
 
     `n_cells` is 0 for an empty line, and `n_expected` is the header's. Only a ragged record
     carries its text, in `record`.
     """
-    pieces = spark.read.load(scrubbed_folder, "binaryFile")
-    if PIECE not in pieces.columns:
-        pieces = pieces.withColumn(PIECE, F.lit(None).cast("string"))
-    if huge := pieces.where(F.col("length") > MAX_AUDITED_BYTES).select("path").first():
-        raise ValueError(f"a record in {huge.path} is too long to audit; is a quote left open?")
-    text = F.col("value")
-    header = F.regexp_extract("value", rf"\A{_RECORD}", 0)
+    if huge := pieces.where(F.length("content") > MAX_AUDITED_BYTES).agg(F.min("file")).first()[0]:
+        raise ValueError(f"a record in {huge} is too long to audit; is a quote left open?")
+    text = F.col("content").cast("string")
     lines = (
-        pieces.withColumn("value", F.col("content").cast("string"))
-        .select(raw_file_name().alias("file"), F.size(_cells(header)).alias("n_expected"), "value")
+        pieces.withColumn("n_expected", F.size(_cells(F.regexp_extract(text, rf"\A{_RECORD}", 0))))
         .select(
             "file",
             "n_expected",
@@ -57,8 +50,8 @@ def record_shapes(spark: SparkSession, scrubbed_folder: str) -> DataFrame:
 def audit_report(files: DataFrame, totals: DataFrame, shapes: DataFrame) -> DataFrame:
     """Sum up `record_shapes` for each listed file, also for those without records.
 
-    `totals` is what `scrub_csv_files` returned. Bytes after a file's last line end that scrubbing
-    deletes leave an empty line in the copy, which does not count.
+    `totals` comes with the pieces. Bytes after a file's last line end that scrubbing deletes leave
+    an empty line in its last piece, which does not count.
     """
     has_debris = F.col("was_open") & (F.col("ending") == F.lit(b"\n"))
     n_empty_lines = F.greatest(F.col("n_empty_lines") - F.col("n_added"), F.lit(0))

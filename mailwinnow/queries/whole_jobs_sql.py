@@ -89,7 +89,9 @@ WITH dealt AS MATERIALIZED (
 train AS MATERIALIZED (FROM dealt WHERE split = 'train'),
 known AS MATERIALIZED {vocabulary("train")},
 weighted AS MATERIALIZED {weights("dealt", "known")},
-sums AS (SELECT label, term, sum(weight) AS s FROM weighted JOIN train USING (mail_id) GROUP BY ALL),
+sums AS (
+    SELECT label, term, sum(weight) AS s FROM weighted JOIN train USING (mail_id) GROUP BY ALL
+),
 classes AS (
     SELECT label, ln(count(*) / (SELECT count(*) FROM train)) AS prior,
         (SELECT count(*) FROM known)
@@ -97,7 +99,8 @@ classes AS (
     FROM train GROUP BY label
 ),
 scores AS (
-    SELECT mail_id, label, prior + coalesce(sum(weight * ln((coalesce(s, 0) + 1) / total)), 0) AS score
+    SELECT mail_id, label,
+        prior + coalesce(sum(weight * ln((coalesce(s, 0) + 1) / total)), 0) AS score
     FROM (SELECT mail_id, classes.* FROM dealt, classes)
     LEFT JOIN weighted USING (mail_id) LEFT JOIN sums USING (label, term)
     GROUP BY mail_id, label, prior

@@ -115,7 +115,7 @@ def _mails(rng: random.Random) -> list[dict]:
 
 
 def _documents(rng: random.Random) -> list[dict]:
-    topics = {"shop": "spam", "Shop": "spam", "work": "ham", "work ": "ham", "": "ham", None: "spam"}
+    topics = {"shop": "spam", "Shop": "spam", "work": "ham", "work ": "ham", "": "ham", None: "ham"}
     sources = [*rng.choices(list(topics), k=150), *(f"rare {n}" for n in range(6))]
     return [
         {"doc_id": doc_id, "text": message(rng, topics.get(source, "ham")), "source": source}

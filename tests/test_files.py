@@ -4,6 +4,7 @@ import csv
 import gzip
 import hashlib
 import random
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from mailwinnow.operators import csv_audit
 from mailwinnow.operators.csv_audit import MAX_CELL_LENGTH
 from mailwinnow.queries import files as queries
 from mailwinnow.sources import csv_files
-from mailwinnow.sources.csv_pieces import scrub_csv_files
+from mailwinnow.sources.csv_pieces import csv_pieces, scrub_csv_files
 from mailwinnow.sources.exact_files import write_files
 from mailwinnow.sources.raw_files import CHUNK_BYTES, list_files, read_raw, scrub_files
 from mailwinnow.sources.versions import StoredTable
@@ -26,6 +27,15 @@ def tables(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def remote(spark, tmp_path):
+    """The temporary folder under a name that only Hadoop can open."""
+    name = uuid.uuid4().hex
+    mount = f"fs.viewfs.mounttable.{name}.link./data"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    return f"viewfs://{name}/data"
+
+
 def exports(folder):
     return [(file["file_id"], file["content"]) for file in brute_force.table(folder, "mail_files")]
 
@@ -88,7 +98,9 @@ def test_copies_are_exact_across_block_borders(spark, tmp_path):
     assert (tmp_path / "copies/long").read_bytes() == padding + "€\r\n\ufffd\r".encode()
 
 
-def test_copies_of_split_files_keep_their_marks_and_their_last_bytes(spark, tmp_path, set_conf):
+def test_copies_of_split_files_keep_their_marks_and_their_last_bytes(
+    spark, tmp_path, remote, set_conf
+):
     set_conf("spark.sql.files.maxPartitionBytes", 400)
     set_conf("spark.sql.files.openCostInBytes", 0)
     rng, bits = random.Random(0), [b"a", b"\n", b"\r", b"\0", b"\xff", b"\xc3", b"\xa9", b"\r\n"]
@@ -99,31 +111,31 @@ def test_copies_of_split_files_keep_their_marks_and_their_last_bytes(spark, tmp_
         for end in (b"", b"\n", b"\n\0", b"\r", "é".encode())
     ]
     files = {f"file {n}+%.csv": content for n, content in enumerate(contents)}
-    write_files(spark.createDataFrame(files.items(), ["file", "content"]), f"{tmp_path}/raw")
+    write_files(spark.createDataFrame(files.items(), ["file", "content"]), f"{remote}/raw")
     assert {path.name: path.read_bytes() for path in tmp_path.glob("raw/[!.]*")} == files
 
     report = scrub_files(spark, f"{tmp_path}/raw", f"{tmp_path}/copies", chunk_bytes=30)
     scrubbed = {name: brute_force.scrub(content).encode() for name, content in files.items()}
     assert_same_rows(
         report.select("file", "bytes_in", "bytes_out", "content_md5"),
-        [(n, len(files[n]), len(rest), hashlib.md5(rest).hexdigest()) for n, rest in scrubbed.items()],
+        [
+            (name, len(files[name]), len(rest), hashlib.md5(rest).hexdigest())
+            for name, rest in scrubbed.items()
+        ],
     )
     copies = {path.name: path.read_bytes() for path in tmp_path.glob("copies/[!.]*")}
     assert copies == {name: rest for name, rest in scrubbed.items() if files[name]}
 
 
-def test_any_storage_that_spark_reads_will_do(spark, tmp_path):
-    mount = "fs.viewfs.mounttable.mail.link./data"
-    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+def test_any_storage_that_spark_reads_will_do(spark, tmp_path, remote):
     (tmp_path / "raw").mkdir()
     (tmp_path / "raw/a.csv").write_bytes(b'id,text\r\n1,\0"<b>x\xff\r\ny</b>"')
     (tmp_path / "raw/b.csv.gz").write_bytes(gzip.compress(b"id,text\n2,z\0z\n"))
-    root = "viewfs://mail/data"
-    clean_csv(spark, f"{root}/raw", f"{root}/cleaned", f"{root}/scrubbed", table="mounted")
+    clean_csv(spark, f"{remote}/raw", f"{remote}/cleaned", f"{remote}/scrubbed", table="mounted")
     expected = [("1", "x\ny", 0, 0.0), ("2", "zz", 0, 0.0)]
     assert_same_rows(spark.table("mounted"), expected)
-    assert csv_files.read_csv(spark, f"{root}/cleaned").count() == 2
-    scrub_files(spark, f"{root}/raw/a.csv", f"{root}/copies")
+    assert csv_files.read_csv(spark, f"{remote}/cleaned").count() == 2
+    scrub_files(spark, f"{remote}/raw/a.csv", f"{remote}/copies")
     assert (tmp_path / "copies/a.csv").read_bytes() == b'id,text\r\n1,"<b>x\r\ny</b>"'
 
 
@@ -139,6 +151,17 @@ def test_fifty_thousand_files_are_listed_without_python(spark, tmp_path):
     assert_same_rows(records, [(str(n), f"{n}.csv") for n in range(0, 50_000, 500)])
 
 
+def test_small_files_are_joined_and_an_open_quote_ends_with_its_file(spark, tmp_path, set_conf):
+    set_conf("spark.sql.files.minPartitionNum", 1)
+    (tmp_path / "raw").mkdir()
+    for number in range(20):
+        (tmp_path / f"raw/{number}.csv").write_text(f"id\n{number}")
+    (tmp_path / "raw/open.csv").write_text('id\n"never closed')
+    scrub_csv_files(read_raw(spark, f"{tmp_path}/raw"), f"{tmp_path}/copies")
+    assert len(list(tmp_path.glob("copies/part*"))) == 2
+    assert csv_files.read_csv(spark, f"{tmp_path}/copies").count() == 21
+
+
 def test_an_empty_folder_gives_empty_results(spark, tmp_path):
     (tmp_path / "raw").mkdir()
     lines = read_raw(spark, f"{tmp_path}/raw")
@@ -155,10 +178,10 @@ def test_a_large_file_is_cut_between_records(spark, tmp_path, set_conf, piece_by
     content = made_up.csv_bytes(rng, [made_up.csv_record(rng) for _ in range(200)])
     path, pieces = tmp_path / "all [mail]+100%.csv", tmp_path / "pieces"
     path.write_bytes(content)
-    report = scrub_csv_files(read_raw(spark, str(path)), str(pieces), piece_bytes)
+    report = scrub_csv_files(read_raw(spark, str(path)), str(pieces), piece_bytes, with_origin=True)
     assert report.agg(F.sum("bytes_out")).first()[0] == len(brute_force.scrub(content).encode())
-    assert len(list(pieces.glob("*/part*"))) > 5
-    records = csv_files.read_csv(spark, str(pieces), with_origin=True)
+    assert len(list(pieces.glob("part*"))) > 5
+    records = csv_files.read_csv(spark, str(pieces)
     in_order = rows_of(records.orderBy(csv_files.POSITION).drop(csv_files.POSITION))
     assert in_order == [(*cells, path.name) for cells in brute_force.records(content)]
 
@@ -169,9 +192,10 @@ def test_stray_quotes_and_any_line_ends_leave_all_pieces_small(spark, tmp_path,
     content = (b"u,v,w,x,y,z\n" + records * 60).replace(b"\n", line_end)
     (tmp_path / "mail.csv").write_bytes(content)
     scrub_csv_files(read_raw(spark, f"{tmp_path}/mail.csv"), f"{tmp_path}/pieces", 53)
-    assert max(piece.stat().st_size for piece in (tmp_path / "pieces").glob("*/part*")) < 3 * 53
+    assert max(piece.stat().st_size for piece in (tmp_path / "pieces").glob("part*")) < 3 * 53
     assert_same_rows(csv_files.read_csv(spark, f"{tmp_path}/pieces"), brute_force.records(content))
-    shapes = csv_audit.record_shapes(spark, f"{tmp_path}/pieces").groupBy("n_cells").count()
+    pieces, _ = csv_pieces(read_raw(spark, f"{tmp_path}/mail.csv"), 53)
+    shapes = csv_audit.record_shapes(pieces).groupBy("n_cells").count()
     assert_same_rows(shapes, [(0, 60), (3, 60), (6, 60)])
 
 

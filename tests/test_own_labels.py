@@ -23,7 +23,7 @@ from mailwinnow.models.store import load_spam_filter, save_model
 from mailwinnow.queries import inputs
 from mailwinnow.sources.tables import small_table
 from mailwinnow.sources.versions import StoredTable
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows
 
 DOCUMENTS = "mail_id long, text string, label string"
 
@@ -54,7 +54,7 @@ def plain_predictions(train, texts, alpha):
         yield best, math.exp(scores[best]) / sum(map(math.exp, scores.values()))
 
 
-def test_many_labels_in_several_joined_blocks_match_the_formulas(spark, monkeypatch, tiny_broadcasts):
+def test_many_labels_in_joined_blocks_match_the_formulas(spark, monkeypatch, tiny_broadcasts):
     monkeypatch.setattr(multiclass, "LABELS_PER_BLOCK", 16)
     rng = random.Random(0)
     labels = rng.choices(range(40), [20] + [1] * 39, k=300)
@@ -77,7 +77,8 @@ def test_a_tie_goes_to_the_first_label_by_code_point(spark):
 
 
 def test_two_labels_give_what_the_spam_filter_gives(spark, odd_tables):
-    documents, train = inputs.documents(spark, odd_tables), inputs.train_documents(spark, odd_tables)
+    documents = inputs.documents(spark, odd_tables)
+    train = documents.where("split = 'train'")
     certainty = F.greatest("spam_probability", 1 - F.col("spam_probability"))
     expected = NaiveBayes().fit(train).predict(documents).select("mail_id", "prediction", certainty)
     predicted = MulticlassNaiveBayes().fit(train).predict(documents)
@@ -119,7 +120,8 @@ def test_a_saved_pipeline_predicts_the_numbers_that_it_was_fitted_on(spark, tmp_
 
 def test_a_tuner_finds_by_parameter_maps_that_only_word_order_tells_the_labels_apart(spark):
     rows = [("dog bites man", "usual"), ("man bites dog", "news")] * 20
-    table, classifier = small_table(spark, rows, "text string, label string"), NaiveBayesClassifier()
+    table = small_table(spark, rows, "text string, label string")
+    classifier = NaiveBayesClassifier()
     grid = ParamGridBuilder().addGrid(classifier.maxWords, [1, 2]).build()
     tuned = TrainValidationSplit(
         estimator=classifier, estimatorParamMaps=grid, evaluator=AccuracyEvaluator(), seed=1
@@ -136,7 +138,7 @@ def test_the_audit_stores_the_wrong_labels_and_needs_both_labels(spark, tmp_path
     mails.write.parquet(f"{tmp_path}/mails")
     main(["audit-labels", f"{tmp_path}/mails", f"{tmp_path}/review"])
     review = StoredTable(spark, f"{tmp_path}/review").read()
-    assert sorted(rows_of(review.where("label_probability < 0.5").select("mail_id"))) == [(50,), (51,)]
+    assert_same_rows(review.where("label_probability < 0.5").select("mail_id"), [(50,), (51,)])
     assert review.count() == 2
     with pytest.raises(ValueError, match="labelled ham"):
         audit_labels(mails.where("spam_ham = 'spam'"), f"{tmp_path}/review")
