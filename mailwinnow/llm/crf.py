@@ -29,7 +29,10 @@ class Chains:
         ]
 
     def viterbi(self, scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-        """The tags of the best path through each sequence. The scores are overwritten."""
+        """The tags of the best path through each sequence. The scores are overwritten.
+
+        Of equally good paths, the one with the smallest tags wins, counting from the end.
+        """
         scores[:, self.first] += transitions[0][:, None]
         moves = transitions[:, :, None]
         for before, step in self.links:

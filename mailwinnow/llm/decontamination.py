@@ -62,10 +62,9 @@ class Decontaminator:
     def find(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """Add these columns, which replace any of the same names. No row is dropped or merged.
 
-        - `n_words`, `n_hit` and `contaminated`;
-        - `item_ids`: the items with a window in the text, ascending;
-        - `spans`: the runs of hit words, each with its `first_word` and `n_words` and its `start`
-          and `end` in code points.
+        - `n_words`, `n_hit` and `contaminated`; - `item_ids`: the items with a window in the text,
+        ascending; - `spans`: the runs of hit words, each with its `first_word` and `n_words` and
+        its `start` and `end` in code points. An empty table stays empty.
         """
         spark = documents.sparkSession
         ids = f"array<{self.benchmark.schema[self.item_id].dataType.simpleString()}>"

@@ -73,8 +73,8 @@ class JaccardJoin:
         """Per row its id, `n_shingles`, `component_id` and `n_links`.
 
         `n_links` counts the other rows linked directly, and `component_id` is the smallest id that
-        links reach, the row's own included. Rows with null or repeated ids take part like others;
-        a component is null only if all its ids are.
+        links reach, the row's own included. Rows with null or repeated ids take part like others; a
+        component is null only if all its ids are. An empty table gives no rows.
         """
         job = partial(self._groups, documents, column(id), text)
         groups = materialize_job(documents.sparkSession, job)

@@ -131,9 +131,9 @@ class LanguageIdentifier:
     def predict(self, documents: DataFrame, *, text: str = "text") -> DataFrame:
         """Add `lang_pred` and its posterior probability `score`, replacing such columns.
 
-        A text that is null or has no letter gets `und` and 0, and so does every text if no
-        language was learned. A tie goes to the language that sorts first. Rows are neither
-        dropped nor merged, and a text of any length is read whole.
+        A text that is null or has no letter gets `und` and 0, and so does every text if no language
+        was learned. A tie goes to the language that sorts first. Rows are neither dropped nor
+        merged, and a text of any length is read whole. An empty table stays empty.
         """
         ngrams, log_priors = self.ngrams, self.log_priors
         names = pa.array([*self.languages, UNDETERMINED])

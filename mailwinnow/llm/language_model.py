@@ -113,9 +113,10 @@ def score_texts(
     - `train_tokens`: the number of all training tokens;
     - `base_score` and `score`: the text's log10 probability by single words and by n-grams.
 
-    Every row gives one row, whether its id is null or repeated, and repeated texts count again.
-    A null text is empty and has only its end token. Without training texts all scores are 0.
-    Other columns are ignored, and a text longer than a block gets a block to itself.
+    Every row gives one row, whether its id is null or repeated, and repeated texts count again. A
+    null text is empty and has only its end token. Without training texts all scores are 0. Other
+    columns are ignored, and a text longer than a block gets a block to itself. An empty table gives
+    no rows.
     """
     if order < 1:
         raise ValueError("order must be at least 1")

@@ -70,7 +70,7 @@ def find_personal_data(
     `PATTERNS` and then by name, and by start. More `caution` makes the tagger add fewer.
 
     A null or empty text has no spans, a text of any length is read whole, and rows are neither
-    dropped nor merged.
+    dropped nor merged. An empty table stays empty.
     """
     kind_order = {kind: place for place, kind in enumerate(PATTERNS)}
 

@@ -130,9 +130,9 @@ class QualityClassifier:
     ) -> DataFrame:
         """Add `score`, the probability of label 1, and `predicted`, 1 from the threshold on.
 
-        They replace columns of the same names. A null text is scored as an empty one, null
-        metadata is a value of its own, and a text of any length is read whole. Rows are neither
-        dropped nor merged.
+        They replace columns of the same names. A null text is scored as an empty one, null metadata
+        is a value of its own, and a text of any length is read whole. Rows are neither dropped nor
+        merged. An empty table stays empty.
         """
         shared = documents.sparkSession.sparkContext.broadcast(self.parameters)
         scaling, bias = self.scaling, self.bias

@@ -23,7 +23,8 @@ def assign_shards(
     The row counts of the shards are at most one apart. The new columns replace any of the same
     names. Null is a source of its own, and nulls elsewhere and the length of texts do not matter.
     Repeated rows all stay and are shuffled apart. The result depends on the rows and the seed, and
-    not on their order or partitions. An empty table stays empty.
+    not on their order or partitions. An empty table stays empty. Equal fractional ranks go by the
+    order of their sources.
     """
     if n_shards < 1:
         raise ValueError("n_shards must be at least 1")

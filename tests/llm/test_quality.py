@@ -78,3 +78,10 @@ def test_without_examples_nothing_is_rejected(corpus, table):
     untaught = QualityClassifier.fit(table([], DOCUMENTS), corpus[1])
     assert {row.score for row in untaught.predict(corpus[0]).collect()} == {1}
     assert untaught.predict(table([], DOCUMENTS)).collect() == []
+
+
+def test_a_score_right_on_the_threshold_is_accepted(model, table):
+    documents = table([document(1)], DOCUMENTS)
+    score = model.predict(documents).first().score
+    assert model.keep_accepted(documents, threshold=score).count() == 1
+    assert model.keep_accepted(documents, threshold=score + 1e-6).count() == 0

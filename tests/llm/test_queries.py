@@ -1,11 +1,13 @@
 """The reports and the pipeline on the sample corpus."""
 
+import math
 import re
 import zlib
 from collections import Counter
 from html import unescape
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -57,6 +59,41 @@ def test_held_out_quality_is_recognised_in_both_classes(spark, medium_tables):
     assert found[1, 1] > 30 * found[1, 0] and found[0, 0] > 9 * found[0, 1]
 
 
+@pytest.fixture
+def odd_corpus(tmp_path):
+    texts = [None, "", " ", "É é\tA a\0", *["Same"] * 9, *map(plain.prose, range(40), range(40))]
+    rows = [
+        dict(zip(COLUMNS["documents"], (n, text, "en", [None, "a"][n % 2], 0)))
+        for n, text in enumerate(texts, start=-3)
+    ]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "documents.parquet")
+    return str(tmp_path)
+
+
+def test_the_likelihood_report_equals_plain_counting(spark, odd_corpus):
+    documents = stored(odd_corpus, "documents")
+    tokens = {doc_id: [*plain.words(row["text"]), " "] for doc_id, row in documents.items()}
+    held_out = {doc_id: zlib.crc32(b"%d" % doc_id) % 10 == 0 for doc_id in documents}
+    counts = Counter(token for n, own in tokens.items() if not held_out[n] for token in own)
+    whole = counts.total() + 0.1 * (len(counts) + 1)
+    expected = [
+        (doc_id, held_out[doc_id], len(own), sum(token in counts for token in own), counts.total())
+        + (sum(math.log10((counts[token] + 0.1) / whole) for token in own),)
+        for doc_id, own in tokens.items()
+    ]
+    assert_same_rows(queries.document_likelihoods(spark, odd_corpus).drop("score"), expected)
+
+
+def test_the_shard_manifest_describes_each_text_and_fills_all_slots(spark, odd_corpus):
+    texts = {n: (row["text"] or "").encode() for n, row in stored(odd_corpus, "documents").items()}
+    rows = queries.document_shards(spark, odd_corpus).collect()
+    expected = [(n, len(text) + 1, zlib.crc32(text), "rows") for n, text in texts.items()]
+    assert_same_rows([row[:4] for row in rows], expected)
+    shards = [8 * position // len(texts) for position in range(len(texts))]
+    places = [(shard, position - shards.index(shard)) for position, shard in enumerate(shards)]
+    assert sorted((row.shard, row.slot) for row in rows) == places
+
+
 def test_the_text_of_a_page_is_that_of_its_article(spark, medium_tables):
     pages = stored(medium_tables, "pages")
     for row in queries.page_texts(spark, medium_tables).collect():
