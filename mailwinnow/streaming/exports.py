@@ -20,17 +20,24 @@ _CONTENT = (
 
 
 @dataclass
-class AppendExports(StreamJob):
-    """Append every cleaned record, with its `file_id`, to a stored table."""
-
+class _ExportJob(StreamJob):
     landing_folder: str
 
-    def __post_init__(self) -> None:
-        self.records = StoredTable(self.spark, f"{self.folder}/records")
-
     def stream(self) -> DataFrame:
         return file_feed(self.spark, self.landing_folder)
 
+    def hold(self, batch: DataFrame) -> DataFrame:
+        """Raw lines are read only once, and must stay in the tasks that scan them."""
+        return batch
+
+
+@dataclass
+class AppendExports(_ExportJob):
+    """Append every cleaned record, with its `file_id`, to a stored table."""
+
+    def __post_init__(self) -> None:
+        self.records = StoredTable(self.spark, f"{self.folder}/records")
+
     def store(self, batch: DataFrame, number: int) -> None:
         cleaned = clean_records(read_raw_csv(batch, with_origin=True))
         self.records.append(as_mail_records(cleaned), number)
@@ -40,7 +47,7 @@ class AppendExports(StreamJob):
 
 
 @dataclass
-class MergeExports(StreamJob):
+class MergeExports(_ExportJob):
     """Keep the newest cleaned record of each `message_id` in a stored table.
 
     The latest export wins, then the greatest file id, then the later record in the file, so the
@@ -48,15 +55,10 @@ class MergeExports(StreamJob):
     gives no export time, are quarantined.
     """
 
-    landing_folder: str
-
     def __post_init__(self) -> None:
         self.mails = KeyedTable(self.spark, f"{self.folder}/mails", "message_id")
         self.quarantine = StoredTable(self.spark, f"{self.folder}/quarantine")
 
-    def stream(self) -> DataFrame:
-        return file_feed(self.spark, self.landing_folder)
-
     def store(self, batch: DataFrame, number: int) -> None:
         origin = {"file": F.col(FILE), "exported_at": export_time(FILE), "place": F.col(POSITION)}
         cleaned = clean_records(read_raw_csv(batch, with_origin=True)).withColumns(origin)

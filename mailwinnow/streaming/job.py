@@ -42,12 +42,16 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result so far."""
 
+    def hold(self, batch: DataFrame) -> DataFrame:
+        """The batch in the form that `store` needs: by default, one that can be read many times."""
+        return materialize(batch, self.spark)
+
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for input at an interval such as "1 minute", or else take what is there and stop."""
 
         def on_batch(batch: DataFrame, number: int) -> None:
             with scratch_scope(self.spark):
-                self.store(materialize(batch, self.spark), number)
+                self.store(self.hold(batch), number)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         with _stream_defaults(self.spark):
