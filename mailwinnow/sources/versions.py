@@ -7,7 +7,7 @@ readable. A folder takes one writer at a time.
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 from typing import NamedTuple
 
@@ -98,7 +98,13 @@ class VersionedFolder:
 
 @dataclass(frozen=True)
 class StoredTable(VersionedFolder):
-    """A Parquet table that can be replaced and appended to."""
+    """A Parquet table that can be replaced and appended to.
+
+    With `sorted_by`, its files are kept in the order of that column, so that a filter on it skips
+    most of their pages.
+    """
+
+    sorted_by: str | None = field(default=None, kw_only=True)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of the table, now or just before a version number."""
@@ -110,7 +116,7 @@ class StoredTable(VersionedFolder):
 
     def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Make the rows the whole table, and return them as stored."""
-        return self.spark.read.schema(rows.schema).parquet(self.publish(rows.write.parquet, number))
+        return self.spark.read.schema(rows.schema).parquet(self._write(rows, number, FULL))
 
     def append(
         self,
@@ -132,8 +138,15 @@ class StoredTable(VersionedFolder):
             n_writes *= _MERGED_PARTS
         if merged:
             earlier = self.spark.read.parquet(*[version.path for version in merged])
-            rows = still_needed(earlier).unionByName(rows).hint("rebalance")
-        self.publish(rows.write.parquet, number, f"{SINCE}{merged[0].first}" if merged else CHANGES)
+            rows = still_needed(earlier).unionByName(rows)
+            rows = rows if self.sorted_by else rows.hint("rebalance")
+        self._write(rows, number, f"{SINCE}{merged[0].first}" if merged else CHANGES)
+
+    def _write(self, rows: DataFrame, number: int | None, kind: str) -> str:
+        """Changes are sorted where they lie; only larger writes are worth a shuffle."""
+        if self.sorted_by:
+            rows = (rows.sortWithinPartitions if kind == CHANGES else rows.orderBy)(self.sorted_by)
+        return self.publish(rows.write.parquet, number, kind)
 
 
 @dataclass(frozen=True)
@@ -154,7 +167,7 @@ class KeyedTable(StoredTable):
         """Insert the rows with new keys and replace those with known ones."""
         versions = self.current()
         if len(versions) < self.max_versions:
-            self.publish(rows.write.parquet, number, CHANGES)
+            self._write(rows, number, CHANGES)
         else:
             self.replace(self._newest([*self._parts(versions), rows]), number)
 

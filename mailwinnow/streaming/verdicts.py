@@ -12,6 +12,7 @@ from mailwinnow.models.naive_bayes import NaiveBayesModel
 from mailwinnow.models.store import load_model, load_spam_filter, save_model
 from mailwinnow.operators.labels import is_usable
 from mailwinnow.operators.verdicts import counting_verdicts, once_per_mail
+from mailwinnow.plans.key_ranges import KeyRanges
 from mailwinnow.plans.lookup import LookupTable
 from mailwinnow.plans.scratch import materialize
 from mailwinnow.sources.versions import KeyedTable, StoredTable
@@ -25,8 +26,8 @@ class CheckVerdicts(StreamJob):
 
     Either side may arrive first and any time later, so neither could ever leave the state of a
     stream-stream join, where a mail with very many verdicts would also fall to one task. Both are
-    kept as narrow tables instead, and each batch joins its new rows to the other side. It reads
-    only the range of mail ids that it holds, from a number of files that compaction keeps small.
+    kept as narrow tables in id order instead, and each batch joins its new rows to the other side.
+    It reads only the stretches of mail ids that it hits, from files that compaction keeps few.
     Compaction also retires the early verdicts whose mail has come since.
     """
 
@@ -37,8 +38,10 @@ class CheckVerdicts(StreamJob):
 
     def __post_init__(self) -> None:
         self.model = load_spam_filter(self.spark, self.model_folder)
-        self.predictions = StoredTable(self.spark, f"{self.folder}/predictions")
-        self.early_verdicts = StoredTable(self.spark, f"{self.folder}/early_verdicts")
+        self.predictions, self.early_verdicts = (
+            StoredTable(self.spark, f"{self.folder}/{name}", sorted_by="mail_id")
+            for name in ("predictions", "early_verdicts")
+        )
         self.matches = StoredTable(self.spark, f"{self.folder}/matches")
 
     def stream(self) -> DataFrame:
@@ -52,11 +55,11 @@ class CheckVerdicts(StreamJob):
         new_predictions = materialize(scored.select("mail_id", "received_at", "prediction"))
         self.predictions.append(new_predictions, number)
         verdicts = batch.where(~is_mail).select("verdict_id", "mail_id", "spam_ham", "reported_at")
-        pairs = _with_predictions(verdicts, _in_id_range(self.predictions.read(), verdicts))
+        pairs = _with_predictions(verdicts, _near_ids_of(verdicts, self.predictions.read()))
         early = pairs.where(F.col("prediction").isNull()).select(*verdicts.columns)
         self.early_verdicts.append(early, number, self._still_waiting)
         if self.early_verdicts.current(before=number):
-            waiting = _in_id_range(self.early_verdicts.read(before=number), new_predictions)
+            waiting = _near_ids_of(new_predictions, self.early_verdicts.read(before=number))
             pairs = pairs.unionByName(_with_predictions(waiting, new_predictions))
 
         received = F.col("received_at")
@@ -76,7 +79,7 @@ class CheckVerdicts(StreamJob):
         )
 
     def _still_waiting(self, verdicts: DataFrame) -> DataFrame:
-        pairs = _with_predictions(verdicts, _in_id_range(self.predictions.read(), verdicts))
+        pairs = _with_predictions(verdicts, _near_ids_of(verdicts, self.predictions.read()))
         return pairs.where(F.col("prediction").isNull()).select(*verdicts.columns)
 
 
@@ -96,14 +99,17 @@ class LearnFromVerdicts(StreamJob):
     def __post_init__(self) -> None:
         save_model(self.spark, self.first_model, f"{self.folder}/model", number=0)
         self.changes = StoredTable(self.spark, f"{self.folder}/changes")
-        self.applied = KeyedTable(self.spark, f"{self.folder}/applied", "mail_id")
+        self.applied = KeyedTable(
+            self.spark, f"{self.folder}/applied", "mail_id", sorted_by="mail_id"
+        )
 
     def stream(self) -> DataFrame:
         return verdict_feed(self.spark, self.verdict_folder, keep_replays=True)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        newer = LookupTable.store(self._newer_verdicts(batch, number), "mail_id")
-        inbox = _in_id_range(self.inbox.select("mail_id", "message"), newer.rows)
+        judged = KeyRanges.covering(batch, "mail_id")
+        newer = LookupTable.store(self._newer_verdicts(batch, number, judged), "mail_id")
+        inbox = judged.of(self.inbox.select("mail_id", "message"))
         mails = materialize(once_per_mail(newer.attach(inbox)))
         moves = F.array(
             F.struct(F.col("verdict.spam_ham").alias("label"), F.lit(1).alias("times")),
@@ -124,12 +130,12 @@ class LearnFromVerdicts(StreamJob):
     def result(self) -> DataFrame:
         return self.model().parameters().drop("weight_sum")
 
-    def _newer_verdicts(self, batch: DataFrame, number: int) -> DataFrame:
+    def _newer_verdicts(self, batch: DataFrame, number: int, judged: KeyRanges) -> DataFrame:
         """The batch's verdicts that outrank the `earlier` one of their mail, if there is one."""
         counting = counting_verdicts(batch)
         has_history = self.applied.current(before=number)
         applied = self.applied.read(before=number) if has_history else counting.limit(0)
-        earlier = _in_id_range(applied, batch).join(counting, "mail_id", "left_semi")
+        earlier = judged.of(applied).join(counting, "mail_id", "left_semi")
         return counting.join(earlier.toDF("mail_id", "earlier"), "mail_id", "left").where(
             F.col("earlier").isNull() | (F.col("verdict") > F.col("earlier"))
         )
@@ -142,10 +148,9 @@ def load_learned_model(spark: SparkSession, job_folder: str) -> NaiveBayesModel:
     return first.with_changes(changes.read()) if changes.current() else first
 
 
-def _in_id_range(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The rows between a batch's least and greatest mail id, so that scans can skip files."""
-    least, greatest = batch.agg(F.min("mail_id"), F.max("mail_id")).first()
-    return stored.where(F.col("mail_id").between(least, greatest))
+def _near_ids_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows in a few ranges around a batch's mail ids. Scans skip the others."""
+    return KeyRanges.covering(batch, "mail_id").of(stored)
 
 
 def _with_predictions(verdicts: DataFrame, predictions: DataFrame) -> DataFrame:
