@@ -19,11 +19,14 @@ from mailwinnow.jobs.embed import embed_csv, embed_messages
 from mailwinnow.jobs.label_audit import audit_labels
 from mailwinnow.jobs.label_texts import label_texts
 from mailwinnow.jobs.staged import STAGES, StagedRun
+from mailwinnow.models.cost_path import PATH_COSTS, cost_path
+from mailwinnow.models.documents import archive_documents
 from mailwinnow.models.multiclass import MulticlassNaiveBayes
 from mailwinnow.models.naive_bayes import N_REASONS, NaiveBayes
 from mailwinnow.models.neighbours import N_NEIGHBOURS, nearest_words
 from mailwinnow.models.selection import COSTS, svm_grid
 from mailwinnow.models.store import load_model
+from mailwinnow.models.svm import Svm
 from mailwinnow.models.svm.gamma import GAMMAS
 from mailwinnow.models.svm.kernels import KERNELS
 from mailwinnow.models.tfidf import Tfidf
@@ -107,6 +110,13 @@ def _backtest(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return backtest(spark.read.parquet(arguments.archive), estimator)
 
 
+def _cost_path(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Show how an SVM fits and generalises at each of a series of costs."""
+    documents = archive_documents(spark.read.parquet(arguments.archive))
+    vectoriser = Tfidf(arguments.min_df, arguments.max_words)
+    return cost_path(documents, arguments.costs, Svm(kernel=arguments.kernel), vectoriser)
+
+
 def _audit_labels(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Store the archived mails whose label a model of the other mails doubts, and count them."""
     estimator = NaiveBayes(Tfidf(arguments.min_df, arguments.max_words))
@@ -205,9 +215,13 @@ def _parser() -> argparse.ArgumentParser:
     classify = command("classify", _classify, "cleaned", "model")
     label = command("label", _label, "texts", "model", "output")
     label.add_argument("--columns", nargs=3, required=True, metavar=("ID", "TEXT", "LABEL"))
+    path = command("cost-path", _cost_path, "archive")
+    path.add_argument("--costs", nargs="+", type=float, default=PATH_COSTS)
+    path.add_argument("--kernel", choices=KERNELS, default=Svm.kernel)
     for fitting in (
         classify,
         label,
+        path,
         command("backtest", _backtest, "archive"),
         command("audit-labels", _audit_labels, "archive", "output"),
     ):
