@@ -1,8 +1,9 @@
-"""The backtest, the label audit and labelling with many classes in DuckDB's SQL."""
+"""The backtest, the label audit, many-class labelling and pipeline tuning in DuckDB's SQL."""
 
 from mailwinnow.queries.cleaning_sql import plain_text
 from mailwinnow.queries.naive_bayes_sql import predictions
-from mailwinnow.queries.training_sql import term_counts, vocabulary, weights
+from mailwinnow.queries.new_mail_sql import NEW_MAILS
+from mailwinnow.queries.training_sql import DOCUMENTS, term_counts, vocabulary, weights
 
 # A mail is repeated for each month that trains or tests on it.
 BACKTEST_JOB = f"""
@@ -114,3 +115,25 @@ SELECT mail_id AS doc_id, split, dealt.label, min(best.label) AS prediction,
     arg_min(share, best.label) AS probability
 FROM dealt JOIN best USING (mail_id) GROUP BY mail_id, split, dealt.label
 """
+
+
+def _under_both_settings(documents: str) -> str:
+    """A subquery with the predictions of the plain model and of the one with common bigrams."""
+    return f"""(
+        SELECT 1 AS max_words, * FROM {predictions(documents)}
+        UNION ALL SELECT 2, * FROM {predictions(documents, min_df=2, max_words=2)}
+    )"""
+
+
+ML_PIPELINE_JOB = f"""
+WITH held_out AS MATERIALIZED (FROM {DOCUMENTS} WHERE split = 'val'),
+winner AS (
+    SELECT max_words, avg((prediction = label)::INT) AS val_accuracy
+    FROM {_under_both_settings("held_out")}
+    GROUP BY max_words ORDER BY val_accuracy DESC, max_words LIMIT 1
+)
+SELECT mail_id, prediction,
+    if(prediction = 'spam', spam_probability, 1 - spam_probability) AS probability,
+    max_words, val_accuracy
+FROM {_under_both_settings(NEW_MAILS)} JOIN winner USING (max_words)
+"""
