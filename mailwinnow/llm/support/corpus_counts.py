@@ -4,11 +4,16 @@ The texts are tokenised once and stored in blocks of about a million words. Each
 distinct n-grams, already counted, to shards chosen by hash. A shard adds up what it gets and
 answers every block with the totals. So an n-gram, however frequent, travels once per block, no
 task holds more than a block or a shard, and what a block sends to a shard is a single row.
+
+No block sends more than `FAN_OUT` rows. Where the shards are more, relays stand in between: each
+takes one range of keys from a group of blocks, adds up equal keys and asks on like a block. So the
+rows grow with the corpus and not with its square, and stay large enough to be worth sending.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,16 +34,18 @@ from mailwinnow.llm.support.arrays import (
 )
 from mailwinnow.llm.support.batches import blobs_of, bytes_of, lists_of, text_slices
 from mailwinnow.llm.support.words import hash_strings, split_words
-from mailwinnow.plans.scratch import materialize_with_totals
+from mailwinnow.plans.scratch import materialize, materialize_with_totals
 
 BLOCK_BYTES = 5 * 2**20
 TOKENS_PER_SHARD = 2**20
+FAN_OUT = 1024
 
 # The high bits of a key choose its shard, so the low bytes are enough to tell keys apart there.
 _KEY_BYTES = 6
 # Counts travel as single bytes; this value says that the count is in a list of large ones.
 _LARGE = 255
 _COUNTS = "block long, shard long, small binary, large array<long>"
+_QUESTIONS = f"{_COUNTS}, keys binary"
 _BLOCK = (
     "block long, n_tokens long, n_counted long, lengths array<long>, counted array<boolean>, "
     "vocabulary binary, tokens binary"
@@ -85,6 +92,16 @@ class Totals:
     n_distinct: int
 
 
+class _Level(NamedTuple):
+    """The receivers of one exchange: one per range of keys and group of senders.
+
+    Rows call their sender `block` and their receiver `shard`, even where these are relays.
+    """
+
+    n_ranges: int
+    n_groups: int
+
+
 @dataclass(frozen=True)
 class BlockedCorpus:
     """Stored blocks, with the number of all tokens and of those in counted texts."""
@@ -121,20 +138,25 @@ class BlockedCorpus:
     def count(self, tally: Callable[[Block], tuple[np.ndarray, np.ndarray]]) -> Totals:
         """Add up what `tally` gives for each block: distinct hashes, ascending, with counts."""
         cores = self.blocks.sparkSession.sparkContext.defaultParallelism
-        n_shards = max(cores, self.n_tokens // TOKENS_PER_SHARD)
+        first, *later = _levels(max(cores, self.n_tokens // TOKENS_PER_SHARD))
 
         def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(len(batch)):
                     block = _unpacked(batch[row : row + 1])
-                    yield _questions(block.rows[0], *tally(block), n_shards)
+                    yield _questions(block.rows[0], *tally(block), first)
 
+        questions, way_back = self.blocks.mapInArrow(ask, _QUESTIONS), []
+        for level in later:
+            questions, receipts = _relay(questions, level)
+            way_back.append(receipts)
         answers, totals = materialize_with_totals(
-            self.blocks.mapInArrow(ask, f"{_COUNTS}, keys binary")
-            .groupBy("shard")
-            .applyInArrow(_answers, f"{_COUNTS}, n_distinct long"),
+            questions.groupBy("shard").applyInArrow(_answers, f"{_COUNTS}, n_distinct long"),
             n_distinct=F.coalesce(F.sum("n_distinct"), F.lit(0)),
         )
+        for receipts in reversed(way_back):
+            relays = receipts.groupBy("relay").cogroup(answers.groupBy("block"))
+            answers = materialize(relays.applyInArrow(_handed_back, _COUNTS))
         return Totals(answers.drop("n_distinct"), **totals)
 
     def map_blocks(self, compute: Callable[..., dict], schema: str, *totals: Totals) -> DataFrame:
@@ -190,21 +212,58 @@ def _unpacked(stored: pa.Table | pa.RecordBatch) -> Block:
     )
 
 
-def _questions(block: int, keys: np.ndarray, counts: np.ndarray, n_shards: int) -> pa.RecordBatch:
-    shards = ((keys >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)).view(np.int64)
-    firsts = np.flatnonzero(run_heads(shards))
+def _levels(n_shards: int) -> list[_Level]:
+    """Ever finer ranges over ever fewer groups, with about `n_shards` receivers each time."""
+    levels, n_ranges = [], FAN_OUT
+    while n_ranges < n_shards:
+        levels.append(_Level(n_ranges, -(-n_shards // n_ranges)))
+        n_ranges *= FAN_OUT
+    return [*levels, _Level(n_shards, 1)]
+
+
+def _questions(sender: int, keys: np.ndarray, counts: np.ndarray, level: _Level) -> pa.RecordBatch:
+    """A row per range of the ascending keys. Relays get whole keys, since they route them on."""
+    parts = ((keys >> np.uint64(32)) * np.uint64(level.n_ranges) >> np.uint64(32)).view(np.int64)
+    firsts = np.flatnonzero(run_heads(parts))
     lengths = np.diff(firsts, append=len(keys))
-    low_bytes = _low_bytes(keys.astype("<u8"))
+    group = mix(np.array([sender])).item() % level.n_groups
+    sent = keys.astype("<u8") if level.n_groups > 1 else _low_bytes(keys.astype("<u8")).copy()
     return pa.record_batch(
         {
-            "block": np.full(len(firsts), block),
-            "shard": shards[firsts],
+            "block": np.full(len(firsts), sender),
+            "shard": parts[firsts] * level.n_groups + group,
             **_count_columns(counts, lengths),
-            "keys": blobs_of(low_bytes.copy().view(np.uint8), _KEY_BYTES * lengths),
+            "keys": blobs_of(sent.view(np.uint8), sent.itemsize * lengths),
         }
     )
 
 
+def _relay(questions: DataFrame, onward: _Level) -> tuple[DataFrame, DataFrame]:
+    """The relays' own questions, and per question taken the `places` of its keys among those."""
+
+    def merge(taken: pa.Table) -> pa.Table:
+        sent, sizes = bytes_of(taken["keys"])
+        keys = sent.view("<u8")
+        firsts, numbers = number_keys(keys)
+        counts = np.bincount(numbers, _counts(taken)).astype(np.int64)
+        asked = pa.table(_questions(taken["shard"][0].as_py(), keys[firsts], counts, onward))
+        places = blobs_of(numbers.astype("<i4").view(np.uint8), 4 * (sizes // keys.itemsize))
+        receipts = taken.select(["block", "shard"]).append_column("places", places)
+        return pa.concat_tables([asked, receipts], promote_options="default")
+
+    relays = questions.groupBy("shard")
+    both = materialize(relays.applyInArrow(merge, f"{_QUESTIONS}, places binary"))
+    receipts = both.dropna(subset="places").select("block", F.col("shard").alias("relay"), "places")
+    return both.drop("places").dropna(subset="keys"), receipts
+
+
+def _handed_back(receipts: pa.Table, answers: pa.Table) -> pa.Table:
+    places, sizes = bytes_of(receipts["places"])
+    totals = _counts(answers.sort_by("shard")).take(places.view("<i4"))
+    addresses = {"block": receipts["block"], "shard": receipts["relay"]}
+    return pa.table(addresses | _count_columns(totals, sizes // 4))
+
+
 def _answers(questions: pa.Table) -> pa.Table:
     low_bytes, sizes = bytes_of(questions["keys"])
     keys = np.zeros(len(low_bytes) // _KEY_BYTES, "<u8")
