@@ -12,6 +12,9 @@ import numpy as np
 
 from mailwinnow.llm.support.arrays import offsets_of, owners_of, ranges
 
+# A long sequence is decoded in lanes of at least this many tokens, and in at most this many lanes.
+LANE_TOKENS, MAX_LANES = 128, 256
+
 
 class Chains:
     """The step-by-step layout of sequences. `tokens` gives the original place of each column."""
@@ -28,24 +31,6 @@ class Chains:
             for before, step in pairwise(steps)
         ]
 
-    def viterbi(self, scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-        """The tags of the best path through each sequence. The scores are overwritten.
-
-        Of equally good paths, the one with the smallest tags wins, counting from the end.
-        """
-        scores[:, self.first] += transitions[0][:, None]
-        moves = transitions[:, :, None]
-        for before, step in self.links:
-            scores[:, step] += (scores[:, None, before] + moves).max(axis=0)
-        tags = np.empty(scores.shape[1], np.intp)
-        unknown_until = scores.shape[1]
-        for before, step in reversed(self.links):
-            tags[step] = scores[:, step].argmax(axis=0)
-            scores[:, before] += transitions[:, tags[step]]
-            unknown_until = step.start
-        tags[:unknown_until] = scores[:, :unknown_until].argmax(axis=0)
-        return tags
-
     def expectations(
         self, scores: np.ndarray, transitions: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
@@ -74,3 +59,68 @@ class Chains:
         for before, step in self.links:
             previous[step] = tags[before]
         return np.bincount(previous * n_tags + tags, minlength=n_tags**2).reshape(n_tags, n_tags)
+
+
+class Lanes:
+    """Sequences laid out for decoding, with the long ones cut into lanes that run side by side.
+
+    Each lane is first decoded as if it stood alone. From every seam, a repair then moves on until
+    it reproduces what it finds, which best paths soon do because they merge (Maleki et al., 2014).
+    So the result is exactly that of uncut sequences. `tokens` gives each column's original place.
+    """
+
+    def __init__(self, lengths: np.ndarray, lane_tokens: int = LANE_TOKENS):
+        places, sizes = ranges(0, lengths), np.maximum(lane_tokens, -(-lengths // MAX_LANES))
+        heads = np.flatnonzero(places % np.repeat(sizes, lengths) == 0)
+        self._chains = Chains(np.diff(heads, append=len(places)))
+        self.tokens = self._chains.tokens
+        self._columns = np.empty_like(self.tokens)
+        self._columns[self.tokens] = np.arange(len(places))
+        self._follows = np.append(places > 0, False)
+        self._seams = heads[self._follows[heads]]
+
+    def viterbi(self, scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+        """The tags of the best path through each sequence.
+
+        Of equally good paths, the one with the smallest tags wins, counting from the end.
+        """
+        return self._trace_back(self._best_scores(scores, transitions), transitions)
+
+    def _best_scores(self, scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+        """The score of the best path to each tag of each token, less that to its best tag."""
+
+        def relative(totals: np.ndarray) -> np.ndarray:
+            return totals - totals.max(axis=0)
+
+        def after(before: slice | np.ndarray, step: slice | np.ndarray) -> np.ndarray:
+            reached = (best[:, before][:, None] + transitions[:, :, None]).max(axis=0)
+            return relative(scores[:, step] + reached)
+
+        best, first = np.empty_like(scores), self._chains.first
+        best[:, first] = relative(scores[:, first] + transitions[0][:, None])
+        for before, step in self._chains.links:
+            best[:, step] = after(before, step)
+        front = self._seams
+        while len(front):
+            step = self._columns[front]
+            repaired = after(self._columns[front - 1], step)
+            changed = (repaired != best[:, step]).any(axis=0)
+            best[:, step] = repaired
+            front = front[changed & self._follows[front + 1]] + 1
+        return best
+
+    def _trace_back(self, best: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+        def leading_to(step: slice | np.ndarray, before: slice | np.ndarray) -> np.ndarray:
+            return (best[:, before] + transitions[:, tags[step]]).argmax(axis=0)
+
+        tags = best.argmax(axis=0)
+        for before, step in reversed(self._chains.links):
+            tags[before] = leading_to(step, before)
+        front = self._seams
+        while len(front):
+            before = self._columns[front - 1]
+            repaired = leading_to(self._columns[front], before)
+            changed = repaired != tags[before]
+            tags[before] = repaired
+            front = front[changed & self._follows[front - 1]] - 1
+        return tags

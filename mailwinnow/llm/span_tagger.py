@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailwinnow.functions.columns import column
-from mailwinnow.llm.crf import Chains
+from mailwinnow.llm.crf import Chains, Lanes
 from mailwinnow.llm.support.adam import Adam
 from mailwinnow.llm.support.arrays import mix, offsets_of, owners_of, run_heads, segment_sums
 from mailwinnow.llm.support.batches import blobs_of, bytes_of, text_of
@@ -95,11 +95,11 @@ class SpanTagger:
         the natural logarithm of that ratio.
         """
         words = split_words(texts)
-        chains, neighbours = _lines(words)
+        lanes, neighbours = _lines(words, Lanes)
         scores = _scores(self.weights.astype(np.float32), self._features(words), neighbours)
         tags = np.zeros(len(words.ids), np.intp)
         moves = self._allowed_transitions() - caution * np.array([0, *self._begins()[1:]])
-        tags[chains.tokens] = chains.viterbi(scores, moves.astype(np.float32))
+        tags[lanes.tokens] = lanes.viterbi(scores, moves.astype(np.float32))
 
         runs = []
         for word in np.flatnonzero(tags).tolist():
@@ -131,7 +131,7 @@ class SpanTagger:
         return np.hstack([numbers, np.tile([_EDGE, _SAME], (len(keys), 1))], dtype=np.intp)
 
     def _train(self, words: Words, gold: np.ndarray, penalty: float, n_steps: int) -> None:
-        chains, neighbours = _lines(words)
+        chains, neighbours = _lines(words, Chains)
         features, gold = self._features(words), gold[chains.tokens]
         observed = chains.transition_counts(gold, len(self.tags))
         optimiser = Adam([self.weights, self.transitions], rate=0.3, n_steps=n_steps)
@@ -169,15 +169,15 @@ def _feature_keys(vocabulary: pa.Array) -> np.ndarray:
     return np.stack([mix(values) + np.uint64(row) for row, values in enumerate(features)])
 
 
-def _lines(words: Words) -> tuple[Chains, np.ndarray]:
-    """The lines as chains, and in their layout the word before, the word and the word after."""
+def _lines[Layout: (Chains, Lanes)](words: Words, kind: type[Layout]) -> tuple[Layout, np.ndarray]:
+    """The lines laid out, and in that layout the word before, the word and the word after."""
     borders = np.unique(np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))))
     before, after = np.roll(words.ids, 1), np.roll(words.ids, -1)
     before[before == words.ids] = after[after == words.ids] = len(words.vocabulary) + 1
     before[borders[:-1]] = after[borders[1:] - 1] = len(words.vocabulary)
-    chains = Chains(np.diff(borders))
-    neighbours = [ids.take(chains.tokens) for ids in (before, words.ids, after)]
-    return chains, np.array(neighbours, np.intp)
+    layout = kind(np.diff(borders))
+    neighbours = [ids.take(layout.tokens) for ids in (before, words.ids, after)]
+    return layout, np.array(neighbours, np.intp)
 
 
 def _scores(weights: np.ndarray, features: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
