@@ -86,7 +86,8 @@ class QualityClassifier:
         metadata: Sequence[str] = (),
         max_examples: int = 6_000,
         rank: int = 4,
-        n_steps: int = 300,
+        n_epochs: int = 6,
+        min_steps: int = 300,
         seed: int = 0,
     ) -> "QualityClassifier":
         """Fit on the `max_examples` labelled documents whose ids have the smallest hashes.
@@ -94,7 +95,8 @@ class QualityClassifier:
         Only their features, at most `N_BUCKETS` hashed ones each, are collected. A label other
         than 0 or 1 is ignored, as is one with a null or unknown id. Repeated and conflicting
         labels are examples like any other. Without examples nothing speaks against any text, so
-        every score is 1.
+        every score is 1. Each example is drawn about `n_epochs` times, and more often where that
+        would make fewer than `min_steps` steps.
         """
         texts = documents.select(
             column(id).alias("id"),
@@ -123,6 +125,7 @@ class QualityClassifier:
         statistics = _flat(examples["statistics"]).reshape(-1, N_STATISTICS)
         scaling = np.stack([statistics.mean(axis=0), np.maximum(statistics.std(axis=0), 0.1)])
         rows, targets = _sparse_rows(examples, scaling), examples["label"].to_numpy()
+        n_steps = max(min_steps, n_epochs * len(targets) // _BATCH_ROWS)
         return cls(tuple(metadata), scaling, *fit_machine(rows, targets, rank, n_steps, seed))
 
     def predict(

@@ -3,6 +3,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from mailwinnow.llm import quality
 from mailwinnow.llm.quality import QualityClassifier, SparseRows, fit_machine, machine_logits
 from tests.llm import plain
 
@@ -41,6 +42,19 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     assert logits == pytest.approx([0, parameters[0, features] @ values + pairs])
 
 
+def test_the_steps_grow_with_the_examples(corpus, monkeypatch):
+    steps = []
+
+    def record(rows, targets, rank, n_steps, seed):
+        steps.append(n_steps)
+        return fit_machine(rows, targets, rank, n_steps, seed)
+
+    monkeypatch.setattr(quality, "fit_machine", record)
+    for n_examples in (8, 64, 128):
+        QualityClassifier.fit(*corpus, max_examples=n_examples, n_epochs=20, min_steps=5)
+    assert steps == [5, 10, 20]
+
+
 def test_the_machine_learns_an_interaction_that_no_linear_model_can():
     rows = SparseRows(np.arange(0, 9, 2), np.array([0, 2, 0, 3, 1, 2, 1, 3]), np.ones(8))
     bias, parameters = fit_machine(rows, np.array([1.0, 0, 0, 1]), rank=4, n_steps=200, seed=0)
