@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mailwinnow.llm import queries
 from mailwinnow.llm.mixing import Mixture, cycled_weights, word_count
+from mailwinnow.llm.support.rows import row_digest, uniform_draw
 from tests.llm import plain
 
 SIZES, WEIGHTS = "doc_id long, source string, size long", "source string, weight double"
@@ -58,6 +59,46 @@ def test_a_deep_tree_misses_each_target_by_less_than_one_document(table):
     assert plain.bag(mixed) == plain.bag(row[:3] for row in plan for _ in range(row.copies))
 
 
+def plain_duels(units, draws):
+    """Of units (size, digest, mass), the digests that fill up and the one unit that is left."""
+    (holder, *rivals), raised = sorted(units, reverse=True), []
+    for rival in rivals:
+        total = holder[2] + rival[2]
+        least, most = total - min(rival[0], total), min(holder[0], total)
+        holder_takes = draws[rival[1]] * (most - least) < holder[2] - least
+        taker, giver = (holder, rival) if holder_takes else (rival, holder)
+        if total >= taker[0]:
+            raised.append(taker[1])
+            holder = (*giver[:2], total - taker[0])
+        else:
+            holder = (*taker[:2], total)
+    return raised, holder
+
+
+def test_the_tree_equals_plain_duels_with_the_same_draws_on_heavy_tailed_sizes(table):
+    draw = random.Random(3)
+    rows = table([(n, "a", int(20 * draw.paretovariate(0.8))) for n in range(60)], SIZES)
+    mixture = Mixture(table([("a", 1.0)], WEIGHTS), budget=1.25, fan_in=4, tolerance=math.inf)
+    found = dict(mixture.plan(rows, F.col("size")).select("doc_id", "copies").collect())
+
+    draws = F.array(*[uniform_draw(F.lit(0), F.lit(height), "digest") for height in range(4)])
+    seeded = {"leaf": F.pmod(F.xxhash64(F.lit(0), "digest"), 15), "draws": draws}
+    units = rows.select("*", row_digest(rows)).withColumns(seeded).collect()
+    waiting, raised = [(u.leaf, (u["size"], u.digest, u["size"] / 4)) for u in units], []
+    for height in (1, 2, 3):
+        nodes = defaultdict(list)
+        for node, unit in waiting:
+            nodes[node].append(unit)
+        waiting = []
+        for node, members in nodes.items():
+            filled, left = plain_duels(members, {u.digest: u.draws[height] for u in units})
+            raised += filled
+            waiting.append((node // 4, left))
+    ((_, (size, last, mass)),) = waiting
+    raised += [last for u in units if u.digest == last and u.draws[0] * size < mass]
+    assert found == {u.doc_id: 1 + (u.digest in raised) for u in units}
+
+
 def test_small_and_large_documents_are_taken_equally_often(table):
     sizes, sources = (1, 3, 10, 30, 100), [str(number) for number in range(2_000)]
     rows = table([(size, source, size) for source in sources for size in sizes], SIZES)

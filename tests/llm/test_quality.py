@@ -1,10 +1,15 @@
-from itertools import combinations
+import math
+import re
+from collections import Counter
+from itertools import combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from mailwinnow.llm import quality
 from mailwinnow.llm.quality import QualityClassifier, SparseRows, fit_machine, machine_logits
+from mailwinnow.llm.support.words import hash_strings
 from tests.llm import plain
 
 DOCUMENTS, LABELS = "doc_id long, text string, n_chars long", "doc_id long, quality int"
@@ -42,6 +47,35 @@ def test_the_linear_time_score_equals_the_sum_over_all_pairs():
     assert logits == pytest.approx([0, parameters[0, features] @ values + pairs])
 
 
+def plain_features(text):
+    words = text.encode().split()
+    hashes = [hash_strings(pa.array([word.decode()])).item() for word in words]
+    buckets, damped = Counter(value % quality.N_BUCKETS for value in hashes), len(words) + 4
+    symbol = rb"[^A-Za-z0-9\x80-\xFF]"
+    kinds = [rb"(?=.*[A-Z].*[A-Z])[^a-z]+", rb".*[A-Z].*", rb".*[0-9].*"]
+    kinds += [b"(.*%s){2}.*" % symbol, symbol + b"+", rb".*[.?].*", rb".{25,}"]
+    statistics = [
+        math.log1p(len(words)),
+        math.log1p(sum(map(len, words)) / damped),
+        math.log1p((text.count("\n") + 1) / damped),
+        *(sum(bool(re.fullmatch(kind, word)) for word in words) / damped for kind in kinds),
+        sum(a == b for a, b in pairwise(words)) / damped,
+        math.sqrt(sum(n * (n - 1) for n in buckets.values())) / damped,
+    ]
+    return statistics, {bucket: math.sqrt(n / len(words)) for bucket, n in sorted(buckets.items())}
+
+
+def test_features_equal_those_of_a_walk_over_each_text():
+    texts = ["", " \n", "a a\nA", "A", "É é 12 ?! OK. " + "x" * 25]
+    texts += [document(number)[1] for number in range(12)]
+    found = quality._features(pa.array(texts), pa.array([[7]] * len(texts)))
+    for text, row in zip(texts, pa.table(found).to_pylist(), strict=True):
+        statistics, amounts = plain_features(text)
+        assert row["statistics"] == pytest.approx(statistics, rel=1e-5)
+        assert row["buckets"] == [*amounts, 7]
+        assert row["amounts"] == pytest.approx([*amounts.values(), 1], rel=1e-5)
+
+
 def test_the_steps_grow_with_the_examples(corpus, monkeypatch):
     steps = []
 

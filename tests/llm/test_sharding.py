@@ -1,9 +1,11 @@
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from mailwinnow.llm.sharding import assign_shards, write_shards
+from mailwinnow.llm.support.rows import row_digest, uniform_draw
 from tests.llm import plain
 
 SCHEMA = "doc_id long, text string, source string, digest string, shard string"
@@ -27,6 +29,25 @@ def test_every_row_gets_one_gapless_place_in_shards_of_equal_size(assigned):
     assert sorted((row.shard, row.slot) for row in rows) == places
 
 
+def test_places_equal_those_of_a_plain_interleaving_with_the_same_draws(assigned, table):
+    rows = table(ROWS, SCHEMA)
+    repeats = F.sequence(F.lit(0).cast("long"), F.col("count") - 1)
+    draws = F.transform(repeats, lambda repeat: F.xxhash64(F.lit(0), row_digest(rows), repeat))
+    phase = uniform_draw(F.lit(0), F.struct("source"))
+    drawn = rows.groupBy(rows.columns).count().select("source", phase, "doc_id", draws)
+    sources = defaultdict(list)
+    for source, phase, doc_id, draws in drawn.collect():
+        sources[source, phase] += [(draw, doc_id) for draw in draws]
+    order = sorted(
+        ((rank + phase) / len(members), source, doc_id)
+        for (source, phase), members in sources.items()
+        for rank, (_, doc_id) in enumerate(sorted(members))
+    )
+    expected = [(n * 8 // len(order), source, doc) for n, (_, source, doc) in enumerate(order)]
+    found = assigned.orderBy("shard", "slot").select("shard", "source", "doc_id")
+    assert found.collect() == expected
+
+
 def test_every_shard_holds_the_mixture_and_repeats_lie_apart(assigned):
     rows = assigned.collect()
     found = Counter((row.shard, row.source) for row in rows)
