@@ -63,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _clean(spark: SparkSession, arguments: Arguments) -> None:
     """Clean dirty CSV, add two spam features to each record, and print where the files are."""
     folders = arguments.input, arguments.cleaned, arguments.scrubbed
-    print(clean_csv(spark, *folders, arguments.image_links, arguments.table))
+    print(clean_csv(spark, *folders, arguments.image_links, arguments.table, arguments.plain))
 
 
 def _audit(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -200,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     clean = command("clean", _clean, "input", "cleaned")
     clean.add_argument("--scrubbed", help="keep the scrubbed copies in this folder")
     clean.add_argument("--table", help="keep this table of the catalog pointed to the output")
+    clean.add_argument("--plain", action="store_true", help="write directly into a new folder")
     clean.add_argument("--image-links", action="store_true", help="replace cells by their images")
     command("audit", _audit, "input", "output")
     embed = command("embed", _embed, "input", "cleaned", "model")

@@ -22,6 +22,12 @@ def qualify(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(located).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at the path."""
+    filesystem, located = hadoop_path(spark, path)
+    return filesystem.exists(located)
+
+
 def is_hidden(name: str) -> bool:
     """Whether Spark skips a file of this name when it reads a folder."""
     return name.startswith(".") or name.startswith("_") and "=" not in name

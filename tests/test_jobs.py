@@ -41,6 +41,24 @@ def test_cleaning_takes_any_header_and_a_rerun_replaces_the_output(spark, tmp_pa
     assert rows_of(cleaned) == [("!!!", "a!", "go", 0, 1.5)]
 
 
+def test_plain_output_is_read_without_the_library_and_never_overwritten(spark, tmp_path):
+    (tmp_path / "raw.csv").write_text("x\n<b>go</b>\n")
+    paths = f"{tmp_path}/raw.csv", f"{tmp_path}/cleaned"
+    main(["clean", *paths, "--plain"])
+    with pytest.raises(FileExistsError, match="new folder"):
+        clean_csv(spark, *paths, plain=True)
+    with pytest.raises(ValueError, match="no table"):
+        clean_csv(spark, *paths, table="cleaned", plain=True)
+    assert rows_of(spark.read.csv(paths[1], header=True)) == [("go", "0", "0.0")]
+    assert rows_of(read_cleaned(spark, paths[1])) == [("go", 0, 0.0)]
+
+
+def test_command_line_shows_a_path_of_costs(spark, odd_tables, capsys):
+    main(["cost-path", f"{odd_tables}/mails.parquet", "--kernel", "rbf", "--costs", "2", "0.5"])
+    cells = [line.split("|")[1] for line in capsys.readouterr().out.splitlines() if "|" in line]
+    assert [cell.strip() for cell in cells] == ["c", "0.5", "2.0"]
+
+
 def test_cleaning_only_empty_files_gives_no_records(spark, tmp_path):
     (tmp_path / "empty.csv").touch()
     clean_csv(spark, f"{tmp_path}/empty.csv", f"{tmp_path}/cleaned")
