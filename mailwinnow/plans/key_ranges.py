@@ -1,7 +1,7 @@
 """Let the scan of a large table skip all but the stretches of keys that a batch needs.
 
-Parquet keeps the least and greatest value of every row group and page. A filter made of a few ranges
-is checked against those, so a table that is stored in key order is read only where the ranges lie.
+Parquet keeps the least and greatest value of every row group and page. A filter of a few ranges is
+checked against those, so a table that is stored in key order is read only where the ranges lie.
 """
 
 from dataclasses import dataclass
