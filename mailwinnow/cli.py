@@ -17,7 +17,7 @@ from mailwinnow.jobs.classify import (
 from mailwinnow.jobs.clean import audit_csv, clean_csv
 from mailwinnow.jobs.embed import embed_csv, embed_messages
 from mailwinnow.jobs.label_audit import audit_labels
-from mailwinnow.jobs.label_texts import label_texts
+from mailwinnow.jobs.label_texts import apply_labels, label_texts
 from mailwinnow.jobs.staged import STAGES, StagedRun
 from mailwinnow.models.cost_path import PATH_COSTS, cost_path
 from mailwinnow.models.documents import archive_documents
@@ -31,7 +31,7 @@ from mailwinnow.models.svm.gamma import GAMMAS
 from mailwinnow.models.svm.kernels import KERNELS
 from mailwinnow.models.tfidf import Tfidf
 from mailwinnow.models.word2vec import Word2Vec
-from mailwinnow.operators.evaluation import accuracy_by
+from mailwinnow.operators.evaluation import accuracy_by, label_report
 from mailwinnow.operators.verdicts import once_per_mail
 from mailwinnow.session import build_session
 from mailwinnow.sources.tables import collect_stop_words, english_stop_words
@@ -46,7 +46,7 @@ _PATHS = {
     "cleaned": "the folder of the cleaned CSV",
     "model": "the folder of the model",
     "archive": "a Parquet table of labelled mail",
-    "texts": "a Parquet table of texts, some of them labelled",
+    "texts": "a Parquet table of texts",
     "inbox": "a Parquet table or folder of new mail",
     "output": "the folder for the results",
 }
@@ -130,7 +130,15 @@ def _label(spark: SparkSession, arguments: Arguments) -> DataFrame:
     table, names = spark.read.parquet(arguments.texts), arguments.columns
     labelled = label_texts(table, *names, arguments.model, estimator)
     stored = StoredTable(spark, arguments.output).replace(labelled)
-    return accuracy_by(stored.dropna(subset="label"), "split")
+    report = label_report if arguments.by_label else accuracy_by
+    return report(stored.dropna(subset="label"), "split")
+
+
+def _apply_labels(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Label each row of another table with the model that `label` stored, and count the labels."""
+    table = spark.read.parquet(arguments.texts)
+    labelled = apply_labels(table, *arguments.columns, arguments.model)
+    return StoredTable(spark, arguments.output).replace(labelled).groupBy("prediction").count()
 
 
 def _classify(spark: SparkSession, arguments: Arguments) -> DataFrame:
@@ -216,6 +224,9 @@ def _parser() -> argparse.ArgumentParser:
     classify = command("classify", _classify, "cleaned", "model")
     label = command("label", _label, "texts", "model", "output")
     label.add_argument("--columns", nargs=3, required=True, metavar=("ID", "TEXT", "LABEL"))
+    label.add_argument("--by-label", action="store_true", help="show precision and recall instead")
+    apply = command("apply-labels", _apply_labels, "texts", "model", "output")
+    apply.add_argument("--columns", nargs=2, required=True, metavar=("ID", "TEXT"))
     path = command("cost-path", _cost_path, "archive")
     path.add_argument("--costs", nargs="+", type=float, default=PATH_COSTS)
     path.add_argument("--kernel", choices=KERNELS, default=Svm.kernel)

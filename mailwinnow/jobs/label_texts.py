@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mailwinnow.functions.columns import column, require_columns
 from mailwinnow.functions.markup import plain_text
-from mailwinnow.models.multiclass import MulticlassNaiveBayes
+from mailwinnow.models.multiclass import MulticlassModel, MulticlassNaiveBayes
 from mailwinnow.models.store import load_model, save_model
 from mailwinnow.operators.splits import TRAIN, in_split, split_by_id
 from mailwinnow.plans.parallelism import spread
@@ -29,8 +29,35 @@ def label_texts(
     is trained on, so the other two tell how good the labels of the new rows are. The predictions
     come from the model as it was stored.
     """
+    spark, documents = table.sparkSession, deal_texts(table, id_column, text_column, label_column)
+    documents = estimator.vectoriser.tokenised(documents)
+    save_model(spark, estimator.fit(in_split(documents, TRAIN)), model_folder)
+    predicted = load_model(spark, model_folder).predict(documents)
+    return predicted.select(
+        F.col("mail_id").alias(id_column), "split", "label", "prediction", "probability"
+    )
+
+
+def apply_labels(
+    table: DataFrame, id_column: str, text_column: str, model_folder: str
+) -> DataFrame:
+    """Each row's `prediction` and `probability` under the model that `label_texts` stored.
+
+    Ids are unique and never null.
+    """
+    require_columns(table, id_column, text_column)
+    model = load_model(table.sparkSession, model_folder)
+    if not isinstance(model, MulticlassModel):
+        raise ValueError(f"the model in {model_folder} was not stored by a labelling job")
+    texts = spread(table.select(column(id_column), column(text_column)).toDF("mail_id", "text"))
+    predicted = model.predict(texts.withColumn("text", plain_text(F.col("text").cast("string"))))
+    return predicted.withColumnRenamed("mail_id", id_column)
+
+
+def deal_texts(table: DataFrame, id_column: str, text_column: str, label_column: str) -> DataFrame:
+    """The rows as documents with their `label`, `split` and cleaned `text`."""
     require_columns(table, id_column, text_column, label_column)
-    spark, label = table.sparkSession, column(label_column)
+    label = column(label_column)
     rows = table.select(
         column(id_column).alias("mail_id"),
         column(text_column).cast("string").alias("text"),
@@ -39,9 +66,4 @@ def label_texts(
     is_new = F.col("label").isNull()
     dealt = split_by_id(rows.where(~is_new)).drop("draw")
     dealt = spread(dealt.union(rows.where(is_new).withColumn("split", F.lit(NEW))), "mail_id")
-    documents = estimator.vectoriser.tokenised(dealt.withColumn("text", plain_text("text")))
-    save_model(spark, estimator.fit(in_split(documents, TRAIN)), model_folder)
-    predicted = load_model(spark, model_folder).predict(documents)
-    return predicted.select(
-        F.col("mail_id").alias(id_column), "split", "label", "prediction", "probability"
-    )
+    return dealt.withColumn("text", plain_text("text"))

@@ -5,22 +5,30 @@ A pair that never occurs needs no row, because a score can be written as
 
     ln(prior) + (sum of weights) * ln(alpha / (T + alpha V)) + sum of weight * ln(1 + S / alpha)
 
-where S sums a term's weights under the label, T all of them, and V counts the terms. The first two
-parts act as two further terms that every document and every label has.
+where S sums a term's weights under the label, T all of them, and V counts the terms.
+
+A model within the broadcast limit scores in one pass without a shuffle. A larger one is joined,
+and the first two parts then act as two further terms that every document and every label has.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property, partial
 from typing import Any
 
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from mailwinnow.models.documents import carried_columns, carrying
+from mailwinnow.models.label_matrix import LabelMatrix
 from mailwinnow.models.naive_bayes import log_likelihood
 from mailwinnow.models.tfidf import Tfidf, TfidfModel
 from mailwinnow.operators.evaluation import SCORE_MARGIN
-from mailwinnow.plans.lookup import LookupTable
+from mailwinnow.plans.lookup import LookupTable, broadcast_limit
 from mailwinnow.plans.ranking import number_rows
 from mailwinnow.plans.scratch import materialize
 
@@ -30,6 +38,8 @@ LABELS_PER_BLOCK = 1024
 # No real term has a bracket.
 _PRIOR, _UNSEEN = "(prior)", "(unseen)"
 
+_DECISION = "label_index long, probability double"
+
 
 @dataclass(frozen=True)
 class MulticlassNaiveBayes:
@@ -87,23 +97,31 @@ class MulticlassModel:
         Of labels whose scores tie with the highest, the smallest wins. A document without known
         terms is scored by the shares of the labels alone.
         """
-        documents = self.tfidf.settings.tokenised(documents)
-        behind = F.max("score").over(Window.partitionBy("mail_id")) - F.col("score")
-        odds = F.exp(-F.col("behind")).alias("odds")
-        winner = F.min(F.when(F.col("behind") <= SCORE_MARGIN, F.struct("label_index", odds)))
-        decided = (
-            self.scores(documents)
-            .withColumn("behind", behind)
-            .groupBy("mail_id")
-            .agg(
-                winner["label_index"].alias("label_index"),
-                (winner["odds"] / F.sum(odds)).alias("probability"),
-            )
-        )
+        decided = (self._decide_in_place if self._matrix else self._decide_by_joins)(documents)
         names = replace(self.labels, key="label_index").select(F.col("label").alias("prediction"))
         named = names.attach(decided if names.fits_broadcast() else materialize(decided))
-        answers = named.select("mail_id", "prediction", "probability")
-        return documents.select(carried_columns(documents)).join(answers, "mail_id")
+        return named.select(*carried_columns(documents), "prediction", "probability")
+
+    def top_terms(self, n: int) -> DataFrame:
+        """For each `label`, the `n` of its own terms that speak most for it, by `rank` from 1.
+
+        `log_ratio` tells how much likelier a `term` is under the label than under all others taken
+        as one. Ratios that agree in nine places rank by the code points of their terms.
+        """
+        grand_total = self.labels.rows.agg(F.sum("total")).first()[0]
+        overall = self.sums.groupBy("term").agg(F.sum("weight_sum").alias("overall"))
+        likelihood = partial(log_likelihood, n_terms=self.n_terms, alpha=self.alpha)
+        own, total = F.col("weight_sum"), F.col("total")
+        ratio = likelihood(own, total) - likelihood(F.col("overall") - own, grand_total - total)
+        order = Window.partitionBy("label").orderBy(F.round("log_ratio", 9).desc(), "term")
+        return (
+            self.labels.select("total")
+            .attach(self.sums)
+            .join(overall, "term")
+            .withColumn("log_ratio", ratio)
+            .select("label", F.row_number().over(order).alias("rank"), "term", "log_ratio")
+            .where(F.col("rank") <= n)
+        )
 
     def scores(self, documents: DataFrame) -> DataFrame:
         """The `score` of each `mail_id` under each `label_index`."""
@@ -153,20 +171,64 @@ class MulticlassModel:
             values["alpha"],
         )
 
+    @property
+    def _baselines(self) -> DataFrame:
+        """Per `label_index`, its `prior` and what a term scores that is `unseen` under it."""
+        return self.labels.rows.select(
+            "label_index",
+            F.log(F.col("n_documents") / self.tfidf.n_documents).alias("prior"),
+            log_likelihood(F.lit(0.0), F.col("total"), self.n_terms, self.alpha).alias("unseen"),
+        )
+
+    @property
+    def _boosts(self) -> DataFrame:
+        """Per `term` and `label_index` that occur together, the `boost` over an unseen term."""
+        boost = F.log1p(F.col("weight_sum") / self.alpha).alias("boost")
+        pairs = self.labels.select("label_index").attach(self.sums)
+        return pairs.select("term", "label_index", boost)
+
+    @cached_property
+    def _matrix(self) -> Broadcast | None:
+        """The fields of a `LabelMatrix`, if the tables that it is made of fit a broadcast."""
+        spark, vocabulary = self.sums.sparkSession, self.tfidf.vocabulary
+        room = broadcast_limit(spark) - vocabulary.n_bytes - self.labels.n_bytes
+        pair_bytes = F.octet_length(F.col("term").cast("string")) + 24
+        if room < 0 or self.sums.agg(F.sum(pair_bytes)).first()[0] > room:
+            return None
+        tables = vocabulary.rows.select("term", "idf"), self._baselines, self._boosts
+        matrix = LabelMatrix.of(*(table.toArrow() for table in tables))
+        return spark.sparkContext.broadcast(tuple(matrix))
+
+    def _decide_in_place(self, documents: DataFrame) -> DataFrame:
+        carried = documents.select(carried_columns(documents)).schema
+        bags = documents.select(*carried.names, self.tfidf.settings.bag(documents).alias("_bag"))
+        schema = StructType([*carried, *StructType.fromDDL(_DECISION)])
+        return bags.mapInArrow(partial(_decide, self._matrix), schema)
+
+    def _decide_by_joins(self, documents: DataFrame) -> DataFrame:
+        documents = self.tfidf.settings.tokenised(documents)
+        behind = F.max("score").over(Window.partitionBy("mail_id")) - F.col("score")
+        odds = F.exp(-F.col("behind")).alias("odds")
+        winner = F.min(F.when(F.col("behind") <= SCORE_MARGIN, F.struct("label_index", odds)))
+        decided = (
+            self.scores(documents)
+            .withColumn("behind", behind)
+            .groupBy("mail_id")
+            .agg(
+                winner["label_index"].alias("label_index"),
+                (winner["odds"] / F.sum(odds)).alias("probability"),
+            )
+        )
+        return documents.select(carried_columns(documents)).join(decided, "mail_id")
+
     def _factors(self) -> LookupTable:
         """Per term and block, the `label_indices` that it bears on and their `factors`."""
-        sums = materialize(self.labels.select("label_index").attach(self.sums))
-        boost = F.col("idf") * F.log1p(F.col("weight_sum") / self.alpha)
-        own = self.tfidf.vocabulary.select("idf").attach(sums)
-        shared = F.create_map(
-            F.lit(_PRIOR),
-            F.log(F.col("n_documents") / self.tfidf.n_documents),
-            F.lit(_UNSEEN),
-            log_likelihood(F.lit(0.0), F.col("total"), self.n_terms, self.alpha),
-        )
+        own = self.tfidf.vocabulary.select("idf").attach(materialize(self._boosts))
+        factor = F.col("idf") * F.col("boost")
+        shared = F.create_map(F.lit(_PRIOR), "prior", F.lit(_UNSEEN), "unseen")
         return LookupTable.store(
-            self.labels.rows.select("label_index", F.explode(shared).alias("term", "factor"))
-            .union(own.select("label_index", F.col("term").cast("string"), boost))
+            self._baselines.select("label_index", F.explode(shared).alias("term", "factor"))
+            .union(own.select("label_index", F.col("term").cast("string"), factor))
             .groupBy(_key(F.floor(F.col("label_index") / LABELS_PER_BLOCK)))
             .agg(F.collect_list(F.struct("label_index", "factor")).alias("all"))
             .selectExpr("key", "all.label_index AS label_indices", "all.factor AS factors"),
@@ -174,5 +236,12 @@ class MulticlassModel:
         )
 
 
+def _decide(matrix: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        winners, chances = map(pa.array, LabelMatrix(*matrix.value).decide(batch["_bag"]))
+        carried = batch.drop_columns("_bag")
+        yield carried.append_column("label_index", winners).append_column("probability", chances)
+
+
 def _key(block: Column) -> Column:
     return F.concat(block.cast("string"), F.lit(":"), "term").alias("key")

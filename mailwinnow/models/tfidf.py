@@ -49,10 +49,13 @@ class Tfidf:
             return documents
         return materialize(documents.withColumn(self._bag_name, _bag(self)).drop("text"))
 
+    def bag(self, documents: DataFrame) -> Column:
+        """A document's structs of `term` and `n_occurrences`, whether it is tokenised or not."""
+        return F.col(self._bag_name) if self._bag_name in documents.columns else _bag(self)
+
     def term_counts(self, documents: DataFrame) -> DataFrame:
         """One row per document and term. A document without terms keeps one row of nulls."""
-        bag = self._bag_name if self._bag_name in documents.columns else _bag(self)
-        return documents.select(*carried_columns(documents), F.inline_outer(bag))
+        return documents.select(*carried_columns(documents), F.inline_outer(self.bag(documents)))
 
     def fit(self, train: DataFrame, n_documents: int | None = None) -> "TfidfModel":
         """Find the vocabulary, which has no size limit. Passing `n_documents` saves a count."""

@@ -57,6 +57,43 @@ def error_report(predictions: DataFrame, *keys: Column | str) -> DataFrame:
     )
 
 
+def label_report(predictions: DataFrame, *keys: str) -> DataFrame:
+    """Per group and `label`, of which there may be any number, its precision, recall and F1.
+
+    `n_rows` rows have the label, `n_predicted` are given it, and `n_correct` do both.
+    `mistaken_for` is the wrong label that its rows get most often, the smallest on a tie and null
+    without errors. A share of no rows is null. Rows whose label is null are left out.
+    """
+    label, prediction, n = F.col("label"), F.col("prediction"), F.col("count")
+    as_label, is_right = F.col("pos") == 0, label == prediction
+
+    def total(condition: Column) -> Column:
+        return F.sum(F.when(condition, n).otherwise(0))
+
+    mistake = F.min(F.when(as_label & ~is_right, F.struct((-n).alias("rarity"), prediction)))
+    return (
+        predictions.where(label.isNotNull())
+        .groupBy(*keys, label, prediction)
+        .count()
+        .select("*", F.posexplode(F.array(label, prediction)))
+        .groupBy(*keys, "col")
+        .agg(
+            total(as_label).alias("n_rows"),
+            total(~as_label).alias("n_predicted"),
+            total(as_label & is_right).alias("n_correct"),
+            mistake["prediction"].alias("mistaken_for"),
+        )
+        .withColumnRenamed("col", "label")
+        .withColumns(
+            {
+                "precision": F.try_divide("n_correct", "n_predicted"),
+                "recall": F.try_divide("n_correct", "n_rows"),
+                "f1": 2 * F.col("n_correct") / (F.col("n_rows") + F.col("n_predicted")),
+            }
+        )
+    )
+
+
 def threshold_sweep(scored: DataFrame) -> DataFrame:
     """For each cut-off from 1% to 99% of `spam_probability`, what gets flagged, and the accuracy.
 

@@ -76,8 +76,8 @@ SELECT mail_id, label, fold, 1 / (1 + exp(other_lead)) AS label_probability,
 FROM (SELECT *, if(label = 'ham', 1, -1) * (spam_score - ham_score) AS other_lead FROM ({_JUDGED}))
 """
 
-OWN_LABELS_JOB = f"""
-WITH dealt AS MATERIALIZED (
+_OWN_LABELS_MODEL = f"""
+dealt AS MATERIALIZED (
     SELECT doc_id AS mail_id, label, {plain_text("raw")} AS text,
         CASE WHEN label IS NULL THEN 'new' WHEN rank < 3 * n // 5 THEN 'train'
              WHEN rank < 3 * n // 5 + (n - 3 * n // 5) // 2 THEN 'val' ELSE 'test' END AS split
@@ -98,7 +98,10 @@ classes AS (
         (SELECT count(*) FROM known)
             + (SELECT coalesce(sum(s), 0) FROM sums WHERE sums.label = train.label) AS total
     FROM train GROUP BY label
-),
+)"""
+
+OWN_LABELS_JOB = f"""
+WITH {_OWN_LABELS_MODEL},
 scores AS (
     SELECT mail_id, label,
         prior + coalesce(sum(weight * ln((coalesce(s, 0) + 1) / total)), 0) AS score
@@ -116,6 +119,39 @@ SELECT mail_id AS doc_id, split, dealt.label, min(best.label) AS prediction,
 FROM dealt JOIN best USING (mail_id) GROUP BY mail_id, split, dealt.label
 """
 
+OWN_LABELS_REPORT = f"""
+WITH judged AS MATERIALIZED (FROM ({OWN_LABELS_JOB}) WHERE label IS NOT NULL),
+given AS (
+    SELECT split, label, count(*) AS given, count(*) FILTER (label = prediction) AS hits
+    FROM judged GROUP BY ALL
+),
+named AS (SELECT split, prediction AS label, count(*) AS named FROM judged GROUP BY 1, 2),
+mistakes AS (
+    SELECT split, label, prediction AS mistaken_for FROM judged WHERE label <> prediction
+    GROUP BY split, label, prediction
+    QUALIFY row_number() OVER (PARTITION BY split, label ORDER BY count(*) DESC, prediction) = 1
+)
+SELECT split, label, coalesce(given.given, 0) AS n_rows, coalesce(named.named, 0) AS n_predicted,
+    coalesce(hits, 0) AS n_correct, mistaken_for, n_correct / nullif(n_predicted, 0) AS precision,
+    n_correct / nullif(n_rows, 0) AS recall, 2 * n_correct / (n_rows + n_predicted) AS f1
+FROM given FULL JOIN named USING (split, label) LEFT JOIN mistakes USING (split, label)
+"""
+
+OWN_LABELS_TOP_TERMS = f"""
+WITH {_OWN_LABELS_MODEL},
+ratios AS (
+    SELECT label, term, ln((s + 1) / total) - ln(
+        (sum(s) OVER (PARTITION BY term) - s + 1)
+        / (sum(s) OVER () - sum(s) OVER (PARTITION BY label) + (SELECT count(*) FROM known))
+    ) AS log_ratio
+    FROM sums JOIN classes USING (label)
+)
+SELECT label,
+    row_number() OVER (PARTITION BY label ORDER BY round(log_ratio, 9) DESC, term)::INT AS rank,
+    term, log_ratio
+FROM ratios QUALIFY rank <= 20
+"""
+
 
 def _under_both_settings(documents: str) -> str:
     """A subquery with the predictions of the plain model and of the one with common bigrams."""

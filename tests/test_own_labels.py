@@ -13,19 +13,28 @@ from pyspark.sql import functions as F
 from mailwinnow.cli import main
 from mailwinnow.jobs.classify import explain_mails, score_mails
 from mailwinnow.jobs.label_audit import audit_labels
-from mailwinnow.jobs.label_texts import label_texts
+from mailwinnow.jobs.label_texts import apply_labels, label_texts
 from mailwinnow.ml import AccuracyEvaluator, MarkupStripper, NaiveBayesClassifier, SvmClassifier
-from mailwinnow.models import multiclass
+from mailwinnow.models import label_matrix, multiclass
 from mailwinnow.models.multiclass import MulticlassNaiveBayes
 from mailwinnow.models.naive_bayes import NaiveBayes
 from mailwinnow.models.own_labels import OwnLabels
 from mailwinnow.models.store import load_spam_filter, save_model
+from mailwinnow.models.tfidf import Tfidf
+from mailwinnow.operators.evaluation import label_report
+from mailwinnow.plans.lookup import BROADCAST_LIMIT_SETTING
 from mailwinnow.queries import inputs
 from mailwinnow.sources.tables import small_table
 from mailwinnow.sources.versions import StoredTable
 from tests.comparing import assert_same_rows
 
 DOCUMENTS = "mail_id long, text string, label string"
+TICKETS = [
+    (1, "my invoice", "billing"),
+    (2, "refund my invoice", "billing"),
+    (3, "reset my password", "login"),
+    (4, "my parcel lost", "shipping"),
+]
 
 
 def plain_predictions(train, texts, alpha):
@@ -54,8 +63,12 @@ def plain_predictions(train, texts, alpha):
         yield best, math.exp(scores[best]) / sum(map(math.exp, scores.values()))
 
 
-def test_many_labels_in_joined_blocks_match_the_formulas(spark, monkeypatch, tiny_broadcasts):
+@pytest.mark.parametrize("joined", [True, False])
+def test_many_labels_in_small_blocks_match_the_formulas(spark, monkeypatch, request, joined):
+    if joined:
+        request.getfixturevalue("tiny_broadcasts")
     monkeypatch.setattr(multiclass, "LABELS_PER_BLOCK", 16)
+    monkeypatch.setattr(label_matrix, "CELLS_AT_ONCE", 90)
     rng = random.Random(0)
     labels = rng.choices(range(40), [20] + [1] * 39, k=300)
     texts = [" ".join(f"w{rng.randint(n, n + 9)}" for _ in range(rng.randrange(9))) for n in labels]
@@ -69,7 +82,9 @@ def test_many_labels_in_joined_blocks_match_the_formulas(spark, monkeypatch, tin
     assert_same_rows(predicted, [(n, label, *best) for (n, _, label), best in zip(rows, expected)])
 
 
-def test_a_tie_goes_to_the_first_label_by_code_point(spark):
+@pytest.mark.parametrize("limit", [300, 2**20])
+def test_a_tie_goes_to_the_first_label_by_code_point(spark, set_conf, limit):
+    set_conf(BROADCAST_LIMIT_SETTING, limit)
     rows = [(n, "same text", label) for n, label in enumerate(["\U0001f600", "￮", "￯"])]
     documents = small_table(spark, rows, DOCUMENTS)
     predicted = MulticlassNaiveBayes().fit(documents).predict(documents)
@@ -85,6 +100,54 @@ def test_two_labels_give_what_the_spam_filter_gives(spark, odd_tables):
     assert_same_rows(predicted.select("mail_id", "prediction", "probability"), expected)
 
 
+@pytest.mark.parametrize("vectoriser", [Tfidf(max_words=2), Tfidf(n_slots=2**20)])
+def test_a_model_that_fits_a_broadcast_shuffles_no_document(spark, vectoriser):
+    train = small_table(spark, TICKETS, DOCUMENTS)
+    model = MulticlassNaiveBayes(vectoriser, alpha=0.01).fit(train)
+    predicted = model.predict(train)
+    assert "hashpartitioning" not in predicted._jdf.queryExecution().executedPlan().toString()
+    assert all(row.prediction == row.label for row in predicted.collect())
+    unknown = small_table(spark, [(1, None, None), (2, "?", None), (3, "novel", None)], DOCUMENTS)
+    assert_same_rows(model.predict(unknown).drop("mail_id", "label"), [("billing", 0.5)] * 3)
+    assert model.predict(train.limit(0)).collect() == []
+
+
+def test_a_stored_model_labels_a_table_that_has_no_labels(spark, tmp_path):
+    model = MulticlassNaiveBayes(alpha=0.01).fit(small_table(spark, TICKETS, DOCUMENTS))
+    save_model(spark, model, f"{tmp_path}/model")
+    rows = [("a", "<b>lost</b> par\0cel"), ("b", "password"), ("c", None)]
+    small_table(spark, rows, "key string, body string").write.parquet(f"{tmp_path}/new")
+    folders = [f"{tmp_path}/{name}" for name in ("new", "model", "routed")]
+    main(["apply-labels", *folders, "--columns", "key", "body"])
+    routed = StoredTable(spark, folders[-1]).read().select("key", "prediction")
+    assert_same_rows(routed, [("a", "shipping"), ("b", "login"), ("c", "billing")])
+
+    two = small_table(spark, [(1, "cheap pills", "spam"), (2, "notes", "ham")], DOCUMENTS)
+    save_model(spark, NaiveBayes().fit(two), f"{tmp_path}/filter")
+    with pytest.raises(ValueError, match="labelling job"):
+        apply_labels(two, "mail_id", "text", f"{tmp_path}/filter")
+
+
+def test_the_top_terms_of_a_label_are_those_that_the_others_lack(spark):
+    top = MulticlassNaiveBayes().fit(small_table(spark, TICKETS, DOCUMENTS)).top_terms(2)
+    expected = {"billing": "invoice refund", "login": "password reset", "shipping": "lost parcel"}
+    ranked = [(label, *one) for label, own in expected.items() for one in enumerate(own.split(), 1)]
+    assert_same_rows(top.where("log_ratio > 0").drop("log_ratio"), ranked)
+
+
+def test_the_report_has_labels_that_are_never_given_or_never_predicted(spark):
+    pairs = [(1, 1), (1, 1), (1, 3), (1, 2), (2, 2), (4, 3), (4, 3), (4, 1), (None, 1)]
+    predictions = small_table(spark, pairs, "label int, prediction int")
+    expected = [
+        (1, 4, 3, 2, 2, 2 / 3, 0.5, 4 / 7),
+        (2, 1, 2, 1, None, 0.5, 1.0, 2 / 3),
+        (3, 0, 3, 0, None, 0.0, None, 0.0),
+        (4, 3, 0, 0, 3, None, 0.0, 0.0),
+    ]
+    assert_same_rows(label_report(predictions), expected)
+    assert label_report(predictions.limit(0)).collect() == []
+
+
 def test_labelling_fails_clearly(spark, tmp_path):
     table = small_table(spark, [(n, "? !", "a") for n in range(5)], DOCUMENTS)
     with pytest.raises(ValueError, match="'topic'"):
