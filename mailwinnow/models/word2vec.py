@@ -55,6 +55,9 @@ _STATE = "word string, n_occurrences bigint, state binary"
 _MOVE = "word string, shard int, covered double, move binary"
 _TRAINED = "word string, n_occurrences bigint, vector array<float>, target array<float>"
 
+# States neither repeat nor compress.
+_AS_THEY_ARE = {"compression": "none", "parquet.enable.dictionary": False}
+
 
 @dataclass(frozen=True)
 class WordVectors:
@@ -181,7 +184,8 @@ class Word2Vec:
         scratch = RollingScratch(spark)
 
         def moved(model: DataFrame, words: DataFrame, move: Callable, way: Callable) -> DataFrame:
-            model = spark.read.schema(_STATE).parquet(scratch.replace(model.write.parquet))
+            written = scratch.replace(model.write.options(**_AS_THEY_ARE).parquet)
+            model = spark.read.schema(_STATE).parquet(written)
             states = tree.hand_out(model, words.drop("count")).repartitionById(n_tasks, "shard")
             shards = corpus.groupBy("shard").cogroup(states.groupBy("shard"))
             return self._merge(model, shards.applyInArrow(move, _MOVE), n_shards, way)
@@ -197,7 +201,7 @@ class Word2Vec:
                 model = moved(model, marked, partial(_place_new_words, self.window), np.ones_like)
             for run in self._runs(totals["n_tokens"]):
                 model = moved(model, shard_words, partial(_train_shard, run), run.covered_by_all)
-            model.write.parquet(path)
+            model.write.options(**_AS_THEY_ARE).parquet(path)
         finally:
             corpus.unpersist()
 
@@ -387,7 +391,7 @@ def _sum_moves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "word": rows["word"].take(starts),
                 "shard": rows["group"].take(starts),
                 "covered": np.add.reduceat(rows["covered"].to_numpy(), starts),
-                "move": _packed(np.add.reduceat(_matrix(rows["move"]), starts)),
+                "move": _packed(_run_sums(_matrix(rows["move"]), starts)),
             }
         )
 
@@ -397,7 +401,7 @@ def _apply_moves(way: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     for rows, starts in _whole_words(batches):
         overall, values = rows["n_occurrences"].take(starts).to_numpy(), _matrix(rows["move"])
         covered = np.add.reduceat(rows["covered"].fill_null(0).to_numpy(), starts)
-        moves = np.add.reduceat(values, starts) - values[starts]
+        moves = _run_sums(values, starts) - values[starts]
         scale = (way(overall) / np.where(covered, covered, 1)).astype(np.float32)
         states = values[starts] + scale[:, None] * moves
         yield _state_batch(rows["word"].take(starts), overall, states)
@@ -412,12 +416,27 @@ def _unpack_states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield unpacked
 
 
+def _run_sums(rows: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The sum of each run of rows. `np.add.reduceat` would take a step per run and column."""
+    sums, lengths = rows[starts], np.diff(starts, append=len(rows))
+    for place in range(1, lengths.max()):
+        longer = np.flatnonzero(lengths > place)
+        sums[longer] += rows[starts[longer] + place]
+    return sums
+
+
 def _matrix(states: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(states.to_pylist()), np.float32).reshape(len(states), -1)
+    width = len(states[0].as_py())
+    alike = states.cast(pa.binary(width))
+    data = alike.buffers()[1].slice(alike.offset * width, len(alike) * width)
+    return np.frombuffer(data, np.float32).reshape(len(alike), -1)
 
 
 def _packed(matrix: np.ndarray) -> pa.Array:
-    return pa.array([row.tobytes() for row in matrix.astype(np.float32)], pa.binary())
+    data = np.ascontiguousarray(matrix, np.float32)
+    row = pa.binary(data.itemsize * math.prod(data.shape[1:]))
+    alike = pa.Array.from_buffers(row, len(data), [None, pa.py_buffer(data.ravel())])
+    return alike.cast(pa.binary())
 
 
 def _state_batch(words: pa.Array, counts: Any, states: np.ndarray) -> pa.RecordBatch:
