@@ -1,13 +1,16 @@
 """Keep the cluster busy on small inputs and on independent fits."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from itertools import batched
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+STORAGE_REQUESTS_AT_ONCE = 32
+
 
 def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     """Deal a small file scan over all cores before costly text work.
@@ -26,3 +29,13 @@ def run_together(spark: SparkSession, steps: Sequence[Callable[[], Any]]) -> lis
             for step in steps
         ]
         return [future.result() for future in futures]
+
+
+def request_each[Item](items: Iterable[Item], request: Callable[[Item], object]) -> None:
+    """Make a request to the storage per item, many at a time, since each mostly waits.
+
+    The items are drawn only a little ahead, and no further after an error.
+    """
+    with ThreadPoolExecutor(STORAGE_REQUESTS_AT_ONCE) as pool:
+        for some in batched(items, 32 * STORAGE_REQUESTS_AT_ONCE):
+            list(pool.map(request, some))

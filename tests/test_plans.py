@@ -1,5 +1,7 @@
 import random
 import statistics
+import threading
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mailwinnow.operators.cleaning import with_row_features
 from mailwinnow.plans.lookup import LookupTable
-from mailwinnow.plans.parallelism import spread
+from mailwinnow.plans.parallelism import STORAGE_REQUESTS_AT_ONCE, request_each, spread
 from mailwinnow.plans.ranking import aggregate_with_median, number_rows
 from mailwinnow.plans.scratch import materialize, materialize_job, scratch_path, scratch_scope
 from mailwinnow.queries import cleaning, naive_bayes, svm, training
@@ -132,3 +134,10 @@ def test_fit_and_prediction_together_tokenise_once_with_a_large_vocabulary(
     plans.append(plan_of(query(spark, odd_tables), capsys))
     assert sum(plan.count("lower(") for plan in plans) == 1
     assert not any("Window" in plan for plan in plans)
+
+
+def test_storage_requests_overlap_and_stop_after_an_error():
+    together = threading.Barrier(STORAGE_REQUESTS_AT_ONCE, timeout=30)
+    request_each(range(2 * STORAGE_REQUESTS_AT_ONCE), lambda _: together.wait())
+    with pytest.raises(ZeroDivisionError):
+        request_each(count(-5_000), lambda number: 1 / number)
