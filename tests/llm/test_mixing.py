@@ -75,16 +75,45 @@ def plain_duels(units, draws):
     return raised, holder
 
 
-def test_the_tree_equals_plain_duels_with_the_same_draws_on_heavy_tailed_sizes(table):
+def plain_pool_duels(units, slack, draws):
+    """By how much the long units miss the target, those that fill up, and the short ones after."""
+    rest, miss, raised = sorted(units, reverse=True), 0, []
+    while rest and rest[0][0] > slack:
+        (size, digest, mass), *rest = rest
+        held, room = sum(m for _, _, m in rest), sum(s - m for s, _, m in rest)
+        miss_in, miss_out = max(size - mass - held, 0), max(mass - room, 0)
+        if miss_in < miss_out if miss_in + miss_out > slack else draws[digest] * size < mass:
+            given = (size - mass) / max(held, size - mass)
+            rest, miss = [(s, d, m - m * given) for s, d, m in rest], miss + miss_in
+            raised.append(digest)
+        else:
+            filled = mass / max(room, mass)
+            rest, miss = [(s, d, m + (s - m) * filled) for s, d, m in rest], miss + miss_out
+    return miss, raised, rest
+
+
+@pytest.mark.parametrize("tolerance", [math.inf, 0.02, 0.002])
+def test_the_mix_equals_plain_duels_with_the_same_draws_on_heavy_tailed_sizes(table, tolerance):
     draw = random.Random(3)
     rows = table([(n, "a", int(20 * draw.paretovariate(0.8))) for n in range(60)], SIZES)
-    mixture = Mixture(table([("a", 1.0)], WEIGHTS), budget=1.25, fan_in=4, tolerance=math.inf)
+    mixture = Mixture(table([("a", 1.0)], WEIGHTS), budget=1.25, fan_in=4, tolerance=tolerance)
     found = dict(mixture.plan(rows, F.col("size")).select("doc_id", "copies").collect())
 
     draws = F.array(*[uniform_draw(F.lit(0), F.lit(height), "digest") for height in range(4)])
     seeded = {"leaf": F.pmod(F.xxhash64(F.lit(0), "digest"), 15), "draws": draws}
+    seeded["attempts"] = F.transform(
+        F.sequence(F.lit(1), F.lit(64)), lambda n: uniform_draw(F.xxhash64(F.lit(0), n), "digest")
+    )
     units = rows.select("*", row_digest(rows)).withColumns(seeded).collect()
-    waiting, raised = [(u.leaf, (u["size"], u.digest, u["size"] / 4)) for u in units], []
+    claims = [(u["size"], u.digest, u["size"] / 4) for u in units]
+    slack = tolerance * 1.25 * sum(u["size"] for u in units)
+    attempts = [{u.digest: u.attempts[n] for u in units} for n in range(64)]
+    outcomes = [plain_pool_duels(claims, slack, attempt) for attempt in attempts]
+    _, raised, short = min(outcomes, key=lambda outcome: max(outcome[0], slack))
+    assert (len(short) < len(units)) == math.isfinite(tolerance)
+
+    leaves = {u.digest: u.leaf for u in units}
+    waiting = [(leaves[unit[1]], unit) for unit in short]
     for height in (1, 2, 3):
         nodes = defaultdict(list)
         for node, unit in waiting:
