@@ -12,6 +12,7 @@ from mailwinnow.queries import embeddings, inputs
 from mailwinnow.sources.tables import read_stop_words
 from tests import brute_force, made_up
 from tests.comparing import assert_same_rows, rows_of
+from tests.traffic import traffic
 
 SMALL = Word2Vec(dimension=8, epochs=2)
 
@@ -161,3 +162,12 @@ def test_the_hand_out_tree_leaves_the_vectors_unchanged(spark, monkeypatch):
     by_tree = sorted(rows_of(settings.fit(sentences).rows))
     monkeypatch.setattr(FanOut, "hand_out", lambda _, rows, needs: needs.join(rows, "word"))
     assert by_tree == sorted(rows_of(settings.fit(sentences).rows))
+
+
+def test_the_states_of_rare_words_are_shuffled_once_between_two_runs(spark):
+    n_words, state_bytes = 4_000, 800
+    sentences = [["the", *(f"w{n}x{k}" for k in range(10))] for n in range(n_words // 10)]
+    with traffic(spark) as moved:
+        model = Word2Vec(n_shards=2).fit(sentences_of(spark, sentences))
+    assert model.rows.count() == n_words + 1
+    assert moved.shuffled_bytes < 3 * n_words * state_bytes
