@@ -191,7 +191,9 @@ class ShuffleExchange(Exchange):
         updated = _cached(self._shards.union(replies).mapPartitions(update, True))
         block_totals, state_totals = _tree_sum(updated.values().map(lambda item: item[2]))
         self._memories.advance(results)
-        self._state.advance(updated)
+        if self._state.advance(updated):
+            # Nothing reads the shuffles behind a checkpoint, and they would fill the disks.
+            updated.cleanShuffleDependencies(blocking=True)
         return block_totals, state_totals
 
     def feature_table(self, send: Callable) -> DataFrame:

@@ -31,3 +31,24 @@ def test_no_weights_of_a_wide_model_reach_the_driver(spark, monkeypatch):
     model = fit_svms(vectors(spark, 4), 400_000, [Svm(c) for c in (0.1, 0.2, 0.3)], tolerance=0.1)
     assert model.weights.n_rows == 400_000 and max(sizes) < 10_000
     assert all(fit.objective <= 1.1 * fit.lower_bound for fit in model.fits)
+
+
+def test_the_shuffles_of_passes_do_not_pile_up(spark):
+    context = spark.sparkContext
+    folders = list(context._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def shuffles():
+        files = (file for folder in folders for file in Path(folder).glob("*/shuffle_*.data"))
+        return {file.name.split("_")[1] for file in files}
+
+    count = exchange.Pass(
+        send=lambda n: np.ones((1, n)),
+        work=lambda _, n, sent: ((n or 0) + 1, [np.array(n or 0)], sent),
+        n_sums=1,
+        receive=lambda n, sums: (n, [sums.sum()]),
+    )
+    before, blocks = shuffles(), context.parallelize([None], 1)
+    sharded = exchange.ShuffleExchange(spark, blocks, lambda _: (np.arange(3), None), 3, 3)
+    assert [sharded.run(count) for _ in range(11)] == [([n], [3]) for n in range(11)]
+    assert len(shuffles() - before) <= 8
+    sharded.close()
