@@ -52,3 +52,18 @@ def test_the_shuffles_of_passes_do_not_pile_up(spark):
     assert [sharded.run(count) for _ in range(11)] == [([n], [3]) for n in range(11)]
     assert len(shuffles() - before) <= 8
     sharded.close()
+
+
+def test_only_the_class_means_are_joined_when_they_outgrow_a_broadcast(spark, set_conf):
+    examples, _ = training._distinct_examples(vectors(spark, 300))
+    landmarks = Landmarks.choose(examples, 6)
+
+    def prepared():
+        rows, products_of = landmarks.prepare(examples)
+        (batch,) = rows.toArrow().sort_by("fingerprint").combine_chunks().to_batches()
+        return batch, products_of(batch)
+
+    _, expected = prepared()
+    set_conf(BROADCAST_LIMIT_SETTING, landmarks.table.n_bytes // 2)
+    batch, products = prepared()
+    assert len(batch["products"][0]) == N_MEANS and products == pytest.approx(expected)
