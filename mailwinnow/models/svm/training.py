@@ -27,8 +27,9 @@ from mailwinnow.plans.scratch import materialize_with_totals
 TOLERANCE = 0.015
 
 # Bounds on the sparse entries per task: enough to be worth a task, few enough to stay in memory.
+# A Python worker holds several copies of its task's entries while they are dealt and decoded.
 _MIN_TASK_ENTRIES = 150_000
-_MAX_TASK_ENTRIES = 20_000_000
+_MAX_TASK_ENTRIES = 5_000_000
 
 # A fit takes about this many passes.
 _USUAL_PASSES = 32
@@ -129,9 +130,8 @@ def _blocks(
         return features, Block.of(rows, lifted, *labels)
 
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(
-        min(cores, n_entries // _MIN_TASK_ENTRIES), math.ceil(n_entries / _MAX_TASK_ENTRIES)
-    )
+    n_waves = math.ceil(n_entries / (cores * _MAX_TASK_ENTRIES))
+    n_tasks = max(min(cores * n_waves, n_entries // _MIN_TASK_ENTRIES), 1)
     dealt = examples.repartition(n_tasks, "fingerprint")
     ordered = dealt.sortWithinPartitions("fingerprint", "indices", "values")
     return ordered.mapInArrow(encode, "schema binary, batch binary").rdd, decode

@@ -67,3 +67,10 @@ def test_only_the_class_means_are_joined_when_they_outgrow_a_broadcast(spark, se
     set_conf(BROADCAST_LIMIT_SETTING, landmarks.table.n_bytes // 2)
     batch, products = prepared()
     assert len(batch["products"][0]) == N_MEANS and products == pytest.approx(expected)
+
+
+def test_a_task_is_dealt_at_most_64_megabytes_of_entries(spark):
+    examples, _ = training._distinct_examples(vectors(spark, 4))
+    n_entries = 20_000_000 * spark.sparkContext.defaultParallelism
+    blocks, _ = training._blocks(examples, n_entries, Landmarks.none(), [])
+    assert 12 * n_entries / blocks.getNumPartitions() <= 64e6
