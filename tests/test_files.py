@@ -13,7 +13,7 @@ from mailwinnow.jobs.clean import audit_csv, clean_csv
 from mailwinnow.operators import csv_audit
 from mailwinnow.operators.csv_audit import MAX_CELL_LENGTH
 from mailwinnow.queries import files as queries
-from mailwinnow.sources import csv_files
+from mailwinnow.sources import csv_files, exact_files
 from mailwinnow.sources.csv_pieces import csv_pieces, scrub_csv_files
 from mailwinnow.sources.exact_files import write_files
 from mailwinnow.sources.raw_files import CHUNK_BYTES, list_files, read_raw, scrub_files
@@ -307,3 +307,17 @@ def test_the_features_are_the_only_numbers_in_exports_with_dirty_ids(spark, odd_
     features = {"url_count": "bigint", "special_symbol_ratio": "double"}
     expected = dict.fromkeys(made_up.HEADER, "string") | features
     assert_same_rows(queries.csv_column_types(spark, odd_tables), expected.items())
+
+
+def test_copies_on_a_mount_need_no_storage_request_each(spark, tmp_path, monkeypatch):
+    """The corrupted contents are made up for the test."""
+    requests, raw, copies = [], tmp_path / "raw", tmp_path / "copies"
+    monkeypatch.setattr(exact_files, "request_each", lambda items, _: requests.extend(items))
+    raw.mkdir()
+    for name, content in {"a b%": b"one\0\ntwo\xff\nthree", "nul": b"\0", "empty": b""}.items():
+        (raw / name).write_bytes(content)
+    scrub_files(spark, str(raw), str(copies), chunk_bytes=2)
+    written = {file.name: file.read_bytes() for file in copies.iterdir()}
+    assert not requests and written == {"a b%": b"one\ntwo\nthree", "nul": b""}
+    with pytest.raises(FileExistsError):
+        scrub_files(spark, str(raw), str(copies))
