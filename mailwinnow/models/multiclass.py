@@ -7,11 +7,10 @@ A pair that never occurs needs no row, because a score can be written as
 
 where S sums a term's weights under the label, T all of them, and V counts the terms.
 
-A model within the broadcast limit scores in one pass without a shuffle. A larger one is joined,
-and the first two parts then act as two further terms that every document and every label has.
+A model within the broadcast limit scores in one pass without a shuffle. A larger one is joined
+to blocks of whole documents, so that all sums of a document are finished where it lies.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
@@ -23,20 +22,24 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mailwinnow.models.bags import BLOCK, look_up_terms
 from mailwinnow.models.documents import carried_columns, carrying
 from mailwinnow.models.label_matrix import LabelMatrix
 from mailwinnow.models.naive_bayes import log_likelihood
 from mailwinnow.models.tfidf import Tfidf, TfidfModel
 from mailwinnow.operators.evaluation import SCORE_MARGIN
-from mailwinnow.plans.lookup import LookupTable, broadcast_limit
+from mailwinnow.plans.lookup import LookupTable, ModelTable, broadcast_limit
 from mailwinnow.plans.ranking import number_rows
 from mailwinnow.plans.scratch import materialize
 
 # A term's labels are looked up in blocks of this many, so no row grows with their number.
 LABELS_PER_BLOCK = 1024
 
-# No real term has a bracket.
-_PRIOR, _UNSEEN = "(prior)", "(unseen)"
+# A term without weight that brings every document to every label. No real term has a bracket.
+_ANY = "(any)"
+
+# Under this label index a term's factor is its IDF, so the sums there are those of the weights.
+_NO_LABEL = -1
 
 _DECISION = "label_index long, probability double"
 
@@ -126,31 +129,29 @@ class MulticlassModel:
     def scores(self, documents: DataFrame) -> DataFrame:
         """The `score` of each `mail_id` under each `label_index`."""
         bags = self.tfidf.settings.tokenised(carrying(documents, "mail_id"))
-        counts, raw = self.tfidf.settings.term_counts(bags), F.col("n_occurrences") * F.col("idf")
-        length = F.coalesce(F.sqrt(F.sum(raw * raw)), F.lit(1.0))
-        further = F.create_map(F.lit(_PRIOR), length, F.lit(_UNSEEN), F.sum(raw))
-        shared_terms = materialize(
-            self.tfidf.vocabulary.select("idf")
-            .attach(counts, "left")
-            .groupBy("mail_id")
-            .agg(further.alias("further"))
-            .select("mail_id", F.explode("further").alias("term", "amount"))
+        own = self.tfidf.settings.bag(bags).cast("array<struct<term:string,n_occurrences:long>>")
+        shared = F.struct(F.lit(_ANY).alias("term"), F.lit(0).cast("long").alias("n_occurrences"))
+        amount = F.col("n_occurrences") * F.get("factors", "pos")
+        sums = (
+            look_up_terms(self._factors(), bags, ["mail_id"], F.array_append(own, shared), "inner")
+            .select(BLOCK, "mail_id", "n_occurrences", "factors", F.posexplode("label_indices"))
+            .groupBy(BLOCK, "mail_id", F.col("col").alias("label_index"))
+            .agg(F.sum(amount).alias("total"), F.sum(amount * amount).alias("squares"))
         )
-        own_terms = counts.select("mail_id", F.col("term").cast("string"), "n_occurrences")
-        n_blocks = math.ceil(self.labels.n_rows / LABELS_PER_BLOCK)
-        entries = (
-            shared_terms.union(own_terms)
-            .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-            .withColumn("length", F.when(F.col("term") == _PRIOR, F.col("amount")))
-            .select("mail_id", _key(F.col("block")), "amount", "length")
-        )
-        total = F.sum(F.col("amount") * F.get("factors", "pos"))
+
+        def of_weights(name: str) -> Column:
+            value = F.when(F.col("label_index") == _NO_LABEL, F.col(name))
+            return F.max(value).over(Window.partitionBy(BLOCK, "mail_id"))
+
+        baselines = self._baselines.hint("broadcast" if self.labels.fits_broadcast() else "merge")
+        evidence = (F.col("weight") * F.col("unseen") + F.col("total")) / F.col("length")
+        score = F.col("prior") + F.zeroifnull(evidence)
         return (
-            self._factors()
-            .attach(entries)
-            .select("mail_id", "amount", "length", "factors", F.posexplode("label_indices"))
-            .groupBy("mail_id", F.col("col").alias("label_index"))
-            .agg((total / F.max("length")).alias("score"))
+            sums.withColumn("weight", of_weights("total"))
+            .withColumn("length", F.sqrt(of_weights("squares")))
+            .where(F.col("label_index") != _NO_LABEL)
+            .join(baselines, "label_index")
+            .select("mail_id", "label_index", score.alias("score"))
         )
 
     def write_tables(self, path: str) -> dict[str, Any]:
@@ -210,7 +211,7 @@ class MulticlassModel:
         behind = F.max("score").over(Window.partitionBy("mail_id")) - F.col("score")
         odds = F.exp(-F.col("behind")).alias("odds")
         winner = F.min(F.when(F.col("behind") <= SCORE_MARGIN, F.struct("label_index", odds)))
-        decided = (
+        decided = materialize(
             self.scores(documents)
             .withColumn("behind", behind)
             .groupBy("mail_id")
@@ -221,18 +222,18 @@ class MulticlassModel:
         )
         return documents.select(carried_columns(documents)).join(decided, "mail_id")
 
-    def _factors(self) -> LookupTable:
-        """Per term and block, the `label_indices` that it bears on and their `factors`."""
-        own = self.tfidf.vocabulary.select("idf").attach(materialize(self._boosts))
-        factor = F.col("idf") * F.col("boost")
-        shared = F.create_map(F.lit(_PRIOR), "prior", F.lit(_UNSEEN), "unseen")
-        return LookupTable.store(
-            self._baselines.select("label_index", F.explode(shared).alias("term", "factor"))
-            .union(own.select("label_index", F.col("term").cast("string"), factor))
-            .groupBy(_key(F.floor(F.col("label_index") / LABELS_PER_BLOCK)))
+    def _factors(self) -> ModelTable:
+        """Per term and block of labels, the `label_indices` it bears on and their `factors`."""
+        idf, term = self.tfidf.vocabulary.select("idf"), F.col("term").cast("string")
+        own = idf.attach(materialize(self._boosts))
+        return ModelTable.store(
+            own.select("label_index", term, (F.col("idf") * F.col("boost")).alias("factor"))
+            .union(idf.rows.select(F.lit(_NO_LABEL), term, "idf"))
+            .union(self.labels.rows.select("label_index", F.lit(_ANY), F.lit(0.0)))
+            .groupBy("term", (F.col("label_index") / LABELS_PER_BLOCK).cast("long"))
             .agg(F.collect_list(F.struct("label_index", "factor")).alias("all"))
-            .selectExpr("key", "all.label_index AS label_indices", "all.factor AS factors"),
-            "key",
+            .selectExpr("term", "all.label_index AS label_indices", "all.factor AS factors"),
+            "term",
         )
 
 
@@ -241,7 +242,3 @@ def _decide(matrix: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         winners, chances = map(pa.array, LabelMatrix(*matrix.value).decide(batch["_bag"]))
         carried = batch.drop_columns("_bag")
         yield carried.append_column("label_index", winners).append_column("probability", chances)
-
-
-def _key(block: Column) -> Column:
-    return F.concat(block.cast("string"), F.lit(":"), "term").alias("key")
