@@ -28,6 +28,17 @@ def documents(spark):
     return materialize(spark.createDataFrame(rows, ["mail_id", "split", "draw", "label", "text"]))
 
 
+@pytest.mark.parametrize("vectoriser", [BIGRAMS, Tfidf(max_words=2, n_slots=512)])
+def test_a_large_spam_filter_shuffles_no_row_per_term_of_a_mail(
+    spark, documents, request, vectoriser
+):
+    expected = rows_of(NaiveBayes(vectoriser).fit(documents).predict(documents))
+    request.getfixturevalue("tiny_broadcasts")
+    with traffic(spark) as moved:
+        assert_same_rows(NaiveBayes(vectoriser).fit(documents).predict(documents), expected)
+    assert moved.shuffled_rows < N_MAILS * N_WORDS / 3
+
+
 @pytest.mark.parametrize("vectoriser", [BIGRAMS, Tfidf(max_words=2, n_slots=512)])
 def test_a_large_model_of_many_labels_shuffles_no_row_per_term_of_a_text(
     spark, documents, request, vectoriser
