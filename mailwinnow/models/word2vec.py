@@ -364,14 +364,16 @@ def _place_new_words(
     """As moves, the number and the sum of the stored vectors around each new word of a shard."""
     rows, sentences = _encoded(corpus, model)
     is_new = model["is_stored"].is_null().to_numpy()
-    sums, counts = np.zeros_like(states), np.zeros(len(states))
+    sums, counts, width = np.zeros_like(states), np.zeros(len(states)), states.shape[1]
     for distance in range(1, window + 1):
         firsts = np.flatnonzero(sentences[distance:] == sentences[:-distance])
         for own, other in permutations([rows[firsts], rows[firsts + distance]]):
             pairs = np.flatnonzero(is_new[own] & ~is_new[other])
             np.add.at(counts, own[pairs], 1)
-            for part in np.array_split(pairs, 1 + len(pairs) // 50_000):
-                np.add.at(sums, own[part], states[other[part]])
+            for part in np.array_split(pairs, 1 + len(pairs) // 1_000):
+                # `np.add.at` is many times faster on single cells than on whole rows.
+                cells = own[part, None] * np.intp(width) + np.arange(width)
+                np.add.at(sums.ravel(), cells.ravel(), states[other[part]].ravel())
     return counts, sums
 
 

@@ -2,9 +2,11 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from mailwinnow.jobs.embed import embed_csv
+from mailwinnow.models import word2vec
 from mailwinnow.models.store import load_model, save_model
 from mailwinnow.models.word2vec import Word2Vec, WordVectors
 from mailwinnow.plans.fan_out import FanOut
@@ -171,3 +173,11 @@ def test_the_states_of_rare_words_are_shuffled_once_between_two_runs(spark):
         model = Word2Vec(n_shards=2).fit(sentences_of(spark, sentences))
     assert model.rows.count() == n_words + 1
     assert moved.shuffled_bytes < 3 * n_words * state_bytes
+
+
+def test_a_new_word_is_placed_by_every_stored_word_within_its_window():
+    corpus = pa.table({"tokens": [["a", "b", "new", "a"]] * 1_500, "sentence": range(1_500)})
+    model = pa.table({"word": ["a", "b", "new"], "is_stored": [True, True, None]})
+    states = np.array([[1, 0], [0, 1], [9, 9]], np.float32)
+    counts, sums = word2vec._place_new_words(2, 0, corpus, model, states)
+    assert counts.tolist() == [0, 0, 4_500] and sums.tolist() == [[0, 0], [0, 0], [3_000, 1_500]]
