@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailwinnow.functions.terms import phrase_length
+from mailwinnow.models.bags import look_up_terms
 from mailwinnow.models.naive_bayes import log_likelihood
 from mailwinnow.models.tfidf import Tfidf, inverse_frequency
 from mailwinnow.operators.evaluation import SCORE_MARGIN
 from mailwinnow.operators.labels import HAM, LABELS, SPAM, spam_if
-from mailwinnow.plans.lookup import LookupTable
+from mailwinnow.plans.lookup import ModelTable
 from mailwinnow.plans.scratch import materialize, materialize_with_totals
 
 # Given a mail's fold and the held-out one, whether the mail is trained on.
@@ -66,7 +67,7 @@ def run_trials(
     return _predict_held_out(held_out, lengths, evidence, trials), n_terms
 
 
-def _vocabularies(bags: DataFrame, trials: list[Trial], trains_on: TrainsOn) -> LookupTable:
+def _vocabularies(bags: DataFrame, trials: list[Trial], trains_on: TrainsOn) -> ModelTable:
     n_train = {trial.fold: sum(trial.n_mails.values()) for trial in trials}
     frequencies = (
         bags.select("fold", F.inline("bag"))
@@ -80,17 +81,17 @@ def _vocabularies(bags: DataFrame, trials: list[Trial], trains_on: TrainsOn) ->
         inverse_frequency(F.col(f"df_{fold}"), n_mails).alias(f"idf_{fold}")
         for fold, n_mails in n_train.items()
     ]
-    return LookupTable.store(
+    return ModelTable.store(
         frequencies.select("*", phrase_length("term").alias("n_words"), *idfs), "term"
     )
 
 
-def _vector_lengths(bags: DataFrame, vocabulary: LookupTable, trials: list[Trial]) -> DataFrame:
+def _vector_lengths(bags: DataFrame, vocabulary: ModelTable, trials: list[Trial]) -> DataFrame:
     def length(trial: Trial) -> Column:
         raw = F.col("n_occurrences") * trial.idf()
         return F.sqrt(F.sum(raw * raw)).alias(trial.name("length"))
 
-    counts = vocabulary.attach(bags.select("mail_id", F.inline("bag")))
+    counts = look_up_terms(vocabulary, bags, ["mail_id"], F.col("bag"), "inner")
     return materialize(counts.groupBy("mail_id").agg(*map(length, trials)))
 
 
@@ -107,8 +108,8 @@ def _term_shares(measured_bags: DataFrame, trials: list[Trial], trains_on: Train
 
 
 def _spam_evidence(
-    shares: DataFrame, vocabulary: LookupTable, trials: list[Trial], alpha: float
-) -> tuple[LookupTable, list[int]]:
+    shares: DataFrame, vocabulary: ModelTable, trials: list[Trial], alpha: float
+) -> tuple[ModelTable, list[int]]:
     """Per term and trial, its IDF times the log ratio of its likelihoods under spam and ham.
 
     The sizes of the trials' vocabularies are counted on the way.
@@ -135,12 +136,12 @@ def _spam_evidence(
 
     # A term found in one mail alone is never both trained on and held out.
     shared = sums.where(F.col("df") > 1)
-    table = LookupTable.store(shared.select("term", *map(evidence, trials)), "term")
+    table = ModelTable.store(shared.select("term", *map(evidence, trials)), "term")
     return table, [totals[trial.name("n_terms")] for trial in trials]
 
 
 def _predict_held_out(
-    bags: DataFrame, lengths: DataFrame, evidence: LookupTable, trials: list[Trial]
+    bags: DataFrame, lengths: DataFrame, evidence: ModelTable, trials: list[Trial]
 ) -> DataFrame:
     def total(trial: Trial) -> Column:
         name = trial.name("evidence")
@@ -156,7 +157,7 @@ def _predict_held_out(
 
     lead = F.col("lead")
     return (
-        evidence.attach(bags.select("mail_id", "label", "fold", F.inline_outer("bag")), "left")
+        look_up_terms(evidence, bags, ["mail_id", "label", "fold"], F.col("bag"))
         .groupBy("mail_id", "label", "fold")
         .agg(*map(total, trials))
         .join(lengths, "mail_id", "left")

@@ -50,3 +50,13 @@ def test_a_large_model_of_many_labels_shuffles_no_row_per_term_of_a_text(
     with traffic(spark) as moved:
         assert_same_rows(estimator.fit(texts).predict(texts), expected)
     assert moved.shuffled_rows < N_MAILS * N_WORDS
+
+
+def test_a_search_with_a_large_vocabulary_shuffles_no_row_per_term_of_a_mail(
+    spark, documents, request
+):
+    expected = rows_of(held_out_predictions(documents, VECTORISER_GRID, 3, 1.0))
+    request.getfixturevalue("tiny_broadcasts")
+    with traffic(spark) as moved:
+        assert_same_rows(held_out_predictions(documents, VECTORISER_GRID, 3, 1.0), expected)
+    assert moved.shuffled_rows < N_MAILS * N_WORDS / 2
