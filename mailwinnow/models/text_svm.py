@@ -101,8 +101,8 @@ class TextSvmModel:
         )
 
     def _weighted_terms(self) -> DataFrame:
-        weights = self.svms.weights.rows.withColumnRenamed("index", "term_index")
-        return self.tfidf.vocabulary.rows.join(weights, "term_index")
+        weights = self.svms.weights.for_join().withColumnRenamed("index", "term_index")
+        return self.tfidf.vocabulary.for_join().join(weights, "term_index")
 
 
 def classify_with_columns(documents: DataFrame, names: Sequence[str], svm: Svm) -> DataFrame:

@@ -1,8 +1,16 @@
 """Models that outgrow their share of the broadcast limit stay on the executors."""
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from mailwinnow.models.svm.kernels import KernelMap
+from mailwinnow.models.svm.landmarks import Landmarks
+from mailwinnow.models.svm.model import Fit, SvmModel
+from mailwinnow.models.text_svm import TextSvmModel
+from mailwinnow.models.tfidf import Tfidf, TfidfModel
 from mailwinnow.plans.lookup import BROADCAST_LIMIT_SETTING, ModelTable
+from mailwinnow.plans.scratch import materialize
 from tests.traffic import traffic
 
 N_FEATURES = 200_000
@@ -16,3 +24,17 @@ def test_a_large_table_in_small_files_is_not_broadcast(spark, set_conf):
     with traffic(spark) as moved:
         (total,) = table.attach(facts, "left").agg(F.sum(F.size("weights"))).first()
     assert total == 150 * N_FEATURES and moved.result_bytes < 8 * N_FEATURES
+
+
+def test_weights_meet_their_terms_without_passing_the_driver(spark, set_conf):
+    ids = spark.range(N_FEATURES)
+    terms = ModelTable.store(ids.selectExpr("md5(string(id)) AS term", "id AS term_index"), "term")
+    weights = ModelTable.store(ids.selectExpr("id AS index", "array(sin(id)) AS weights"), "index")
+    maps = [KernelMap("linear", 0.0, 1.0, np.zeros((0, 0)))]
+    svms = SvmModel(weights, Landmarks.none(), maps, [Fit(0, np.zeros(1), 1.0)], [0])
+    set_conf(BROADCAST_LIMIT_SETTING, weights.n_bytes)
+    with traffic(spark) as moved:
+        rows = materialize(TextSvmModel(TfidfModel(Tfidf(), terms, 2), svms).term_weights())
+    assert moved.result_bytes < 2 * N_FEATURES
+    expected = N_FEATURES, pytest.approx(np.sin(np.arange(N_FEATURES)).sum())
+    assert tuple(rows.agg(F.count("*"), F.sum("weight")).first()) == expected
