@@ -23,7 +23,7 @@ class Landmarks:
     `gram` holds the products of the landmarks with each other. A linear SVM has no table.
     """
 
-    table: LookupTable | None
+    table: ModelTable | None
     gram: np.ndarray
 
     @classmethod
@@ -59,7 +59,7 @@ class Landmarks:
         means = sums.where(own_length > 1e-6).select(
             len(chosen) + is_spam.cast("int"), "indices", F.col("x") * usual_length / own_length
         )
-        table = LookupTable.store(
+        table = ModelTable.store(
             repeated.select("place", entry)
             .union(means)
             .groupBy(F.col("indices").alias("index"))
@@ -74,9 +74,9 @@ class Landmarks:
     ) -> tuple[DataFrame, Callable[[pa.RecordBatch], np.ndarray]]:
         """The vectors, and a function from a batch of them to its products with the landmarks.
 
-        Landmarks within the broadcast limit travel to the tasks. The class means have every
-        feature and outgrow it first. They, and the others only if need be, are then joined to the
-        entries of each vector, and the vectors get the column `products`.
+        Landmarks within a model's share of the broadcast limit travel to the tasks. The class means
+        have every feature and outgrow it first. They, and the others only if need be, are then
+        joined to the entries of each vector, and the vectors get the column `products`.
         """
         size = len(self.gram)
         if self.table is None:
@@ -106,7 +106,7 @@ class Landmarks:
         if not gram:
             return cls.none()
         rows = spark.read.parquet(f"{path}/landmarks")
-        return cls(LookupTable.measure(rows, "index"), np.array(gram))
+        return cls(ModelTable.measure(rows, "index"), np.array(gram))
 
     def _part(self, places: range) -> DataFrame:
         """The table of only some landmarks."""

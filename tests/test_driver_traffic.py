@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from mailwinnow.models.svm import training
 from mailwinnow.models.svm.kernels import KernelMap
 from mailwinnow.models.svm.landmarks import Landmarks
 from mailwinnow.models.svm.model import Fit, SvmModel
@@ -38,3 +39,20 @@ def test_weights_meet_their_terms_without_passing_the_driver(spark, set_conf):
     assert moved.result_bytes < 2 * N_FEATURES
     expected = N_FEATURES, pytest.approx(np.sin(np.arange(N_FEATURES)).sum())
     assert tuple(rows.agg(F.count("*"), F.sum("weight")).first()) == expected
+
+
+def test_class_means_as_wide_as_a_large_vocabulary_are_not_collected(spark, set_conf):
+    width = N_FEATURES // 200
+    vectors = spark.range(200).selectExpr(
+        "if(id % 2 = 0, 'ham', 'spam') AS label",
+        f"sequence(id * {width}, (id + 1) * {width} - 1) AS indices",
+        f"array_repeat(1 / sqrt({width}), {width}) AS values",
+    )
+    examples, _ = training._distinct_examples(vectors)
+    landmarks = Landmarks.choose(examples, 3)
+    set_conf(BROADCAST_LIMIT_SETTING, 2 * landmarks.table.n_bytes)
+    with traffic(spark) as moved:
+        rows, products_of = landmarks.prepare(examples)
+    assert moved.result_bytes < 12 * N_FEATURES
+    (batch,) = rows.toArrow().combine_chunks().to_batches()
+    assert products_of(batch).sum(0) == pytest.approx([1, 10, 10], rel=1e-4)
