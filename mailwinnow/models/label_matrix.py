@@ -1,6 +1,7 @@
 """A Naive Bayes model of many labels as one sparse matrix, which scores documents where they lie.
 
 Joins would shuffle a row per document and label. A model that fits a broadcast needs no shuffle.
+Of a larger one, each block of documents is sent the rows of its terms, a part at a time.
 """
 
 from collections.abc import Iterator
@@ -11,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from mailwinnow.models.term_blocks import Block
 from mailwinnow.operators.evaluation import SCORE_MARGIN
 
 # A task holds about this many scores or products at a time, or one per label if those are more.
@@ -57,9 +59,7 @@ class LabelMatrix(NamedTuple):
         for part in _parts(np.full(len(bags), len(self.priors)), CELLS_AT_ONCE):
             own, n_rows = slice(*rows.searchsorted([part.start, part.stop])), part.stop - part.start
             scores = self._scores(n_rows, rows[own] - part.start, terms[own], weights[own])
-            behind = scores.max(1, keepdims=True) - scores
-            winners[part], odds = (behind <= SCORE_MARGIN).argmax(1), np.exp(-behind)
-            chances[part] = odds[np.arange(len(odds)), winners[part]] / odds.sum(1)
+            winners[part], chances[part] = _winners(scores)
         return winners, chances
 
     def _scores(
@@ -67,12 +67,7 @@ class LabelMatrix(NamedTuple):
     ) -> np.ndarray:
         """A row per vector and a column per label."""
         scores = self.priors + np.outer(np.bincount(rows, weights, n_rows), self.unseen)
-        starts, sizes = self.offsets[terms], self.offsets[terms + 1] - self.offsets[terms]
-        for part in _parts(sizes, CELLS_AT_ONCE):
-            n = sizes[part]
-            pairs = np.arange(n.sum()) + np.repeat(starts[part] - (np.cumsum(n) - n), n)
-            cells = np.repeat(rows[part] * len(self.priors), n) + self.labels[pairs]
-            np.add.at(scores.ravel(), cells, np.repeat(weights[part], n) * self.boosts[pairs])
+        _add_boosts(scores, (rows, terms, weights), self.offsets, self.labels, self.boosts)
         return scores
 
     def _vectors(self, bags: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,6 +80,51 @@ class LabelMatrix(NamedTuple):
         return rows, terms, raw / np.sqrt(np.bincount(rows, raw * raw))[rows]
 
 
+def decide_block(
+    priors: np.ndarray, unseen: np.ndarray, block: Block, tables: Iterator[pa.Table]
+) -> tuple[np.ndarray, np.ndarray]:
+    """`LabelMatrix.decide` from tables of `place`, `label_index` and `boost`.
+
+    Each term has one row with a negative label index, whose boost is its IDF.
+    """
+    n_rows = len(block.documents)
+    scores, (sums, squares) = np.zeros((n_rows, len(priors))), np.zeros((2, n_rows))
+    for table in tables:
+        places, labels, boosts = (table[n].to_numpy() for n in ("place", "label_index", "boost"))
+        is_pair = labels >= 0
+        rows, terms, counts = block.entries(places[~is_pair])
+        raw = counts * boosts[~is_pair][terms]
+        offsets = np.append(places[is_pair].searchsorted(places[~is_pair]), is_pair.sum())
+        _add_boosts(scores, (rows, terms, raw), offsets, labels[is_pair], boosts[is_pair])
+        sums += block.per_document(rows, raw)
+        squares += block.per_document(rows, raw * raw)
+    lengths = np.sqrt(np.where(squares, squares, 1))
+    winners, chances = np.zeros(n_rows, np.int64), np.zeros(n_rows)
+    for part in _parts(np.full(n_rows, len(priors)), CELLS_AT_ONCE):
+        evidence = (scores[part] + np.outer(sums[part], unseen)) / lengths[part, None]
+        winners[part], chances[part] = _winners(priors + evidence)
+    return winners, chances
+
+
+def _add_boosts(
+    scores: np.ndarray, entries: tuple, offsets: np.ndarray, labels: np.ndarray, boosts: np.ndarray
+) -> None:
+    """Add to the scores what entries, given as rows, terms and weights, gain under each label."""
+    rows, terms, weights = entries
+    starts, sizes = offsets[terms], offsets[terms + 1] - offsets[terms]
+    for part in _parts(sizes, CELLS_AT_ONCE):
+        n = sizes[part]
+        pairs = np.arange(n.sum()) + np.repeat(starts[part] - (np.cumsum(n) - n), n)
+        cells = np.repeat(rows[part] * np.intp(scores.shape[1]), n) + labels[pairs]
+        np.add.at(scores.ravel(), cells, np.repeat(weights[part], n) * boosts[pairs])
+
+
+def _winners(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    behind = scores.max(1, keepdims=True) - scores
+    winners, odds = (behind <= SCORE_MARGIN).argmax(1), np.exp(-behind)
+    return winners, odds[np.arange(len(odds)), winners] / odds.sum(1)
+
+
 def _parts(sizes: np.ndarray, total: int) -> Iterator[slice]:
     """Consecutive stretches whose sizes add up to about the total."""
     ends = np.searchsorted(np.cumsum(sizes), np.arange(total, sizes.sum(), total))

@@ -7,8 +7,9 @@ A pair that never occurs needs no row, because a score can be written as
 
 where S sums a term's weights under the label, T all of them, and V counts the terms.
 
-A model within the broadcast limit scores in one pass without a shuffle. A larger one is joined
-to blocks of whole documents, so that all sums of a document are finished where it lies.
+A model within the broadcast limit scores in one pass without a shuffle. A larger one is sent
+to blocks of whole documents, so that all sums of a document are finished where it lies. Only with
+more than `LABELS_PER_BLOCK` labels do the scores become a table of documents and labels.
 """
 
 from collections.abc import Iterator
@@ -23,9 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mailwinnow.models.bags import BLOCK, look_up_terms
+from mailwinnow.models.block_sums import label_sums
 from mailwinnow.models.documents import carried_columns, carrying
-from mailwinnow.models.label_matrix import LabelMatrix
+from mailwinnow.models.label_matrix import LabelMatrix, decide_block
 from mailwinnow.models.naive_bayes import log_likelihood
+from mailwinnow.models.term_blocks import BLOCK_DOCUMENTS, TermBlocks, is_large
 from mailwinnow.models.tfidf import Tfidf, TfidfModel
 from mailwinnow.operators.evaluation import SCORE_MARGIN
 from mailwinnow.plans.lookup import LookupTable, ModelTable, broadcast_limit
@@ -35,6 +38,9 @@ from mailwinnow.plans.scratch import materialize
 # A term's labels are looked up in blocks of this many, so no row grows with their number.
 LABELS_PER_BLOCK = 1024
 
+# A block of documents holds at most about this many scores.
+_SCORES_PER_BLOCK = 2**24
+
 # A term without weight that brings every document to every label. No real term has a bracket.
 _ANY = "(any)"
 
@@ -63,6 +69,8 @@ class MulticlassNaiveBayes:
         vectoriser = replace(self.vectoriser, **overrides)
         labelled = carrying(train, "mail_id", "label").where(F.col("label").isNotNull())
         documents = vectoriser.tokenised(labelled)
+        if is_large(documents, vectoriser.bag(documents)):
+            return self._fit_in_blocks(vectoriser, documents)
         tfidf = vectoriser.fit(documents).require_terms()
         pairs = tfidf.weights(documents).groupBy("label", "term")
         sums = materialize(pairs.agg(F.sum("weight").alias("weight_sum")))
@@ -75,6 +83,23 @@ class MulticlassNaiveBayes:
         indexed = LookupTable.measure(number_rows(labels, ["label"], "label_index"), "label")
         return MulticlassModel(tfidf, indexed, sums, self.alpha)
 
+    def _fit_in_blocks(self, vectoriser: Tfidf, documents: DataFrame) -> "MulticlassModel":
+        counts = materialize(documents.groupBy("label").agg(F.count("*").alias("n_documents")))
+        labels = LookupTable.measure(number_rows(counts, ["label"], "label_index"), "label")
+        indexed, n_documents = labels.select("label_index").attach(documents), documents.count()
+        terms = materialize(label_sums(vectoriser, indexed, n_documents))
+        vocabulary = ModelTable.measure(terms.select("term", "df", "idf"), "term")
+        tfidf = TfidfModel(vectoriser, vocabulary, n_documents).require_terms()
+        pair = F.inline(F.arrays_zip("label_indices", "weight_sums"))
+        pairs = terms.select("term", pair.alias("label_index", "weight_sum"))
+        totals = pairs.groupBy("label_index").agg(F.sum("weight_sum").alias("total"))
+        described = labels.rows.join(totals, "label_index", "left").select(
+            "label", "n_documents", F.zeroifnull("total").alias("total"), "label_index"
+        )
+        names = replace(labels, key="label_index").select("label")
+        sums = names.attach(pairs).select("label", "term", "weight_sum")
+        return MulticlassModel(tfidf, LookupTable.store(described, "label"), sums, self.alpha)
+
 
 @dataclass(frozen=True)
 class MulticlassModel:
@@ -100,7 +125,12 @@ class MulticlassModel:
         Of labels whose scores tie with the highest, the smallest wins. A document without known
         terms is scored by the shares of the labels alone.
         """
-        decided = (self._decide_in_place if self._matrix else self._decide_by_joins)(documents)
+        if self._matrix:
+            decided = self._decide_in_place(documents)
+        elif self.labels.n_rows <= LABELS_PER_BLOCK:
+            decided = self._decide_in_blocks(documents)
+        else:
+            decided = self._decide_by_joins(documents)
         names = replace(self.labels, key="label_index").select(F.col("label").alias("prediction"))
         named = names.attach(decided if names.fits_broadcast() else materialize(decided))
         return named.select(*carried_columns(documents), "prediction", "probability")
@@ -206,6 +236,21 @@ class MulticlassModel:
         schema = StructType([*carried, *StructType.fromDDL(_DECISION)])
         return bags.mapInArrow(partial(_decide, self._matrix), schema)
 
+    def _decide_in_blocks(self, documents: DataFrame) -> DataFrame:
+        documents = self.tfidf.settings.tokenised(documents)
+        blocks = TermBlocks.store(
+            documents,
+            carried_columns(documents),
+            self.tfidf.settings.bag(documents),
+            n_table_rows=self.n_terms + self.sums.count(),
+            max_documents=min(BLOCK_DOCUMENTS, _SCORES_PER_BLOCK // self.labels.n_rows),
+        )
+        idf = self.tfidf.vocabulary.rows.select("term", F.lit(_NO_LABEL), "idf")
+        rows = self._boosts.union(idf).withColumn("label_index", F.col("label_index").cast("int"))
+        baselines = self._baselines.toArrow().sort_by("label_index")
+        decide = partial(decide_block, *(baselines[n].to_numpy() for n in ("prior", "unseen")))
+        return blocks.with_columns(blocks.fetch(rows), decide, _DECISION)
+
     def _decide_by_joins(self, documents: DataFrame) -> DataFrame:
         documents = self.tfidf.settings.tokenised(documents)
         behind = F.max("score").over(Window.partitionBy("mail_id")) - F.col("score")

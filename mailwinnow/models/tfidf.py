@@ -13,7 +13,7 @@ from mailwinnow.models.bags import BLOCK, look_up_terms
 from mailwinnow.models.documents import BAG_PREFIX, carried_columns
 from mailwinnow.plans.lookup import ModelTable
 from mailwinnow.plans.ranking import number_rows
-from mailwinnow.plans.scratch import materialize
+from mailwinnow.plans.scratch import materialize_texts
 
 
 def inverse_frequency(df: Column, n_documents: int) -> Column:
@@ -48,7 +48,7 @@ class Tfidf:
         """
         if self._bag_name in documents.columns:
             return documents
-        return materialize(documents.withColumn(self._bag_name, _bag(self)).drop("text"))
+        return materialize_texts(documents.withColumn(self._bag_name, _bag(self)).drop("text"))
 
     def bag(self, documents: DataFrame) -> Column:
         """A document's structs of `term` and `n_occurrences`, whether it is tokenised or not."""

@@ -90,6 +90,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_texts(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for rows that are mostly words and so repay a stronger compression."""
+    path = scratch_path(rows.sparkSession)
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like `materialize`, and evaluate aggregates over the rows in the same pass."""
     observation = Observation()
