@@ -29,7 +29,7 @@ from mailwinnow.models.svm import Svm
 from mailwinnow.models.text_svm import TextSvm
 from mailwinnow.models.tfidf import Tfidf
 from mailwinnow.operators.evaluation import accuracy
-from mailwinnow.plans.scratch import materialize
+from mailwinnow.plans.scratch import materialize_texts
 
 
 def _param(name: str, doc: str, converter: Any) -> Param:
@@ -76,7 +76,8 @@ class _TextColumns(_Stage, HasPredictionCol):
         name = self.getOrDefault(self.textCol)
         require_columns(dataset, name)
         columns = {"mail_id": F.monotonically_increasing_id(), "text": or_empty(column(name))}
-        return materialize(dataset.select([c.alias(n) for n, c in (columns | others).items()]))
+        named = [value.alias(name) for name, value in (columns | others).items()]
+        return materialize_texts(dataset.select(named))
 
 
 class TextClassificationModel(_TextColumns, Model):
