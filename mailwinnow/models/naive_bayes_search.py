@@ -17,7 +17,7 @@ from mailwinnow.operators.evaluation import accuracy_by
 from mailwinnow.operators.labels import LABELS, require_both_labels
 from mailwinnow.operators.splits import N_FOLDS, with_folds
 from mailwinnow.plans.parallelism import spread
-from mailwinnow.plans.scratch import materialize
+from mailwinnow.plans.scratch import materialize_texts
 
 VECTORISER_GRID = tuple(Tfidf(min_df, max_words) for min_df in (1, 2) for max_words in (1, 2))
 
@@ -42,7 +42,7 @@ def held_out_predictions(
     if any(settings.n_slots for settings in grid):
         raise ValueError("hashed vectorisers cannot share a search")
     terms = term_ngrams("text", max(settings.max_words for settings in grid))
-    bags = materialize(
+    bags = materialize_texts(
         spread(with_folds(train, n_folds), "mail_id").select(
             "mail_id", "label", "fold", tally(terms, "term").alias("bag")
         )

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from mailwinnow.functions.terms import phrase_length
 from mailwinnow.models.bags import look_up_terms
+from mailwinnow.models.block_sums import CountedBlocks
+from mailwinnow.models.block_trials import Weighting, trial_sums
 from mailwinnow.models.naive_bayes import log_likelihood
+from mailwinnow.models.term_blocks import is_large
 from mailwinnow.models.tfidf import Tfidf, inverse_frequency
 from mailwinnow.operators.evaluation import SCORE_MARGIN
 from mailwinnow.operators.labels import HAM, LABELS, SPAM, spam_if
@@ -59,6 +62,8 @@ def run_trials(
     has a row per `candidate` and held-out mail, whose `prediction` is null if the trial's training
     mails lack a label.
     """
+    if alpha > 0 and is_large(bags, F.col("bag")):
+        return _run_in_blocks(bags, trials, trains_on, alpha)
     vocabulary = _vocabularies(bags, trials, trains_on)
     lengths = _vector_lengths(bags, vocabulary, trials)
     shares = _term_shares(bags.join(lengths, "mail_id"), trials, trains_on)
@@ -67,6 +72,44 @@ def run_trials(
     return _predict_held_out(held_out, lengths, evidence, trials), n_terms
 
 
+def _run_in_blocks(
+    bags: DataFrame, trials: list[Trial], trains_on: TrainsOn, alpha: float
+) -> tuple[DataFrame, list[int]]:
+    """`run_trials` for many mails. The labels' totals enter last, so no sum per term is stored."""
+    flags = {f"df_{trial.fold}": trains_on(F.col("fold"), trial.fold) for trial in trials}
+    counted = CountedBlocks.store(
+        bags,
+        ["mail_id", "label", "fold"],
+        F.col("bag"),
+        flags | {"df": F.lit(True)},
+        width=max(len(trials) / 8, 1),
+    )
+    weightings = [
+        Weighting(t.fold, sum(t.n_mails.values()), max(t.settings.min_df, 1), t.settings.max_words)
+        for t in trials
+    ]
+    sizes = [F.count_if(one.keeps(F.col(one.df), F.col("n_words"))) for one in weightings]
+    n_terms = list(counted.vocabulary().agg(*sizes).first())
+
+    def total(n: int, label: str) -> Column:
+        counts = F.col(weightings[n].df) & (F.col("label") == label)
+        return F.zeroifnull(F.sum(F.when(counts, F.col(f"weight_{n}"))))
+
+    sums, totals = materialize_with_totals(
+        trial_sums(counted, weightings, alpha),
+        **{t.name(label): total(n, label) for n, t in enumerate(trials) for label in LABELS},
+    )
+
+    def evidence(n: int) -> Column:
+        spam, ham = (
+            F.log(F.lit(totals[trials[n].name(label)] + alpha * max(n_terms[n], 1)))
+            for label in (SPAM, HAM)
+        )
+        return F.col(f"evidence_{n}") - F.col(f"weight_{n}") * (spam - ham)
+
+    return _outcomes(sums, trials, list(map(evidence, range(len(trials))))), n_terms
+
+
 def _vocabularies(bags: DataFrame, trials: list[Trial], trains_on: TrainsOn) -> ModelTable:
     n_train = {trial.fold: sum(trial.n_mails.values()) for trial in trials}
     frequencies = (
@@ -147,21 +190,29 @@ def _predict_held_out(
         name = trial.name("evidence")
         return F.sum(F.col("n_occurrences") * F.col(name)).alias(name)
 
-    def outcome(trial: Trial) -> Column:
-        scaled = F.zeroifnull(F.col(trial.name("evidence")) / F.col(trial.name("length")))
+    sums = (
+        look_up_terms(evidence, bags, ["mail_id", "label", "fold"], F.col("bag"))
+        .groupBy("mail_id", "label", "fold")
+        .agg(*map(total, trials))
+        .join(lengths, "mail_id", "left")
+    )
+    scaled = [F.col(trial.name("evidence")) / F.col(trial.name("length")) for trial in trials]
+    return _outcomes(sums, trials, scaled)
+
+
+def _outcomes(mails: DataFrame, trials: list[Trial], evidence: list[Column]) -> DataFrame:
+    """Each mail's prediction by the trials that hold it out, given its evidence in each."""
+
+    def outcome(trial: Trial, scaled: Column) -> Column:
         return F.struct(
             F.lit(trial.candidate).alias("candidate"),
             F.lit(trial.fold).alias("held_out"),
-            (scaled + trial.prior_lead()).alias("lead"),
+            (F.zeroifnull(scaled) + trial.prior_lead()).alias("lead"),
         )
 
     lead = F.col("lead")
     return (
-        look_up_terms(evidence, bags, ["mail_id", "label", "fold"], F.col("bag"))
-        .groupBy("mail_id", "label", "fold")
-        .agg(*map(total, trials))
-        .join(lengths, "mail_id", "left")
-        .select("mail_id", "label", "fold", F.inline(F.array(*map(outcome, trials))))
+        mails.select("mail_id", "label", "fold", F.inline(F.array(*map(outcome, trials, evidence))))
         .where(F.col("fold") == F.col("held_out"))
         .withColumn("prediction", F.when(lead.isNotNull(), spam_if(lead > SCORE_MARGIN)))
     )

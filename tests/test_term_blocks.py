@@ -1,6 +1,8 @@
 """Naive Bayes on a corpus that is cut into blocks: the same results from few shuffled rows."""
 
+import operator
 import random
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mailwinnow.models import term_blocks
 from mailwinnow.models.multiclass import MulticlassNaiveBayes
+from mailwinnow.models.naive_bayes_trials import Trial, run_trials
 from mailwinnow.models.tfidf import Tfidf
 from mailwinnow.plans.scratch import materialize
 from tests.comparing import assert_same_rows, rows_of
@@ -53,3 +56,22 @@ def test_many_labels_shuffle_no_row_per_text_and_label(documents, shuffled_in_bl
     texts = documents.withColumns({"label": F.col("mail_id"), "text": F.substring("text", 1, 60)})
     n_rows = shuffled_in_blocks(lambda: MulticlassNaiveBayes().fit(texts).predict(texts))
     assert n_rows < N_MAILS * N_MAILS / 3
+
+
+@pytest.mark.parametrize("trains_on", [operator.ne, operator.lt])
+def test_trials_shuffle_no_row_per_rare_term(documents, shuffled_in_blocks, trains_on):
+    folds = (F.col("mail_id") % 3).cast("int").alias("fold")
+    bag = BIGRAMS.bag(documents).alias("bag")
+    bags = materialize(documents.select("mail_id", "label", folds, bag))
+    mails = bags.select("fold", "label").collect()
+    trials = [
+        Trial(n, settings, fold, Counter(label for own, label in mails if trains_on(own, fold)))
+        for n, settings in enumerate([Tfidf(), BIGRAMS])
+        for fold in range(3)
+    ]
+
+    def job():
+        predictions, n_terms = run_trials(bags, trials, trains_on, alpha=0.5)
+        return predictions.withColumn("n_terms", F.lit(n_terms))
+
+    assert shuffled_in_blocks(job) < N_MAILS * N_WORDS / 5
