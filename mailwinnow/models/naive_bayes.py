@@ -13,7 +13,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mailwinnow.models.block_sums import document_sums, label_sums
 from mailwinnow.models.documents import carried_columns, carrying
+from mailwinnow.models.term_blocks import is_large
 from mailwinnow.models.tfidf import Tfidf, TfidfModel
 from mailwinnow.operators.evaluation import SCORE_MARGIN
 from mailwinnow.operators.labels import HAM, LABELS, SPAM, require_both_labels, spam_if
@@ -42,11 +44,32 @@ class NaiveBayes:
         documents = vectoriser.tokenised(carrying(train, "mail_id", "label"))
         n_mails = _count_mails(documents)
         require_both_labels(n_mails)
+        if is_large(documents, vectoriser.bag(documents)):
+            return self._fit_in_blocks(vectoriser, documents, n_mails)
         tfidf = vectoriser.fit(documents, sum(n_mails.values())).require_terms()
         blank = tfidf.vocabulary.rows.withColumns({f"{label}_sum": F.lit(0.0) for label in LABELS})
         added = _weight_sums(tfidf, documents, F.lit(1))
         return _add_weights(blank, tfidf, added, n_mails, self.alpha)
 
+    def _fit_in_blocks(
+        self, vectoriser: Tfidf, documents: DataFrame, n_mails: dict[str, int]
+    ) -> "NaiveBayesModel":
+        n_documents = sum(n_mails.values())
+        index = F.array_position(F.lit(list(LABELS)), F.col("label")) - 1
+        terms = label_sums(vectoriser, documents.withColumn("label_index", index), n_documents)
+        by_index = F.map_from_arrays("label_indices", "weight_sums")
+        sums = [
+            F.zeroifnull(F.try_element_at(by_index, F.lit(n).cast("long"))).alias(f"{label}_sum")
+            for n, label in enumerate(LABELS)
+        ]
+        table, totals = ModelTable.store_with_totals(
+            terms.select("term", "df", "idf", *sums),
+            "term",
+            **{label: F.sum(f"{label}_sum") for label in LABELS},
+        )
+        tfidf = TfidfModel(vectoriser, table, n_documents).require_terms()
+        return NaiveBayesModel(tfidf, n_mails, totals, self.alpha)
+
 
 @dataclass(frozen=True)
 class NaiveBayesModel:
@@ -182,16 +205,22 @@ class NaiveBayesModel:
         parameters = self.tfidf.vocabulary.select(
             "idf", *[self._log_likelihood(label).alias(f"_{label}") for label in LABELS]
         )
-        raw = F.col("n_occurrences") * F.col("idf")
+        names = [f"_{label}" for label in LABELS]
+        if further or parameters.fits_broadcast():
+            rows = self.tfidf.settings.look_up(parameters, documents)
+            raw = F.col("n_occurrences") * F.col("idf")
+            products, squares = {name: raw * F.col(name) for name in names}, raw * raw
+        else:
+            rows = document_sums(self.tfidf.settings, parameters, documents, names)
+            products, squares = {name: F.col(name) for name in names}, F.col("_squares")
 
         def score(label: str) -> Column:
-            evidence = F.sum(raw * F.col(f"_{label}")) / F.sqrt(F.sum(raw * raw))
+            evidence = F.sum(products[f"_{label}"]) / F.sqrt(F.sum(squares))
             return F.coalesce(evidence, F.lit(0.0)) + self._log_prior(label)
 
         lead = F.col("spam_score") - F.col("ham_score")
         return (
-            self.tfidf.settings.look_up(parameters, documents)
-            .groupBy(*carried_columns(documents))
+            rows.groupBy(*carried_columns(documents))
             .agg(*[score(label).alias(f"{label}_score") for label in LABELS], *further)
             .withColumns(
                 {

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mailwinnow.models import term_blocks
 from mailwinnow.models.multiclass import MulticlassNaiveBayes
+from mailwinnow.models.naive_bayes import NaiveBayes
 from mailwinnow.models.naive_bayes_trials import Trial, run_trials
 from mailwinnow.models.tfidf import Tfidf
 from mailwinnow.plans.scratch import materialize
@@ -52,6 +53,11 @@ def test_blocks_are_bounded_and_part_no_document():
     assert [(block, len(piece)) for block, piece in pieces] == [(0, 3), (3, 2), (3, 2), (4, 4)]
 
 
+def test_a_spam_filter_shuffles_no_row_per_rare_term(documents, shuffled_in_blocks):
+    n_rows = shuffled_in_blocks(lambda: NaiveBayes(BIGRAMS).fit(documents).predict(documents))
+    assert n_rows < N_MAILS * N_WORDS / 5
+
+
 def test_many_labels_shuffle_no_row_per_text_and_label(documents, shuffled_in_blocks):
     texts = documents.withColumns({"label": F.col("mail_id"), "text": F.substring("text", 1, 60)})
     n_rows = shuffled_in_blocks(lambda: MulticlassNaiveBayes().fit(texts).predict(texts))
