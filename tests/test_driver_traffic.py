@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
+from mailwinnow.models.selection import SVM_GRID
 from mailwinnow.models.svm import training
 from mailwinnow.models.svm.kernels import KernelMap
 from mailwinnow.models.svm.landmarks import Landmarks
@@ -56,3 +58,33 @@ def test_class_means_as_wide_as_a_large_vocabulary_are_not_collected(spark, set_
     assert moved.result_bytes < 12 * N_FEATURES
     (batch,) = rows.toArrow().combine_chunks().to_batches()
     assert products_of(batch).sum(0) == pytest.approx([1, 10, 10], rel=1e-4)
+
+
+def separate_examples(spark, n_rows, width):
+    """Made-up unit vectors that share no feature."""
+    vectors = spark.range(n_rows).selectExpr(
+        "if(id % 2 = 0, 'ham', 'spam') AS label",
+        f"sequence(id * {width}, (id + 1) * {width} - 1) AS indices",
+        f"array_repeat(1 / sqrt({width}), {width}) AS values",
+    )
+    return training._distinct_examples(vectors)[0]
+
+
+def test_long_landmark_texts_beyond_a_models_share_are_not_collected(spark, set_conf):
+    examples = separate_examples(spark, 8, N_FEATURES // 8)
+    landmarks = Landmarks.choose(examples, 10)
+    set_conf(BROADCAST_LIMIT_SETTING, 2 * landmarks.table.n_bytes)
+    with traffic(spark) as moved:
+        rows, products_of = landmarks.prepare(examples)
+    assert moved.result_bytes < 12 * N_FEATURES
+    (batch,) = rows.toArrow().combine_chunks().to_batches()
+    assert products_of(batch).sum(0) == pytest.approx([1] * 8 + [2, 2], rel=1e-4)
+
+
+def test_the_kernel_maps_of_a_grid_are_not_copied_into_every_stage(spark):
+    examples = separate_examples(spark, 200, 2)
+    landmarks, maps, _ = training._prepare_kernels(examples, 200, 400, SVM_GRID)
+    _, decode = training._blocks(examples, 600, landmarks, maps)
+    _, without_maps = training._blocks(examples, 600, landmarks, [])
+    assert sum(fitted.whitening.nbytes for fitted in maps) > 200_000
+    assert len(cloudpickle.dumps(decode)) < len(cloudpickle.dumps(without_maps)) + 1_000
