@@ -42,6 +42,10 @@ class Consensus(NamedTuple):
         """The same fit, begun where a fit with a lower cost has ended."""
         return self._replace(weights=solved.weights)
 
+    def retired(self) -> "Consensus":
+        """Only the result of a solved fit, for when no other has yet to start from it."""
+        return Consensus(self.penalised, *[np.zeros(0)] * 5, judged=self.judged)
+
     def offer(self) -> np.ndarray:
         """What `Block.ascend` needs."""
         return np.array([self._best_guess(), self.weights + self.step, self.give])

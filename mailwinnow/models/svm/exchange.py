@@ -17,7 +17,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from mailwinnow.plans.scratch import RollingScratch
@@ -26,7 +26,7 @@ _WEIGHTS = "index bigint, weights array<double>"
 _PASSES_PER_CHECKPOINT = 10
 
 # RDDs with the same partitions are read side by side, and these tell their items apart.
-_MESSAGE, _MEMORY, _FIXED = range(3)
+_MESSAGE, _MEMORY, _FIXED, _TOTALS = range(4)
 
 Totals = list[np.ndarray]
 
@@ -145,7 +145,8 @@ class ShuffleExchange(Exchange):
     """For any number of features: their state is dealt into shards, which write to the tasks.
 
     A pass is one job. It shuffles one column for each task and feature that it uses, so a feature
-    in every row weighs no more than once per task.
+    in every row weighs no more than once per task. Both ends know which features those are, so only
+    their values travel, compressed without loss.
     """
 
     def __init__(
@@ -155,12 +156,17 @@ class ShuffleExchange(Exchange):
         self._n_features = n_features
         self._n_shards = n_shards = max(math.ceil(n_features / shard_size), self._n_tasks // 16)
 
-        def routes(task: int, blocks: Iterator[tuple]) -> Iterator[tuple]:
+        def features(task: int, blocks: Iterator[tuple]) -> Iterator[tuple]:
             used = reduce(np.union1d, (block[1] for _, (_, block) in blocks), np.zeros(1, np.int64))
+            yield task, (_MESSAGE, used)
+
+        def routes(item: tuple) -> Iterator[tuple]:
+            task, (_, used) = item
             for shard, places in _by_shard(used, n_shards):
-                yield shard, (task, used[places])
+                yield shard, (task, used[places] // n_shards)
 
-        by_shard = self._blocks.mapPartitionsWithIndex(routes).partitionBy(n_shards)
+        self._features = _cached(self._blocks.mapPartitionsWithIndex(features, True))
+        by_shard = self._features.flatMap(routes).partitionBy(n_shards)
         self._routes = _cached(by_shard.mapValues(lambda route: (_FIXED, route)))
         sizes = spark.sparkContext.range(n_shards, numSlices=n_shards).map(
             lambda shard: (shard, (_MEMORY, len(range(shard, n_features, n_shards))))
@@ -172,23 +178,28 @@ class ShuffleExchange(Exchange):
 
         def reply(result: tuple) -> Iterator[tuple]:
             task, (_, _, totals, features, sums) = result
-            yield task % n_shards, (totals, features[:0], sums[:, :0])
+            yield task % n_shards, (_TOTALS, (task, totals))
             for shard, places in _by_shard(features, n_shards):
-                yield shard, ([], features[places] // n_shards, sums[:, places])
+                yield shard, (_MESSAGE, (task, _pack_matrix(sums[:, places])))
 
         def update(items: Iterator[tuple]) -> Iterator[tuple]:
             shard, (_, state, *_) = next(items)
             sums = np.zeros((steps.n_sums, len(range(shard, n_features, n_shards))), np.float32)
-            block_totals = []
-            for _, (totals, columns, matrix) in items:
-                block_totals = _add(block_totals, totals)
-                sums[:, columns] += matrix
+            block_totals, columns = [], {}
+            for _, (kind, (task, value)) in items:
+                if kind == _FIXED:
+                    columns[task] = value
+                elif kind == _TOTALS:
+                    block_totals = _add(block_totals, value)
+                else:
+                    sums[:, columns[task]] += _unpack_matrix(*value)
             state, state_totals = steps.receive(state, sums)
             yield shard, (_MEMORY, state, [block_totals, state_totals])
 
         results = _cached(self._visit(steps.send, partial(_work, steps)))
         replies = results.flatMap(reply).partitionBy(n_shards)
-        updated = _cached(self._shards.union(replies).mapPartitions(update, True))
+        together = self._shards.union(self._routes).union(replies)
+        updated = _cached(together.mapPartitions(update, True))
         block_totals, state_totals = _tree_sum(updated.values().map(lambda item: item[2]))
         self._memories.advance(results)
         if self._state.advance(updated):
@@ -208,6 +219,7 @@ class ShuffleExchange(Exchange):
 
     def close(self) -> None:
         super().close()
+        self._features.unpersist()
         self._routes.unpersist()
         self._state.close()
 
@@ -219,18 +231,20 @@ class ShuffleExchange(Exchange):
         n_shards = self._n_shards
 
         def write(items: Iterator[tuple]) -> Iterator[tuple]:
-            _, (_, state, *_) = next(items)
+            shard, (_, state, *_) = next(items)
             matrix = send(state)
-            for _, (_, (task, features)) in items:
-                yield task, (_MESSAGE, (features, matrix[:, features // n_shards]))
+            for _, (_, (task, columns)) in items:
+                yield task, (_MESSAGE, (shard, _pack_matrix(matrix[:, columns])))
 
-        def unpack(received: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
-            features, matrix = map(np.hstack, zip(*received))
-            order = np.argsort(features)
-            return features[order], matrix[:, order]
+        def unpack(received: list) -> tuple[np.ndarray, np.ndarray]:
+            features, *parts = received
+            by_shard = np.hstack([_unpack_matrix(*packed) for _, packed in sorted(parts)])
+            matrix = np.empty_like(by_shard)
+            matrix[:, np.argsort(features % n_shards, kind="stable")] = by_shard
+            return features, matrix
 
         messages = self._shards.union(self._routes).mapPartitions(write)
-        return [messages.partitionBy(self._n_tasks)], unpack
+        return [self._features, messages.partitionBy(self._n_tasks)], unpack
 
 
 class _Evolving:
@@ -248,10 +262,12 @@ class _Evolving:
         is_due = self._n_passes % _PASSES_PER_CHECKPOINT == 0
         self.close()
         if is_due:
-            n_parts, kept = computed.getNumPartitions(), computed.mapValues(lambda item: item[:2])
+            n_parts = computed.getNumPartitions()
+            kept = computed.mapValues(lambda item: _compress(item[:2]))
             path = next(self._scratches).replace(kept.saveAsPickleFile)
             computed.unpersist()
-            computed = self._context.pickleFile(path, n_parts).partitionBy(n_parts)
+            stored = self._context.pickleFile(path, n_parts).partitionBy(n_parts)
+            computed = stored.mapValues(_decompress)
         self.current = [computed]
         return is_due
 
@@ -276,6 +292,26 @@ def _cached(rdd: RDD) -> RDD:
     return rdd.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def _compress(value: Any) -> tuple[bytes, int]:
+    data = cloudpickle.dumps(value)
+    return pa.compress(data, "zstd", asbytes=True), len(data)
+
+
+def _decompress(compressed: tuple[bytes, int]) -> Any:
+    return cloudpickle.loads(pa.decompress(*compressed, "zstd"))
+
+
+def _pack_matrix(matrix: np.ndarray) -> tuple:
+    """Compress the like bytes of all numbers together, since signs and exponents vary little."""
+    planes = matrix.ravel().view(np.uint8).reshape(-1, matrix.itemsize).T
+    return matrix.shape, matrix.dtype.str, [_compress(plane.tobytes()) for plane in planes]
+
+
+def _unpack_matrix(shape: tuple, dtype: str, planes: list) -> np.ndarray:
+    numbers = np.column_stack([np.frombuffer(_decompress(plane), np.uint8) for plane in planes])
+    return numbers.view(dtype).reshape(shape)
+
+
 def _by_shard(features: np.ndarray, n_shards: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that holds some of the features, with their places."""
     order = np.argsort(features % n_shards, kind="stable")

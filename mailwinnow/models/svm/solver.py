@@ -109,6 +109,8 @@ def _advance(
     def receive(parts: list[Consensus], pulls: Sequence[np.ndarray]) -> tuple:
         advanced, lengths = zip(*map(Consensus.advance, begun(parts), pulls))
         changed = {now.fit: part for now, part in zip(running, advanced)}
+        solved = (now.after for now in running if now.after is not None)
+        changed |= {fit: parts[fit].retired() for fit in solved}
         return [changed.get(fit, part) for fit, part in enumerate(parts)], list(lengths)
 
     totals, sparse_lengths = exchange.run(Pass(send, work, len(running), receive))

@@ -9,6 +9,7 @@ import pytest
 from mailwinnow.models.svm import Svm, exchange, fit_svms, training
 from mailwinnow.models.svm.landmarks import N_MEANS, Landmarks
 from mailwinnow.plans.lookup import BROADCAST_LIMIT_SETTING
+from tests.traffic import traffic
 
 
 def vectors(spark, n_rows):
@@ -74,3 +75,40 @@ def test_a_task_is_dealt_at_most_64_megabytes_of_entries(spark):
     n_entries = 20_000_000 * spark.sparkContext.defaultParallelism
     blocks, _ = training._blocks(examples, n_entries, Landmarks.none(), [])
     assert 12 * n_entries / blocks.getNumPartitions() <= 64e6
+
+
+def test_a_pass_shuffles_exact_values_and_no_feature_numbers(spark):
+    n_features, n_tasks, n_used = 200_000, 3, 50_000
+
+    def used(task):
+        return np.sort(np.random.default_rng(task).choice(n_features, n_used, replace=False))
+
+    def values(n):
+        return np.random.default_rng(0).normal(size=(1, n)).astype(np.float32)
+
+    echo = exchange.Pass(
+        send=values,
+        work=lambda own, _, sent: (None, [np.sum(sent == values(50_000)[:, own // 4])], sent),
+        n_sums=1,
+        receive=lambda n, sums: (n, [np.rint(sums / values(n)).sum()]),
+    )
+    blocks = spark.sparkContext.parallelize(range(n_tasks), n_tasks)
+    sharded = exchange.ShuffleExchange(spark, blocks, lambda n: [used(n)] * 2, n_features, 50_000)
+    sharded.run(echo)
+    with traffic(spark) as moved:
+        assert sharded.run(echo) == ([n_tasks * n_used], [n_tasks * n_used])
+    sharded.close()
+    assert moved.shuffled_bytes < 2 * 4 * n_tasks * n_used
+
+
+def test_a_path_of_costs_keeps_only_the_weights_of_the_fits_behind_it(spark, monkeypatch):
+    sparse_weights, sizes = training.sparse_weights, []
+
+    def note_and_read(parts):
+        sizes.extend(len(pickle.dumps(part)) for part in parts)
+        return sparse_weights(parts)
+
+    monkeypatch.setattr(training, "sparse_weights", note_and_read)
+    model = fit_svms(vectors(spark, 4), 10_000, [Svm(c) for c in (0.1, 0.2, 0.3)], tolerance=0.1)
+    assert len(sizes) == 3 and max(sizes[:2]) < 5 * 10_000
+    assert all(fit.objective <= 1.1 * fit.lower_bound for fit in model.fits)
