@@ -10,6 +10,8 @@ from mailwinnow.models import word2vec
 from mailwinnow.models.store import load_model, save_model
 from mailwinnow.models.word2vec import Word2Vec, WordVectors
 from mailwinnow.plans.fan_out import FanOut
+from mailwinnow.plans.lookup import BROADCAST_LIMIT_SETTING
+from mailwinnow.plans.scratch import materialize
 from mailwinnow.queries import embeddings, inputs
 from mailwinnow.sources.tables import read_stop_words
 from tests import brute_force, made_up
@@ -181,3 +183,15 @@ def test_a_new_word_is_placed_by_every_stored_word_within_its_window():
     states = np.array([[1, 0], [0, 1], [9, 9]], np.float32)
     counts, sums = word2vec._place_new_words(2, 0, corpus, model, states)
     assert counts.tolist() == [0, 0, 4_500] and sums.tolist() == [[0, 0], [0, 0], [3_000, 1_500]]
+
+
+def test_a_few_lookups_do_not_shuffle_a_large_model(spark, set_conf):
+    n_words, vector = 5_000, "transform(sequence(1, 100), k -> float(sin(100 * id + k))) AS vector"
+    rows = materialize(spark.range(n_words).selectExpr("concat('w', id) AS word", vector))
+    stored, asked = dict(rows_of(rows)), list(enumerate(["w1", "w1", "w70", "W1", "", None, None]))
+    words = spark.createDataFrame(asked * 2, "lookup_id long, word string")
+    set_conf(BROADCAST_LIMIT_SETTING, 100_000)
+    with traffic(spark) as moved:
+        answers = rows_of(WordVectors(rows, 100).lookup(words))
+    assert sorted(answers) == sorted([(n, w, w in stored, stored.get(w)) for n, w in asked] * 2)
+    assert moved.shuffled_bytes < 10 * n_words
