@@ -195,3 +195,12 @@ def test_a_few_lookups_do_not_shuffle_a_large_model(spark, set_conf):
         answers = rows_of(WordVectors(rows, 100).lookup(words))
     assert sorted(answers) == sorted([(n, w, w in stored, stored.get(w)) for n, w in asked] * 2)
     assert moved.shuffled_bytes < 10 * n_words
+
+
+def test_drawn_states_are_not_stored_before_their_first_merge(spark):
+    n_words, state_bytes = 4_000, 800
+    sentences = sentences_of(spark, [[f"w{n}" for n in range(n_words)]] * 2)
+    with traffic(spark) as moved:
+        model = Word2Vec(n_shards=2, epochs=1).fit(sentences)
+    assert model.rows.count() == n_words
+    assert moved.written_bytes < 3.5 * n_words * state_bytes

@@ -31,4 +31,5 @@ def traffic(spark):
     shuffles = [task["Shuffle Write Metrics"] for task in tasks]
     totals.shuffled_rows = sum(shuffle["Shuffle Records Written"] for shuffle in shuffles)
     totals.shuffled_bytes = sum(shuffle["Shuffle Bytes Written"] for shuffle in shuffles)
+    totals.written_bytes = sum(task["Output Metrics"]["Bytes Written"] for task in tasks)
     totals.result_bytes = sum(task["Result Size"] for task in tasks)
